@@ -17,17 +17,16 @@ _BLOCKS = [f"block_{number}" for number in range(6)]
 
 # Cell widths in degrees. The first merges only equal shapes; the last leaves at most 4^6 cells.
 _CELL_WIDTHS = (1e-9, 0.01, 0.03, 0.1, 0.2, 0.4, 1.0, 3.0, 10.0, 50.0)
-_MAX_CELLS = 5_000
 _STARTS = 40
 
 # Iteration ends once fewer than this share of the devices would change their group.
 _SETTLED_SHARE = 0.002
 
 
-def cluster_cycles(readings: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+def cluster_cycles(readings: DataFrame, clusters: int = 4, seed: int = 0, max_cells: int = 5_000) -> DataFrame:
     """Per device seen in all four-hour blocks: its ``swing``, ``cluster`` and ``distance`` to that cluster's mean."""
     shapes = materialize(_shapes(readings))
-    cells = _grid_cells(shapes)
+    cells = _grid_cells(shapes, max_cells)
     if len(cells) == 0:
         seeds = means = np.zeros((1, len(_BLOCKS)))
     else:
@@ -51,11 +50,11 @@ def _shapes(readings: DataFrame) -> DataFrame:
     return means.dropna().select("device_id", *[(F.col(name) - average).alias(name) for name in _BLOCKS])
 
 
-def _grid_cells(shapes: DataFrame) -> np.ndarray:
+def _grid_cells(shapes: DataFrame, max_cells: int) -> np.ndarray:
     """Rows of device count and mean shape, on the finest grid with few enough occupied cells."""
     grids = [F.expr(f"xxhash64({', '.join(f'rint({name} / {width}D)' for name in _BLOCKS)})") for width in _CELL_WIDTHS]
     occupied = shapes.agg(*[F.approx_count_distinct(grid, 0.1) for grid in grids]).first()
-    grid = next((grid for grid, cells in zip(grids, occupied) if cells <= _MAX_CELLS), grids[-1])
+    grid = next((grid for grid, cells in zip(grids, occupied) if cells <= max_cells), grids[-1])
     cells = shapes.groupBy(grid.alias("cell")).agg(F.count("*"), *map(F.avg, _BLOCKS))
     return np.array([row[1:] for row in sorted(cells.collect())])
 

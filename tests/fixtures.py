@@ -1,0 +1,84 @@
+"""The Spark session and the data that tests share."""
+
+import os
+from contextlib import contextmanager
+
+import pytest
+
+from heatledger.jobs.store import Store
+from heatledger.scale.skew import GROUP_ROWS_SETTING
+from heatledger.session import build_session
+from tests import odd_data
+
+
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for a while."""
+    previous = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def spark():
+    """A session whose time zone and locale would show in any result that depended on them."""
+    session = build_session("local[4]", {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York -Duser.language=de -Duser.country=DE",
+    })
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture
+def as_if_huge(spark):
+    """Make small tables take the paths meant for huge ones: groups are crowded and nothing is broadcast."""
+    with settings(spark, {GROUP_ROWS_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from tuples and a schema."""
+    return lambda rows, schema: spark.createDataFrame(odd_data.arrow_table(rows, schema), schema)
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    """A store that does not exist yet."""
+    return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    """The rows of the awkward tables, by table name."""
+    return odd_data.odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_folder(spark, odd_rows, tmp_path_factory):
+    """A data folder with the awkward tables."""
+    return odd_data.write_folder(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, odd_rows, tmp_path_factory):
+    """A data folder with a register and saved selections, but no readings of any kind."""
+    kept = {name: odd_rows[name] for name in ("devices", "dashboard_filters", "inspections")}
+    return odd_data.write_folder(tmp_path_factory.mktemp("empty"), **kept)
