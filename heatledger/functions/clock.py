@@ -9,8 +9,6 @@ Durations are whole microseconds.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from heatledger.functions.columns import ColumnOrName, as_column
-
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -22,42 +20,44 @@ def wall_time(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def day_of(time: ColumnOrName) -> Column:
-    """The calendar day."""
-    return as_column(time).cast("date")
+def hour_start(time: str) -> Column:
+    """The time cut to the whole hour."""
+    return F.expr(f"{_midnight(time)} + hour({time}) * INTERVAL '1' HOUR")
 
 
-def week_of(time: ColumnOrName) -> Column:
-    """The Monday of the week."""
-    return F.trunc(day_of(time), "week")
+def day_angle(time: str) -> Column:
+    """The share of its day that has passed, as an angle from 0 to 2π."""
+    return F.expr(f"{_micros_of_day(time)} * (2 * pi() / {DAY})")
 
 
-def month_of(time: ColumnOrName) -> Column:
-    """The first day of the month."""
-    return F.trunc(day_of(time), "month")
+def to_micros(time: str) -> Column:
+    """Microseconds since 1970-01-01 00:00 on the wall clock."""
+    return F.expr(_micros(time))
 
 
-def hour_start(time: ColumnOrName) -> Column:
-    """The time cut to the whole hour."""
-    return day_of(time).cast("timestamp_ntz") + F.hour(time) * F.expr("INTERVAL '1' HOUR")
+def micros_between(start: str, end: str) -> Column:
+    """Microseconds from one time to another; negative if ``end`` is the earlier."""
+    return F.expr(f"{_micros(end)} - {_micros(start)}")
 
 
-def micros_of_day(time: ColumnOrName) -> Column:
-    """Microseconds since midnight."""
-    # An interval casts to whole seconds, so it is stretched a millionfold first.
-    return ((as_column(time) - day_of(time).cast("timestamp_ntz")) * SECOND).cast("bigint")
+def from_micros(micros: str) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + ({micros}) * INTERVAL '0.000001' SECOND")
 
 
-def to_micros(time: ColumnOrName) -> Column:
-    """Microseconds since 1970-01-01 00:00 on the wall clock."""
-    return F.unix_date(day_of(time)) * F.lit(DAY) + micros_of_day(time)
+def floor_to(micros: str, step: int) -> Column:
+    """The last multiple of ``step`` at or before ``micros``, also before 1970."""
+    return F.expr(f"({micros}) - pmod({micros}, {step})")
 
 
-def from_micros(micros: ColumnOrName) -> Column:
-    """The inverse of :func:`to_micros`."""
-    return wall_time("1970-01-01") + as_column(micros) * F.expr("INTERVAL '0.000001' SECOND")
+def _midnight(time: str) -> str:
+    return f"CAST(date({time}) AS timestamp_ntz)"
 
 
-def floor_to(micros: ColumnOrName, step: int) -> Column:
-    """The last multiple of ``step`` at or before ``micros``, also before 1970."""
-    return as_column(micros) - F.pmod(as_column(micros), F.lit(step))
+def _micros_of_day(time: str) -> str:
+    # An interval casts to whole seconds, so it is stretched a millionfold first.
+    return f"bigint(({time} - {_midnight(time)}) * {SECOND})"
+
+
+def _micros(time: str) -> str:
+    return f"(unix_date(date({time})) * {DAY} + {_micros_of_day(time)})"

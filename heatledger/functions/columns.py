@@ -1,27 +1,40 @@
-"""Small helpers for building projections."""
+"""Small helpers for building projections.
+
+Throughout the library an expression may be given as a Column or as SQL text, of
+which a column name is the simplest case. Text reaches Spark in one call, whereas
+a Column takes several per operator, which adds up in jobs that plan many queries.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+Expression = Column | str
+
+
+def as_column(expression: Expression) -> Column:
+    """The expression as a Column."""
+    return F.expr(expression) if isinstance(expression, str) else expression
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
+def named(**expressions: Expression) -> list[Column]:
+    """Alias each expression with its keyword, for ``select``, ``groupBy`` and ``agg``."""
+    return [
+        F.expr(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
+        for name, expression in expressions.items()
+    ]
 
 
-def named(**columns: ColumnOrName) -> list[Column]:
-    """Alias each column with its keyword, for ``select``, ``agg`` and ``struct``."""
-    return [as_column(column).alias(name) for name, column in columns.items()]
+def with_columns(rows: DataFrame, **expressions: Expression) -> DataFrame:
+    """Add or replace columns."""
+    return rows.withColumns({name: as_column(expression) for name, expression in expressions.items()})
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, for expressions that are too costly to repeat.
+def computed_once(rows: DataFrame, **expressions: Expression) -> DataFrame:
+    """Like :func:`with_columns`, for expressions that are too costly to repeat.
 
     Catalyst copies a projected expression into every filter that mentions it.
     It never moves a filter through a generator, so the columns are produced by
     one that emits exactly one row.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(F.struct(*named(**columns)))))
+    kept = [name for name in rows.columns if name not in expressions]
+    return rows.select(*kept, F.inline(F.array(F.struct(*named(**expressions)))))

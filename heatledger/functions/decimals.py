@@ -6,68 +6,75 @@ falls, so everything that is rounded is computed exactly. Rounded figures are
 carried as whole hundredths of a degree until they are reported.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from heatledger.functions.columns import ColumnOrName, as_column
-
 EXACT_SUM = "decimal(34,18)"
-UNITS_PER_DEGREE = 10**16
+
+_UNITS_PER_DEGREE = 10**16
 
 
-def exact_sum(temp: ColumnOrName) -> Column:
+def exact_sum(temp: str) -> Column:
     """Aggregate: the decimal sum, 0 over no values.
 
     Values with at most two places, which is nearly all of them, are added as
     integers. Only the others pay for the slow conversion to a decimal.
     """
-    temp = as_column(temp)
-    hundredths = _whole_hundredths(temp)
-    plain = F.coalesce(F.sum(hundredths), F.lit(0)).cast("decimal(18,0)") / 100
-    fine = F.coalesce(F.sum(F.when(hundredths.isNull(), temp.cast("decimal(24,18)"))), F.lit(0))
-    return (plain + fine).cast(EXACT_SUM)
+    return F.expr(_exact_sum(temp))
 
 
-def sum_of_sums(total: ColumnOrName) -> Column:
+def sum_of_sums(total: str) -> Column:
     """Aggregate: combine results of :func:`exact_sum` without loss."""
-    return F.sum(total).cast(EXACT_SUM)
+    return F.expr(f"CAST(sum({total}) AS {EXACT_SUM})")
 
 
-def mean_hundredths(total: ColumnOrName, count: ColumnOrName) -> Column:
+def mean_hundredths(total: str, count: str) -> Column:
     """``total / count`` in whole hundredths, halves away from zero; null for no values."""
-    total, count = as_column(total), as_column(count)
-    doubled = F.floor(F.abs(total) * 200).cast("bigint")
-    size = F.when(count > 0, F.call_function("div", doubled + count, 2 * count))
-    return F.when(total < 0, -size).otherwise(size)
+    return F.expr(_mean_hundredths(total, count))
 
 
-def rounded_mean(temp: ColumnOrName) -> Column:
+def rounded_mean(temp: str) -> Column:
     """Aggregate: the exact mean in degrees, rounded to two places."""
-    return mean_hundredths(exact_sum(temp), F.count(temp)) / 100
+    return F.expr(_mean_hundredths(_exact_sum(temp), f"count({temp})") + " / 100")
 
 
-def to_hundredths(rounded: ColumnOrName) -> Column:
-    """Whole hundredths of a figure that is already rounded to two places."""
-    return F.rint(as_column(rounded) * 100).cast("bigint")
+def mean_of_rounded(degrees: str) -> Column:
+    """Aggregate: the double nearest to the exact mean of two-place figures."""
+    return F.expr(f"try_divide(sum({_hundredths(degrees)}), count({degrees}) * 100)")
 
 
-def mean_of_rounded(hundredths: ColumnOrName) -> Column:
-    """Aggregate: the double nearest to the exact mean of whole hundredths, in degrees."""
-    return F.try_divide(F.sum(hundredths), F.count(hundredths) * 100)
+def exact_units(temp: str) -> Column:
+    """The decimal value as a whole number, to be compared with thresholds from :func:`units`.
 
+    Differences of these are exact, whereas the doubles 20.1 and 15.1 are a little more than 5 apart.
+    """
+    plain = f"{_hundredths(temp)} * {_UNITS_PER_DEGREE // 100}"
+    fine = f"bigint(CAST({temp} AS decimal(19,16)) * {_UNITS_PER_DEGREE})"
+    return F.expr(f"if({_has_two_places(temp)}, {plain}, {fine})")
 
-def exact_units(temp: ColumnOrName) -> Column:
-    """The decimal value as a whole number of ``1 / UNITS_PER_DEGREE`` degrees.
 
-    Differences of these compare exactly with a threshold, whereas the doubles
-    20.1 and 15.1 are a little more than 5 apart.
-    """
-    temp = as_column(temp)
-    fine = (temp.cast("decimal(19,16)") * F.lit(UNITS_PER_DEGREE)).cast("bigint")
-    return F.coalesce(_whole_hundredths(temp) * F.lit(UNITS_PER_DEGREE // 100), fine)
+def units(degrees: float) -> int:
+    """A number of degrees on the scale of :func:`exact_units`."""
+    return int(Decimal(str(degrees)) * _UNITS_PER_DEGREE)
+
+
+def _hundredths(degrees: str) -> str:
+    return f"bigint(rint(({degrees}) * 100))"
+
+
+def _has_two_places(degrees: str) -> str:
+    return f"rint(({degrees}) * 100) / 100 = ({degrees})"
+
+
+def _exact_sum(temp: str) -> str:
+    plain = f"coalesce(sum(if({_has_two_places(temp)}, {_hundredths(temp)}, NULL)), 0)"
+    fine = f"coalesce(sum(if({_has_two_places(temp)}, NULL, CAST({temp} AS decimal(24,18)))), 0)"
+    return f"CAST(CAST({plain} AS decimal(18,0)) / 100 + {fine} AS {EXACT_SUM})"
 
 
-def _whole_hundredths(temp: Column) -> Column:
-    """The value in hundredths if it has at most two places, else null."""
-    nearest = F.rint(temp * 100)
-    return F.when(nearest / 100 == temp, nearest.cast("bigint"))
+def _mean_hundredths(total: str, count: str) -> str:
+    # Whole division cuts towards zero, and one further place is all that rounding a half needs.
+    thousandths = f"({total}) div 0.001 div nullif({count}, 0)"
+    return f"(round({thousandths}, -1) div 10)"

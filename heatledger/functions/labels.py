@@ -3,19 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from heatledger.functions.columns import ColumnOrName
 
-
-def count_label(count: ColumnOrName) -> Column:
+def count_label(count: str) -> Column:
     """``12,345``"""
     return F.format_number(count, 0)
 
 
-def hour_label(hour: ColumnOrName) -> Column:
+def hour_label(hour: str) -> Column:
     """``07h``"""
     return F.format_string("%02dh", hour)
 
 
-def degrees_label(temp: ColumnOrName) -> Column:
+def degrees_label(temp: str) -> Column:
     """``24.2 °C``: the double's binary value is rounded, true halves to even."""
     return F.concat(F.format_number(temp, 1), F.lit(" °C"))

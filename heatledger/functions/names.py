@@ -7,13 +7,11 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from heatledger.functions.columns import ColumnOrName
-
 # Unicode white space; Python's \s also takes four separator controls that are not.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
-def normalised_name(name: ColumnOrName) -> Column:
+def normalised_name(name: str) -> Column:
     """NFKC, lower case, single spaces, no outer spaces. Spark has no NFKC of its own."""
     return F.pandas_udf(_normalise, "string")(name)
 

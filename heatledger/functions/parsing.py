@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from heatledger.functions.columns import ColumnOrName, as_column
-
 # Texts that senders use for "no value" when they are the whole field.
 MISSING_MARKS = (
     "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
@@ -28,49 +26,54 @@ KNOWN_DATE_FORMATS = (
 )
 
 _NUMBER = r"(?i)\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+)\s*+\z"
-_DATE_FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
+_DATE_FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d", "HH": r"\d\d", "mm": r"\d\d", "ss": r"[0-5]\d"}
+_DATE_FIELD = re.compile("|".join(_DATE_FIELDS))
+
+
+def is_missing_mark(text: str) -> Column:
+    """Whether the whole text is a missing mark."""
+    return F.expr(_is_one_of(text, MISSING_MARKS))
 
 
-def parse_name(text: ColumnOrName) -> Column:
+def parse_name(text: str) -> Column:
     """The device name unchanged, or null if it is empty or a missing mark."""
-    text = as_column(text)
-    return F.when(~text.isin("", *MISSING_MARKS), text)
+    return F.expr(f"if({_is_one_of(text, ('', *MISSING_MARKS))}, NULL, {text})")
 
 
-def parse_location(text: ColumnOrName) -> Column:
+def parse_location(text: str) -> Column:
     """The location if it is exactly ``In`` or ``Out``."""
-    text = as_column(text)
-    return F.when(text.isin(INDOOR, OUTDOOR), text)
+    return F.expr(f"if({_is_one_of(text, (INDOOR, OUTDOOR))}, {text}, NULL)")
 
 
-def parse_number(text: ColumnOrName) -> Column:
-    """An ASCII decimal number or infinity, ignoring outer white space.
+def parse_number(text: str) -> Column:
+    """An ASCII decimal number or infinity, ignoring outer white space; ``-0`` gives plain zero.
 
-    The pattern keeps out what a plain cast would let in: ``NaN``, hexadecimal
+    The pattern keeps out what a cast alone would let in: ``NaN``, hexadecimal
     numbers, and Fahrenheit values such as ``75.4F``, which Java reads as 75.4.
     """
-    text = as_column(text)
-    return F.when(text.rlike(_NUMBER), F.btrim(text, F.lit(" \t\n\v\f\r")).try_cast("double") + 0.0)
+    return F.when(F.rlike(text, F.lit(_NUMBER)), F.expr(f"try_cast({text} AS double) + 0"))
 
 
-def parse_time(text: ColumnOrName, formats: Sequence[str] = (FEED_DATE_FORMAT,)) -> Column:
+def parse_time(text: str, formats: Sequence[str] = (FEED_DATE_FORMAT,)) -> Column:
     """The zoneless time under the first format that fits the whole text.
 
     A format consists of the fixed-width fields ``yyyy MM dd``, optionally
     ``HH mm ss``, and literal characters. Times that do not exist give null.
     """
-    return F.coalesce(*[_parse_time(as_column(text), date_format) for date_format in formats])
+    return F.coalesce(*[_parse_time(text, date_format) for date_format in formats])
 
 
-def _parse_time(text: Column, date_format: str) -> Column:
-    fields = {
-        found.group(): F.substring(text, found.start() + 1, len(found.group()))
+def _parse_time(text: str, date_format: str) -> Column:
+    numbers = {
+        found.group(): f"int(substr({text}, {found.start() + 1}, {len(found.group())}))"
         for found in _DATE_FIELD.finditer(date_format)
     }
-    if not {"yyyy", "MM", "dd"} <= fields.keys():
+    if not {"yyyy", "MM", "dd"} <= numbers.keys():
         raise ValueError(f"Date format {date_format!r} needs yyyy, MM and dd")
-    shape = _DATE_FIELD.sub(lambda found: r"\d" * len(found.group()), re.escape(date_format))
-    date = F.concat_ws("-", fields["yyyy"], fields["MM"], fields["dd"])
-    time = F.concat_ws(":", *[fields.get(field, F.lit("00")) for field in ("HH", "mm", "ss")])
-    fits = text.rlike(rf"\A{shape}\z") & (fields["yyyy"] != "0000")
-    return F.when(fits, F.concat_ws(" ", date, time).try_cast("timestamp_ntz"))
+    shape = _DATE_FIELD.sub(lambda found: _DATE_FIELDS[found.group()], re.escape(date_format))
+    fields = ", ".join(numbers.get(field, "0") for field in _DATE_FIELDS)
+    return F.when(F.rlike(text, F.lit(rf"\A{shape}\z")), F.expr(f"try_make_timestamp_ntz({fields})"))
+
+
+def _is_one_of(text: str, choices: Sequence[str]) -> str:
+    return f"{text} IN ({', '.join(map(repr, choices))})"

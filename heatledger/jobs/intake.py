@@ -1,14 +1,16 @@
 """What every load does first: sort incoming records into rows to store, rows to set aside and counts."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heatledger.functions.columns import named
+from heatledger.functions.columns import with_columns
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules, fold_defects, judge, keep_first, report_from_groups
 from heatledger.schemas import MAX_NAME_LENGTH, READING_COLUMNS, READING_KEY
 from heatledger.sources.snapshots import Layout, Table
 
+# A condition on the rows of triage: clean, and with a name that the table takes.
+STORABLE = f"defect IS NULL AND length(device_id) <= {MAX_NAME_LENGTH}"
+
 _SET_ASIDE = Layout(
     "reason string, position string, copies bigint, device_id string, noted_date timestamp_ntz, temp double, "
     "location string, malformed_text string"
@@ -37,23 +39,20 @@ def triage(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ``copies``. Every clean reading and every malformed text is a group; so are
     all missing records together, and all outliers.
     """
-    absent = {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL_COLUMNS.items() if name not in records.columns}
-    judged = judge(records.withColumns(absent).select("seq_no", *READING_COLUMNS, *_OPTIONAL_COLUMNS), rules)
+    absent = {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL_COLUMNS.items() if name not in records.columns}
+    judged = judge(with_columns(records, **absent).select("seq_no", *READING_COLUMNS, *_OPTIONAL_COLUMNS), rules)
     return keep_first(fold_defects(judged), keys=(*READING_KEY, "defect", "malformed_text"))
 
 
-def is_storable() -> Column:
-    """On the rows of :func:`triage`: clean, and with a name that the table takes."""
-    return F.isnull("defect") & (F.length("device_id") <= MAX_NAME_LENGTH)
-
-
 def to_set_aside(groups: DataFrame) -> DataFrame:
     """The rows of :func:`triage` that belong in the set-aside table."""
-    reason = F.when(F.isnotnull("malformed_text"), "malformed").when(F.length("device_id") > MAX_NAME_LENGTH, "long name")
-    described = named(reason=reason, position=F.col("seq_no").cast("string"))
-    return groups.where(reason.isNotNull()).select(*described, "copies", *READING_COLUMNS, "malformed_text")
+    return with_columns(
+        groups.where(f"malformed_text IS NOT NULL OR length(device_id) > {MAX_NAME_LENGTH}"),
+        reason="if(malformed_text IS NULL, 'long name', 'malformed')",
+        position="string(seq_no)",
+    )
 
 
 def to_report(groups: DataFrame) -> DataFrame:
     """The cleaning report over the well-formed records of :func:`triage`."""
-    return report_from_groups(groups.where(F.isnull("malformed_text")))
+    return report_from_groups(groups.where("malformed_text IS NULL"))

@@ -4,14 +4,12 @@ Each job reads only the stored days that the feed touches, rewrites only those
 in which a row changes, and ends in one commit. Running it again changes nothing.
 """
 
-from collections.abc import Callable
 from datetime import date
+from enum import Enum
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heatledger.functions.clock import day_of
 from heatledger.functions.columns import named
 from heatledger.jobs import intake
 from heatledger.jobs.store import Store
@@ -21,10 +19,15 @@ from heatledger.scale.scratch import materialize
 from heatledger.scale.skew import lookup
 from heatledger.schemas import READING_KEY
 
-# Given a stored row's values as a struct: whether the incoming row takes its place.
-Overrides = Callable[[Column], Column]
+_VALUES = "struct(temp, location, source_no)"
 
-_VALUES = ("temp", "location", "source_no")
+
+class Override(Enum):
+    """When an incoming row takes the place of a ``stored`` one with the same device and time."""
+
+    NEVER = "false"
+    IF_DIFFERENT = "{stored}.temp != temp OR {stored}.location IS DISTINCT FROM location"
+    IF_SENT_EARLIER = "source_no < {stored}.source_no"
 
 
 class MergeResult(NamedTuple):
@@ -34,64 +37,51 @@ class MergeResult(NamedTuple):
     days_rewritten: set[str]
 
 
-def never(stored: Column) -> Column:
-    """Stored rows stay as they are."""
-    return F.lit(False)
-
-
-def if_different(stored: Column) -> Column:
-    """The incoming row is a correction."""
-    return (stored["temp"] != F.col("temp")) | ~stored["location"].eqNullSafe(F.col("location"))
-
-
-def if_sent_earlier(stored: Column) -> Column:
-    """The incoming row precedes the stored one in its source, although it arrives later."""
-    return F.col("source_no") < stored["source_no"]
-
-
 def append_new(records: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -> MergeResult:
     """Add the clean readings whose device and time are not stored yet."""
-    return merge_readings(materialize(_storable(records, rules)), store, never)
+    return merge_readings(_admitted(records, store, rules), store, Override.NEVER)
 
 
 def upsert(records: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -> MergeResult:
     """Add the new readings and give every stored copy of the others the feed's temperature and location."""
-    return merge_readings(materialize(_storable(records, rules)), store, if_different)
+    return merge_readings(_admitted(records, store, rules), store, Override.IF_DIFFERENT)
 
 
 def reload_period(records: DataFrame, store: Store, first: date, last: date, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the days from ``first`` to ``last``, inclusive, by what the feed has for them."""
-    in_period = _storable(records, rules).where(day_of("noted_date").between(first, last))
+    in_period = _admitted(records, store, rules, only=f"date(noted_date) BETWEEN '{first}' AND '{last}'")
     rows, count = number_rows(in_period, ["seq_no"], "id", after=store.highest_id)
     days = [day for day in store.readings.partitions if first.isoformat() <= day <= last.isoformat()]
     store.commit(rows, replacing=days, highest_id=store.highest_id + count)
 
 
-def merge_readings(incoming: DataFrame, store: Store, overrides: Overrides) -> MergeResult:
+def merge_readings(incoming: DataFrame, store: Store, override: Override) -> MergeResult:
     """Merge materialized, storable rows of :func:`intake.triage`; new ids continue in ``seq_no`` order."""
     table = store.readings
     # A key may be stored any number of times. Its lowest and highest copy show whether any must change.
     held = table.read(table.partitions_of(incoming)).groupBy(*READING_KEY).agg(
-        *named(held=F.count("*"), lowest=F.min(F.struct(*_VALUES)), highest=F.max(F.struct(*_VALUES)))
+        *named(held="count(*)", lowest=f"min({_VALUES})", highest=f"max({_VALUES})")
     )
-    is_new = F.isnull("held")
+    corrects = " OR ".join(override.value.format(stored=copy) for copy in ("lowest", "highest"))
     effective = (
         incoming.join(held, list(READING_KEY), "left")
-        .where(is_new | overrides(F.col("lowest")) | overrides(F.col("highest")))
-        .select("seq_no", *READING_KEY, *_VALUES, "held")
+        .where(f"held IS NULL OR {corrects}")
+        .selectExpr("seq_no", *READING_KEY, f"{_VALUES} AS new", "held IS NULL AS is_new")
     )
-    changes, added = number_rows(effective, ["seq_no"], "id", after=store.highest_id, only=is_new)
-    rows = changes.where(is_new).select("id", *READING_KEY, *_VALUES)
+    changes, added = number_rows(effective, ["seq_no"], "id", after=store.highest_id, only="is_new")
+    rows = changes.where("is_new").select("id", *READING_KEY, "new")
 
-    corrections = changes.where(~is_new).select(*READING_KEY, *[F.col(name).alias(f"new_{name}") for name in _VALUES])
-    days = set() if overrides is never else table.partitions_of(corrections)
+    corrections = changes.where("NOT is_new").select(*READING_KEY, "new")
+    days = set() if override is Override.NEVER else table.partitions_of(corrections)
     if days:
-        values = {name: F.when(F.isnull("new_temp"), F.col(name)).otherwise(F.col(f"new_{name}")) for name in _VALUES}
         corrected = lookup(table.read(days), corrections, READING_KEY)
-        rows = rows.unionByName(corrected.select("id", *READING_KEY, *named(**values)))
-    store.commit(rows, replacing=days, highest_id=store.highest_id + added)
+        rows = rows.unionByName(corrected.selectExpr("id", *READING_KEY, f"coalesce(new, {_VALUES}) AS new"))
+    store.commit(rows.select("id", *READING_KEY, "new.*"), replacing=days, highest_id=store.highest_id + added)
     return MergeResult(added, days)
 
 
-def _storable(records: DataFrame, rules: Rules) -> DataFrame:
-    return intake.triage(records, rules).where(intake.is_storable()).select("seq_no", *READING_KEY, *_VALUES)
+def _admitted(records: DataFrame, store: Store, rules: Rules, only: str = "true") -> DataFrame:
+    """The storable rows that meet the condition ``only``; rows that the table cannot take are set aside."""
+    groups = materialize(intake.triage(records, rules).where(f"malformed_text IS NOT NULL OR {only}"))
+    intake.set_aside_table(store).merge(intake.to_set_aside(groups), lambda rows: rows.distinct())
+    return groups.where(intake.STORABLE)

@@ -22,11 +22,11 @@ def refresh_views(store: Store) -> DataFrame:
     """
     summaries, readings = store.table("view_summaries", VIEW_SUMMARIES), store.readings
     covered = set(readings.snapshot(summaries.note("readings_version", 0)).folders)
-    current = set(readings.current.folders)
+    current, version = set(readings.current.folders), readings.current.version
     if not covered <= current:
-        summaries.overwrite(view_summaries(readings.read()), readings_version=readings.current.version)
+        summaries.overwrite(view_summaries(readings.read()), readings_version=version)
     elif covered != current:
-        add_to_view_summaries(summaries, readings.read_folders(current - covered), readings_version=readings.current.version)
+        add_to_view_summaries(summaries, readings.read_folders(current - covered), readings_version=version)
     return view_figures(summaries.read())
 
 

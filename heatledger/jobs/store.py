@@ -4,8 +4,8 @@ from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from heatledger.functions.columns import with_columns
 from heatledger.operators.views import register_views
 from heatledger.schemas import MAX_NAME_LENGTH, READING_KEY, TEMPERATURE_READINGS
 from heatledger.sources.snapshots import Layout, Table
@@ -54,7 +54,7 @@ class Store:
         """Fill an empty store with readings that already have unique ids, such as a database's dump."""
         if not self.readings.is_empty:
             raise ValueError(f"The store at {self.path} already has readings")
-        self.commit(readings, highest_id=readings.agg(F.max("id")).first()[0] or 0)
+        self.commit(readings, highest_id=readings.selectExpr("max(id)").first()[0] or 0)
 
     def truncate(self) -> None:
         """Empty the readings table so that it can be loaded again; ids start over."""
@@ -67,19 +67,17 @@ class Store:
         """
         table = self.readings
         before, now = set(table.snapshot(version).folders), set(table.current.folders)
-        values = F.struct("temp", "location")
-        dropped = table.read_folders(before - now).select("id", values.alias("was"))
-        action = F.when(F.isnull("was"), "inserted").when(F.col("was") != values, "updated").otherwise("unchanged")
-        written = table.read_folders(now - before).join(dropped, "id", "left").withColumn("action", action)
-        untouched = table.read_folders(now & before).withColumn("action", F.lit("unchanged"))
+        dropped = table.read_folders(before - now).selectExpr("id", "struct(temp, location) AS was")
+        written = with_columns(table.read_folders(now - before).join(dropped, "id", "left"), action="""CASE
+            WHEN was IS NULL THEN 'inserted'
+            WHEN was != struct(temp, location) THEN 'updated'
+            ELSE 'unchanged' END""")
+        untouched = with_columns(table.read_folders(now & before), action="'unchanged'")
         return untouched.unionByName(written.drop("was")).drop("source_no")
 
 
 def _constrained(rows: DataFrame) -> DataFrame:
     """Make writing fail on a row that lacks a required value or has too long a name."""
-    valid = F.length("device_id") <= MAX_NAME_LENGTH
-    for required in ("id", "noted_date", "temp"):
-        valid &= F.isnotnull(required)
-    shown = F.to_json(F.struct("id", "device_id", "noted_date", "temp"))
-    complaint = F.raise_error(F.concat(F.lit("Reading breaks the table's constraints: "), shown))
-    return rows.withColumn("device_id", F.when(valid, F.col("device_id")).otherwise(complaint))
+    valid = f"id IS NOT NULL AND length(device_id) <= {MAX_NAME_LENGTH} AND noted_date IS NOT NULL AND temp IS NOT NULL"
+    complaint = "raise_error('Reading breaks the constraints: ' || to_json(struct(id, device_id, noted_date, temp)))"
+    return with_columns(rows, device_id=f"if({valid}, device_id, {complaint})")

@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from heatledger.functions.columns import named, with_columns
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import keep_first
 from heatledger.operators.summaries import SUMMARY_SCHEMA, device_days, merge_summaries, merged_summary
@@ -24,7 +24,7 @@ def compact(store: Store) -> DataFrame:
     before = table.read()
     kept = materialize(keep_first(before, "id"))
     folders = table.stage(kept)
-    expected = tuple(kept.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")).first())
+    expected = tuple(kept.selectExpr("coalesce(sum(copies), 0)", "count(*)").first())
     found = before.count(), table.read_folders(folders).count()
     if found != expected:
         raise RuntimeError(f"Compaction expected {expected} rows before and after, but found {found}")
@@ -53,12 +53,11 @@ def archive_before(store: Store, cutoff: date) -> None:
 def daily_history(store: Store) -> DataFrame:
     """One summary per device and day over archive and readings; ``tier`` is live while any reading is."""
     archive, confirmed = _archive_of(store)
-    both = archive.read_folders(confirmed).withColumn("live", F.lit(False)).unionByName(
-        device_days(store.read()).withColumn("live", F.lit(True))
+    both = with_columns(archive.read_folders(confirmed), live="false").unionByName(
+        with_columns(device_days(store.read()), live="true")
     )
-    tier = F.when(F.bool_or("live"), "live").otherwise("archive").alias("tier")
-    history = both.groupBy("device_id", "day").agg(tier, *merged_summary())
-    return history.withColumn("temp_sum", F.col("temp_sum").cast("double"))
+    history = both.groupBy("device_id", "day").agg(*named(tier="if(any(live), 'live', 'archive')"), *merged_summary())
+    return with_columns(history, temp_sum="double(temp_sum)")
 
 
 def _archive_of(store: Store) -> tuple[Table, list[str]]:

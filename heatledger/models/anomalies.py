@@ -5,13 +5,11 @@ is what the other devices of the site, or else of the whole fleet, did that day,
 so a heat wave is normal whereas one room heating up alone is not.
 """
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.clock import DAY, day_of, micros_of_day
-from heatledger.functions.columns import named
+from heatledger.functions.clock import day_angle
+from heatledger.functions.columns import named, with_columns
 from heatledger.operators.sites import sited
 from heatledger.operators.summaries import daily_means
 from heatledger.operators.trends import daily_cycle_fits
@@ -30,38 +28,35 @@ def score_readings(readings: DataFrame, devices: DataFrame, limit: float = 4.0)
     cycles = daily_cycle_fits(readings).select("device_id", "cos_weight", "sin_weight")
     normal = materialize(_expected_days(readings, devices).join(cycles, "device_id", "left"))
 
-    angle = micros_of_day("noted_date") * (2 * math.pi / DAY)
-    cycle = F.coalesce(F.col("cos_weight") * F.cos(angle) + F.col("sin_weight") * F.sin(angle), F.lit(0.0))
-    expected = lookup(readings.withColumn("day", day_of("noted_date")), normal, ["device_id", "day"]).select(
-        "id", "device_id", "noted_date", "temp", (F.col("expected_mean") + cycle).alias("expected_temp")
-    )
+    placed = with_columns(readings, day="date(noted_date)", x=day_angle("noted_date"))
+    expected = lookup(placed, normal, ["device_id", "day"]).select("id", "device_id", "noted_date", "temp", *named(
+        expected_temp="expected_mean + coalesce(cos_weight * cos(x) + sin_weight * sin(x), 0)"
+    ))
 
     # The mean absolute deviation, scaled to a normal distribution's, is inflated less by the anomalies themselves.
-    deviation = F.abs(F.col("temp") - F.col("expected_temp"))
-    spread = F.greatest(F.avg(deviation) * math.sqrt(math.pi / 2), F.lit(_MIN_SPREAD))
-    spreads = materialize(expected.groupBy("device_id").agg(spread.alias("spread")))
-    score = deviation / F.col("spread")
+    spread = f"greatest(avg(abs(temp - expected_temp)) * sqrt(pi() / 2), {_MIN_SPREAD})"
+    spreads = materialize(expected.groupBy("device_id").agg(*named(spread=spread)))
+    score = "abs(temp - expected_temp) / spread"
     return lookup(expected, spreads, ["device_id"]).select(
-        *expected.columns, *named(anomaly_score=score, is_anomaly=score > limit)
+        *expected.columns, *named(anomaly_score=score, is_anomaly=f"{score} > {limit}")
     )
 
 
 def _expected_days(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Per device and day with readings, the ``expected_mean``."""
-    own = Window.partitionBy("device_id")
-    days = daily_means(readings).withColumn("level", F.median("hundredths").over(own))
+    own = "OVER (PARTITION BY device_id)"
+    days = with_columns(daily_means(readings), departure=f"hundredths - median(hundredths) {own}")
     days = materialize(days.join(sited(devices), "device_id", "left"))
 
-    departure = F.col("hundredths") - F.col("level")
-    of_fleet = days.groupBy("day").agg(F.median(departure).alias("fleet_weather"))
-    of_site = (
-        days.where(F.isnotnull("site_id"))
-        .groupBy("site_id", "day")
-        .agg(F.when(F.count("*") >= _MIN_SITE_DEVICES, F.median(departure)).alias("site_weather"))
+    per_calendar_day = days.groupBy("day").agg(*named(fleet_weather="median(departure)"))
+    per_site = days.where("site_id IS NOT NULL").groupBy("site_id", "day").agg(
+        *named(site_weather=f"if(count(*) >= {_MIN_SITE_DEVICES}, median(departure), NULL)")
     )
-    weather = F.coalesce("site_weather", "fleet_weather")
-    # One imagined day on which device and weather both rose by a degree keeps short histories near 1.
-    sensitivity = (F.sum(departure * weather).over(own) + 100**2) / (F.sum(weather * weather).over(own) + 100**2)
-    return lookup(days, of_site, ["site_id", "day"]).join(of_fleet, "day").select(
-        "device_id", "day", ((F.col("level") + sensitivity * weather) / 100).alias("expected_mean")
+    exposed = with_columns(
+        lookup(days, per_site, ["site_id", "day"]).join(F.broadcast(per_calendar_day), "day"),
+        weather="coalesce(site_weather, fleet_weather)",
     )
+    # One imagined day on which device and weather both rose by a degree keeps short histories near 1.
+    sensitivity = f"(sum(departure * weather) {own} + 100 * 100) / (sum(weather * weather) {own} + 100 * 100)"
+    expected_mean = f"(hundredths - departure + {sensitivity} * weather) / 100"
+    return exposed.select("device_id", "day", *named(expected_mean=expected_mean))

@@ -7,16 +7,20 @@ then iterated to convergence over all devices.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heatledger.functions.columns import named
+from heatledger.functions.columns import named, with_columns
 from heatledger.scale.scratch import materialize
 
 _BLOCKS = [f"block_{number}" for number in range(6)]
+_SHAPE = f"array({', '.join(_BLOCKS)})"
+_MEAN_SHAPE = f"array({', '.join(f'avg({block})' for block in _BLOCKS)})"
+
+# Shapes that differ by less than this many degrees are the same shape.
+_SAME = 1e-9
 
 # Cell widths in degrees. The first merges only equal shapes; the last leaves at most 4^6 cells.
-_CELL_WIDTHS = (1e-9, 0.01, 0.03, 0.1, 0.2, 0.4, 1.0, 3.0, 10.0, 50.0)
+_CELL_WIDTHS = (_SAME, 0.01, 0.03, 0.1, 0.2, 0.4, 1.0, 3.0, 10.0, 50.0)
 _STARTS = 40
 
 # Iteration ends once fewer than this share of the devices would change their group.
@@ -32,31 +36,30 @@ def cluster_cycles(readings: DataFrame, clusters: int = 4, seed: int = 0, max_ce
     else:
         generator = np.random.default_rng(seed)
         attempts = [_k_means(cells[:, 1:], cells[:, 0], clusters, generator) for _ in range(_STARTS)]
-        seeds, means = _settle(shapes, min(attempts, key=lambda attempt: attempt[0])[1])
-    return shapes.withColumn("cluster", _nearest(seeds)).select("device_id", *named(
-        swing=F.greatest(*_BLOCKS) - F.least(*_BLOCKS),
+        seeds, means = _settle(shapes, min(attempts, key=lambda attempt: attempt[0])[1], clusters)
+    return with_columns(shapes, cluster=_nearest(seeds)).select("device_id", *named(
+        swing=f"array_max({_SHAPE}) - array_min({_SHAPE})",
         cluster="cluster",
-        distance=F.sqrt(F.get(_squared_distances(means), "cluster")),
+        distance=f"sqrt({_squared_distances(means)}[cluster])",
     ))
 
 
 def _shapes(readings: DataFrame) -> DataFrame:
     """Each device's block means, less their average."""
-    block = F.floor(F.hour("noted_date") * len(_BLOCKS) / 24)
-    means = readings.withColumn("block", block).groupBy("device_id").agg(
-        *[F.avg(F.when(F.col("block") == number, F.col("temp"))).alias(name) for number, name in enumerate(_BLOCKS)]
+    means = with_columns(readings, block=f"hour(noted_date) div {24 // len(_BLOCKS)}").groupBy("device_id").agg(
+        *named(**{name: f"avg(if(block = {number}, temp, NULL))" for number, name in enumerate(_BLOCKS)})
     )
-    average = sum(map(F.col, _BLOCKS)) / len(_BLOCKS)
-    return means.dropna().select("device_id", *[(F.col(name) - average).alias(name) for name in _BLOCKS])
+    average = f"({' + '.join(_BLOCKS)}) / {len(_BLOCKS)}"
+    return with_columns(means.dropna(), **{name: f"{name} - {average}" for name in _BLOCKS})
 
 
 def _grid_cells(shapes: DataFrame, max_cells: int) -> np.ndarray:
     """Rows of device count and mean shape, on the finest grid with few enough occupied cells."""
-    grids = [F.expr(f"xxhash64({', '.join(f'rint({name} / {width}D)' for name in _BLOCKS)})") for width in _CELL_WIDTHS]
-    occupied = shapes.agg(*[F.approx_count_distinct(grid, 0.1) for grid in grids]).first()
+    grids = [f"xxhash64({', '.join(f'rint({name} / {width}D)' for name in _BLOCKS)})" for width in _CELL_WIDTHS]
+    occupied = shapes.selectExpr(*[f"approx_count_distinct({grid}, 0.1)" for grid in grids]).first()
     grid = next((grid for grid, cells in zip(grids, occupied) if cells <= max_cells), grids[-1])
-    cells = shapes.groupBy(grid.alias("cell")).agg(F.count("*"), *map(F.avg, _BLOCKS))
-    return np.array([row[1:] for row in sorted(cells.collect())])
+    cells = shapes.groupBy(*named(cell=grid)).agg(*named(devices="count(*)", mean=_MEAN_SHAPE))
+    return np.array([[cell.devices, *cell.mean] for cell in sorted(cells.collect())])
 
 
 def _k_means(points: np.ndarray, weights: np.ndarray, clusters: int, generator) -> tuple[float, np.ndarray]:
@@ -76,29 +79,40 @@ def _k_means(points: np.ndarray, weights: np.ndarray, clusters: int, generator)
         centres = np.divide(membership @ points, sizes, out=centres.copy(), where=sizes > 0)
 
 
-def _settle(shapes: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iteration over all devices: the centres that define the groups, and the groups' true means."""
+def _settle(shapes: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's iteration over all devices: the centres that define the groups, and the groups' true means.
+
+    While there are too few groups, the device furthest from its centre founds a new one.
+    """
     previous = None
     while True:
-        moved = F.lit(True) if previous is None else _nearest(previous) != F.col("cluster")
-        groups = shapes.withColumn("cluster", _nearest(centres)).groupBy("cluster").agg(
-            *named(devices=F.count("*"), moved=F.count_if(moved), mean=F.array(*map(F.avg, _BLOCKS)))
-        ).collect()
-        if sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.devices for group in groups):
+        groups = with_columns(shapes, cluster=_nearest(centres)).groupBy("cluster").agg(*named(
+            devices="count(*)",
+            moved="count(*)" if previous is None else f"count_if({_nearest(previous)} != cluster)",
+            mean=_MEAN_SHAPE,
+            furthest=f"max(struct(sqrt(array_min({_squared_distances(centres)})) AS distance, {_SHAPE} AS shape))",
+        )).collect()
+        means = np.array([group.mean for group in sorted(groups)])
+        furthest = max(group.furthest for group in groups)
+        if len(groups) < clusters and furthest.distance > 10 * _SAME:
+            previous, centres = None, np.vstack([means, furthest.shape])
+        elif len(groups) < len(centres):
+            previous, centres = None, means
+        elif sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.devices for group in groups):
             return previous, centres
-        means = centres.copy()
-        for group in groups:
-            means[group.cluster] = group.mean
-        if np.allclose(means, centres, rtol=0, atol=1e-9):
+        elif np.allclose(means, centres, rtol=0, atol=_SAME):
             return centres, means
-        previous, centres = centres, means
+        else:
+            previous, centres = centres, means
+
 
+def _squared_distances(centres: np.ndarray) -> str:
+    def to(centre: list[float]) -> str:
+        return " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(_BLOCKS, centre))
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    sums = [" + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(_BLOCKS, centre)) for centre in centres.tolist()]
-    return F.array(*map(F.expr, sums))
+    return f"array({', '.join(map(to, centres.tolist()))})"
 
 
-def _nearest(centres: np.ndarray) -> Column:
+def _nearest(centres: np.ndarray) -> str:
     distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    return f"int(array_position({distances}, array_min({distances})) - 1)"

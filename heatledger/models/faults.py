@@ -5,19 +5,30 @@ spike day after day, or they report one value for days. Healthy ones show each
 now and then, so every symptom counts only from a threshold on and saturates.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.clock import day_of, wall_time
-from heatledger.functions.columns import named
+from heatledger.functions.clock import wall_time
+from heatledger.functions.columns import named, with_columns
 from heatledger.functions.decimals import mean_hundredths
 from heatledger.models.linear import clamp, fit_probability
-from heatledger.operators.summaries import device_days
+from heatledger.operators.summaries import device_days, over_past_days
 from heatledger.scale.scratch import materialize
 from heatledger.scale.skew import lookup
 
 # A day counts as spiky if its range exceeds the device's usual one by this many degrees.
-_SPIKE_DEGREES = 3.0
+_SPIKE_DEGREES = 3
+
+# Each feature with the days that it looks back and the range within which it counts.
+_FEATURES = {
+    "rise_yesterday": ("avg(own_rise)", 1, (1, 5)),
+    "rise_in_a_week": ("avg(own_rise)", 7, (1, 5)),
+    "spiky_days_in_a_week": ("count_if(spiky)", 7, (1, 4)),
+    "spiky_days_in_two_weeks": ("count_if(spiky)", 14, (2, 6)),
+    "flat_days_in_a_week": ("count_if(flat)", 7, (1, 3)),
+    "flat_days_in_two_weeks": ("count_if(flat)", 14, (1, 3)),
+    "exposure_to_weather": ("avg(usual_range)", 7, (0, 15)),
+}
 
 
 def predict_faults(inspections: DataFrame, readings: DataFrame, cutoff: str) -> DataFrame:
@@ -25,55 +36,38 @@ def predict_faults(inspections: DataFrame, readings: DataFrame, cutoff: str) ->
 
     An inspection is judged by its device's readings up to the midnight before it.
     """
-    visits = inspections.distinct().withColumn("day", day_of("inspected_at"))
-    symptoms = materialize(_symptoms(readings, visits.select("device_id", "day").dropna().distinct()))
-    described = lookup(visits, symptoms, ["device_id", "day"])
-    features = {
-        "rise yesterday": clamp(F.col("rise_1"), 1, 5),
-        "rise over a week": clamp(F.col("rise_7"), 1, 5),
-        "spiky days in a week": clamp(F.col("spiky_7"), 1, 4),
-        "spiky days in two weeks": clamp(F.col("spiky_14"), 2, 6),
-        "flat days in a week": clamp(F.col("flat_7"), 1, 3),
-        "flat days in two weeks": clamp(F.col("flat_14"), 1, 3),
-        "exposure to the weather": clamp(F.col("usual_range"), 0, 15),
-    }
+    visits = with_columns(inspections.distinct(), day="date(inspected_at)")
+    visit_days = inspections.selectExpr("device_id", "date(inspected_at) AS day", "true AS visited").dropna().distinct()
+    timeline = _daily_symptoms(readings).unionByName(visit_days, allowMissingColumns=True)
+    recent = {name: over_past_days(aggregate, days) for name, (aggregate, days, _) in _FEATURES.items()}
+    histories = materialize(timeline.select("device_id", "day", "visited", *named(**recent)).where("visited"))
+    described = materialize(lookup(visits, histories, ["device_id", "day"]))
+
     is_past = F.col("inspected_at") < wall_time(cutoff)
-    examples = described.where(is_past & F.isnotnull("fault_found"))
-    probability = fit_probability(examples, features, F.col("fault_found"), F.lit(1.0), penalty=0.005)
-    return described.where(~is_past).select("inspection_id", "device_id", probability.alias("fault_probability"))
+    examples = described.where(is_past).where("fault_found IS NOT NULL")
+    features = [clamp(name, *bounds) for name, (_, _, bounds) in _FEATURES.items()]
+    probability = fit_probability(examples, features, label="fault_found", weight="1", penalty=0.005)
+    return described.where(~is_past).select("inspection_id", "device_id", *named(fault_probability=probability))
 
 
-def _symptoms(readings: DataFrame, visit_days: DataFrame) -> DataFrame:
-    """For each device and day of a visit, the symptoms of the days before it."""
-    mean, day_range = mean_hundredths("temp_sum", "readings"), F.col("temp_max") - F.col("temp_min")
-    days = device_days(readings).select(
-        "device_id", "day", *named(mean=mean, range=day_range, flat=(day_range == 0) & (F.col("readings") > 1))
-    )
+def _daily_symptoms(readings: DataFrame) -> DataFrame:
+    """Per device and day: its rise in degrees beyond the fleet's, and whether the day was spiky or flat."""
+    days = device_days(readings).select("device_id", "day", *named(
+        hundredths=mean_hundredths("temp_sum", "readings"),
+        day_range="temp_max - temp_min",
+        flat="temp_max = temp_min AND readings > 1",
+    ))
     # A fault can last for weeks, so the last two are left out of the baseline where history allows.
-    baseline = F.coalesce(F.avg("mean").over(_days_back(56, 15)), F.avg("mean").over(_days_back(14, 8)))
-    days = materialize(days.withColumns({
-        "rise": F.rint(F.col("mean") - baseline),
-        "usual_range": _middle(F.collect_list("range").over(_days_back(28, 0))),
-    }))
-    weather = days.groupBy("day").agg(F.median("rise").alias("fleet_rise"))
-
-    own_rise = (F.col("rise") - F.col("fleet_rise")) / 100
-    spiky = F.col("range") > F.col("usual_range") + _SPIKE_DEGREES
-    timeline = days.join(weather, "day").unionByName(visit_days.withColumn("visit", F.lit(True)), allowMissingColumns=True)
-    return timeline.select(
-        "device_id",
-        "day",
-        "visit",
-        F.avg("usual_range").over(_days_back(7, 1)).alias("usual_range"),
-        *[F.avg(own_rise).over(_days_back(span, 1)).alias(f"rise_{span}") for span in (1, 7)],
-        *[F.count_if(spiky).over(_days_back(span, 1)).alias(f"spiky_{span}") for span in (7, 14)],
-        *[F.count_if("flat").over(_days_back(span, 1)).alias(f"flat_{span}") for span in (7, 14)],
-    ).where("visit")
-
-
-def _days_back(furthest: int, nearest: int) -> WindowSpec:
-    return Window.partitionBy("device_id").orderBy(F.unix_date("day")).rangeBetween(-furthest, -nearest)
-
-
-def _middle(values: Column) -> Column:
-    return F.get(F.sort_array(values), (F.size(values) / 2).cast("int"))
+    baselines = [over_past_days("avg(hundredths)", 56, 15), over_past_days("avg(hundredths)", 14, 8)]
+    compared = with_columns(
+        days,
+        rise=f"rint(hundredths - coalesce({', '.join(baselines)}))",
+        ranges=f"sort_array({over_past_days('collect_list(day_range)', 28, 0)})",
+    )
+    compared = materialize(with_columns(compared, usual_range="ranges[int(size(ranges) / 2)]").drop("ranges"))
+    per_calendar_day = compared.groupBy("day").agg(*named(fleet_rise="median(rise)"))
+    return with_columns(
+        compared.join(F.broadcast(per_calendar_day), "day"),
+        own_rise="(rise - fleet_rise) / 100",
+        spiky=f"day_range > usual_range + {_SPIKE_DEGREES}",
+    )

@@ -2,15 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heatledger.functions.columns import named
+from heatledger.functions.columns import named, with_columns
 from heatledger.models.linear import clamp, fit_value
 from heatledger.operators.cleaning import DEFAULT_RULES
-from heatledger.operators.summaries import daily_means
+from heatledger.operators.summaries import daily_means, over_past_days
 from heatledger.scale.scratch import materialize
 
+_FEATURES = (
+    "week_mean - previous_mean",
+    "month_mean - previous_mean",
+    "(week_mean - previous_mean) * greatest(1 - previous_readings / usual_readings, 0)",
+)
+
 
 def forecast_next_day(readings: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the days before ``cutoff`` and forecast each later day that follows a day with readings.
@@ -19,25 +24,18 @@ def forecast_next_day(readings: DataFrame, cutoff: date) -> DataFrame:
     pull is stronger if yesterday had fewer readings than usual, since part of a day
     says less about the whole. One set of weights serves all devices.
     """
-
-    def over_past(days: int, column: str) -> Column:
-        return F.avg(column).over(Window.partitionBy("device_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1))
-
-    means = daily_means(readings).withColumn("actual_mean", F.col("hundredths") / 100)
+    means = with_columns(daily_means(readings), actual_mean="hundredths / 100")
     history = means.select("device_id", "day", "actual_mean", *named(
-        previous_mean=over_past(1, "actual_mean"),
-        week_mean=over_past(7, "actual_mean"),
-        month_mean=over_past(28, "actual_mean"),
-        coverage=over_past(1, "readings") / over_past(28, "readings"),
+        previous_mean=over_past_days("avg(actual_mean)", 1),
+        week_mean=over_past_days("avg(actual_mean)", 7),
+        month_mean=over_past_days("avg(actual_mean)", 28),
+        previous_readings=over_past_days("avg(readings)", 1),
+        usual_readings=over_past_days("avg(readings)", 28),
     ))
-    history = materialize(history.where(F.isnotnull("previous_mean")))
-
-    previous = F.col("previous_mean")
-    features = {
-        "towards the week": F.col("week_mean") - previous,
-        "towards the month": F.col("month_mean") - previous,
-        "towards the week after a partial day": (F.col("week_mean") - previous) * clamp(1 - F.col("coverage"), 0, 1),
-    }
-    change = fit_value(history.where(F.col("day") < cutoff), features, F.col("actual_mean") - previous, penalty=0.01)
-    forecast = clamp(previous + change, DEFAULT_RULES.low, DEFAULT_RULES.high).alias("forecast_mean")
-    return history.where(F.col("day") >= cutoff).select("device_id", "day", "previous_mean", "actual_mean", forecast)
+    history = materialize(history.where("previous_mean IS NOT NULL"))
+
+    change = fit_value(history.where(f"day < '{cutoff}'"), _FEATURES, "actual_mean - previous_mean", penalty=0.01)
+    forecast = clamp("previous_mean + change", DEFAULT_RULES.low, DEFAULT_RULES.high)
+    return history.where(f"day >= '{cutoff}'").withColumn("change", change).select(
+        "device_id", "day", "previous_mean", "actual_mean", *named(forecast_mean=forecast)
+    )

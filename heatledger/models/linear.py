@@ -3,52 +3,46 @@
 Scoring is then plain arithmetic inside the generated code of the final query.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
 
-Features = Mapping[str, Column]
 
-
-def fit_probability(examples: DataFrame, features: Features, label: Column, weight: Column, penalty: float) -> Column:
+def fit_probability(examples: DataFrame, features: Sequence[str], label: str, weight: str, penalty: float) -> Column:
     """Logistic regression on a boolean ``label``. Without both labels the result is their smoothed share."""
-    training = examples.select(_vector(features), *named(label=label.cast("double"), weight=weight))
-    positive, total = training.agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).first()
-    if not positive or positive == total:
-        return F.lit(((positive or 0) + 1) / ((total or 0) + 2))
+    training = examples.select(*named(features=_vector(features), label=f"double({label})", weight=f"double({weight})"))
+    positive, total = training.selectExpr("coalesce(sum(label * weight), 0)", "coalesce(sum(weight), 0)").first()
+    if positive in (0, total):
+        return F.lit((positive + 1) / (total + 2))
     model = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4).fit(training)
-    return logistic(_weighted_sum(features, model))
+    return F.expr(f"1 / (1 + exp(-({_weighted_sum(features, model)})))")
 
 
-def fit_value(examples: DataFrame, features: Features, target: Column, penalty: float) -> Column:
+def fit_value(examples: DataFrame, features: Sequence[str], target: str, penalty: float) -> Column:
     """Ridge regression through the origin, solved in one pass. Without a varying target the result is 0."""
-    training = examples.select(_vector(features), target.alias("label"))
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    training = examples.select(*named(features=_vector(features), label=target))
+    lowest, highest = training.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
         return F.lit(0.0)
-    return _weighted_sum(features, LinearRegression(solver="normal", fitIntercept=False, regParam=penalty).fit(training))
-
-
-def logistic(log_odds: Column) -> Column:
-    """The probability with these log odds."""
-    return 1 / (1 + F.exp(-log_odds))
+    model = LinearRegression(solver="normal", fitIntercept=False, regParam=penalty).fit(training)
+    return F.expr(_weighted_sum(features, model))
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The value limited to a range; null gives ``low``."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+def clamp(value: str, low: float, high: float) -> str:
+    """An expression for the value limited to a range; null gives ``low``."""
+    return f"least(greatest({value}, {low}), {high})"
 
 
-def _vector(features: Features) -> Column:
-    return array_to_vector(F.array(*[feature.cast("double") for feature in features.values()])).alias("features")
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
 
 
-def _weighted_sum(features: Features, model) -> Column:
-    terms = [feature * weight for feature, weight in zip(features.values(), model.coefficients.toArray().tolist())]
-    return sum(terms, F.lit(model.intercept))
+def _weighted_sum(features: Sequence[str], model: LinearRegressionModel | LogisticRegressionModel) -> str:
+    terms = [f"{weight}D * ({feature})" for feature, weight in zip(features, model.coefficients.toArray().tolist())]
+    return " + ".join([f"{model.intercept}D", *terms])

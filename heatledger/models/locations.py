@@ -6,15 +6,12 @@ device itself gave soon outweigh that. Where it gave both, as rooms with two
 probes do, the reading's temperature decides between them.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.clock import wall_time
-from heatledger.functions.columns import named
-from heatledger.functions.parsing import INDOOR, OUTDOOR
-from heatledger.models.linear import clamp, fit_probability, logistic
+from heatledger.functions.clock import day_angle, wall_time
+from heatledger.functions.columns import named, with_columns
+from heatledger.models.linear import clamp, fit_probability
 from heatledger.scale.scratch import materialize
 from heatledger.scale.skew import lookup
 
@@ -24,44 +21,41 @@ _MIN_PROBE_READINGS = 10
 
 def infer_locations(readings: DataFrame, cutoff: str) -> DataFrame:
     """Learn from the located readings before ``cutoff`` and predict the location of all others."""
-    is_example = F.isnotnull("location") & (F.col("noted_date") < wall_time(cutoff))
-    profiles = materialize(_device_profiles(readings, is_example))
+    rows = readings.withColumn("taught", F.when(F.col("noted_date") < wall_time(cutoff), F.col("location")))
+    profiles = materialize(_device_profiles(rows))
 
-    ins, outs = F.col("in_readings"), F.col("out_readings")
     # Every device weighs the same in training, shared between the locations that it gave.
-    examples = profiles.where(ins + outs > 0).select(
-        "*", F.stack(F.lit(2), F.lit(True), outs, F.lit(False), ins).alias("outdoor", "given")
-    )
-    features = {"daily swing": F.col("swing"), "spread": F.col("spread"), "level": F.col("level")}
-    by_behaviour = fit_probability(examples, features, F.col("outdoor"), F.col("given") / (ins + outs), penalty=0.001)
-
-    prior = clamp(by_behaviour, 0.001, 0.999)
-    by_temp = F.when(F.least(ins, outs) >= _MIN_PROBE_READINGS, _log_density("out") - _log_density("in")).otherwise(0.0)
-    probability = logistic(F.log((outs + prior) / (ins + 1 - prior)) + by_temp)
-    if not all(profiles.agg(F.sum(ins), F.sum(outs)).first()):
-        probability = by_behaviour
-
-    scored = lookup(readings.where(~is_example), profiles, ["device_id"]).select(
-        "id", *named(known_location="location", out_probability=probability)
-    )
-    return scored.withColumn("predicted_location", F.when(F.col("out_probability") >= 0.5, OUTDOOR).otherwise(INDOOR))
-
-
-def _device_profiles(readings: DataFrame, is_example: Column) -> DataFrame:
-    angle = F.hour("noted_date") * (2 * math.pi / 24)
-    probes = {}
-    for side, location in (("in", INDOOR), ("out", OUTDOOR)):
-        temp = F.when(is_example & (F.col("location") == location), F.col("temp"))
-        probes |= {f"{side}_readings": F.count(temp), f"{side}_mean": F.avg(temp), f"{side}_stddev": F.stddev_pop(temp)}
-    return readings.groupBy("device_id").agg(*named(
-        level=F.avg("temp"),
-        spread=F.stddev_pop("temp"),
-        swing=2 * F.hypot(F.covar_pop("temp", F.cos(angle)), F.covar_pop("temp", F.sin(angle))),
+    examples = profiles.selectExpr("*", "stack(2, true, out_readings, false, in_readings) AS (outdoor, given)")
+    share = "given / (in_readings + out_readings)"
+    by_behaviour = fit_probability(examples.where("given > 0"), ["swing", "spread", "level"], "outdoor", share, 0.001)
+
+    prior = clamp("by_behaviour", 0.001, 0.999)
+    two_probes = f"least(in_readings, out_readings) >= {_MIN_PROBE_READINGS}"
+    by_temp = f"if({two_probes}, {_density('in')} / {_density('out')}, 1)"
+    probability = f"1 / (1 + (in_readings + 1 - {prior}) / (out_readings + {prior}) * {by_temp})"
+    if not all(profiles.selectExpr("sum(in_readings)", "sum(out_readings)").first()):
+        probability = "by_behaviour"
+
+    judged = lookup(rows.where("taught IS NULL"), profiles.withColumn("by_behaviour", by_behaviour), ["device_id"])
+    scored = judged.select("id", *named(known_location="location", out_probability=probability))
+    return with_columns(scored, predicted_location="if(out_probability >= 0.5, 'Out', 'In')")
+
+
+def _device_profiles(rows: DataFrame) -> DataFrame:
+    probes = {
+        f"{location.lower()}_{figure}": f"{aggregate}(if(taught = '{location}', temp, NULL))"
+        for location in ("In", "Out")
+        for figure, aggregate in (("readings", "count"), ("mean", "avg"), ("stddev", "stddev_pop"))
+    }
+    return rows.withColumn("x", day_angle("noted_date")).groupBy("device_id").agg(*named(
+        level="avg(temp)",
+        spread="stddev_pop(temp)",
+        swing="2 * hypot(covar_pop(temp, cos(x)), covar_pop(temp, sin(x)))",
         **probes,
     ))
 
 
-def _log_density(side: str) -> Column:
+def _density(probe: str) -> str:
     """How well a probe explains ``temp``: Student's t with four degrees of freedom, which forgives spikes."""
-    scale = F.greatest(F.col(f"{side}_stddev"), F.lit(0.5))
-    return -F.log(scale) - 2.5 * F.log1p(((F.col("temp") - F.col(f"{side}_mean")) / scale) ** 2 / 4)
+    scale = f"greatest({probe}_stddev, 0.5)"
+    return f"(pow(1 + pow((temp - {probe}_mean) / {scale}, 2) / 4, -2.5) / {scale})"

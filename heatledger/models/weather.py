@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
@@ -29,25 +29,26 @@ def weather_adjusted_means(readings: DataFrame, max_local_days: int = 1_500) ->
 
     Up to ``max_local_days`` the day-by-day matrix is fetched; beyond, it stays in Spark.
     """
-    means = daily_means(readings).select("device_id", *named(day=F.unix_date("day"), mean=F.col("hundredths") / 100))
-    departure = F.col("mean") - F.avg("mean").over(Window.partitionBy("device_id"))
-    means = materialize(means.withColumn("departure", departure))
-
-    per_day = means.groupBy("day").agg(*named(devices=F.count("*"), departure=F.sum("departure"))).toArrow().sort_by("day")
-    days, devices, departures = (column.to_numpy() for column in per_day.columns)
+    means = materialize(daily_means(readings).select("device_id", *named(
+        day="unix_date(day)",
+        mean="hundredths / 100",
+        departure="(hundredths - avg(hundredths) OVER (PARTITION BY device_id)) / 100",
+    )))
+    per_day = means.groupBy("day").agg(*named(devices="count(*)", departure="sum(departure)"))
+    days, devices, departures = (column.to_numpy() for column in per_day.toArrow().sort_by("day").columns)
     shared = _multiplier(_overlaps(means), days, local=len(days) <= max_local_days)
     effects = _solve(lambda effect: devices * effect - shared(effect), departures, _TOLERANCE * devices)
 
     return means.join(_by_day(means, days, effects), "day").groupBy("device_id").agg(
-        *named(days=F.count("*"), plain_mean=F.avg("mean"), adjusted_mean=F.avg(F.col("mean") - F.col("value")))
+        *named(days="count(*)", plain_mean="avg(mean)", adjusted_mean="avg(mean - value)")
     )
 
 
 def _overlaps(means: DataFrame) -> DataFrame:
     """Per ``day`` and ``other_day``: the devices that have both, each weighted by one over its number of days."""
-    calendars = means.groupBy("device_id").agg(F.collect_list("day").alias("days")).select("days")
+    calendars = means.groupBy("device_id").agg(*named(days="collect_list(day)")).select("days")
     partial = calendars.mapInArrow(_overlaps_in_batches, "day int, other_day int, weight double")
-    return partial.groupBy("day", "other_day").agg(F.sum("weight").alias("weight"))
+    return partial.groupBy("day", "other_day").agg(*named(weight="sum(weight)"))
 
 
 def _overlaps_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,7 @@ def _multiplier(overlaps: DataFrame, days: np.ndarray, local: bool) -> Callable[
 
     def multiply(values: np.ndarray) -> np.ndarray:
         terms = stored.join(_by_day(stored, days, values), "day")
-        sums = terms.groupBy("other_day").agg(F.sum(F.col("weight") * F.col("value")).alias("sum"))
+        sums = terms.groupBy("other_day").agg(*named(sum="sum(weight * value)"))
         return sums.toArrow().sort_by("other_day")["sum"].to_numpy()
 
     return multiply

@@ -16,16 +16,22 @@ displaces a good one. An invalid location becomes null and removes nothing.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heatledger.functions import parsing
-from heatledger.functions.columns import computed_once, named
+from heatledger.functions.columns import computed_once, named, with_columns
 from heatledger.scale.scratch import materialize
 from heatledger.scale.skew import lookup
 from heatledger.schemas import READING_COLUMNS, READING_KEY
 
-MISSING, OUTLIER, DUPLICATE = "missing", "outlier", "duplicate"
+# Aggregates over one row per key and ``defect`` with its number of ``copies``.
+_OUTCOME_COUNTS = {
+    "raw_rows": "coalesce(sum(copies), 0)",
+    "missing_rows": "coalesce(sum(copies) FILTER (WHERE defect = 'missing'), 0)",
+    "outlier_rows": "coalesce(sum(copies) FILTER (WHERE defect = 'outlier'), 0)",
+    "duplicate_rows": "coalesce(sum(copies - 1) FILTER (WHERE defect IS NULL), 0)",
+    "valid_rows": "count_if(defect IS NULL)",
+}
 
 
 @dataclass(frozen=True)
@@ -48,14 +54,15 @@ def judge(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         noted_date=parsing.parse_time("noted_date", rules.date_formats),
         temp=parsing.parse_number("temp"),
     )
-    lacking = F.isnull("device_id") | F.isnull("noted_date") | F.isnull("temp")
-    defect = F.when(lacking, MISSING).when(~F.col("temp").between(rules.low, rules.high), OUTLIER)
-    return typed.withColumns({"location": parsing.parse_location("location"), "defect": defect})
+    defect = f"""CASE
+        WHEN device_id IS NULL OR noted_date IS NULL OR temp IS NULL THEN 'missing'
+        WHEN temp < double('{rules.low}') OR temp > double('{rules.high}') THEN 'outlier' END"""
+    return with_columns(typed, location=parsing.parse_location("location"), defect=defect)
 
 
 def acceptable(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The typed records that are neither missing nor outliers, duplicates included."""
-    return judge(records, rules).where(F.isnull("defect")).drop("defect")
+    return judge(records, rules).where("defect IS NULL").drop("defect")
 
 
 def keep_first(rows: DataFrame, order: str = "seq_no", keys: Sequence[str] = READING_KEY) -> DataFrame:
@@ -64,9 +71,9 @@ def keep_first(rows: DataFrame, order: str = "seq_no", keys: Sequence[str] = REA
     This is an aggregate rather than a window, so a message that is resent a
     billion times shrinks to one row per task before it is shuffled.
     """
-    carried = [name for name in rows.columns if name not in (*keys, order)]
-    grouped = rows.groupBy(*keys).agg(*named(first=F.min(F.struct(order, *carried)), copies=F.count("*")))
-    return grouped.select(*keys, "first.*", "copies").select(*rows.columns, "copies")
+    carried = [order, *[name for name in rows.columns if name not in (*keys, order)]]
+    grouped = rows.groupBy(*keys).agg(*named(first=f"min(struct({', '.join(carried)}))", copies="count(*)"))
+    return grouped.selectExpr(*[f"first.{name}" if name in carried else name for name in rows.columns], "copies")
 
 
 def clean(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -76,46 +83,28 @@ def clean(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def fold_defects(judged: DataFrame) -> DataFrame:
     """Clear the key of defective rows, so that grouping by key and defect folds them into two groups."""
-    return judged.withColumns({key: F.when(F.isnull("defect"), F.col(key)) for key in READING_KEY})
-
-
-def outcome_counts() -> list[Column]:
-    """Aggregates over one row per key and ``defect`` with its ``copies``: the records per outcome."""
-
-    def total(condition: Column, rows: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
-
-    defect, copies = F.col("defect"), F.col("copies")
-    return named(
-        raw_rows=total(F.lit(True), copies),
-        missing_rows=total(defect == MISSING, copies),
-        outlier_rows=total(defect == OUTLIER, copies),
-        duplicate_rows=total(defect.isNull(), copies - 1),
-        valid_rows=F.count_if(defect.isNull()),
-    )
+    return with_columns(judged, **{key: f"if(defect IS NULL, {key}, NULL)" for key in READING_KEY})
 
 
 def report_from_groups(groups: DataFrame) -> DataFrame:
     """The one-row cleaning report from one row per key and ``defect`` with its ``copies``."""
-    share = F.try_divide(F.col("valid_rows").cast("decimal(16,0)") * 100, F.col("raw_rows").cast("decimal(16,0)"))
-    return groups.agg(*outcome_counts()).withColumn("yield_pct", F.bround(share, 1).cast("double"))
+    percentage = "try_divide(CAST(valid_rows AS decimal(16,0)) * 100, CAST(raw_rows AS decimal(16,0)))"
+    return with_columns(groups.agg(*named(**_OUTCOME_COUNTS)), yield_pct=f"double(bround({percentage}, 1))")
 
 
 def report(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: the records per outcome, and the percentage that survives (null without records)."""
-    groups = fold_defects(judge(records, rules)).groupBy("defect", *READING_KEY).agg(*named(copies=F.count("*")))
+    groups = fold_defects(judge(records, rules)).groupBy("defect", *READING_KEY).agg(*named(copies="count(*)"))
     return report_from_groups(groups)
 
 
 def report_by_device(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cleaning report per sender; records without a name count under a null ``device_id``."""
     groups = judge(records, rules).groupBy("defect", *READING_KEY).agg(
-        *named(copies=F.count("*"), unlocated=F.min_by(F.isnull("location"), "seq_no"))
-    )
-    counts = groups.groupBy("device_id").agg(
-        *outcome_counts(), *named(unlocated_rows=F.count_if(F.isnull("defect") & F.col("unlocated")))
+        *named(copies="count(*)", unlocated="min_by(location IS NULL, seq_no)")
     )
-    return counts.withColumn("yield_pct", F.col("valid_rows") * 100 / F.col("raw_rows"))
+    counts = named(**_OUTCOME_COUNTS, unlocated_rows="count_if(defect IS NULL AND unlocated)")
+    return with_columns(groups.groupBy("device_id").agg(*counts), yield_pct="valid_rows * 100 / raw_rows")
 
 
 def rejects(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -124,41 +113,35 @@ def rejects(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ``reason`` is its outcome and ``bad_field`` the first field at fault, under the
     feed's column name. For a duplicate, ``kept_seq_no`` names the record kept instead.
     """
-    received = F.struct(*named(room_id="device_id", noted_date="noted_date", temp="temp", out_in="location"))
-    judged = judge(records.select("seq_no", *READING_COLUMNS, received.alias("received")), rules)
+    received = "struct(device_id AS room_id, noted_date, temp, location AS out_in) AS received"
+    judged = judge(records.selectExpr("seq_no", *READING_COLUMNS, received), rules)
     repeated = materialize(
-        judged.where(F.isnull("defect"))
+        judged.where("defect IS NULL")
         .groupBy(*READING_KEY)
-        .agg(*named(kept_seq_no=F.min("seq_no"), copies=F.count("*")))
-        .where(F.col("copies") > 1)
+        .agg(*named(kept_seq_no="min(seq_no)", copies="count(*)"))
+        .where("copies > 1")
         .drop("copies")
     )
-    bad_field = (
-        F.when(F.isnull("device_id"), "room_id")
-        .when(F.isnull("noted_date"), "noted_date")
-        .when(F.isnotnull("defect"), "temp")
-    )
-    labelled = fold_defects(judged.select("seq_no", "received", "defect", *READING_KEY, bad_field.alias("bad_field")))
+    bad_field = """CASE
+        WHEN device_id IS NULL THEN 'room_id'
+        WHEN noted_date IS NULL THEN 'noted_date'
+        WHEN defect IS NOT NULL THEN 'temp' END AS bad_field"""
+    labelled = fold_defects(judged.selectExpr("seq_no", "received", "defect", *READING_KEY, bad_field))
     return (
         lookup(labelled, repeated, READING_KEY)
-        .where(F.isnotnull("defect") | (F.col("seq_no") != F.col("kept_seq_no")))
-        .select("seq_no", "received.*", F.coalesce("defect", F.lit(DUPLICATE)).alias("reason"), "bad_field", "kept_seq_no")
+        .where("defect IS NOT NULL OR seq_no != kept_seq_no")
+        .selectExpr("seq_no", "received.*", "coalesce(defect, 'duplicate') AS reason", "bad_field", "kept_seq_no")
     )
 
 
 def parse_leniently(records: DataFrame, formats: Sequence[str] = parsing.KNOWN_DATE_FORMATS) -> DataFrame:
     """Type every record without dropping any; ``format_no`` tells which of ``formats`` fitted, from 1."""
-    attempts = computed_once(
-        records, times=F.array(*[parsing.parse_time("noted_date", [date_format]) for date_format in formats])
-    )
-    times = [F.col("times")[place] for place in range(len(formats))]
-    return attempts.select(
-        "seq_no",
-        *named(
-            device_id=parsing.parse_name("device_id"),
-            noted_date=F.coalesce(*times),
-            format_no=F.coalesce(*[F.when(time.isNotNull(), number) for number, time in enumerate(times, 1)]),
-            temp=parsing.parse_number("temp"),
-            location=parsing.parse_location("location"),
-        ),
-    )
+    attempts = {f"time_{place}": parsing.parse_time("noted_date", [form]) for place, form in enumerate(formats)}
+    fitted = " ".join(f"WHEN {attempt} IS NOT NULL THEN {number}" for number, attempt in enumerate(attempts, 1))
+    return computed_once(records, **attempts).select("seq_no", *named(
+        device_id=parsing.parse_name("device_id"),
+        noted_date=f"coalesce({', '.join(attempts)})",
+        format_no=f"CASE {fitted} END",
+        temp=parsing.parse_number("temp"),
+        location=parsing.parse_location("location"),
+    ))

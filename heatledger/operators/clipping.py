@@ -31,7 +31,7 @@ def clipped_means(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Per device: what is left after removing values beyond ``sigmas`` deviations until none is."""
     if sigmas < 1:
         raise ValueError("Clipping at less than one standard deviation can remove every reading")
-    counts = materialize(readings.groupBy("device_id", "temp").agg(F.count("*").alias("weight")))
+    counts = materialize(readings.groupBy("device_id", "temp").agg(*named(weight="count(*)")))
     crowds = find_crowds(counts, ["device_id"])
     if crowds is None:
         return _clip_in_tasks(counts, sigmas)
@@ -44,8 +44,8 @@ def _clip_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
     def clip(temps: pd.Series, weights: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_clip(*device, sigmas) for device in zip(temps, weights)], columns=list(_RESULT))
 
-    gathered = counts.groupBy("device_id").agg(F.sort_array(F.collect_list(F.struct("temp", "weight"))).alias("counts"))
-    return gathered.select("device_id", clip("counts.temp", "counts.weight").alias("left")).select("device_id", "left.*")
+    gathered = counts.groupBy("device_id").agg(*named(counts="sort_array(collect_list(struct(temp, weight)))"))
+    return gathered.withColumn("figures", clip("counts.temp", "counts.weight")).select("device_id", "figures.*")
 
 
 def _clip(temps: np.ndarray, weights: np.ndarray, sigmas: float) -> tuple:
@@ -62,26 +62,25 @@ def _clip(temps: np.ndarray, weights: np.ndarray, sigmas: float) -> tuple:
 
 def _clip_by_jobs(counts: DataFrame, sigmas: float) -> DataFrame:
     """Each pass narrows every device's interval of surviving values; finished devices stand still."""
-    weight, offset = F.col("weight"), F.col("temp") - F.col("low")
-    shift = F.sum(weight * offset) / F.sum(weight)
-    variance = F.greatest(F.sum(weight * offset * offset) / F.sum(weight) - shift * shift, F.lit(0.0))
-    low, high = F.col("clipped_mean") - F.col("reach"), F.col("clipped_mean") + F.col("reach")
-    removes = (F.col("kept_min") < low) | (F.col("kept_max") > high)
+    shift = "sum(weight * (temp - low)) / sum(weight)"
+    variance = f"greatest(sum(weight * pow(temp - low, 2)) / sum(weight) - pow({shift}, 2), 0)"
+    removes = "kept_min < clipped_mean - reach OR kept_max > clipped_mean + reach"
 
-    intervals = materialize(counts.groupBy("device_id").agg(
-        *named(readings=F.sum(weight), rounds=F.lit(0), low=F.min("temp"), high=F.max("temp"))
-    ))
+    start = named(readings="sum(weight)", rounds="0", low="min(temp)", high="max(temp)")
+    intervals = materialize(counts.groupBy("device_id").agg(*start))
     while True:
-        surviving = lookup(counts, intervals, ["device_id"]).where(F.col("temp").between(F.col("low"), F.col("high")))
+        surviving = lookup(counts, intervals, ["device_id"]).where("temp BETWEEN low AND high")
         figures = materialize(surviving.groupBy(*intervals.columns).agg(*named(
-            kept_readings=F.sum(weight),
-            clipped_mean=F.col("low") + shift,
-            reach=sigmas * F.sqrt(variance) + _SLACK,
-            kept_min=F.min("temp"),
-            kept_max=F.max("temp"),
+            kept_readings="sum(weight)",
+            clipped_mean=f"low + {shift}",
+            reach=f"{sigmas} * sqrt({variance}) + {_SLACK}",
+            kept_min="min(temp)",
+            kept_max="max(temp)",
         )))
         if figures.where(removes).isEmpty():
             return figures.select("device_id", *_RESULT)
         intervals = figures.select("device_id", "readings", *named(
-            rounds=F.col("rounds") + removes.cast("int"), low=F.greatest("kept_min", low), high=F.least("kept_max", high)
+            rounds=f"rounds + int({removes})",
+            low="greatest(kept_min, clipped_mean - reach)",
+            high="least(kept_max, clipped_mean + reach)",
         ))

@@ -1,7 +1,6 @@
 """The time series of each device, on which the sampling and incident reports build."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heatledger.functions.clock import HOUR, to_micros
 from heatledger.scale.series import Series
@@ -18,5 +17,5 @@ def device_series(readings: DataFrame, *columns: str) -> Series:
 
     Where a time is stored more than once, ``columns`` come from the lowest id.
     """
-    rows = readings.withColumn("at", to_micros("noted_date"))
-    return Series.of(rows, ["device_id"], "at").one_per_position(*[F.min_by(name, "id").alias(name) for name in columns])
+    series = Series.of(readings.withColumn("at", to_micros("noted_date")), ["device_id"], "at")
+    return series.one_per_position(**{name: f"min_by({name}, id)" for name in columns})

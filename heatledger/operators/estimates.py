@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.clock import day_of, month_of, week_of
-from heatledger.functions.columns import named
-from heatledger.functions.decimals import exact_sum
+from heatledger.functions.columns import named, with_columns
 from heatledger.functions.parsing import parse_name
-from heatledger.operators.cleaning import DEFAULT_RULES, MISSING, OUTLIER, Rules, judge
-from heatledger.schemas import READING_KEY
+from heatledger.operators.cleaning import DEFAULT_RULES, Rules, judge
+from heatledger.operators.summaries import summarise
 
 # A HyperLogLog sketch of 2^16 registers takes 64 KB and has a standard error of 0.4%.
 _SKETCH_BITS = 16
@@ -19,43 +17,37 @@ _MAX_ITEM_SUMMARIES = 10_000
 
 def cleaning_estimate(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: exact counts of missing and outlier records, and estimates of duplicates and valid ones."""
-    defect = F.col("defect")
-    key_sketch = F.hll_sketch_agg(F.when(defect.isNull(), F.xxhash64(*READING_KEY)), _SKETCH_BITS)
-    counts = judge(records, rules).agg(*named(
-        raw_rows=F.count("*"),
-        missing_rows=F.count_if(defect == MISSING),
-        outlier_rows=F.count_if(defect == OUTLIER),
-        acceptable=F.count_if(defect.isNull()),
-        keys=F.hll_sketch_estimate(key_sketch),
+    keys = f"hll_sketch_agg(if(defect IS NULL, xxhash64(device_id, noted_date), NULL), {_SKETCH_BITS})"
+    valid = f"least(hll_sketch_estimate({keys}), count_if(defect IS NULL))"
+    return judge(records, rules).agg(*named(
+        raw_rows="count(*)",
+        missing_rows="count_if(defect = 'missing')",
+        outlier_rows="count_if(defect = 'outlier')",
+        duplicate_estimate=f"count_if(defect IS NULL) - {valid}",
+        valid_estimate=valid,
     ))
-    valid = F.least("keys", "acceptable")
-    estimates = named(duplicate_estimate=F.col("acceptable") - valid, valid_estimate=valid)
-    return counts.select("raw_rows", "missing_rows", "outlier_rows", *estimates)
 
 
 def daily_device_sketches(readings: DataFrame) -> DataFrame:
     """Per ``day``: the number of ``readings`` and a mergeable sketch of the reporting ``devices``."""
-    return readings.groupBy(day_of("noted_date").alias("day")).agg(
-        *named(readings=F.count("*"), devices=F.hll_sketch_agg(F.xxhash64("device_id"), _SKETCH_BITS))
+    return readings.groupBy(*named(day="date(noted_date)")).agg(
+        *named(readings="count(*)", devices=f"hll_sketch_agg(xxhash64(device_id), {_SKETCH_BITS})")
     )
 
 
 def active_devices(sketches: DataFrame) -> DataFrame:
     """Readings and estimated distinct devices per day, week and month, from the daily sketches alone."""
-    starts = F.create_map(F.lit("day"), "day", F.lit("week"), week_of("day"), F.lit("month"), month_of("day"))
-    periods = sketches.select("readings", "devices", F.explode(starts).alias("grain", "period_start"))
-    return periods.groupBy("grain", "period_start").agg(
-        *named(readings=F.sum("readings"), active_devices=F.hll_sketch_estimate(F.hll_union_agg("devices")))
+    periods = "stack(3, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month')) AS (grain, period_start)"
+    return sketches.selectExpr("readings", "devices", periods).groupBy("grain", "period_start").agg(
+        *named(readings="sum(readings)", active_devices="hll_sketch_estimate(hll_union_agg(devices))")
     )
 
 
 def daily_quantiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per day and location: the 5th, 50th, 95th and 99th percentile, each within ``rank_error`` of its rank."""
-    shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
-    groups = readings.groupBy(day_of("noted_date").alias("day"), "location").agg(
-        *named(readings=F.count("*"), bands=F.percentile_approx("temp", list(shares.values()), round(1 / rank_error)))
-    )
-    return groups.withColumns({name: F.col("bands")[place] for place, name in enumerate(shares)}).drop("bands")
+    bands = f"percentile_approx(temp, array(0.05, 0.5, 0.95, 0.99), {round(1 / rank_error)})"
+    groups = readings.groupBy(*named(day="date(noted_date)"), "location").agg(*named(readings="count(*)", bands=bands))
+    return with_columns(groups, p05="bands[0]", p50="bands[1]", p95="bands[2]", p99="bands[3]").drop("bands")
 
 
 def busiest_senders(records: DataFrame, one_in: int = 500) -> DataFrame:
@@ -66,22 +58,21 @@ def busiest_senders(records: DataFrame, one_in: int = 500) -> DataFrame:
     """
     names = records.select(parse_name("device_id").alias("device_id")).dropna()
     summary = names.coalesce(_MAX_ITEM_SUMMARIES).freqItems(["device_id"], 0.5 / one_in)
-    candidates = summary.select(F.explode("device_id_freqItems").alias("candidate"))
-    counts = names.join(F.broadcast(candidates), F.col("device_id") == F.col("candidate"), "left").groupBy("candidate").count()
-    sender = F.struct(*named(device_id="candidate", estimated_rows="count"))
+    candidates = F.broadcast(summary.selectExpr("explode(device_id_freqItems) AS candidate"))
+    counts = names.join(candidates, F.expr("device_id = candidate"), "left").groupBy("candidate").count()
+    senders = "collect_list(struct(candidate AS device_id, count AS estimated_rows))"
     return (
-        counts.agg(*named(senders=F.collect_list(sender), total_rows=F.sum("count")))
-        .select(F.inline("senders"), "total_rows")
-        .where(F.isnotnull("device_id") & (F.col("estimated_rows") * one_in >= F.col("total_rows")))
+        counts.agg(*named(senders=senders, total_rows="sum(count)"))
+        .selectExpr("inline(senders)", "total_rows")
+        .where(f"device_id IS NOT NULL AND estimated_rows * {one_in} >= total_rows")
     )
 
 
 def sampled_hourly_profile(readings: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """The hourly view from a sample. Rows are drawn by a hash of their id, so retries draw the same ones."""
-    sample = readings.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(one_in)) == 0)
-    mean = exact_sum("temp").cast("double") / F.count("*")
-    return sample.groupBy(F.hour("noted_date").alias("hora")).agg(*named(
-        sample_rows=F.count("*"),
-        contagem=F.count("*") * one_in,
-        temp_media=F.least(F.greatest(mean, F.min("temp")), F.max("temp")),
+    sample = readings.where(f"xxhash64(id, {seed}) < {-(2**63) + 2**64 // one_in}")
+    return summarise(sample, hora="hour(noted_date)").select("hora", *named(
+        sample_rows="readings",
+        contagem=f"readings * {one_in}",
+        temp_media="least(greatest(double(temp_sum) / readings, temp_min), temp_max)",
     ))

@@ -1,16 +1,15 @@
 """Examine a feed before loading it: what it holds, what the rules throw away, and how it arrives."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions import parsing
-from heatledger.functions.clock import DAY, HOUR, SECOND, day_of, to_micros
+from heatledger.functions.clock import DAY, HOUR, SECOND, micros_between
 from heatledger.functions.columns import computed_once, named
-from heatledger.operators.cleaning import DEFAULT_RULES, MISSING, Rules, acceptable, judge
+from heatledger.operators.cleaning import DEFAULT_RULES, Rules, acceptable, judge
 from heatledger.scale.quantiles import quantile, rank_values
 from heatledger.scale.scratch import materialize
 from heatledger.scale.series import Series
@@ -21,92 +20,76 @@ from heatledger.sources.exports import explode_exports
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: nulls, empty texts, missing marks, distinct values, greatest length and top value."""
-    counts = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
-    unused = rows.sparkSession.range(1).select(
-        *named(column_name=F.explode(F.lit(list(columns))), value=F.lit(None), count=F.lit(0))
+    cells = rows.unpivot([], list(columns), "column_name", "value")
+    counts = cells.groupBy("column_name", "value").agg(*named(n="count(*)"))
+    even_if_empty = rows.sparkSession.range(0, 1, 1, 1).select(
+        *named(column_name=F.explode(F.lit(list(columns))), value="NULL", n="0")
     )
-    value, count = F.col("value"), F.col("count")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
-    top = F.min(F.when(value.isNotNull(), F.struct(*named(rarity=-count, value=value))))
-    return counts.unionByName(unused).groupBy("column_name").agg(*named(
-        nulls=rows_where(value.isNull()),
-        empties=rows_where(value == ""),
-        marks=rows_where(value.isin(*parsing.MISSING_MARKS)),
-        distinct_values=F.count(value),
-        max_length=F.max(F.length(value)),
-        top_value=top["value"],
-        top_count=-top["rarity"],
+    marked = counts.unionByName(even_if_empty).withColumn("is_mark", parsing.is_missing_mark("value"))
+    return marked.groupBy("column_name").agg(*named(
+        nulls="sum(if(value IS NULL, n, 0))",
+        empties="sum(if(value = '', n, 0))",
+        marks="sum(if(is_mark, n, 0))",
+        distinct_values="count(value)",
+        max_length="max(length(value))",
+        top_value="min(if(value IS NULL, NULL, struct(-n, value))).value",
+        top_count="max(if(value IS NULL, NULL, n))",
     ))
 
 
 def duplicate_conflicts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The device and time pairs whose acceptable records disagree in temperature or location."""
-    indoor = F.col("location") == parsing.INDOOR
     per_temp = acceptable(records, rules).groupBy(*READING_KEY, "temp").agg(
-        *named(copies=F.count("*"), seq_no=F.min("seq_no"), indoor=F.bool_or(indoor), outdoor=F.bool_or(~indoor))
+        *named(copies="count(*)", seq_no="min(seq_no)", indoor="any(location = 'In')", outdoor="any(location = 'Out')")
     )
     pairs = per_temp.groupBy(*READING_KEY).agg(*named(
-        copies=F.sum("copies"),
-        distinct_temps=F.count("*"),
-        temp_min=F.min("temp"),
-        temp_max=F.max("temp"),
-        kept_temp=F.min_by("temp", "seq_no"),
-        in_and_out=F.coalesce(F.bool_or("indoor") & F.bool_or("outdoor"), F.lit(False)),
+        copies="sum(copies)",
+        distinct_temps="count(*)",
+        temp_min="min(temp)",
+        temp_max="max(temp)",
+        kept_temp="min_by(temp, seq_no)",
+        in_and_out="coalesce(any(indoor) AND any(outdoor), false)",
     ))
-    return pairs.where((F.col("distinct_temps") > 1) | F.col("in_and_out"))
+    return pairs.where("distinct_temps > 1 OR in_and_out")
 
 
 def limit_sensitivity(
     records: DataFrame, lows: Sequence[int], highs: Sequence[int], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The cleaning outcome under each pair of limits, all from one shuffle of the feed."""
-    limits = list(product(lows, highs))
-    judged = judge(records, replace(rules, low=min(lows), high=max(highs)))
-    complete = judged.where(~F.col("defect").eqNullSafe(MISSING))
-
-    per_key, outcomes = [F.count("*").alias("copies")], []
-    for number, (low, high) in enumerate(limits):
-        in_range, passing, kept = F.col("temp").between(low, high), f"passing_{number}", f"kept_{number}"
-        per_key += [F.count_if(in_range).alias(passing), F.min_by("temp", F.when(in_range, F.col("seq_no"))).alias(kept)]
-        passed = F.coalesce(F.sum(passing), F.lit(0))
-        outcomes.append(F.struct(*named(
-            low_limit=F.lit(low),
-            high_limit=F.lit(high),
-            outlier_rows=F.coalesce(F.sum("copies"), F.lit(0)) - passed,
-            duplicate_rows=passed - F.count(kept),
-            valid_rows=F.count(kept),
-            temp_mean=F.avg(kept),
-        )))
-    totals = complete.groupBy(*READING_KEY).agg(*per_key).agg(F.array(*outcomes).alias("outcomes"))
-    return totals.select(F.inline("outcomes"))
+    per_key, outcomes = {"copies": "count(*)"}, []
+    for number, (low, high) in enumerate(product(lows, highs)):
+        in_range, passing, kept = f"temp >= {low} AND temp <= {high}", f"passing_{number}", f"kept_{number}"
+        per_key |= {passing: f"count_if({in_range})", kept: f"min_by(temp, if({in_range}, seq_no, NULL))"}
+        outcomes.append(f"""struct(
+            {low} AS low_limit,
+            {high} AS high_limit,
+            coalesce(sum(copies - {passing}), 0) AS outlier_rows,
+            coalesce(sum({passing}), 0) - count({kept}) AS duplicate_rows,
+            count({kept}) AS valid_rows,
+            avg({kept}) AS temp_mean)""")
+    keys = judge(records, rules).where("defect IS DISTINCT FROM 'missing'").groupBy(*READING_KEY).agg(*named(**per_key))
+    return keys.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").selectExpr("inline(outcomes)")
 
 
 def arrival_delays(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per day of arrival: how late the acceptable records came, and how many overtook an earlier one."""
+    """Per day of arrival: how late the acceptable records came, and how many came after a later reading."""
     with_name = records.where(parsing.parse_name("device_id").isNotNull())
     in_order = Series.of(with_name, ["device_id"], "seq_no").transform(lambda rows: acceptable(rows, rules))
     delays = in_order.with_neighbours("noted_date").select(*named(
-        received_day=day_of("received_at"),
-        delay=to_micros("received_at") - to_micros("noted_date"),
-        out_of_order=F.col("noted_date") < F.col("previous.noted_date"),
+        received_day="date(received_at)",
+        delay=micros_between("noted_date", "received_at"),
+        overtaken="noted_date < previous.noted_date",
     ))
-    ranked = rank_values(delays, ["received_day"], "delay", F.count_if("out_of_order").alias("out_of_order"))
-    delay = F.col("delay")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("weight")).otherwise(0))
-
+    ranked = rank_values(delays, ["received_day"], "delay", out_of_order="count_if(overtaken)")
     return ranked.groupBy("received_day").agg(*named(
-        readings=F.sum("weight"),
-        early=rows_where(delay < 0),
-        within_hour=rows_where(delay.between(0, HOUR)),
-        within_day=rows_where(delay.between(HOUR + 1, DAY)),
-        later=rows_where(delay > DAY),
+        readings="sum(weight)",
+        early="sum(if(delay < 0, weight, 0))",
+        within_hour=f"sum(if(delay >= 0 AND delay <= {HOUR}, weight, 0))",
+        within_day=f"sum(if(delay > {HOUR} AND delay <= {DAY}, weight, 0))",
+        later=f"sum(if(delay > {DAY}, weight, 0))",
         median_delay=quantile("delay", 0.5) / SECOND,
-        out_of_order=F.sum("out_of_order"),
+        out_of_order="sum(out_of_order)",
     ))
 
 
@@ -115,48 +98,38 @@ def reconcile(records: DataFrame, readings: DataFrame, rules: Rules = DEFAULT_RU
 
     Both sides are deduplicated and paired by the same aggregation.
     """
-    storable = acceptable(records, rules).where(F.length("device_id") <= MAX_NAME_LENGTH)
-    both = storable.select(*READING_COLUMNS, *named(feed="seq_no")).unionByName(
-        readings.select(*READING_COLUMNS, *named(stored="id")), allowMissingColumns=True
+    storable = acceptable(records, rules).where(f"length(device_id) <= {MAX_NAME_LENGTH}")
+    both = storable.select("seq_no", *READING_COLUMNS).unionByName(
+        readings.select("id", *READING_COLUMNS), allowMissingColumns=True
     )
-    indoor = F.col("location") == parsing.INDOOR
     paired = both.groupBy(*READING_KEY).agg(*named(
-        feed_temp=F.min_by("temp", "feed"),
-        feed_indoor=F.min_by(indoor, "feed"),
-        stored_temp=F.min_by("temp", "stored"),
-        stored_indoor=F.min_by(indoor, "stored"),
+        feed_temp="min_by(temp, seq_no)",
+        stored_temp="min_by(temp, id)",
+        same_location="min_by(location = 'In', seq_no) <=> min_by(location = 'In', id)",
     ))
-    same_temp = F.col("feed_temp") == F.col("stored_temp")
-    same_location = F.col("feed_indoor").eqNullSafe(F.col("stored_indoor"))
-    return paired.groupBy(day_of("noted_date").alias("day")).agg(*named(
-        only_feed=F.count_if(F.isnull("stored_temp")),
-        only_stored=F.count_if(F.isnull("feed_temp")),
-        temp_differs=F.count_if(~same_temp),
-        location_differs=F.count_if(same_temp & ~same_location),
-        identical=F.count_if(same_temp & same_location),
+    return paired.groupBy(*named(day="date(noted_date)")).agg(*named(
+        only_feed="count_if(stored_temp IS NULL)",
+        only_stored="count_if(feed_temp IS NULL)",
+        temp_differs="count_if(feed_temp != stored_temp)",
+        location_differs="count_if(feed_temp = stored_temp AND NOT same_location)",
+        identical="count_if(feed_temp = stored_temp AND same_location)",
     ))
 
 
 def audit_exports(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per export file: absent columns, record counts, and the earlier file that it is a ``copy_of``.
 
-    Files are compared by their SHA-256 digest, so no content is shuffled.
+    Files are compared by their SHA-256 digest.
     """
-    digest = F.when(F.col("content") != "", F.unhex(F.sha2("content", 256)))
-    records = judge(explode_exports(computed_once(files.select("file_id", "content"), digest=digest)), rules)
-    is_data = F.col("record_no") > 0
+    digested = computed_once(files.select("file_id", "content"), digest="unhex(sha2(nullif(content, ''), 256))")
+    records = judge(explode_exports(digested), rules)
     audited = materialize(records.groupBy("file_id", "digest", "absent_columns").agg(*named(
-        records=F.count_if(is_data),
-        malformed_records=F.count_if("malformed"),
-        acceptable_records=F.count_if(is_data & F.isnull("defect")),
+        records="count_if(record_no > 0)",
+        malformed_records="count_if(malformed)",
+        acceptable_records="count_if(record_no > 0 AND defect IS NULL)",
     )))
-    originals = (
-        audited.where(F.isnotnull("digest"))
-        .groupBy("digest")
-        .agg(*named(original=F.min("file_id"), copies=F.count("*")))
-        .where(F.col("copies") > 1)
-    )
-    copy_of = F.when(F.col("original") < F.col("file_id"), F.col("original"))
-    return lookup(audited, originals, ["digest"]).select(
-        "file_id", "absent_columns", "records", "malformed_records", "acceptable_records", copy_of.alias("copy_of")
+    originals = audited.groupBy("digest").agg(*named(original="min(file_id)", copies="count(*)")).where("copies > 1")
+    copy_of = "if(original < file_id, original, NULL) AS copy_of"
+    return lookup(audited, originals, ["digest"]).selectExpr(
+        "file_id", "absent_columns", "records", "malformed_records", "acceptable_records", copy_of
     )

@@ -1,27 +1,23 @@
 """Overheating, stuck sensors and glitches in each device's series."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heatledger.functions.clock import HOUR, from_micros
-from heatledger.functions.columns import named
-from heatledger.functions.decimals import UNITS_PER_DEGREE, exact_units
-from heatledger.functions.parsing import INDOOR
+from heatledger.functions.columns import named, with_columns
+from heatledger.functions.decimals import exact_units, units
 from heatledger.operators.device_series import HOT, MAX_STEP, device_series
 
 
 def overheat_episodes(readings: DataFrame, hot: float = HOT, max_step: int = MAX_STEP) -> DataFrame:
     """The unbroken stretches of hot readings, each with its peak and the time it was first reached."""
-    peak = F.struct("temp", (-F.col("at")).alias("earliness"))
-    runs = device_series(readings, "temp").runs(F.when(F.col("temp") >= hot, True), max_step, peak=peak)
+    series = device_series(readings, "temp")
+    runs = series.runs(f"if(temp >= {hot}, true, NULL)", max_step, peak="struct(temp, -at AS earliness)")
     return runs.select("device_id", *named(
         started_at=from_micros("first"),
         ended_at=from_micros("last"),
-        readings="rows",
+        readings="size",
         peak_temp="peak.temp",
-        peak_at=from_micros(-F.col("peak.earliness")),
+        peak_at=from_micros("-peak.earliness"),
     ))
 
 
@@ -30,22 +26,22 @@ def stuck_runs(
 ) -> DataFrame:
     """The long stretches in which a sensor reported one and the same temperature."""
     runs = device_series(readings, "temp").runs("temp", max_step)
-    long_enough = (F.col("rows") >= min_readings) & (F.col("last") - F.col("first") >= min_duration)
-    return runs.where(long_enough).select(
-        "device_id", *named(started_at=from_micros("first"), ended_at=from_micros("last"), readings="rows", temp="label")
-    )
+    return runs.where(f"size >= {min_readings} AND last - first >= {min_duration}").select("device_id", *named(
+        started_at=from_micros("first"), ended_at=from_micros("last"), readings="size", temp="label"
+    ))
 
 
 def spikes(readings: DataFrame, jump: float = 5.0, max_step: int = MAX_STEP) -> DataFrame:
     """The readings that lie more than ``jump`` above or below both neighbours of the same location."""
-    series = device_series(readings.withColumn("indoor", F.col("location") == INDOOR), "id", "temp", "indoor")
-    linked = series.split_by("indoor").with_neighbours("temp")
-
-    limit = int(Decimal(str(jump)) * UNITS_PER_DEGREE)
-    rises = [exact_units("temp") - exact_units(f"{side}.temp") for side in ("previous", "next")]
-    close_in_time = (F.col("at") - F.col("previous.at") <= max_step) & (F.col("next.at") - F.col("at") <= max_step)
-    return linked.where(close_in_time & ((F.least(*rises) > limit) | (F.greatest(*rises) < -limit))).select(
-        "id",
-        "device_id",
-        *named(noted_date=from_micros("at"), temp="temp", previous_temp="previous.temp", next_temp="next.temp"),
+    series = device_series(with_columns(readings, indoor="location = 'In'"), "id", "temp", "indoor")
+    levels = with_columns(
+        series.split_by("indoor").with_neighbours("temp"),
+        before=exact_units("previous.temp"),
+        level=exact_units("temp"),
+        after=exact_units("next.temp"),
     )
+    close_in_time = f"at - previous.at <= {max_step} AND next.at - at <= {max_step}"
+    stands_out = f"greatest(level - greatest(before, after), least(before, after) - level) > {units(jump)}"
+    return levels.where(close_in_time).where(stands_out).select("id", "device_id", *named(
+        noted_date=from_micros("at"), temp="temp", previous_temp="previous.temp", next_temp="next.temp"
+    ))

@@ -5,14 +5,26 @@ and itself with one position left open. Two names are one edit apart exactly
 when they share a pattern, and the register is counted per pattern before the join.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.columns import named
+from heatledger.functions.columns import computed_once, named, with_columns
 from heatledger.functions.names import normalised_name
 from heatledger.scale.scratch import materialize
 
-_NO_GAP = 0
+# A pattern is the one-based ``gap`` and the ``rest`` of the name around it; gap 0 is the whole name.
+_WITHOUT_PLACE = "left(name, place - 1) || substr(name, place + 1)"
+
+# Editing any code point of a run like 000 gives the same name, so only the first may count.
+_STARTS_RUN = "(place <= 1 OR substr(name, place, 1) != substr(name, place - 1, 1))"
+
+# What a registered name must offer to be equal, or one replacement, insertion or deletion away.
+_SOUGHT_PATTERNS = f"""stack(4,
+    place = 0,                                          0,     name,             0, false,
+    place BETWEEN 1 AND length(name),                   place, {_WITHOUT_PLACE}, 1, false,
+    place > 0,                                          place, name,             1, true,
+    place BETWEEN 1 AND length(name) AND {_STARTS_RUN}, 0,     {_WITHOUT_PLACE}, 1, false
+) AS (applies, gap, rest, distance, inserts)"""
 
 
 def match_unregistered(readings: DataFrame, devices: DataFrame) -> DataFrame:
@@ -21,64 +33,36 @@ def match_unregistered(readings: DataFrame, devices: DataFrame) -> DataFrame:
     ``distance`` is 0, 1 or null and ``candidates`` counts the devices that near.
     ``suggested_id`` is given only if there is exactly one.
     """
-    counted = readings.groupBy("device_id").agg(F.count("*").alias("readings"))
-    unknown = materialize(counted.join(devices, "device_id", "left_anti").withColumn("name", normalised_name("device_id")))
+    unlisted = readings.groupBy("device_id").agg(*named(readings="count(*)")).join(devices, "device_id", "left_anti")
+    unknown = materialize(unlisted.withColumn("name", normalised_name("device_id")))
+    longest = unknown.selectExpr("max(length(name)) + 1").scalar()
+    registered = computed_once(devices, name=normalised_name("device_id")).where(F.length("name") <= longest)
 
-    registered = devices.select("device_id", normalised_name("device_id").alias("name"))
-    offers = _offered_patterns(registered).groupBy("gap", "rest").agg(
-        *named(replaced=_tally(F.lit(True)), inserted=_tally(F.col("starts_run")))
-    )
-    found = F.when(F.col("inserts"), F.col("inserted")).otherwise(F.col("replaced"))
+    sought = _places(unknown.select("name").distinct()).selectExpr("name", _SOUGHT_PATTERNS).where("applies")
     nearest = (
-        _sought_patterns(unknown.select("name").distinct())
-        .join(offers, ["gap", "rest"])
-        .where(found["devices"] > 0)
+        sought.join(_offered_patterns(registered), ["gap", "rest"])
+        .where("starts_run OR NOT inserts")
         .groupBy("name", "distance")
-        .agg(*named(candidates=F.sum(found["devices"]), example=F.min(found["example"])))
+        .agg(*named(candidates="sum(devices)", example="min(example)"))
         .groupBy("name")
-        .agg(F.min(F.struct("distance", "candidates", "example")).alias("nearest"))
-    )
-    candidates = F.coalesce("nearest.candidates", F.lit(0))
-    return unknown.join(nearest, "name", "left").select(
-        "device_id",
-        "readings",
-        "nearest.distance",
-        *named(candidates=candidates, suggested_id=F.when(candidates == 1, F.col("nearest.example"))),
+        .agg(*named(nearest="min(struct(distance, candidates, example))"))
     )
+    return unknown.join(nearest, "name", "left").select("device_id", "readings", *named(
+        distance="nearest.distance",
+        candidates="coalesce(nearest.candidates, 0)",
+        suggested_id="if(nearest.candidates = 1, nearest.example, NULL)",
+    ))
 
 
 def _offered_patterns(registered: DataFrame) -> DataFrame:
-    """A registered name whole, and with each code point left open."""
-    places = registered.withColumn("gap", F.explode(F.sequence(F.lit(_NO_GAP), F.length("name"))))
-    return places.select("device_id", "gap", *named(rest=_without("gap"), starts_run=_starts_run("gap")))
-
-
-def _sought_patterns(names: DataFrame) -> DataFrame:
-    """What a registered name must offer to be equal, or one replacement, insertion or deletion away."""
-    place, name = F.col("place"), F.col("name")
-    on_code_point = place.between(1, F.length(name))
-
-    def pattern(applies: Column, gap: Column, rest: Column, distance: int = 1, inserts: bool = False) -> Column:
-        return F.struct(*named(applies=applies, gap=gap, rest=rest, distance=F.lit(distance), inserts=F.lit(inserts)))
-
-    equal = pattern(place == _NO_GAP, F.lit(_NO_GAP), name, distance=0)
-    replacement = pattern(on_code_point, place, _without("place"))
-    insertion = pattern(place != _NO_GAP, place, name, inserts=True)
-    deletion = pattern(on_code_point & _starts_run("place"), F.lit(_NO_GAP), _without("place"))
-    places = names.withColumn("place", F.explode(F.sequence(F.lit(_NO_GAP), F.length(name) + 1)))
-    return places.select("name", F.inline(F.array(equal, replacement, insertion, deletion))).where("applies")
-
-
-def _without(place: str) -> Column:
-    """The name without its code point at the one-based ``place``."""
-    return F.concat(F.left("name", F.col(place) - 1), F.substr("name", F.col(place) + 1))
-
-
-def _starts_run(place: str) -> Column:
-    """Editing any code point of a run like ``000`` gives the same name, so only the first may count."""
-    at = F.col(place)
-    return (at <= 1) | (F.substr("name", at, F.lit(1)) != F.substr("name", at - 1, F.lit(1)))
+    """Per pattern: how many registered ``devices`` have it, and an ``example``."""
+    return (
+        _places(registered)
+        .where("place <= length(name)")
+        .groupBy(*named(gap="place", rest=_WITHOUT_PLACE, starts_run=_STARTS_RUN))
+        .agg(*named(devices="count(*)", example="min(device_id)"))
+    )
 
 
-def _tally(counts: Column) -> Column:
-    return F.struct(*named(devices=F.count_if(counts), example=F.min(F.when(counts, F.col("device_id")))))
+def _places(names: DataFrame) -> DataFrame:
+    return with_columns(names, place="explode(sequence(0, length(name) + 1))")

@@ -1,9 +1,8 @@
 """Compare each device with the others at its site, by their daily means."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heatledger.functions.columns import named
+from heatledger.functions.columns import named, with_columns
 from heatledger.operators.sites import sited
 from heatledger.operators.summaries import daily_means
 from heatledger.scale.components import component_roots
@@ -19,16 +18,12 @@ def device_drift(readings: DataFrame, devices: DataFrame, min_devices: int = 3,
     """
     site_day = ["site_id", "day"]
     means = materialize(daily_means(readings).drop("readings").join(sited(devices), "device_id"))
-    medians = (
-        means.groupBy(*site_day)
-        .agg(*named(median=F.median("hundredths"), peers=F.count("*")))
-        .where(F.col("peers") >= min_devices)
+    medians = means.groupBy(*site_day).agg(*named(median="median(hundredths)", peers="count(*)"))
+    compared = lookup(means, medians.where(f"peers >= {min_devices}"), site_day, "inner")
+    drifts = with_columns(compared, gap="(hundredths - median) / 100").groupBy("device_id", "site_id").agg(
+        *named(days="count(*)", mean_offset="avg(gap)", drift_per_day="regr_slope(gap, unix_date(day))")
     )
-    offset = (F.col("hundredths") - F.col("median")) / 100
-    drifts = lookup(means, medians, site_day, "inner").groupBy("device_id", "site_id").agg(
-        *named(days=F.count("*"), mean_offset=F.avg(offset), drift_per_day=F.regr_slope(offset, F.unix_date("day")))
-    )
-    return drifts.where(F.col("days") >= min_days)
+    return drifts.where(f"days >= {min_days}")
 
 
 def correlations(readings: DataFrame, devices: DataFrame, min_days: int = 14, block_devices: int = 64) -> DataFrame:
@@ -40,58 +35,40 @@ def correlations(readings: DataFrame, devices: DataFrame, min_days: int = 14, bl
     where they are formed, so only daily means are shuffled.
     """
     tile = ["site_id", "row_block", "column_block"]
-    member = F.struct("device_id", "hundredths")
     sides = _tiled_means(readings, devices, block_devices).repartition(*tile).groupBy(*tile, "day").agg(*named(
-        rows=F.collect_list(F.when(F.col("block") == F.col("row_block"), member)),
-        columns=F.collect_list(F.when(F.col("block") == F.col("column_block"), member)),
+        down="collect_list(if(block = row_block, struct(device_id AS a, hundredths AS x), NULL))",
+        across="collect_list(if(block = column_block, struct(device_id AS b, hundredths AS y), NULL))",
     ))
-    cells = (
-        sides.select(*tile, "columns", F.inline("rows").alias("a", "x"))
-        .select(*tile, "a", "x", F.inline("columns").alias("b", "y"))
-        .where((F.col("row_block") != F.col("column_block")) | (F.col("a") < F.col("b")))
-    )
-    x, y, n = F.col("x"), F.col("y"), F.count("*")
+    cells = sides.selectExpr(*tile, "across", "inline(down)").selectExpr(*tile, "a", "x", "inline(across)")
 
-    def scatter(left: Column, right: Column) -> Column:
-        return (n * F.sum(left * right) - F.sum(left) * F.sum(right)).cast("double")
+    def scatter(left: str, right: str) -> str:
+        return f"double(count(*) * sum({left} * {right}) - sum({left}) * sum({right}))"
 
-    compared = cells.groupBy(*tile, "a", "b").agg(*named(
-        shared_days=n,
-        correlation=F.try_divide(scatter(x, y), F.sqrt(scatter(x, x) * scatter(y, y))),
-        mean_distance=F.sum(F.abs(x - y)) / (n * 100),
+    compared = cells.where("row_block != column_block OR a < b").groupBy(*tile, "a", "b").agg(*named(
+        shared_days="count(*)",
+        correlation=f"try_divide({scatter('x', 'y')}, sqrt({scatter('x', 'x')} * {scatter('y', 'y')}))",
+        mean_distance="sum(abs(x - y)) / (count(*) * 100)",
     ))
-    return compared.where(F.col("shared_days") >= min_days).select(
-        "site_id",
-        *named(device_a=F.least("a", "b"), device_b=F.greatest("a", "b")),
-        "shared_days",
-        "correlation",
-        "mean_distance",
+    return compared.where(f"shared_days >= {min_days}").selectExpr(
+        "site_id", "least(a, b) AS device_a", "greatest(a, b) AS device_b", "shared_days", "correlation", "mean_distance"
     )
 
 
 def thermal_zones(readings: DataFrame, devices: DataFrame, min_correlation: float = 0.7) -> DataFrame:
     """Per device with a site: the zone of devices that chains of strong correlations connect it to."""
-    links = correlations(readings, devices).where(F.round("correlation", 6) >= min_correlation)
-    roots = component_roots(links, "device_a", "device_b")
-    others = roots.groupBy("root").agg(F.count("*").alias("others")).withColumnRenamed("root", "zone_id")
-    zoned = sited(devices).join(roots.withColumnRenamed("node", "device_id"), "device_id", "left").select(
-        "device_id", "site_id", F.coalesce("root", "device_id").alias("zone_id")
+    links = correlations(readings, devices).where(f"round(correlation, 6) >= {min_correlation}")
+    roots = component_roots(links, "device_a", "device_b").toDF("device_id", "zone_id")
+    zoned = with_columns(sited(devices).join(roots, "device_id", "left"), zone_id="coalesce(zone_id, device_id)")
+    followers = roots.groupBy("zone_id").agg(*named(followers="count(*)"))
+    return lookup(zoned, followers, ["zone_id"]).selectExpr(
+        "device_id", "site_id", "zone_id", "coalesce(followers, 0) + 1 AS zone_size"
     )
-    zone_size = F.coalesce("others", F.lit(0)) + 1
-    return lookup(zoned, others, ["zone_id"]).select("device_id", "site_id", "zone_id", zone_size.alias("zone_size"))
 
 
 def _tiled_means(readings: DataFrame, devices: DataFrame, block_devices: int) -> DataFrame:
     """Each daily mean once per tile in the upper triangle that its device's block takes part in."""
     members = sited(devices)
-    large_sites = (
-        members.groupBy("site_id").agg(F.ceil(F.count("*") / block_devices).alias("blocks")).where(F.col("blocks") > 1)
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
-    return (
-        daily_means(readings)
-        .join(lookup(members, large_sites, ["site_id"]), "device_id")
-        .withColumn("block", F.pmod(F.xxhash64("device_id"), blocks))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"row_block": F.least("block", "other_block"), "column_block": F.greatest("block", "other_block")})
-    )
+    large_sites = members.groupBy("site_id").agg(*named(blocks=f"ceil(count(*) / {block_devices})")).where("blocks > 1")
+    means = daily_means(readings).join(lookup(members, large_sites, ["site_id"]).fillna(1, ["blocks"]), "device_id")
+    copies = with_columns(means, block="pmod(xxhash64(device_id), blocks)", other="explode(sequence(0, blocks - 1))")
+    return with_columns(copies, row_block="least(block, other)", column_block="greatest(block, other)")

@@ -1,11 +1,9 @@
 """Descriptive reports on the stored readings, per device and along the calendar."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heatledger.functions.clock import day_of, week_of
-from heatledger.functions.columns import named
-from heatledger.functions.decimals import mean_hundredths, mean_of_rounded, to_hundredths
+from heatledger.functions.columns import named, with_columns
+from heatledger.functions.decimals import mean_hundredths
 from heatledger.operators.summaries import daily_means, rounded_figures, summarise, summary
 from heatledger.scale.quantiles import quantile, rank_values, sample_stddev
 from heatledger.scale.scratch import materialize
@@ -14,21 +12,16 @@ from heatledger.scale.skew import lookup
 
 def device_daily_extremes(readings: DataFrame) -> DataFrame:
     """Per device and day: high, low, mean and amplitude, and when each extreme was first reached."""
-    days = readings.groupBy("device_id", day_of("noted_date").alias("day")).agg(
-        *summary(),
-        F.min(F.struct(-F.col("temp"), "noted_date"))["noted_date"].alias("max_at"),
-        F.min(F.struct("temp", "noted_date"))["noted_date"].alias("min_at"),
-    )
-    amplitude = (to_hundredths(F.round("temp_max", 2)) - to_hundredths(F.round("temp_min", 2))) / 100
-    return days.select(
-        "device_id", "day", "readings", *rounded_figures(), amplitude.alias("amplitude"), "max_at", "min_at"
-    )
+    times = named(max_at="min(struct(-temp, noted_date)).noted_date", min_at="min(struct(temp, noted_date)).noted_date")
+    days = readings.groupBy("device_id", *named(day="date(noted_date)")).agg(*summary(), *times)
+    amplitude = named(amplitude="round(round(temp_max, 2) - round(temp_min, 2), 2)")
+    return days.select("device_id", "day", "readings", *rounded_figures(), *amplitude, "max_at", "min_at")
 
 
 def device_percentiles(readings: DataFrame) -> DataFrame:
     """Per device: the exact 5th, 50th and 95th percentile and the sample standard deviation."""
     return rank_values(readings, ["device_id"], "temp").groupBy("device_id").agg(*named(
-        readings=F.sum("weight"),
+        readings="sum(weight)",
         p05=quantile("temp", 0.05),
         p50=quantile("temp", 0.5),
         p95=quantile("temp", 0.95),
@@ -38,30 +31,23 @@ def device_percentiles(readings: DataFrame) -> DataFrame:
 
 def temperature_histogram(readings: DataFrame) -> DataFrame:
     """Per location and one-degree band: the readings, their share and the cumulative share."""
-    bands = readings.groupBy("location", F.floor("temp").cast("int").alias("band")).agg(F.count("*").alias("readings"))
-    of_location = Window.partitionBy("location")
-    total = F.sum("readings").over(of_location)
-    return bands.withColumns({
-        "share": F.col("readings") / total,
-        "cumulative_share": F.sum("readings").over(of_location.orderBy("band")) / total,
-    })
+    bands = readings.groupBy("location", *named(band="int(floor(temp))")).agg(*named(readings="count(*)"))
+    total = "sum(readings) OVER (PARTITION BY location)"
+    so_far = "sum(readings) OVER (PARTITION BY location ORDER BY band)"
+    return with_columns(bands, share=f"readings / {total}", cumulative_share=f"{so_far} / {total}")
 
 
 def week_grid(readings: DataFrame) -> DataFrame:
     """All 168 hours of the week, Monday as 1: readings, devices, mean, and share of the weekday."""
-    cell = ["weekday", "hour_of_day"]
-    per_device = readings.groupBy(
-        *named(weekday=F.weekday(day_of("noted_date")) + 1, hour_of_day=F.hour("noted_date")), "device_id"
-    ).agg(*named(readings=F.count("*"), temp_sum=F.sum("temp")))
-    empty_cells = readings.sparkSession.range(0, 7 * 24, 1, 1).select(*named(
-        weekday=(F.col("id") / 24).cast("int") + 1, hour_of_day=(F.col("id") % 24).cast("int"), readings=F.lit(0)
-    ))
-    cells = per_device.unionByName(empty_cells, allowMissingColumns=True).groupBy(*cell).agg(*named(
-        readings=F.sum("readings"),
-        devices=F.count("device_id"),
-        temp_mean=F.try_divide(F.sum("temp_sum"), F.sum("readings")),
+    cell = named(weekday="weekday(date(noted_date)) + 1", hour_of_day="hour(noted_date)")
+    per_device = readings.groupBy(*cell, "device_id").agg(*named(readings="count(*)", temp_sum="sum(temp)"))
+    empty_cells = readings.sparkSession.range(0, 7 * 24, 1, 1).select(
+        *named(weekday="int(id div 24) + 1", hour_of_day="int(id % 24)", readings="0")
+    )
+    cells = per_device.unionByName(empty_cells, allowMissingColumns=True).groupBy("weekday", "hour_of_day").agg(*named(
+        readings="sum(readings)", devices="count(device_id)", temp_mean="try_divide(sum(temp_sum), sum(readings))"
     ))
-    return cells.withColumn("share", F.try_divide("readings", F.sum("readings").over(Window.partitionBy("weekday"))))
+    return with_columns(cells, share="try_divide(readings, sum(readings) OVER (PARTITION BY weekday))")
 
 
 def hottest_per_day(readings: DataFrame, places: int = 5) -> DataFrame:
@@ -70,14 +56,11 @@ def hottest_per_day(readings: DataFrame, places: int = 5) -> DataFrame:
     Spark keeps only the leading rows of each day before it shuffles for the ranking.
     """
     means = daily_means(readings)
-    fleet = means.groupBy("day").agg(mean_of_rounded("hundredths").alias("fleet_mean"))
-    position = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("hundredths"), "device_id"))
-    leaders = means.withColumn("position", position).where(F.col("position") <= places)
-    avg_temp = F.col("hundredths") / 100
-    return leaders.join(fleet, "day").select(
-        "day", "position", "device_id",
-        *named(avg_temp=avg_temp, readings="readings", above_fleet=avg_temp - F.col("fleet_mean")),
-    )
+    fleet = means.groupBy("day").agg(*named(fleet_hundredths="sum(hundredths) / count(*)"))
+    ranked = with_columns(means, position="row_number() OVER (PARTITION BY day ORDER BY hundredths DESC, device_id)")
+    return ranked.where(f"position <= {places}").join(fleet, "day").select("day", "position", "device_id", *named(
+        avg_temp="hundredths / 100", readings="readings", above_fleet="(hundredths - fleet_hundredths) / 100"
+    ))
 
 
 def weekly_ranking(readings: DataFrame) -> DataFrame:
@@ -88,21 +71,19 @@ def weekly_ranking(readings: DataFrame) -> DataFrame:
     """
     level = ["week_start", "hundredths"]
     weeks = materialize(
-        summarise(readings, "device_id", week_of("noted_date").alias("week_start"))
-        .select("device_id", "week_start", mean_hundredths("temp_sum", "readings").alias("hundredths"))
+        summarise(readings, "device_id", week_start="trunc(date(noted_date), 'week')")
+        .select("device_id", "week_start", *named(hundredths=mean_hundredths("temp_sum", "readings")))
     )
-    as_hot = F.sum("count").over(Window.partitionBy("week_start").orderBy(F.desc("hundredths")))
-    ranks = weeks.groupBy(*level).count().select(*level, (as_hot - F.col("count") + 1).alias("heat_rank"))
-
-    in_order = Window.partitionBy("device_id").orderBy("week_start")
-    follows = F.datediff("week_start", F.lag("week_start").over(in_order)) == 7
-    return lookup(weeks, ranks, level).select(
-        "device_id",
-        "week_start",
-        *named(
-            avg_temp=F.col("hundredths") / 100,
-            heat_rank="heat_rank",
-            temp_change=F.when(follows, (F.col("hundredths") - F.lag("hundredths").over(in_order)) / 100),
-            places_gained=F.when(follows, F.lag("heat_rank").over(in_order) - F.col("heat_rank")),
-        ),
+    ranks = weeks.groupBy(*level).agg(*named(tied="count(*)")).selectExpr(
+        *level, "sum(tied) OVER (PARTITION BY week_start ORDER BY hundredths DESC) - tied + 1 AS heat_rank"
     )
+    ranked = with_columns(
+        lookup(weeks, ranks, level),
+        before="lag(struct(week_start, hundredths, heat_rank)) OVER (PARTITION BY device_id ORDER BY week_start)",
+    )
+    return ranked.select("device_id", "week_start", *named(
+        avg_temp="hundredths / 100",
+        heat_rank="heat_rank",
+        temp_change="if(before.week_start = week_start - 7, (hundredths - before.hundredths) / 100, NULL)",
+        places_gained="if(before.week_start = week_start - 7, before.heat_rank - heat_rank, NULL)",
+    ))

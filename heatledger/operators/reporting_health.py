@@ -2,35 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to, from_micros, to_micros, wall_time
-from heatledger.functions.columns import named
-from heatledger.functions.decimals import exact_sum, mean_hundredths, mean_of_rounded
+from heatledger.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to, from_micros, micros_between, wall_time
+from heatledger.functions.columns import named, with_columns
+from heatledger.functions.decimals import exact_sum, mean_hundredths
 from heatledger.operators.device_series import device_series
-from heatledger.operators.summaries import merged_summary, summary
+from heatledger.operators.summaries import summary
 from heatledger.scale.quantiles import quantile, rank_values
 
 
 def device_status(readings: DataFrame, devices: DataFrame, as_of: str, silent_after_hours: float = 24) -> DataFrame:
     """Every registered or reporting device with its last reading before ``as_of``: active, silent or never."""
-    now = wall_time(as_of)
-    latest = readings.where(F.col("noted_date") < now).groupBy("device_id").agg(
-        F.max(F.struct("noted_date", F.bitwise_not("id"), "temp")).alias("latest")
-    )
-    silent_hours = (to_micros(now) - to_micros("latest.noted_date")) / HOUR
-    status = F.when(F.isnull("latest"), "never").when(silent_hours > silent_after_hours, "silent").otherwise("active")
-    return latest.join(devices.select("device_id", F.lit(True).alias("listed")), "device_id", "full").select(
-        "device_id",
-        *named(
-            registered=F.isnotnull("listed"),
-            last_seen="latest.noted_date",
-            last_temp="latest.temp",
-            silent_hours=silent_hours,
-            status=status,
-        ),
-    )
+    earlier = readings.where(F.col("noted_date") < wall_time(as_of))
+    latest = earlier.groupBy("device_id").agg(*named(latest="max(struct(noted_date, ~id, temp))"))
+    known = latest.join(devices.selectExpr("device_id", "true AS listed"), "device_id", "full")
+    described = known.withColumn("as_of", wall_time(as_of)).select("device_id", *named(
+        registered="listed IS NOT NULL",
+        last_seen="latest.noted_date",
+        last_temp="latest.temp",
+        silent_hours=micros_between("latest.noted_date", "as_of") / HOUR,
+    ))
+    return with_columns(described, status=f"""CASE
+        WHEN last_seen IS NULL THEN 'never'
+        WHEN silent_hours > {silent_after_hours} THEN 'silent'
+        ELSE 'active' END""")
 
 
 def reporting_gaps(readings: DataFrame, devices: DataFrame, missed: int = 3, default_minutes: int = 60) -> DataFrame:
@@ -38,18 +35,14 @@ def reporting_gaps(readings: DataFrame, devices: DataFrame, missed: int = 3, def
 
     No interval is below a minute, so shorter pauses are dropped before the join.
     """
-    pause = F.col("at") - F.col("previous.at")
-    pauses = device_series(readings).with_neighbours().where(pause > missed * MINUTE)
-    expected = F.coalesce("interval_minutes", F.lit(default_minutes))
+    pauses = device_series(readings).with_neighbours().select("device_id", *named(
+        gap_start=from_micros("previous.at"), gap_end=from_micros("at"), gap_minutes=f"(at - previous.at) / {MINUTE}"
+    ))
     return (
-        pauses.join(_configured(devices), "device_id", "left")
-        .where(pause > expected.cast("bigint") * missed * MINUTE)
-        .select("device_id", *named(
-            gap_start=from_micros("previous.at"),
-            gap_end=from_micros("at"),
-            gap_minutes=pause / MINUTE,
-            expected_minutes=expected,
-        ))
+        pauses.where(f"gap_minutes > {missed}")
+        .join(_configured(devices), "device_id", "left")
+        .selectExpr(*pauses.columns, f"coalesce(interval_minutes, {default_minutes}) AS expected_minutes")
+        .where(f"gap_minutes > {missed} * bigint(expected_minutes)")
     )
 
 
@@ -59,30 +52,23 @@ def sampling_intervals(readings: DataFrame, devices: DataFrame, tolerance_pct: i
     The register is joined to the distinct interval lengths. These sum to at most
     the device's time span, so even the busiest has only a few million.
     """
-    steps = device_series(readings).with_neighbours().select(
-        "device_id", *named(is_interval=F.isnotnull("previous"), length=F.col("at") - F.coalesce("previous.at", "at"))
+    # A device's only sample stands in as an interval of length 0, so that the device is not lost.
+    steps = device_series(readings).with_neighbours().where("previous IS NOT NULL OR next IS NULL")
+    lengths = rank_values(with_columns(steps, micros="coalesce(at - previous.at, 0)"), ["device_id"], "micros")
+    measured = with_columns(
+        lengths.join(_configured(devices), "device_id", "left"),
+        micros="nullif(micros, 0)",
+        configured=f"bigint(interval_minutes) * {MINUTE}",
     )
-    ranked = rank_values(steps, ["device_id", "is_interval"], "length").join(_configured(devices), "device_id", "left")
-    minutes = F.col("interval_minutes").cast("bigint")
-    punctual = F.abs(F.col("length") - minutes * MINUTE) <= minutes * (MINUTE * tolerance_pct // 100)
-    described = ranked.groupBy("device_id", "is_interval").agg(
-        *named(samples=F.sum("weight"), configured_seconds=F.max(minutes) * 60),
-        F.struct(*named(
-            shortest_seconds=F.min("length") / SECOND,
-            median_seconds=quantile("length", 0.5) / SECOND,
-            longest_seconds=F.max("length") / SECOND,
-            on_schedule=F.sum(punctual.cast("int") * F.col("weight")) / F.sum("weight"),
-        )).alias("intervals"),
-    )
-    per_device = described.groupBy("device_id").agg(*named(
-        samples=F.sum("samples"),
-        configured_seconds=F.max("configured_seconds"),
-        intervals=F.max(F.when(F.col("is_interval"), F.col("intervals"))),
+    punctual = f"abs(micros - configured) <= configured div 100 * {tolerance_pct}"
+    return measured.groupBy("device_id").agg(*named(
+        samples="sum(if(micros IS NULL, 0, weight)) + 1",
+        shortest_seconds=f"min(micros) / {SECOND}",
+        median_seconds=quantile("micros", 0.5) / SECOND,
+        longest_seconds=f"max(micros) / {SECOND}",
+        configured_seconds=f"max(configured) div {SECOND}",
+        on_schedule=f"sum(int({punctual}) * weight) / sum(weight)",
     ))
-    return per_device.select(
-        "device_id", "samples", "intervals.shortest_seconds", "intervals.median_seconds", "intervals.longest_seconds",
-        "configured_seconds", "intervals.on_schedule",
-    )
 
 
 def sampling_tradeoff(readings: DataFrame, slot_hours: Sequence[int] = (1, 3, 6, 12)) -> DataFrame:
@@ -91,27 +77,26 @@ def sampling_tradeoff(readings: DataFrame, slot_hours: Sequence[int] = (1, 3, 6,
     ``mean_error`` is the average shift of the daily mean and ``missed_peak`` the
     largest shortfall of a daily maximum. Slots start at midnight.
     """
-    hours = device_series(readings, "temp").rows.groupBy(
-        "device_id", *named(day=floor_to("at", DAY), hour=F.floor(F.pmod("at", F.lit(DAY)) / HOUR))
-    ).agg(*summary(), F.min_by("temp", "at").alias("first_temp"))
-    hours = hours.withColumn("hour_before", F.lag("hour", 1, -1).over(Window.partitionBy("device_id", "day").orderBy("hour")))
-
     plans = []
-    for length in slot_hours:
-        kept = F.when(F.col("hour_before") < floor_to("hour", length), F.col("first_temp"))
-        plans.append(F.struct(
-            *named(slot_hours=F.lit(length), kept=F.count(kept), kept_sum=exact_sum(kept), kept_max=F.max(kept))
-        ))
-    days = hours.groupBy("device_id", "day").agg(*merged_summary(), F.array(*plans).alias("plans"))
-    shift = F.abs(mean_hundredths("temp_sum", "readings") - mean_hundredths("kept_sum", "kept"))
-    return days.select("*", F.inline("plans")).groupBy("device_id", "slot_hours").agg(*named(
-        readings=F.sum("readings"),
-        kept_readings=F.sum("kept"),
-        mean_error=mean_of_rounded(shift),
-        missed_peak=F.max(F.col("temp_max") - F.col("kept_max")),
+    for hours in slot_hours:
+        kept = f"if(previous.at >= at - pmod(pmod(at, {DAY}), {hours * HOUR}), NULL, temp)"
+        figures = named(slot_hours=str(hours), kept=f"count({kept})", kept_sum=exact_sum(kept), kept_max=f"max({kept})")
+        plans.append(F.struct(*figures))
+    days = (
+        device_series(readings, "temp").with_neighbours()
+        .groupBy("device_id", floor_to("at", DAY))
+        .agg(*summary(), *named(plans=F.array(*plans)))
+        .selectExpr("device_id", "readings", "temp_sum", "temp_max", "inline(plans)")
+        .withColumn("shift", mean_hundredths("temp_sum", "readings") - mean_hundredths("kept_sum", "kept"))
+    )
+    return days.groupBy("device_id", "slot_hours").agg(*named(
+        readings="sum(readings)",
+        kept_readings="sum(kept)",
+        mean_error="sum(abs(shift)) / (count(*) * 100)",
+        missed_peak="max(temp_max - kept_max)",
     ))
 
 
 def _configured(devices: DataFrame) -> DataFrame:
     """The devices with a usable ``interval_minutes``."""
-    return devices.where(F.col("interval_minutes") >= 1).select("device_id", "interval_minutes")
+    return devices.where("interval_minutes >= 1").select("device_id", "interval_minutes")

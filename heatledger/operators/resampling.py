@@ -1,27 +1,26 @@
 """Figures that do not depend on how evenly a sensor samples."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heatledger.functions.clock import DAY, HOUR, day_of, floor_to, from_micros, to_micros
-from heatledger.functions.columns import named
+from heatledger.functions.clock import DAY, HOUR, floor_to, from_micros, to_micros
+from heatledger.functions.columns import named, with_columns
 from heatledger.operators.device_series import HOT, MAX_STEP, device_series
 from heatledger.scale.series import Running, Series
 
 
 def resample(readings: DataFrame, step: int = HOUR, max_gap: int = MAX_STEP) -> DataFrame:
     """Each series on a common grid, interpolated across gaps of at most ``max_gap`` and never extrapolated."""
-    at, gap = F.col("at"), F.col("next.at") - F.col("at")
     # A reading answers for the grid points from its own time up to, but excluding, the next reading.
-    first_point = floor_to(at + step - 1, step)
-    last_instant = F.when(gap <= max_gap, F.col("next.at") - 1).otherwise(at)
-    points = F.when(first_point <= last_instant, F.sequence(first_point, last_instant, F.lit(step)))
-
-    between = F.col("point") > at
-    on_line = F.col("temp") + (F.col("next.temp") - F.col("temp")) * ((F.col("point") - at) / gap)
-    gridded = device_series(readings, "temp").with_neighbours("temp").withColumn("point", F.explode(points))
-    return gridded.select("device_id", *named(
-        grid_time=from_micros("point"), temp=F.when(between, on_line).otherwise(F.col("temp")), interpolated=between
+    spans = with_columns(
+        device_series(readings, "temp").with_neighbours("temp"),
+        first=floor_to(f"at + {step} - 1", step),
+        last=f"if(next.at - at <= {max_gap}, next.at - 1, at)",
+    )
+    points = with_columns(spans, point=f"explode(if(first <= last, sequence(first, last, {step}), NULL))")
+    return points.select("device_id", *named(
+        grid_time=from_micros("point"),
+        temp="if(point > at, temp + (next.temp - temp) * ((point - at) / (next.at - at)), temp)",
+        interpolated="point > at",
     ))
 
 
@@ -30,20 +29,18 @@ def time_weighted_days(readings: DataFrame, max_hold: int = MAX_STEP, hot: float
 
     A temperature holds until the next reading, but for ``max_hold`` at most.
     """
-    held = (
-        device_series(readings, "temp").with_neighbours()
-        .where(F.isnotnull("next"))
-        .withColumn("until", F.least(F.col("next.at"), F.col("at") + max_hold))
-        .withColumn("midnight", F.explode(F.sequence(floor_to("at", DAY), F.col("until") - 1, F.lit(DAY))))
+    spans = with_columns(
+        device_series(readings, "temp").with_neighbours().where("next IS NOT NULL"),
+        first_midnight=floor_to("at", DAY),
+        until=f"least(next.at, at + {max_hold})",
     )
-    duration = F.least(F.col("until"), F.col("midnight") + DAY) - F.greatest("at", "midnight")
-    days = held.groupBy("device_id", "midnight").agg(*named(
-        covered_hours=F.sum(duration) / HOUR,
-        weighted_mean=F.sum(duration * F.col("temp")) / F.sum(duration),
-        hot_hours=F.sum(F.when(F.col("temp") >= hot, duration).otherwise(0)) / HOUR,
+    pieces = with_columns(spans, midnight=f"explode(sequence(first_midnight, until - 1, {DAY}))")
+    held = with_columns(pieces, micros=f"least(until, midnight + {DAY}) - greatest(at, midnight)")
+    return held.groupBy("device_id", *named(day=f"date_from_unix_date(int(midnight div {DAY}))")).agg(*named(
+        covered_hours=f"sum(micros) / {HOUR}",
+        weighted_mean="sum(micros * temp) / sum(micros)",
+        hot_hours=f"sum(if(temp >= {hot}, micros, 0)) / {HOUR}",
     ))
-    day = day_of(from_micros("midnight")).alias("day")
-    return days.select("device_id", day, "covered_hours", "weighted_mean", "hot_hours")
 
 
 def trailing_day_stats(readings: DataFrame) -> DataFrame:
@@ -54,32 +51,24 @@ def trailing_day_stats(readings: DataFrame) -> DataFrame:
     For yesterday's part each reading is placed once more, at the last instant
     at which it still counts, and a backward total gathers those yet to expire.
     """
-    at = F.col("at")
-    placements = F.array(
-        F.struct(*named(position=at, arrives=F.lit(True))),
-        F.struct(*named(position=at + DAY - 1, arrives=F.lit(False))),
-    )
     events = (
         readings.withColumn("at", to_micros("noted_date"))
-        .select("id", "device_id", "temp", "at", F.inline(placements))
+        .selectExpr("id", "device_id", "temp", "at", f"stack(2, at, true, at + {DAY - 1}, false) AS (position, arrives)")
         .withColumn("midnight", floor_to("position", DAY))
-        .where(F.col("arrives") | (F.col("midnight") > at))
+        .where("arrives OR midnight > at")
         .drop("at")
     )
-    totals = {}
-    for part, counts, backwards in (("today", F.col("arrives"), False), ("yesterday", ~F.col("arrives"), True)):
-        temp = F.when(counts, F.col("temp"))
-        totals[f"{part}_count"] = Running(F.sum, counts.cast("int"), backwards)
-        totals[f"{part}_sum"] = Running(F.sum, F.coalesce(temp, F.lit(0.0)), backwards)
-        totals[f"{part}_max"] = Running(F.max, temp, backwards)
-
-    def both_parts(figure: str) -> Column:
-        return F.col(f"today_{figure}") + F.col(f"yesterday_{figure}")
-
-    totalled = Series.of(events, ["device_id", "midnight"], "position").with_running(**totals)
+    totalled = Series.of(events, ["device_id", "midnight"], "position").with_running(
+        today_count=Running("sum", "if(arrives, 1, 0)"),
+        today_sum=Running("sum", "if(arrives, temp, 0)"),
+        today_max=Running("max", "if(arrives, temp, NULL)"),
+        yesterday_count=Running("sum", "if(arrives, 0, 1)", backwards=True),
+        yesterday_sum=Running("sum", "if(arrives, 0, temp)", backwards=True),
+        yesterday_max=Running("max", "if(arrives, NULL, temp)", backwards=True),
+    )
     return totalled.where("arrives").select("id", "device_id", *named(
         noted_date=from_micros("position"),
-        readings_24h=both_parts("count"),
-        mean_24h=both_parts("sum") / both_parts("count"),
-        max_24h=F.greatest("today_max", "yesterday_max"),
+        readings_24h="today_count + yesterday_count",
+        mean_24h="(today_sum + yesterday_sum) / (today_count + yesterday_count)",
+        max_24h="greatest(today_max, yesterday_max)",
     ))

@@ -5,16 +5,17 @@ A selection has a ``filter_id``, a ``view_name``, ``device_ids`` and
 the selections nor the devices need to be few.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.functions.clock import month_of
-from heatledger.functions.columns import named
-from heatledger.functions.decimals import mean_of_rounded, to_hundredths
+from heatledger.functions.columns import named, with_columns
+from heatledger.functions.decimals import mean_of_rounded
 from heatledger.operators.views import VIEWS, Views, hottest_first, read_view
 from heatledger.scale.numbering import number_rows
 from heatledger.scale.scratch import materialize
 
+_SHOWS_ALL_DEVICES = "device_ids IS NULL OR size(device_ids) = 0"
+_HAS_PERIOD = "size(period_dates) = 2 AND size(array_compact(period_dates)) = 2"
 _DEVICES_PER_PAGE = 256
 
 
@@ -25,35 +26,31 @@ def device_charts(device_view: DataFrame, filters: DataFrame) -> DataFrame:
     by page; any other renumbers the devices of its own list.
     """
     ranked, count = number_rows(device_view, hottest_first(), "position")
+    pages = filters.where(_SHOWS_ALL_DEVICES).selectExpr(
+        "filter_id", f"explode(sequence(0, {count // _DEVICES_PER_PAGE})) AS page"
+    )
+    everything = pages.join(with_columns(ranked, page=f"position div {_DEVICES_PER_PAGE}"), "page")
+    chosen = with_columns(
+        _chosen_devices(filters).join(ranked, "device_id"),
+        position="bigint(row_number() OVER (PARTITION BY filter_id ORDER BY position))",
+    )
     columns = ["filter_id", *device_view.columns, "position"]
-
-    pages = F.explode(F.sequence(F.lit(0), F.lit(count // _DEVICES_PER_PAGE))).alias("page")
-    paged = ranked.withColumn("page", F.floor(F.col("position") / _DEVICES_PER_PAGE))
-    everything = filters.where(_shows_all_devices()).select("filter_id", pages).join(paged, "page")
-
-    renumbered = F.row_number().over(Window.partitionBy("filter_id").orderBy("position")).cast("bigint")
-    chosen = _chosen_devices(filters).join(ranked, "device_id").withColumn("position", renumbered)
     return everything.select(*columns).unionByName(chosen.select(*columns))
 
 
 def daily_charts(daily_view: DataFrame, filters: DataFrame) -> DataFrame:
     """Per selection the days shown. A period is clamped to the data and joined month by month."""
     days = materialize(daily_view)
-    first, last = F.get("period_dates", 0), F.get("period_dates", 1)
-    restricts = (F.size("period_dates") == 2) & first.isNotNull() & last.isNotNull()
-    bounds = days.agg(F.struct(*named(first=F.min("data"), last=F.max("data")))).scalar()
-    periods = filters.withColumn("bounds", bounds).select(
-        "filter_id",
-        *named(
-            start=F.greatest(F.when(restricts, first), F.col("bounds.first")),
-            end=F.least(F.when(restricts, last), F.col("bounds.last")),
-        ),
-    )
-    months = F.sequence(month_of("start"), F.col("end"), F.expr("INTERVAL '1' MONTH"))
+    bounds = days.selectExpr("struct(min(data) AS first, max(data) AS last)").scalar()
+    periods = filters.withColumn("bounds", bounds).select("filter_id", *named(
+        first=f"greatest(bounds.first, if({_HAS_PERIOD}, get(period_dates, 0), NULL))",
+        last=f"least(bounds.last, if({_HAS_PERIOD}, get(period_dates, 1), NULL))",
+    ))
+    months = "explode(if(first <= last, sequence(year(first) * 12 + month(first), year(last) * 12 + month(last)), NULL))"
     return (
-        periods.withColumn("month", F.explode(F.when(F.col("start") <= F.col("end"), months)))
-        .join(days.withColumn("month", month_of("data")), "month")
-        .where(F.col("data").between(F.col("start"), F.col("end")))
+        with_columns(periods, month=months)
+        .join(with_columns(days, month="year(data) * 12 + month(data)"), "month")
+        .where("data BETWEEN first AND last")
         .select("filter_id", *days.columns)
     )
 
@@ -61,42 +58,29 @@ def daily_charts(daily_view: DataFrame, filters: DataFrame) -> DataFrame:
 def headlines(views: Views, filters: DataFrame) -> DataFrame:
     """Per selection the four headline figures, and how many devices and days it shows."""
     devices = materialize(views.devices)
-    of_devices = named(devices_shown=F.count("*"), overall_mean=mean_of_rounded(to_hundredths("avg_temp")))
-    fleet = devices.agg(F.struct(*named(readings=F.sum("total_leituras"), shown=F.struct(*of_devices)))).scalar()
-    chosen = _chosen_devices(filters).join(devices, "device_id").groupBy("filter_id")
+    of_devices = F.struct(*named(size="count(*)", readings="sum(total_leituras)", mean=mean_of_rounded("avg_temp")))
+    chosen = _chosen_devices(filters).join(devices, "device_id").groupBy("filter_id").agg(*named(chosen=of_devices))
     of_days = daily_charts(views.days, filters).groupBy("filter_id").agg(
-        *named(days_shown=F.count("*"), max_temp=F.max("temp_max"), min_temp=F.min("temp_min"))
-    )
-    shown = F.when(_shows_all_devices(), F.col("fleet.shown")).otherwise(F.col("chosen"))
-    return (
-        filters.withColumn("fleet", fleet)
-        .join(chosen.agg(F.struct(*of_devices).alias("chosen")), "filter_id", "left")
-        .join(of_days, "filter_id", "left")
-        .select(
-            "filter_id",
-            *named(
-                total_readings=F.coalesce("fleet.readings", F.lit(0)),
-                devices_shown=F.coalesce(shown["devices_shown"], F.lit(0)),
-                days_shown=F.coalesce("days_shown", F.lit(0)),
-                overall_mean=shown["overall_mean"],
-            ),
-            "max_temp",
-            "min_temp",
-        )
+        *named(days="count(*)", max_temp="max(temp_max)", min_temp="min(temp_min)")
     )
+    answered = filters.join(chosen, "filter_id", "left").join(of_days, "filter_id", "left")
+    return answered.withColumn("fleet", devices.agg(of_devices).scalar()).select("filter_id", *named(
+        total_readings="coalesce(fleet.readings, 0)",
+        devices_shown=f"if({_SHOWS_ALL_DEVICES}, fleet.size, coalesce(chosen.size, 0))",
+        days_shown="coalesce(days, 0)",
+        overall_mean=f"if({_SHOWS_ALL_DEVICES}, fleet.mean, chosen.mean)",
+        max_temp="max_temp",
+        min_temp="min_temp",
+    ))
 
 
 def view_access(spark: SparkSession, filters: DataFrame) -> DataFrame:
     """Per selection whether its view name is ``allowed``, and then the size of that registered view."""
     asked = F.col("view_name")
-    sizes = [F.when(asked == name, read_view(spark, name).agg(F.count("*")).scalar()) for name in VIEWS]
+    sizes = [F.when(asked == name, read_view(spark, name).selectExpr("count(*)").scalar()) for name in VIEWS]
     allowed = F.coalesce(asked.isin(list(VIEWS)), F.lit(False))
     return filters.select("filter_id", "view_name", *named(allowed=allowed, view_rows=F.coalesce(*sizes)))
 
 
-def _shows_all_devices() -> Column:
-    return F.isnull("device_ids") | (F.size("device_ids") == 0)
-
-
 def _chosen_devices(filters: DataFrame) -> DataFrame:
-    return filters.select("filter_id", F.explode(F.array_distinct("device_ids")).alias("device_id"))
+    return filters.selectExpr("filter_id", "explode(array_distinct(device_ids)) AS device_id")

@@ -5,13 +5,11 @@ summarised per device before they meet it, which also takes the weight off any
 one busy device.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heatledger.functions.clock import HOUR, SECOND, day_of, month_of, to_micros
-from heatledger.functions.columns import named
+from heatledger.functions.clock import HOUR, SECOND, to_micros
+from heatledger.functions.columns import named, with_columns
 from heatledger.functions.decimals import mean_hundredths, sum_of_sums
-from heatledger.functions.parsing import INDOOR, OUTDOOR
 from heatledger.operators.dashboard import figures
 from heatledger.operators.summaries import merge_summaries, rounded_figures, summarise, summary
 from heatledger.operators.views import Views
@@ -22,15 +20,15 @@ from heatledger.scale.skew import lookup
 
 def sited(devices: DataFrame) -> DataFrame:
     """``device_id`` and ``site_id`` of the registered devices that have a site."""
-    return devices.where(F.isnotnull("site_id")).select("device_id", "site_id")
+    return devices.where("site_id IS NOT NULL").select("device_id", "site_id")
 
 
 def site_insights(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """The dashboard's figures for every site; devices without one form the null site."""
-    placed = readings.select("device_id", "temp", *named(hora=F.hour("noted_date"), data=day_of("noted_date")))
+    placed = with_columns(readings, hora="hour(noted_date)", data="date(noted_date)")
     grouped = placed.groupingSets([["device_id", "hora"], ["device_id", "data"]], "device_id", "hora", "data")
     summaries = materialize(grouped.agg(*summary()).join(sited(devices), "device_id", "left"))
-    by_hour, by_day = summaries.where(F.isnotnull("hora")), summaries.where(F.isnotnull("data"))
+    by_hour, by_day = summaries.where("hora IS NOT NULL"), summaries.where("data IS NOT NULL")
 
     def view(parts: DataFrame, key: str) -> DataFrame:
         return merge_summaries(parts, "site_id", key).select("site_id", key, "readings", *rounded_figures())
@@ -46,36 +44,31 @@ def site_insights(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def month_rollup(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Figures by site, month and location (``level`` 3) with subtotals down to the grand total (0)."""
     levels = ["site_id", "month_start", "location"]
-    per_device = summarise(readings, "device_id", month_of("noted_date").alias("month_start"), "location")
+    per_device = summarise(readings, "device_id", "location", month_start="trunc(date(noted_date), 'month')")
     rolled = per_device.join(sited(devices), "device_id", "left").rollup(*levels).agg(*named(
-        level=len(levels) - F.bit_count(F.grouping_id()),
-        readings=F.sum("readings"),
-        devices=F.count_distinct("device_id"),
-        temp_mean=F.sum(F.col("temp_sum").cast("double")) / F.sum("readings"),
-        temp_max=F.max("temp_max"),
-        temp_min=F.min("temp_min"),
+        level=f"{len(levels)} - bit_count(grouping_id())",
+        readings="sum(readings)",
+        devices="count(DISTINCT device_id)",
+        temp_mean="sum(double(temp_sum)) / sum(readings)",
+        temp_max="max(temp_max)",
+        temp_min="min(temp_min)",
     ))
     return rolled.select("level", *levels, "readings", "devices", "temp_mean", "temp_max", "temp_min")
 
 
 def indoor_outdoor_gap(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Per site and day: the indoor and the outdoor mean, and how much warmer it was inside."""
-    located = readings.where(F.isnotnull("location"))
-    per_device = summarise(located, "device_id", day_of("noted_date").alias("day"), "location")
-
-    def side(location: str) -> tuple[Column, Column]:
-        there = F.col("location") == location
-        count = F.sum(F.when(there, F.col("readings")).otherwise(0))
-        return count, mean_hundredths(sum_of_sums(F.when(there, F.col("temp_sum"))), count)
-
-    (in_readings, inside), (out_readings, outside) = side(INDOOR), side(OUTDOOR)
-    return per_device.join(sited(devices), "device_id").groupBy("site_id", "day").agg(*named(
-        in_readings=in_readings,
-        out_readings=out_readings,
-        in_mean=inside / 100,
-        out_mean=outside / 100,
-        gap=(inside - outside) / 100,
+    located = readings.where("location IS NOT NULL")
+    per_device = summarise(located, "device_id", day="date(noted_date)", indoor="location = 'In'")
+    sides = per_device.join(sited(devices), "device_id").groupBy("site_id", "day").agg(*named(
+        in_readings="sum(if(indoor, readings, 0))",
+        out_readings="sum(if(indoor, 0, readings))",
+        in_sum=sum_of_sums("if(indoor, temp_sum, NULL)"),
+        out_sum=sum_of_sums("if(indoor, NULL, temp_sum)"),
     ))
+    inside, outside = mean_hundredths("in_sum", "in_readings"), mean_hundredths("out_sum", "out_readings")
+    means = named(in_mean=inside / 100, out_mean=outside / 100, gap=(inside - outside) / 100)
+    return sides.select("site_id", "day", "in_readings", "out_readings", *means)
 
 
 def match_outdoor(readings: DataFrame, devices: DataFrame, max_age: int = 6 * HOUR) -> DataFrame:
@@ -84,22 +77,20 @@ def match_outdoor(readings: DataFrame, devices: DataFrame, max_age: int = 6 * HO
     This as-of join pairs no rows: a site's readings form one series, along which
     the latest outdoor reading, the lowest id on ties, is a running maximum.
     """
-    placed = lookup(readings.where(F.isnotnull("location")), sited(devices), ["device_id"])
-    indoor, has_site = F.col("location") == INDOOR, F.isnotnull("site_id")
-    # Readings without a site match nothing; they stay with their device so as not to pile up.
-    rows = placed.where(indoor | has_site).select("id", "temp", *named(
-        indoor=indoor,
-        has_site=has_site,
-        series=F.coalesce("site_id", F.xxhash64("device_id")),
+    placed = lookup(readings.where("location IS NOT NULL"), sited(devices), ["device_id"])
+    # Indoor readings without a site match nothing; they stay with their device so as not to pile up.
+    rows = placed.where("location = 'In' OR site_id IS NOT NULL").select("id", "temp", *named(
+        indoor="location = 'In'",
+        has_site="site_id IS NOT NULL",
+        series="coalesce(site_id, xxhash64(device_id))",
         at=to_micros("noted_date"),
     ))
-    outdoor = F.when(~F.col("indoor"), F.struct("at", F.bitwise_not("id").alias("inverted_id"), "temp"))
-    matched = Series.of(rows, ["has_site", "series"], "at").with_running(latest=Running(F.max, outdoor))
-    age = F.col("at") - F.col("latest.at")
-    return matched.where("indoor").select("id", *named(
-        site_id=F.when(F.col("has_site"), F.col("series")),
+    latest = Running("max", "if(indoor, NULL, struct(at, ~id AS inverted_id, temp))")
+    matched = Series.of(rows, ["series", "has_site"], "at").with_running(latest=latest).where("indoor")
+    return with_columns(matched, latest=f"if(at - latest.at <= {max_age}, latest, NULL)").select("id", *named(
+        site_id="if(has_site, series, NULL)",
         temp="temp",
-        outdoor_id=F.when(age <= max_age, F.bitwise_not("latest.inverted_id")),
-        outdoor_temp=F.when(age <= max_age, F.col("latest.temp")),
-        age_seconds=F.when(age <= max_age, age / SECOND),
+        outdoor_id="~latest.inverted_id",
+        outdoor_temp="latest.temp",
+        age_seconds=f"(at - latest.at) / {SECOND}",
     ))

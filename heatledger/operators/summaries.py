@@ -6,10 +6,8 @@ and brought up to date any number of times.
 """
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from heatledger.functions.clock import day_of
-from heatledger.functions.columns import ColumnOrName, named
+from heatledger.functions.columns import Expression, named, with_columns
 from heatledger.functions.decimals import EXACT_SUM, exact_sum, mean_hundredths, sum_of_sums
 from heatledger.operators.views import DAILY_VIEW, DEVICE_VIEW, HOURLY_VIEW
 
@@ -18,38 +16,35 @@ SUMMARY_SCHEMA = f"readings bigint, temp_sum {EXACT_SUM}, temp_min double, temp_
 
 def summary() -> list[Column]:
     """Aggregates that summarise readings."""
-    return named(readings=F.count("*"), temp_sum=exact_sum("temp"), temp_min=F.min("temp"), temp_max=F.max("temp"))
+    return named(readings="count(*)", temp_sum=exact_sum("temp"), temp_min="min(temp)", temp_max="max(temp)")
 
 
 def merged_summary() -> list[Column]:
     """Aggregates that merge summaries."""
     return named(
-        readings=F.sum("readings"),
-        temp_sum=sum_of_sums("temp_sum"),
-        temp_min=F.min("temp_min"),
-        temp_max=F.max("temp_max"),
+        readings="sum(readings)", temp_sum=sum_of_sums("temp_sum"), temp_min="min(temp_min)", temp_max="max(temp_max)"
     )
 
 
-def summarise(readings: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def summarise(readings: DataFrame, *keys: str, **computed_keys: Expression) -> DataFrame:
     """One summary per key."""
-    return readings.groupBy(*keys).agg(*summary())
+    return readings.groupBy(*keys, *named(**computed_keys)).agg(*summary())
 
 
-def merge_summaries(summaries: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def merge_summaries(summaries: DataFrame, *keys: str, **computed_keys: Expression) -> DataFrame:
     """One summary per key, from finer or partial ones."""
-    return summaries.groupBy(*keys).agg(*merged_summary())
+    return summaries.groupBy(*keys, *named(**computed_keys)).agg(*merged_summary())
 
 
 def rounded_figures() -> list[Column]:
     """A summary's ``temp_max``, ``temp_min`` and mean ``temp_media``, rounded to two places."""
     mean = mean_hundredths("temp_sum", "readings") / 100
-    return named(temp_max=F.round("temp_max", 2), temp_min=F.round("temp_min", 2), temp_media=mean)
+    return named(temp_max="round(temp_max, 2)", temp_min="round(temp_min, 2)", temp_media=mean)
 
 
 def device_days(readings: DataFrame) -> DataFrame:
     """One summary per ``device_id`` and ``day``."""
-    return summarise(readings, "device_id", day_of("noted_date").alias("day"))
+    return summarise(readings, "device_id", day="date(noted_date)")
 
 
 def daily_means(readings: DataFrame) -> DataFrame:
@@ -62,13 +57,22 @@ def daily_means(readings: DataFrame) -> DataFrame:
     return device_days(readings).select("device_id", "day", "readings", mean)
 
 
+def over_past_days(aggregate: str, furthest: int, nearest: int = 1) -> str:
+    """On rows per device and day: ``aggregate`` over the device's calendar days that lie so far back."""
+    frame = f"RANGE BETWEEN {furthest} PRECEDING AND {nearest} PRECEDING"
+    return f"{aggregate} OVER (PARTITION BY device_id ORDER BY unix_date(day) {frame})"
+
+
 def view_summaries(readings: DataFrame) -> DataFrame:
     """The summaries behind all three views from one scan, per ``view_name`` and ``item``."""
-    placed = readings.select("device_id", "temp", *named(hour=F.hour("noted_date"), day=day_of("noted_date")))
+    placed = with_columns(readings, hour="hour(noted_date)", day="date(noted_date)")
     grouped = placed.groupingSets([["device_id"], ["hour"], ["day"]], "device_id", "hour", "day").agg(*summary())
-    view_name = F.when(F.isnotnull("hour"), HOURLY_VIEW).when(F.isnotnull("day"), DAILY_VIEW).otherwise(DEVICE_VIEW)
-    item = F.coalesce("device_id", F.lpad(F.col("hour").cast("string"), 2, "0"), F.col("day").cast("string"))
-    return grouped.select(*named(view_name=view_name, item=item), "readings", "temp_sum", "temp_min", "temp_max")
+    view_name = f"""CASE
+        WHEN hour IS NOT NULL THEN '{HOURLY_VIEW}'
+        WHEN day IS NOT NULL THEN '{DAILY_VIEW}'
+        ELSE '{DEVICE_VIEW}' END AS view_name"""
+    item = "coalesce(device_id, lpad(string(hour), 2, '0'), string(day)) AS item"
+    return grouped.selectExpr(view_name, item, "readings", "temp_sum", "temp_min", "temp_max")
 
 
 def view_figures(summaries: DataFrame) -> DataFrame:

@@ -14,40 +14,39 @@ because all that a slice needs from its past is which of its rows is kept first:
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heatledger.functions.clock import HOUR, from_micros
-from heatledger.functions.decimals import UNITS_PER_DEGREE, exact_units
+from heatledger.functions.columns import with_columns
+from heatledger.functions.decimals import exact_units, units
 from heatledger.operators.device_series import device_series
 from heatledger.scale.scratch import materialize
 from heatledger.scale.series import Series
 
-FIRST, CHANGE, HEARTBEAT = "first", "change", "heartbeat"
-
 
 def thin(readings: DataFrame, band: float = 0.5, heartbeat: int = 6 * HOUR, max_openings: int = 256) -> DataFrame:
     """The readings that differ by ``band`` from the last kept one or follow it by ``heartbeat``, with the reason.
 
     ``max_openings`` only trades the size of the walk against its repetitions.
     """
-    rule = _Rule(int(Decimal(str(band)) * UNITS_PER_DEGREE), heartbeat, max_openings)
+    rule = _Rule(units(band), heartbeat, max_openings)
     series = device_series(readings, "id", "temp").transform(lambda rows: rows.withColumn("level", exact_units("temp")))
 
-    rows, first_reason = series.rows, F.lit(FIRST)
+    rows, first_reason = series.rows, "'first'"
     if series.cuts:
         rows = rows.join(_first_kept_rows(series, rule), series.slice_keys, "left")
-        rows = rows.where(~series.is_cut | (F.col("at") >= F.col("first_at")))
-        step = F.abs(F.col("level") - F.col("level_before"))
-        first_reason = F.when(step >= rule.band, CHANGE).when(step < rule.band, HEARTBEAT).otherwise(FIRST)
-    opens_slice = F.row_number().over(Window.partitionBy(*series.slice_keys).orderBy("at")) == 1
+        rows = rows.where(f"NOT {series.is_cut} OR at >= first_at")
+        first_reason = f"""CASE
+            WHEN level_before IS NULL THEN 'first'
+            WHEN abs(level - level_before) >= {rule.band} THEN 'change'
+            ELSE 'heartbeat' END"""
+    opens_slice = f"row_number() OVER (PARTITION BY {', '.join(series.slice_keys)} ORDER BY at) = 1"
     in_order = (
-        rows.withColumn("reason", F.when(opens_slice, first_reason))
+        with_columns(rows, reason=f"if({opens_slice}, {first_reason}, NULL)")
         .sortWithinPartitions(*series.slice_keys, "at")
         .select("id", "device_id", "at", "temp", "level", "reason")
     )
@@ -71,12 +70,11 @@ def _first_kept_rows(series: Series, rule: "_Rule") -> DataFrame:
             "optional boolean, abridged boolean",
         )
     )
-    in_full = openings.select(*keys, F.lit(True).alias("in_full")).where(F.lit(False))
+    in_full = openings.selectExpr(*keys, "true AS in_full").where("false")
     while True:
         walked = materialize(
-            openings.join(in_full, keys, "left")
-            .withColumn("abridged", F.col("abridged") & F.isnull("in_full"))
-            .where(~(F.col("abridged") & F.col("optional")))
+            with_columns(openings.join(in_full, keys, "left"), abridged="abridged AND in_full IS NULL")
+            .where("NOT (abridged AND optional)")
             .repartition("device_id")
             .sortWithinPartitions("device_id", "at")
             .mapInPandas(
@@ -84,7 +82,7 @@ def _first_kept_rows(series: Series, rule: "_Rule") -> DataFrame:
                 f"{key_schema}, first_at bigint, level_before bigint, unsure boolean",
             )
         )
-        unsure = walked.where("unsure").select(*keys, F.lit(True).alias("in_full"))
+        unsure = walked.where("unsure").selectExpr(*keys, "true AS in_full")
         if unsure.isEmpty():
             return walked.drop("unsure")
         in_full = materialize(in_full.unionByName(unsure))
@@ -109,7 +107,7 @@ class _Rule:
                 if reasons[row] is None:
                     if low < level < high and at < deadline:
                         continue
-                    reasons[row] = HEARTBEAT if low < level < high else CHANGE
+                    reasons[row] = "heartbeat" if low < level < high else "change"
                 low, high, deadline = level - band, level + band, at + heartbeat
             decided = pa.array(reasons, pa.string())
             yield batch.drop_columns(["level", "reason"]).append_column("reason", decided).filter(decided.is_valid())
@@ -120,7 +118,8 @@ class _Rule:
         at, level = rows["at"].to_numpy(), rows["level"].to_numpy()
         # Once the slice has spanned two bands or one heartbeat, some row was kept whatever came before.
         spread = np.maximum.accumulate(level) - np.minimum.accumulate(level)
-        count = min(np.searchsorted(spread, 2 * self.band), np.searchsorted(at, at[0] + self.heartbeat), len(at) - 1) + 1
+        undecided = (spread < 2 * self.band) & (at < at[0] + self.heartbeat)
+        count = min(undecided.sum() + 1, len(rows))
         last = self._last_kept(at, level)[:count]
         # Only a new extreme can be the first change. A heartbeat can land anywhere, but
         # the final one of several rows that lead to the same end can stand in for the others.

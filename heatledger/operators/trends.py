@@ -3,14 +3,11 @@
 Daily means are whole hundredths, so their sums and sums of squares are exact.
 """
 
-import math
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from heatledger.functions.clock import DAY, HOUR, micros_of_day
-from heatledger.functions.columns import named
-from heatledger.operators.summaries import daily_means
+from heatledger.functions.clock import day_angle
+from heatledger.functions.columns import computed_once, named, with_columns
+from heatledger.operators.summaries import daily_means, over_past_days
 
 # Splits whose cost is this close to the best, in squared hundredths, count as equally good.
 _COST_TOLERANCE = 0.01
@@ -18,52 +15,46 @@ _COST_TOLERANCE = 0.01
 
 def anomalous_days(readings: DataFrame, baseline_days: int = 14, min_days: int = 7, limit: float = 3.0) -> DataFrame:
     """The days on which a device's mean lies more than ``limit`` deviations from its preceding days."""
-    baseline = Window.partitionBy("device_id").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
-    value = F.col("hundredths")
-    sums = daily_means(readings).withColumns({
-        "n": F.count("*").over(baseline),
-        "total": F.sum(value).over(baseline),
-        "squares": F.sum(value * value).over(baseline),
-    })
-    n, total = F.col("n"), F.col("total")
-    scatter = n * F.col("squares") - total * total
-    stddev = F.when((n >= min_days) & (scatter > 0), F.sqrt(scatter / (n * (n - 1))))
-    judged = sums.select("device_id", "day", *named(
-        day_mean=value / 100,
-        baseline_days=n.cast("int"),
-        baseline_mean=F.try_divide(total, n * 100),
-        baseline_stddev=stddev / 100,
-        z_score=(value - F.try_divide(total, n)) / stddev,
+    sums = with_columns(
+        daily_means(readings),
+        n=over_past_days("count(*)", baseline_days),
+        total=over_past_days("sum(hundredths)", baseline_days),
+        squares=over_past_days("sum(hundredths * hundredths)", baseline_days),
+    )
+    stddev = "sqrt(try_divide(n * squares - total * total, n * (n - 1)))"
+    judged = sums.where(f"n >= {min_days}").select("device_id", "day", *named(
+        day_mean="hundredths / 100",
+        baseline_days="int(n)",
+        baseline_mean="total / (n * 100)",
+        baseline_stddev=f"{stddev} / 100",
+        z_score=f"try_divide(hundredths * n - total, n * {stddev})",
     ))
-    return judged.where(F.abs(F.round("z_score", 6)) > limit)
+    return judged.where(f"abs(round(z_score, 6)) > {limit}")
 
 
 def level_shifts(readings: DataFrame, min_days: int = 7) -> DataFrame:
     """Per device: the split of its daily means into an earlier and a later level that fits best.
 
-    The squared error of a split is the device's total scatter less a ``gain`` that
+    The squared error of a split is the device's total scatter less a gain that
     follows from one running sum, so all splits are scored in a single pass.
     """
-    whole = Window.partitionBy("device_id")
-    earlier = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    whole = "OVER (PARTITION BY device_id)"
+    earlier = "OVER (PARTITION BY device_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     splits = daily_means(readings).select("device_id", *named(
         shift_day="day",
-        days_before=F.count("*").over(earlier),
-        days_after=F.count("*").over(whole) - F.count("*").over(earlier),
-        sum_before=F.sum("hundredths").over(earlier),
-        sum_after=F.sum("hundredths").over(whole) - F.sum("hundredths").over(earlier),
+        days_before=f"count(*) {earlier}",
+        days_after=f"count(*) {whole} - count(*) {earlier}",
+        sum_before=f"sum(hundredths) {earlier}",
+        sum_after=f"sum(hundredths) {whole} - sum(hundredths) {earlier}",
     ))
-    before, after = F.col("days_before"), F.col("days_after")
-    gain = (after * F.col("sum_before") - before * F.col("sum_after")) ** 2 / (before * after * (before + after))
-    means = named(mean_before=F.col("sum_before") / (before * 100), mean_after=F.col("sum_after") / (after * 100))
-    return (
-        splits.where((before >= min_days) & (after >= min_days))
-        .withColumn("shortfall", F.max(gain).over(whole) - gain)
-        .where(F.col("shortfall") <= _COST_TOLERANCE)
-        .groupBy("device_id")
-        .agg(F.min(F.struct("shift_day", before, after, *means)).alias("split"))
-        .select("device_id", "split.*")
-    )
+    gain = """pow(days_after * sum_before - days_before * sum_after, 2)
+        / (days_before * days_after * (days_before + days_after))"""
+    split = """struct(
+        shift_day, days_before, days_after,
+        sum_before / (days_before * 100) AS mean_before, sum_after / (days_after * 100) AS mean_after)"""
+    allowed = splits.where(f"least(days_before, days_after) >= {min_days}")
+    best = with_columns(allowed, shortfall=f"max({gain}) {whole} - {gain}").where(f"shortfall <= {_COST_TOLERANCE}")
+    return best.groupBy("device_id").agg(*named(earliest=f"min({split})")).select("device_id", "earliest.*")
 
 
 def daily_cycle_fits(readings: DataFrame, min_hours: int = 12) -> DataFrame:
@@ -72,27 +63,26 @@ def daily_cycle_fits(readings: DataFrame, min_hours: int = 12) -> DataFrame:
     The fit is solved from covariances, which Spark aggregates before the shuffle.
     Devices seen in fewer than ``min_hours`` hours of the day are left out.
     """
-    angle = F.col("time_of_day") * (2 * math.pi / DAY)
-    waves = readings.withColumn("time_of_day", micros_of_day("noted_date")).select("device_id", "temp", *named(
-        cos=F.cos(angle),
-        sin=F.sin(angle),
-        hour_bit=F.call_function("shiftleft", F.lit(1), (F.col("time_of_day") / HOUR).cast("int")),
+    waves = computed_once(readings.withColumn("x", day_angle("noted_date")), cos="cos(x)", sin="sin(x)")
+    moments = waves.groupBy("device_id").agg(*named(
+        readings="count(*)",
+        hours="bit_count(bit_or(shiftleft(1, hour(noted_date))))",
+        **{f"mean_{name}": f"avg({name})" for name in ("cos", "sin", "temp")},
+        **{f"var_{name}": f"var_pop({name})" for name in ("cos", "sin", "temp")},
+        cos_sin="covar_pop(cos, sin)",
+        cos_temp="covar_pop(cos, temp)",
+        sin_temp="covar_pop(sin, temp)",
     ))
-    moments = waves.groupBy("device_id").agg(
-        *named(readings=F.count("*"), hours=F.bit_count(F.bit_or("hour_bit"))),
-        *[F.avg(name).alias(f"mean_{name}") for name in ("cos", "sin", "temp")],
-        *[F.var_pop(name).alias(f"var_{name}") for name in ("cos", "sin", "temp")],
-        *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in (("cos", "sin"), ("cos", "temp"), ("sin", "temp"))],
+    determinant = "(var_cos * var_sin - cos_sin * cos_sin)"
+    solved = with_columns(
+        moments.where(f"hours >= {min_hours}"),
+        cos_weight=f"(cos_temp * var_sin - sin_temp * cos_sin) / {determinant}",
+        sin_weight=f"(sin_temp * var_cos - cos_temp * cos_sin) / {determinant}",
     )
-    m = moments.where(F.col("hours") >= min_hours)
-    determinant = m.var_cos * m.var_sin - m.cos_sin * m.cos_sin
-    cos_weight = (m.cos_temp * m.var_sin - m.sin_temp * m.cos_sin) / determinant
-    sin_weight = (m.sin_temp * m.var_cos - m.cos_temp * m.cos_sin) / determinant
-    unexplained = m.var_temp - cos_weight * m.cos_temp - sin_weight * m.sin_temp
-    return m.select("device_id", "readings", *named(
-        base=m.mean_temp - cos_weight * m.mean_cos - sin_weight * m.mean_sin,
-        cos_weight=cos_weight,
-        sin_weight=sin_weight,
-        amplitude=F.hypot(cos_weight, sin_weight),
-        rmse=F.sqrt(F.greatest(unexplained, F.lit(0.0))),
+    return solved.select("device_id", "readings", *named(
+        base="mean_temp - cos_weight * mean_cos - sin_weight * mean_sin",
+        cos_weight="cos_weight",
+        sin_weight="sin_weight",
+        amplitude="hypot(cos_weight, sin_weight)",
+        rmse="sqrt(greatest(var_temp - cos_weight * cos_temp - sin_weight * sin_temp, 0))",
     ))

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.functions.clock import day_of
 from heatledger.functions.columns import named
 from heatledger.functions.decimals import rounded_mean
 
@@ -26,7 +25,7 @@ class Views(NamedTuple):
 
 def device_averages(readings: DataFrame) -> DataFrame:
     """Mean temperature and number of readings per device."""
-    return readings.groupBy("device_id").agg(*named(avg_temp=rounded_mean("temp"), total_leituras=F.count("*")))
+    return readings.groupBy("device_id").agg(*named(avg_temp=rounded_mean("temp"), total_leituras="count(*)"))
 
 
 def hottest_first() -> list[Column]:
@@ -36,16 +35,14 @@ def hottest_first() -> list[Column]:
 
 def hourly_profile(readings: DataFrame) -> DataFrame:
     """Number of readings and mean temperature per hour of the day."""
-    hours = readings.groupBy(F.hour("noted_date").alias("hora"))
-    return hours.agg(*named(contagem=F.count("*"), temp_media=rounded_mean("temp")))
+    hours = readings.groupBy(*named(hora="hour(noted_date)"))
+    return hours.agg(*named(contagem="count(*)", temp_media=rounded_mean("temp")))
 
 
 def daily_extremes(readings: DataFrame) -> DataFrame:
     """Highest, lowest and mean temperature per day."""
-    figures = named(
-        temp_max=F.round(F.max("temp"), 2), temp_min=F.round(F.min("temp"), 2), temp_media=rounded_mean("temp")
-    )
-    return readings.groupBy(day_of("noted_date").alias("data")).agg(*figures)
+    figures = named(temp_max="round(max(temp), 2)", temp_min="round(min(temp), 2)", temp_media=rounded_mean("temp"))
+    return readings.groupBy(*named(data="date(noted_date)")).agg(*figures)
 
 
 VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -62,7 +59,8 @@ def views_of(readings: DataFrame) -> Views:
 
 def register_view(readings: DataFrame, name: str) -> DataFrame:
     """Create or replace one view in the session, sorted as its chart shows it, and return it."""
-    view = VIEWS[_allowed(name)](readings)
+    _require_view(name)
+    view = VIEWS[name](readings)
     view.createOrReplaceTempView(name)
     return view
 
@@ -75,7 +73,8 @@ def register_views(readings: DataFrame) -> None:
 
 def read_view(spark: SparkSession, name: str) -> DataFrame:
     """A registered view. Any other name raises ValueError before it gets near a query."""
-    return spark.table(_allowed(name))
+    _require_view(name)
+    return spark.table(name)
 
 
 def read_views(spark: SparkSession) -> Views:
@@ -83,7 +82,6 @@ def read_views(spark: SparkSession) -> Views:
     return Views(*[read_view(spark, name) for name in VIEWS])
 
 
-def _allowed(name: str) -> str:
+def _require_view(name: str) -> None:
     if name not in VIEWS:
         raise ValueError(f"Unknown view {name!r}; choose from {', '.join(VIEWS)}")
-    return name

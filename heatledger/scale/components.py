@@ -1,7 +1,6 @@
 """Connected components by joins, for chains of any length."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
 from heatledger.scale.scratch import materialize
@@ -14,26 +13,23 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     targets, and the node itself, to the lowest node within two steps, which
     halves the length of chains. It ends when each node points at one root only.
     """
-    edges = links.where(F.col(left) != F.col(right)).select(
-        *named(node=F.greatest(left, right), root=F.least(left, right))
-    )
-    edges = materialize(edges)
+    edges = links.selectExpr(f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS root")
+    edges = materialize(edges.where("node != root"))
     while not _all_stars(edges):
         edges = materialize(_shorten(edges))
     return edges
 
 
 def _shorten(edges: DataFrame) -> DataFrame:
-    one_step = edges.groupBy("node").agg(F.min("root").alias("parent"))
+    one_step = edges.groupBy("node").agg(*named(parent="min(root)"))
     onward = one_step.select(*named(parent="node", grandparent="parent"))
-    two_steps = one_step.join(onward, "parent", "left").select("node", F.coalesce("grandparent", "parent").alias("best"))
-    moved = edges.join(two_steps, "node").select(F.explode(F.array("node", "root")).alias("node"), *named(root="best"))
-    return moved.where(F.col("node") != F.col("root")).distinct()
+    two_steps = one_step.join(onward, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS best")
+    moved = edges.join(two_steps, "node").selectExpr("explode(array(node, root)) AS node", "best AS root")
+    return moved.where("node != root").distinct()
 
 
 def _all_stars(edges: DataFrame) -> bool:
     """True if no node has two targets and no target points any further."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    return ends.groupBy("end").agg(*named(points=F.max("points"), edges=F.count("*"))).where(
-        (F.col("points") == 1) & (F.col("edges") > 1)
-    ).isEmpty()
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (member, points)")
+    unfinished = ends.groupBy("member").agg(*named(unfinished="bool_or(points) AND count(*) > 1"))
+    return unfinished.where("unfinished").isEmpty()

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.columns import ColumnOrName
+from heatledger.functions.columns import with_columns
 from heatledger.scale.scratch import materialize
 
 # monotonically_increasing_id keeps the row's index in its lowest 33 bits and the partition above them.
@@ -23,7 +23,7 @@ class Numbered(NamedTuple):
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0, only: Column | None = None
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, only: str = "true"
 ) -> Numbered:
     """Add the column ``name`` with ``after + 1, after + 2, ...`` in ``order``, which must have no ties.
 
@@ -31,19 +31,13 @@ def number_rows(
     fixes the indexes for good. One count per partition then gives its offset.
     Rows that fail the condition ``only`` pass through with a null number.
     """
-    counted = rows.withColumn("counted", F.lit(True) if only is None else F.coalesce(only, F.lit(False)))
+    counted = with_columns(rows, counted=f"coalesce({only}, false)")
     ranged = counted.repartitionByRange(*order).sortWithinPartitions(F.desc("counted"), *order)
     indexed = materialize(ranged.withColumn("place", F.monotonically_increasing_id()))
     indexed = indexed.withColumn("part", F.shiftright("place", _ROW_BITS))
 
-    sizes = sorted(indexed.groupBy("part").agg(F.count_if("counted")).collect())
-    starts = list(accumulate((size for _, size in sizes), initial=after))
-    offsets = rows.sparkSession.createDataFrame(
-        pa.table({
-            "part": pa.array([part for part, _ in sizes], pa.int64()),
-            "start": pa.array(starts[:-1], pa.int64()),
-        })
-    )
-    number = F.when(F.col("counted"), F.col("start") + F.col("place") % (1 << _ROW_BITS) + 1)
-    numbered = indexed.join(F.broadcast(offsets), "part").select(number.alias(name), *rows.columns)
-    return Numbered(numbered, starts[-1] - after)
+    sizes = indexed.groupBy("part").agg(F.count_if("counted")).toArrow().sort_by("part")
+    *starts, end = accumulate(sizes[1].to_pylist(), initial=after)
+    offsets = rows.sparkSession.createDataFrame(pa.table({"part": sizes["part"], "start": pa.array(starts, pa.int64())}))
+    number = f"if(counted, start + place % {1 << _ROW_BITS} + 1, NULL) AS {name}"
+    return Numbered(indexed.join(F.broadcast(offsets), "part").selectExpr(number, *rows.columns), end - after)

@@ -10,36 +10,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.functions.columns import named, with_columns
 from heatledger.scale.scratch import materialize
 from heatledger.scale.series import Running, Series
 
 
-def rank_values(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+def rank_values(rows: DataFrame, keys: Sequence[str], value: str, **aggregates: str) -> DataFrame:
     """One row per key and non-null ``value``, ready for :func:`quantile`.
 
-    ``weight`` counts the rows with the value, ``at_most`` those with this or a
-    lower one and ``at_least`` those with this or a higher one; ``highest_value``
-    is the key's maximum. ``aggregates`` add further columns per value.
+    ``weight`` counts the rows with the value, ``rows_below`` those with a lower one
+    and ``key_rows`` all of the key; ``highest_value`` is the key's maximum.
+    ``aggregates`` add further columns per value.
     """
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("weight"), *aggregates))
-    return Series.of(counts, keys, value).with_running(
-        at_most=Running(F.sum, "weight"),
-        at_least=Running(F.sum, "weight", backwards=True),
-        highest_value=Running(F.max, value, backwards=True),
+    counts = materialize(rows.groupBy(*keys, value).agg(*named(weight="count(*)", **aggregates)))
+    ranked = Series.of(counts, keys, value).with_running(
+        at_most=Running("sum", "weight"),
+        at_least=Running("sum", "weight", backwards=True),
+        highest_value=Running("max", value, backwards=True),
     )
+    return with_columns(ranked, rows_below="at_most - weight", key_rows="at_most - weight + at_least")
 
 
 def quantile(value: str, share: float) -> Column:
     """Aggregate over :func:`rank_values`: the value at ``share * (n - 1)``, linear between neighbours."""
-    lower_rows = F.col("at_most") - F.col("weight")
-    position = (lower_rows + F.col("at_least") - 1) * share
-    below = F.max(F.when(lower_rows <= F.floor(position), F.col(value)))
-    above = F.max(F.when(lower_rows <= F.ceil(position), F.col(value)))
-    return below + (above - below) * F.max(position - F.floor(position))
+    position = f"(key_rows - 1) * {share}D"
+    below = f"max({value}) FILTER (WHERE rows_below <= floor({position}))"
+    above = f"max({value}) FILTER (WHERE rows_below <= ceil({position}))"
+    return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
 
 
 def sample_stddev(value: str) -> Column:
     """Aggregate over :func:`rank_values`: null for one row and exactly 0 for equal ones."""
-    distance, weight = F.col("highest_value") - F.col(value), F.col("weight")
-    squares = F.sum(weight * distance * distance) - F.sum(weight * distance) ** 2 / F.sum(weight)
-    return F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), F.sum(weight) - 1))
+    distance = f"(highest_value - {value})"
+    scatter = f"sum(weight * pow({distance}, 2)) - pow(sum(weight * {distance}), 2) / sum(weight)"
+    return F.expr(f"sqrt(try_divide(greatest({scatter}, 0), sum(weight) - 1))")

@@ -9,36 +9,38 @@ from one or two rows per slice, so its result never depends on the cuts.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from heatledger.functions.columns import ColumnOrName, as_column, named
+from heatledger.functions.columns import named, with_columns
+from heatledger.scale.scratch import materialize
 from heatledger.scale.skew import HEADROOM, find_crowds, lookup
 
-Aggregate = Callable[[ColumnOrName], Column]
-
 
 @dataclass(frozen=True)
 class Running:
-    """A running ``F.sum`` or ``F.max`` of ``value`` over the rows at or before a position.
+    """A running sum or maximum of ``value`` over the rows at or before a position.
 
     With ``backwards`` it runs over the rows at or after the position instead.
     """
 
-    aggregate: Aggregate
-    value: ColumnOrName
+    function: Literal["sum", "max"]
+    value: str
     backwards: bool = False
 
-    def combine(self, left: Column, right: Column) -> Column:
-        """Join two partial results, either of which may be null."""
-        if self.aggregate is F.max:
-            return F.greatest(left, right)
-        return F.coalesce(left + right, left, right)
+    def total(self) -> str:
+        """The aggregate over a whole group."""
+        return f"{self.function}({self.value})"
 
-    def order(self, columns: Sequence[str]) -> list[Column]:
-        """Sort order in the direction of travel."""
-        return [F.desc(name) if self.backwards else F.asc(name) for name in columns]
+    def over(self, partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+        """The aggregate as a window function, in the direction of travel."""
+        direction = "DESC" if self.backwards else "ASC"
+        return f"{self.total()} {_over(partition, [f'{column} {direction}' for column in order], frame)}"
+
+    def combine(self, left: str, right: str) -> str:
+        """Join two partial results, either of which may be null."""
+        return f"greatest({left}, {right})" if self.function == "max" else f"coalesce({left} + {right}, {left}, {right})"
 
 
 @dataclass(frozen=True)
@@ -61,24 +63,27 @@ class Series:
     def of(cls, rows: DataFrame, keys: Sequence[str], position: str) -> "Series":
         """Measure the series and slice the long ones. Keys and position must not be null."""
         series = cls(rows, tuple(keys), position)
-        value = F.col(position).cast("double")
+        value = f"double({position})"
         suspects, limit = rows, None
-        while True:
+        while crowds := find_crowds(
+            suspects,
+            series.slice_keys,
+            limit,
             # The first pass sees every row and only counts; later ones tell repeats from new positions.
-            positions = F.approx_count_distinct(value, 0.1) if series.cuts else F.count("*")
-            measures = named(positions=positions, lowest=F.min(value), highest=F.max(value))
-            crowds = find_crowds(suspects, series.slice_keys, *measures, limit=limit)
-            if crowds is None:
-                return series
+            positions=f"approx_count_distinct({value}, 0.1)" if series.cuts else "count(*)",
+            lowest=f"min({value})",
+            highest=f"max({value})",
+        ):
             limit = crowds.limit
-            divisible = (F.col("positions") > limit / 2) & (F.col("lowest") < F.col("highest"))
-            any_divisible, all_divisible = crowds.groups.agg(F.bool_or(divisible), F.bool_and(divisible)).first()
+            divisible = f"positions > {limit // 2} AND lowest < highest"
+            any_divisible, all_divisible = crowds.groups.selectExpr(f"any({divisible})", f"every({divisible})").first()
             series = replace(series, flooded=series.flooded or not all_divisible)
             if not any_divisible:
-                return series
-            parts = F.ceil(F.col("positions") * HEADROOM / limit)
-            series = series._cut(crowds.groups.where(divisible), F.width_bucket(value, "lowest", "highest", parts))
-            suspects = series.rows.where(F.col(series.cuts[-1]) > 0)
+                break
+            part = f"width_bucket({value}, lowest, highest, ceil(positions * {HEADROOM} / {limit}))"
+            series = series._cut(crowds.groups.where(divisible), part)
+            suspects = series.rows.where(f"{series.cuts[-1]} > 0")
+        return series
 
     @property
     def slice_keys(self) -> list[str]:
@@ -86,9 +91,9 @@ class Series:
         return [*self.keys, *self.cuts]
 
     @property
-    def is_cut(self) -> Column:
-        """True for the rows of series that consist of several slices."""
-        return F.col(self.cuts[0]) > 0 if self.cuts else F.lit(False)
+    def is_cut(self) -> str:
+        """A condition for the rows of series that consist of several slices."""
+        return f"{self.cuts[0]} > 0" if self.cuts else "false"
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Series":
         """Filter rows or add columns, keeping the slices."""
@@ -98,14 +103,14 @@ class Series:
         """Make a series of its own of each value of ``column``, null included."""
         return replace(self, keys=(*self.keys, column))
 
-    def one_per_position(self, *aggregates: Column) -> "Series":
+    def one_per_position(self, **aggregates: str) -> "Series":
         """Aggregate the rows that share a position.
 
         Unless the series is flooded, the rows are shuffled by slice, so that the
         windows that follow need no second shuffle.
         """
         rows = self.rows if self.flooded else self.rows.repartition(*self.slice_keys)
-        folded = rows.groupBy(*self.slice_keys, self.position).agg(F.count("*").alias("copies"), *aggregates)
+        folded = rows.groupBy(*self.slice_keys, self.position).agg(*named(copies="count(*)", **aggregates))
         return replace(self, rows=folded, flooded=False)
 
     def with_neighbours(self, *columns: str) -> DataFrame:
@@ -113,98 +118,100 @@ class Series:
 
         Positions must be unique within a series.
         """
-        row = F.struct(self.position, *columns)
-
-        def neighbours(window: WindowSpec) -> dict[str, Column]:
-            return {"previous": F.lag(row).over(window), "next": F.lead(row).over(window)}
-
-        linked = self.rows.withColumns(neighbours(self._ordered_within(self.slice_keys)))
+        row = f"struct({', '.join([self.position, *columns])})"
+        in_slice, in_series = _over(self.slice_keys, [self.position]), _over(self.keys, [self.position])
+        linked = with_columns(self.rows, previous=f"lag({row}) {in_slice}", next=f"lead({row}) {in_slice}")
         if not self.cuts:
             return linked
-        at_border = self.is_cut & (F.isnull("previous") | F.isnull("next"))
-        across = neighbours(self._ordered_within(self.keys))
-        borders = linked.where(at_border).withColumns({side: F.coalesce(side, across[side]) for side in across})
-        return linked.where(~at_border).unionByName(borders).drop(*self.cuts)
+        at_border = f"{self.is_cut} AND (previous IS NULL OR next IS NULL)"
+        borders = with_columns(
+            linked.where(at_border),
+            previous=f"coalesce(previous, lag({row}) {in_series})",
+            next=f"coalesce(next, lead({row}) {in_series})",
+        )
+        return linked.where(f"NOT ({at_border})").unionByName(borders).drop(*self.cuts)
 
     def with_running(self, **totals: Running) -> DataFrame:
         """Add one column per running total. Rows that share a position see each other."""
         if self.flooded:
-            folded = self.one_per_position(*[run.aggregate(run.value).alias(name) for name, run in totals.items()])
-            results = folded.with_running(**{name: replace(run, value=name) for name, run in totals.items()})
+            folded = self.one_per_position(**{name: run.total() for name, run in totals.items()})
             place = [*self.keys, self.position]
-            return lookup(self.rows.drop(*self.cuts), results.select(*place, *totals), place)
+            results = folded.with_running(**_of_subtotals(totals)).select(*place, *totals)
+            return lookup(self.rows.drop(*self.cuts), materialize(results), place)
 
-        in_slice = Window.partitionBy(*self.slice_keys)
-        partial = self.rows.withColumns({
-            name: run.aggregate(run.value).over(in_slice.orderBy(*run.order([self.position])))
-            for name, run in totals.items()
-        })
+        in_slice = {name: run.over(self.slice_keys, [self.position]) for name, run in totals.items()}
+        partial = with_columns(self.rows, **in_slice)
         if not self.cuts:
             return partial
-        combined = {name: run.combine(F.col(name), F.col(f"carried.{name}")) for name, run in totals.items()}
+        combined = {name: run.combine(name, f"carried_{name}") for name, run in totals.items()}
         joined = partial.join(self._carried_into_slices(totals), self.slice_keys, "left")
-        return joined.withColumns(combined).drop("carried", *self.cuts)
+        return with_columns(joined, **combined).select(*partial.columns).drop(*self.cuts)
 
-    def runs(self, label: ColumnOrName, max_step: int, **highest: Column) -> DataFrame:
+    def runs(self, label: str, max_step: int, **highest: str) -> DataFrame:
         """One row per maximal stretch of equal ``label`` whose neighbours are at most ``max_step`` apart.
 
-        Returns the keys, ``label``, the ``first`` and ``last`` position, the number
-        of ``rows``, and the maximum of each of ``highest``. A row with a null label
+        Returns the keys, ``label``, the ``first`` and ``last`` position, the ``size``
+        in rows, and the maximum of each of ``highest``. A row with a null label
         ends a stretch and belongs to none. Positions must be unique.
         """
         single_rows = self.rows.select(
-            *self.slice_keys,
-            *named(label=as_column(label), first=self.position, last=self.position, rows=F.lit(1), **highest),
+            *self.slice_keys, *named(label=label, first=self.position, last=self.position, size="1", **highest)
         )
-        pieces = _merge_stretches(single_rows, self.slice_keys, max_step, list(highest), F.lit(True))
+        pieces = _merge_stretches(single_rows, self.slice_keys, max_step, list(highest), may_continue="true")
         if self.cuts:
-            at_border = self.is_cut & (F.col("opens") | F.col("closes"))
-            mended = _merge_stretches(pieces.where(at_border), self.keys, max_step, list(highest), F.col("opens"))
-            pieces = pieces.where(~at_border).drop(*self.cuts).unionByName(mended)
-        return pieces.where(F.isnotnull("label")).select(*self.keys, "label", "first", "last", "rows", *highest)
+            at_border = f"{self.is_cut} AND (opens OR closes)"
+            mended = _merge_stretches(pieces.where(at_border), self.keys, max_step, list(highest), may_continue="opens")
+            pieces = pieces.where(f"NOT ({at_border})").drop(*self.cuts).unionByName(mended)
+        return pieces.where("label IS NOT NULL").select(*self.keys, "label", "first", "last", "size", *highest)
 
-    def _cut(self, crowds: DataFrame, part: Column) -> "Series":
+    def _cut(self, crowds: DataFrame, part: str) -> "Series":
         cut = f"cut_{len(self.cuts)}"
         joined = self.rows.join(crowds, self.slice_keys, "left")
-        rows = joined.select(*self.rows.columns, F.coalesce(part, F.lit(0)).alias(cut))
+        rows = joined.selectExpr(*self.rows.columns, f"coalesce({part}, 0) AS {cut}")
         return replace(self, rows=rows, cuts=(*self.cuts, cut))
 
-    def _ordered_within(self, partition: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(self.position)
-
     def _carried_into_slices(self, totals: Mapping[str, Running]) -> DataFrame:
-        """Per slice, the struct ``carried`` with each total over the slices passed before it."""
-        per_slice = self.rows.where(self.is_cut).groupBy(*self.slice_keys).agg(
-            *[run.aggregate(run.value).alias(name) for name, run in totals.items()]
-        )
-        passed = Window.partitionBy(*self.keys).rowsBetween(Window.unboundedPreceding, -1)
-        carried = [
-            run.aggregate(name).over(passed.orderBy(*run.order(self.cuts))).alias(name) for name, run in totals.items()
-        ]
-        return per_slice.select(*self.slice_keys, F.struct(*carried).alias("carried"))
+        """Per slice and total, ``carried_<name>``: the total over the slices passed before it."""
+        subtotals = named(**{name: run.total() for name, run in totals.items()})
+        passed = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        carried = {
+            f"carried_{name}": run.over(self.keys, self.cuts, passed) for name, run in _of_subtotals(totals).items()
+        }
+        per_slice = self.rows.where(self.is_cut).groupBy(*self.slice_keys).agg(*subtotals)
+        return per_slice.select(*self.slice_keys, *named(**carried))
+
+
+def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"
+
+
+def _of_subtotals(totals: Mapping[str, Running]) -> dict[str, Running]:
+    """The same totals, over columns that already hold subtotals under their names."""
+    return {name: replace(run, value=name) for name, run in totals.items()}
 
 
 def _merge_stretches(
-    stretches: DataFrame, partition: Sequence[str], max_step: int, highest: Sequence[str], may_continue: Column
+    stretches: DataFrame, partition: Sequence[str], max_step: int, highest: Sequence[str], may_continue: str
 ) -> DataFrame:
-    """Merge touching stretches; ``opens`` and ``closes`` mark the partition's outer results."""
-    in_order = Window.partitionBy(*partition).orderBy("first")
-    previous_end = F.lag("last").over(in_order)
-    same_label = F.lag("label").over(in_order) == F.col("label")
-    continues = may_continue & same_label & (F.col("first") - previous_end <= max_step)
-    marked = stretches.withColumns({
-        "starts_run": F.when(continues, 0).otherwise(1),
-        "is_first": previous_end.isNull(),
-        "is_last": F.lead("first").over(in_order).isNull(),
-    })
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        marked.where(F.isnotnull("label") | F.col("is_first") | F.col("is_last"))
-        .withColumn("run", F.sum("starts_run").over(so_far))
-        .groupBy(*partition, "run")
-        .agg(
-            *named(label=F.max("label"), first=F.min("first"), last=F.max("last"), rows=F.sum("rows")),
-            *named(opens=F.bool_or("is_first"), closes=F.bool_or("is_last")),
-            *[F.max(name).alias(name) for name in highest],
-        )
+    """Merge touching stretches; ``opens`` and ``closes`` mark the partition's outer results.
+
+    Unlabelled rows are dropped, except at the ends, where they keep neighbouring partitions apart.
+    """
+    in_order = _over(partition, ["first"])
+    continues = f"{may_continue} AND label = lag(label) {in_order} AND first - lag(last) {in_order} <= {max_step}"
+    marked = with_columns(
+        stretches,
+        starts_run=f"if({continues}, 0, 1)",
+        is_first=f"lag(last) {in_order} IS NULL",
+        is_last=f"lead(first) {in_order} IS NULL",
     )
+    numbered = with_columns(marked.where("label IS NOT NULL OR is_first OR is_last"), run=f"sum(starts_run) {in_order}")
+    return numbered.groupBy(*partition, "run").agg(*named(
+        label="max(label)",
+        first="min(first)",
+        last="max(last)",
+        size="sum(size)",
+        opens="any(is_first)",
+        closes="any(is_last)",
+        **{name: f"max({name})" for name in highest},
+    ))

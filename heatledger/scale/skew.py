@@ -5,9 +5,10 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatledger.functions.columns import named
 from heatledger.scale.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.heatledger.maxGroupRows"
@@ -17,7 +18,7 @@ DEFAULT_GROUP_ROWS = 100_000
 # uneven cut rarely leaves a part that is still too large.
 HEADROOM = 4
 
-_MAX_CROWD_LIST_BYTES = 128 << 20
+_MAX_BROADCAST_CROWDS = 20_000
 
 
 class Crowds(NamedTuple):
@@ -32,24 +33,28 @@ def max_group_rows(spark: SparkSession) -> int:
     return max(int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))), HEADROOM)
 
 
-def find_crowds(rows: DataFrame, keys: Sequence[str], *measures: Column, limit: int | None = None) -> Crowds | None:
+def find_crowds(rows: DataFrame, keys: Sequence[str], limit: int | None = None, **measures: str) -> Crowds | None:
     """Count the rows per key and return the oversized groups, or None if there are none.
 
-    The limit grows with the square root of the crowded rows. That keeps the
-    rows of a part, the parts of a group and the number of groups all within
-    a few million for ten trillion rows.
+    The limit grows with the square root of the crowded rows. That keeps both the
+    rows of a part and the parts of a group within a few million for ten trillion rows.
+    A short list of groups comes ready to be broadcast; a long one is joined by shuffle.
     """
-    limit = limit or max_group_rows(rows.sparkSession)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("crowd_rows"), *measures)
-    groups = materialize(counts.where(F.col("crowd_rows") > limit))
-    total, size = groups.agg(F.sum("crowd_rows"), _bytes_of(groups)).first()
-    if total is None:
+    spark = rows.sparkSession
+    limit = limit or max_group_rows(spark)
+    crowded = rows.groupBy(*keys).agg(*named(crowd_rows="count(*)", **measures)).where(f"crowd_rows > {limit}")
+    listed = crowded.limit(_MAX_BROADCAST_CROWDS + 1).toArrow()
+    if len(listed) == 0:
         return None
-    if HEADROOM * math.isqrt(total) > max(limit, DEFAULT_GROUP_ROWS):
-        limit = HEADROOM * math.isqrt(total)
-        groups = groups.where(F.col("crowd_rows") > limit)
-        size = groups.agg(_bytes_of(groups)).first()[0]
-    return Crowds(F.broadcast(groups) if size <= _MAX_CROWD_LIST_BYTES else groups, limit)
+    if len(listed) <= _MAX_BROADCAST_CROWDS:
+        groups, total = F.broadcast(spark.createDataFrame(listed, crowded.schema)), sum(listed["crowd_rows"].to_pylist())
+    else:
+        groups = materialize(crowded)
+        total = groups.agg(F.sum("crowd_rows")).first()[0]
+    balanced = HEADROOM * math.isqrt(total)
+    if balanced > max(limit, DEFAULT_GROUP_ROWS):
+        return Crowds(groups.where(f"crowd_rows > {balanced}"), balanced)
+    return Crowds(groups, limit)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -61,29 +66,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     each salt. Both inputs are read twice, so materialize costly ones first.
     """
     keys = list(keys)
-    if table.agg(_bytes_of(table)).first()[0] <= _broadcast_threshold(rows.sparkSession):
+    if _size_in_bytes(table) <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(table), keys, how)
     crowds = find_crowds(rows, keys)
     if crowds is None:
         return rows.join(table, keys, how)
 
-    salts = F.coalesce(F.ceil(F.col("crowd_rows") * HEADROOM / crowds.limit), F.lit(1))
-    content = F.xxhash64(*rows.columns)
-    matches_nothing = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
-    salted = rows.join(crowds.groups, keys, "left").select(
-        *rows.columns, F.when(matches_nothing, content).otherwise(F.pmod(content, salts)).alias("salt")
+    salts = f"coalesce(ceil(crowd_rows * {HEADROOM} / {crowds.limit}), 1)"
+    content = f"xxhash64({', '.join(rows.columns)})"
+    matches_nothing = " OR ".join(f"{key} IS NULL" for key in keys)
+    salted = rows.join(crowds.groups, keys, "left").selectExpr(
+        *rows.columns, f"if({matches_nothing}, {content}, pmod({content}, {salts})) AS salt"
     )
-    copied = table.join(crowds.groups, keys, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    copied = table.join(crowds.groups, keys, "left").selectExpr(
+        *table.columns, f"explode(sequence(0, {salts} - 1)) AS salt"
     )
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def _bytes_of(table: DataFrame) -> Column:
-    """Aggregate: the size in memory of a table of scalar columns."""
-    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(16 * len(table.columns))
-    return F.coalesce(F.sum(sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)), F.lit(0))
+def _size_in_bytes(table: DataFrame) -> int:
+    """The table's size in memory; columns of varying width are measured as text."""
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "struct", "array", "map"))]
+    lengths = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
+    row_size = " + ".join([str(16 * len(table.columns)), *lengths])
+    return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

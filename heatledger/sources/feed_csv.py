@@ -1,6 +1,6 @@
 """Read the sensor feed from headed CSV: one file, or a folder of files with the same header."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
@@ -29,18 +29,17 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     )
     schema = reader.csv(path).schema
     header = [name.lstrip(BYTE_ORDER_MARK) for name in schema.names]
-    fields = [F.col("`" + name.replace("`", "``") + "`") for name in schema.names]
     rows = reader.schema(schema.add(_MISFIT, "string")).csv(path)
+    seq_no = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)"
+    placed = rows.selectExpr(seq_no, "*").toDF("seq_no", *[f"field_{place}" for place in range(len(header))], _MISFIT)
+    checked = placed.withColumn("malformed_text", F.when(F.size(split_fields(_MISFIT)) > len(header), F.col(_MISFIT)))
 
-    malformed = F.coalesce(F.size(split_fields(_MISFIT)) > len(header), F.lit(False))
+    def supplied(names: tuple[str, ...]) -> str:
+        places = [header.index(name) for name in names if name in header]
+        return f"if(malformed_text IS NULL, field_{places[0]}, NULL)" if places else "string(NULL)"
 
-    def supplied(names: tuple[str, ...]) -> Column:
-        found = [fields[header.index(name)] for name in names if name in header]
-        return F.when(~malformed, found[0]) if found else F.lit(None).cast("string")
-
-    seq_no = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     columns = {column: supplied(names) for column, names in HEADER_NAMES.items()}
-    return rows.select(*named(seq_no=seq_no, **columns, malformed_text=F.when(malformed, F.col(_MISFIT))))
+    return checked.select("seq_no", *named(**columns), "malformed_text")
 
 
 def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
@@ -49,6 +48,5 @@ def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     Spark can split a large file over many tasks only if no record spans lines,
     so the slower mode is chosen only where the data needs it.
     """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return spark.read.text(path).where(f"({quotes}) & 1 = 1").count() > 0

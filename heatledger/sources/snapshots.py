@@ -90,7 +90,7 @@ class Table:
         """The rows in folders that a snapshot lists."""
         paths = [f"{self.path}/data/{folder}" for folder in sorted(folders)]
         if not paths:
-            return self.spark.range(0).select().to(self._schema)
+            return self.spark.range(0).select().to(self._schema).limit(0)
         return self.spark.read.schema(self._schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -119,7 +119,7 @@ class Table:
         if touched and self.layout.partition_sql:
             rows = materialize(rows)
             touched = self.partitions_of(rows)
-        self.commit(combine(self.read(touched).unionByName(rows)), touched, **notes)
+        self.commit(combine(self.read(touched).unionByName(rows.to(self._schema))), touched, **notes)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader sees them yet, and return their folders.
@@ -152,7 +152,7 @@ class Table:
         return [f"{data}/{folder}" for folder in sorted(set(written) - set(self.current.folders))]
 
     def _partition(self) -> Column:
-        return F.expr(self.layout.partition_sql or "'all'").cast("string")
+        return F.expr(f"string({self.layout.partition_sql})") if self.layout.partition_sql else F.lit("all")
 
 
 def _partition_of(folder: str) -> str:

@@ -1,10 +1,10 @@
 """Overheat alerts that do not flap around the limit."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.clock import HOUR, MINUTE, to_micros
-from heatledger.functions.columns import named
+from heatledger.functions.clock import HOUR, MINUTE, micros_between
+from heatledger.functions.columns import named, with_columns
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules, acceptable
 from heatledger.operators.device_series import HOT
@@ -12,8 +12,6 @@ from heatledger.scale.scratch import materialize
 from heatledger.sources.snapshots import Layout
 from heatledger.streaming.job import StreamJob, from_event_time, lacks, to_event_time
 
-RAISED, CLEARED = "raised", "cleared"
-
 _EVENTS = Layout("device_id string, noted_date timestamp_ntz, event string, temp double")
 
 
@@ -44,7 +42,7 @@ class OverheatAlerts(StreamJob):
         self.open_alerts = store.table(f"{self.name}_open", _EVENTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timely = F.abs(to_micros("received_at") - to_micros("noted_date")) <= self.max_delay
+        timely = F.abs(micros_between("noted_date", "received_at")) <= self.max_delay
         # The latest time seen may lead the arrivals by max_delay, and a record to come may trail them by as much.
         return (
             acceptable(stream, self.rules)
@@ -52,7 +50,7 @@ class OverheatAlerts(StreamJob):
             .withColumn("noted", to_event_time("noted_date"))
             .withWatermark("noted", f"{2 * self.max_delay + self.disorder} microseconds")
             .groupBy("device_id", "noted")
-            .agg(F.min(F.struct("seq_no", "temp")).alias("min"))
+            .agg(*named(min="min(struct(seq_no, temp))"))
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,20 +70,19 @@ class OverheatAlerts(StreamJob):
 
     def _events_in(self, readings: DataFrame) -> DataFrame:
         """A reading beyond either limit calls for a state; it is an event if the call before it differs."""
-        temp = F.col("min.temp")
-        call = F.when(temp >= self.raise_at, RAISED).when(temp <= self.clear_at, CLEARED)
-        calls = readings.select("device_id", *named(noted_date=from_event_time("noted"), event=call, temp=temp))
-        before = F.lag("event", 1, CLEARED).over(Window.partitionBy("device_id").orderBy("noted_date"))
-        return (
-            calls.where(F.isnotnull("event"))
-            .withColumn("fresh", F.lit(True))
-            .unionByName(self.open_alerts.read().withColumn("fresh", F.lit(False)))
-            .withColumn("before", before)
-            .where(F.col("fresh") & (F.col("event") != F.col("before")))
-            .select(*calls.columns)
+        calls = readings.select("device_id", *named(
+            noted_date=from_event_time("noted"),
+            event=f"if(min.temp >= {self.raise_at}, 'raised', if(min.temp <= {self.clear_at}, 'cleared', NULL))",
+            temp="min.temp",
+            fresh="true",
+        ))
+        in_order = with_columns(
+            calls.where("event IS NOT NULL").unionByName(with_columns(self.open_alerts.read(), fresh="false")),
+            before="lag(event, 1, 'cleared') OVER (PARTITION BY device_id ORDER BY noted_date)",
         )
+        return in_order.where("fresh AND event != before").drop("fresh", "before")
 
 
 def _still_open(events: DataFrame) -> DataFrame:
-    latest = events.groupBy("device_id").agg(F.max(F.struct("noted_date", "event", "temp")).alias("latest"))
-    return latest.select("device_id", "latest.*").where(F.col("event") == RAISED)
+    latest = events.groupBy("device_id").agg(*named(latest="max(struct(noted_date, event, temp))"))
+    return latest.select("device_id", "latest.*").where("event = 'raised'")

@@ -3,10 +3,9 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from heatledger.functions.clock import HOUR, day_of, to_micros
-from heatledger.functions.columns import named
+from heatledger.functions.clock import HOUR, micros_between
+from heatledger.functions.columns import named, with_columns
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules, judge, keep_first
 from heatledger.operators.summaries import rounded_figures, summarise
@@ -14,8 +13,6 @@ from heatledger.scale.scratch import materialize
 from heatledger.sources.snapshots import Layout
 from heatledger.streaming.job import StreamJob, lacks
 
-TIMELY, LATE, EARLY = "timely", "late", "early"
-
 _ROW = "seq_no bigint, device_id string, noted_date timestamp_ntz, temp double"
 _OPEN_DAYS = Layout.daily(_ROW, "noted_date")
 _UNTIMELY = Layout(f"{_ROW}, location string, received_at timestamp_ntz, timing string")
@@ -47,38 +44,38 @@ class DailyClose(StreamJob):
             return
         closed_before = self.open_days.note("open_from", date.min.isoformat())
         rows = materialize(self._timed(batch, closed_before))
-        today = rows.agg(F.max(day_of("received_at"))).first()[0]
+        today = rows.selectExpr("date(max(received_at))").first()[0]
         if today is None:
             return
         open_from = max(closed_before, (today - timedelta(days=self.grace_days)).isoformat())
         closing = [day for day in self.open_days.partitions if day < open_from]
-        timely, stays_open = rows.where(F.col("timing") == TIMELY), day_of("noted_date") >= open_from
+        timely, stays_open = rows.where("timing = 'timely'"), f"date(noted_date) >= '{open_from}'"
 
         if lacks(self.untimely, batch_id):
-            self.untimely.commit(rows.where(F.col("timing") != TIMELY), batch=batch_id)
+            self.untimely.commit(rows.where("timing != 'timely'"), batch=batch_id)
         if lacks(self.closed_days, batch_id) and open_from > closed_before:
             held = self.open_days.read(closing)
-            complete = held.unionByName(timely.where(~stays_open).select(*held.columns))
+            complete = held.unionByName(timely.where(f"NOT {stays_open}").select(*held.columns))
             self.closed_days.commit(_day_figures(complete), batch=batch_id)
         self.open_days.commit(timely.where(stays_open), closing, batch=batch_id, open_from=open_from)
 
     def read(self) -> DataFrame:
         """Per day, closed or still open: its figures, and how many records were late or early for it."""
         figures = self.closed_days.read().unionByName(_day_figures(self.open_days.read()))
-        missed = self.untimely.read().groupBy(day_of("noted_date").alias("day")).agg(
-            *named(late_rows=F.count_if(F.col("timing") == LATE), early_rows=F.count_if(F.col("timing") == EARLY))
+        missed = self.untimely.read().groupBy(*named(day="date(noted_date)")).agg(
+            *named(late_rows="count_if(timing = 'late')", early_rows="count_if(timing = 'early')")
         )
         return figures.join(missed, "day", "full").fillna(0, ["readings", "late_rows", "early_rows"])
 
     def _timed(self, batch: DataFrame, closed_before: str) -> DataFrame:
         """The typed records with their ``timing``, which is null unless they are acceptable."""
-        day = day_of("noted_date")
-        late = (F.datediff(day_of("received_at"), day) > self.grace_days) | (day < closed_before)
-        early = to_micros("noted_date") - to_micros("received_at") > self.max_lead
-        timing = F.when(late, LATE).when(early, EARLY).otherwise(TIMELY)
-        return judge(batch, self.rules).withColumn("timing", F.when(F.isnull("defect"), timing))
+        judged = judge(batch, self.rules).withColumn("lead", micros_between("received_at", "noted_date"))
+        return with_columns(judged, timing=f"""CASE
+            WHEN defect IS NOT NULL THEN NULL
+            WHEN date(noted_date) < greatest(date(received_at) - {self.grace_days}, DATE '{closed_before}') THEN 'late'
+            WHEN lead > {self.max_lead} THEN 'early'
+            ELSE 'timely' END""")
 
 
 def _day_figures(timely: DataFrame) -> DataFrame:
-    days = summarise(keep_first(timely), day_of("noted_date").alias("day"))
-    return days.select("day", "readings", *rounded_figures())
+    return summarise(keep_first(timely), day="date(noted_date)").select("day", "readings", *rounded_figures())

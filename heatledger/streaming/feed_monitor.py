@@ -7,7 +7,7 @@ from heatledger.functions.clock import HOUR, MINUTE, from_micros, hour_start
 from heatledger.functions.columns import named
 from heatledger.functions.parsing import parse_name
 from heatledger.jobs.store import Store
-from heatledger.operators.cleaning import DEFAULT_RULES, MISSING, OUTLIER, Rules, fold_defects, judge
+from heatledger.operators.cleaning import DEFAULT_RULES, Rules, fold_defects, judge
 from heatledger.scale.scratch import materialize
 from heatledger.schemas import READING_KEY
 from heatledger.sources.snapshots import Layout
@@ -39,16 +39,15 @@ class HourlyCleaningReport(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         judged = fold_defects(judge(batch, self.rules)).withColumn("hour_start", hour_start("received_at"))
-        groups = materialize(
-            judged.groupBy(*READING_KEY, "defect", "hour_start").agg(*named(seq_no=F.min("seq_no"), copies=F.count("*")))
-        )
-        claims = groups.where(F.isnull("defect")).select(*READING_KEY, "seq_no", "hour_start")
+        per_hour = judged.groupBy(*READING_KEY, "defect", "hour_start")
+        groups = materialize(per_hour.agg(*named(seq_no="min(seq_no)", copies="count(*)")))
+        claims = groups.where("defect IS NULL").select(*READING_KEY, "seq_no", "hour_start")
         # The counts compare with the claims before this batch, so they are committed first.
         if lacks(self.counts, batch_id):
             arrivals = groups.select("hour_start", *named(
                 raw_rows="copies",
-                missing_rows=F.when(F.col("defect") == MISSING, F.col("copies")),
-                outlier_rows=F.when(F.col("defect") == OUTLIER, F.col("copies")),
+                missing_rows="if(defect = 'missing', copies, 0)",
+                outlier_rows="if(defect = 'outlier', copies, 0)",
             ))
             changes = arrivals.unionByName(self._moves_of_valid_rows(claims), allowMissingColumns=True)
             self.counts.merge(changes, _sum_per_hour, batch=batch_id)
@@ -57,20 +56,20 @@ class HourlyCleaningReport(StreamJob):
 
     def read(self) -> DataFrame:
         """Per hour of arrival the records by outcome."""
-        duplicates = F.col("raw_rows") - F.col("missing_rows") - F.col("outlier_rows") - F.col("valid_rows")
-        return self.counts.read().select(
-            "hour_start", "raw_rows", "missing_rows", "outlier_rows", duplicates.alias("duplicate_rows"), "valid_rows"
+        duplicates = "raw_rows - missing_rows - outlier_rows - valid_rows AS duplicate_rows"
+        return self.counts.read().selectExpr(
+            "hour_start", "raw_rows", "missing_rows", "outlier_rows", duplicates, "valid_rows"
         )
 
     def _moves_of_valid_rows(self, claims: DataFrame) -> DataFrame:
-        earlier = self.claims.read(self.claims.partitions_of(claims)).withColumnRenamed("seq_no", "held_seq_no")
-        contests = claims.unionByName(earlier, allowMissingColumns=True).groupBy(*READING_KEY).agg(*named(
-            won=F.min("seq_no") < F.min("held_seq_no"),
-            new_hour=F.min_by("hour_start", "seq_no"),
-            old_hour=F.min_by("hour_start", "held_seq_no"),
+        held = self.claims.read(self.claims.partitions_of(claims)).withColumnRenamed("seq_no", "held_seq_no")
+        contests = claims.unionByName(held, allowMissingColumns=True).groupBy(*READING_KEY).agg(*named(
+            won="coalesce(min(seq_no) < min(held_seq_no), min(held_seq_no) IS NULL)",
+            new_hour="min_by(hour_start, seq_no)",
+            old_hour="min_by(hour_start, held_seq_no)",
         ))
-        moves = F.stack(F.lit(2), "new_hour", F.lit(1), "old_hour", F.lit(-1)).alias("hour_start", "valid_rows")
-        return contests.where(F.col("won") | F.isnull("old_hour")).select(moves).dropna()
+        moves = "stack(2, new_hour, 1, old_hour, -1) AS (hour_start, valid_rows)"
+        return contests.where("won").selectExpr(moves).dropna()
 
 
 class DeviceSessions(StreamJob):
@@ -92,7 +91,7 @@ class DeviceSessions(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         messages = stream.select(*named(device_id=parse_name("device_id"), arrived=to_event_time("received_at")))
         return (
-            messages.where(F.isnotnull("device_id"))
+            messages.where("device_id IS NOT NULL")
             .withWatermark("arrived", f"{self.disorder} microseconds")
             .groupBy("device_id", F.session_window("arrived", f"{self.gap} microseconds"))
             .count()
@@ -112,10 +111,10 @@ class DeviceSessions(StreamJob):
     def _sessions(self, windows: DataFrame) -> DataFrame:
         return windows.select("device_id", *named(
             first_received=from_event_time("session_window.start"),
-            last_received=from_micros(F.unix_micros("session_window.end") - self.gap),
+            last_received=from_micros(f"unix_micros(session_window.end) - {self.gap}"),
             messages="count",
         ))
 
 
 def _sum_per_hour(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("hour_start").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS])
+    return counts.groupBy("hour_start").agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in _COUNTS}))

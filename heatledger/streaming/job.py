@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.clock import from_micros, to_micros
-from heatledger.functions.columns import ColumnOrName
 from heatledger.jobs.store import Store
 from heatledger.sources.files import Folder
 from heatledger.sources.snapshots import Table
@@ -18,8 +17,8 @@ from heatledger.sources.snapshots import Table
 class StreamJob(ABC):
     """A streaming query that writes into a store.
 
-    After a stop Spark delivers the unfinished batch again. Tables commit each batch
-    together with its number, so a job skips those that :func:`lacks` no longer reports.
+    After a stop Spark delivers the unfinished batch again. A table commits each batch
+    together with its number, so the job writes only to the tables that still lack it.
     """
 
     name: ClassVar[str]
@@ -82,11 +81,11 @@ def lacks(table: Table, batch_id: int) -> bool:
     return table.note("batch", -1) < batch_id
 
 
-def to_event_time(time: ColumnOrName) -> Column:
+def to_event_time(time: str) -> Column:
     """A zoneless time as the instant with the same reading in UTC, since watermarks need instants."""
     return F.timestamp_micros(to_micros(time))
 
 
-def from_event_time(instant: ColumnOrName) -> Column:
+def from_event_time(instant: str) -> Column:
     """The inverse of :func:`to_event_time`."""
-    return from_micros(F.unix_micros(instant))
+    return from_micros(f"unix_micros({instant})")

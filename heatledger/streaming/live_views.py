@@ -6,9 +6,8 @@ memory and can be read while the stream runs.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from heatledger.functions.clock import HOUR, to_micros
+from heatledger.functions.clock import HOUR, micros_between
 from heatledger.functions.columns import named
 from heatledger.jobs.rollups import VIEW_SUMMARIES, add_to_view_summaries
 from heatledger.jobs.store import Store
@@ -58,15 +57,15 @@ class SiteSlidingMeans(StreamJob):
         if not lacks(self.windows, batch_id):
             return
         # Readings are summarised per device and step before they are joined and copied into their windows.
-        steps = summarise(batch, "device_id", F.window("noted_date", self.step)["start"].alias("step"))
-        window_start = F.window("step", self.length, self.step)["start"].alias("window_start")
-        windows = merge_summaries(steps.join(sited(self.devices), "device_id"), "site_id", window_start)
+        steps = summarise(batch, "device_id", step=f"window(noted_date, '{self.step}').start")
+        window_start = f"window(step, '{self.length}', '{self.step}').start"
+        windows = merge_summaries(steps.join(sited(self.devices), "device_id"), "site_id", window_start=window_start)
         self.windows.merge(windows, lambda rows: merge_summaries(rows, "site_id", "window_start"), batch=batch_id)
 
     def read(self) -> DataFrame:
         """Per site and window: the readings, their mean and their peak."""
-        mean = F.col("temp_sum").cast("double") / F.col("readings")
-        return self.windows.read().select("site_id", "window_start", "readings", *named(temp_mean=mean), "temp_max")
+        mean = "double(temp_sum) / readings AS temp_mean"
+        return self.windows.read().selectExpr("site_id", "window_start", "readings", mean, "temp_max")
 
 
 class LatestReadings(StreamJob):
@@ -84,11 +83,11 @@ class LatestReadings(StreamJob):
         self.latest = store.table(self.name, _LATEST)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return acceptable(stream, self.rules).where(to_micros("noted_date") - to_micros("received_at") <= self.max_lead)
+        return acceptable(stream, self.rules).where(micros_between("received_at", "noted_date") <= self.max_lead)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if lacks(self.latest, batch_id):
-            self.latest.merge(batch.select(*self.read().columns), _latest_per_device, batch=batch_id)
+            self.latest.merge(batch, _latest_per_device, batch=batch_id)
 
     def read(self) -> DataFrame:
         """Per device the reading with the latest time, the lowest ``seq_no`` on ties."""
@@ -96,5 +95,5 @@ class LatestReadings(StreamJob):
 
 
 def _latest_per_device(rows: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("noted_date", F.bitwise_not("seq_no"), "seq_no", "temp", "location")).alias("latest")
-    return rows.groupBy("device_id").agg(latest).select("device_id", "latest.*").select(*rows.columns)
+    latest = named(latest="max(struct(noted_date, ~seq_no, seq_no, temp, location))")
+    return rows.groupBy("device_id").agg(*latest).select("device_id", "latest.*")

@@ -30,11 +30,17 @@ def settings(spark, changes):
 @pytest.fixture(scope="session")
 def spark():
     """A session whose time zone and locale would show in any result that depended on them."""
+    foreign = "-Duser.timezone=America/New_York -Duser.language=de -Duser.country=DE"
     session = build_session("local[4]", {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Duser.timezone=America/New_York -Duser.language=de -Duser.country=DE",
+        "spark.driver.extraJavaOptions": f"{foreign} -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # The rest only spares tiny jobs some overhead.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     })
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -92,6 +92,7 @@ def test_export_audit(spark, exports):
 
 def test_huge_fields_and_stray_quotes(frame):
     huge = 'a""\n' * 300_000
-    files = [(1, "", None, f'device_id,temp\n"{huge}",1\n5" pipe,2\nlast,3')]
-    found = conform_exports(frame([(1, files[0][3])], "file_id bigint, content string"))
-    assert_same_rows(found, brute_force.conformed(files))
+    content = f'device_id,temp\n"{huge}",1\n5" pipe,2\n' + "many,3\n" * 2500
+    found = conform_exports(frame([(1, content)], "file_id bigint, content string"))
+    expected = [(1, huge.replace('""', '"')), (2, '5" pipe'), *[(number, "many") for number in range(3, 2503)]]
+    assert_same_rows(found.select("record_no", "device_id"), expected)

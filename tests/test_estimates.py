@@ -22,7 +22,7 @@ def exact(folder, query):
 
 
 def test_cleaning_estimate(spark, folder):
-    raw, missing, outliers, _, valid, _ = connect(folder).sql(sql.statements()["cleaning_report"]).fetchone()
+    [(raw, missing, outliers, _, valid, _)] = connect(folder).sql(sql.statements()["cleaning_report"]).fetchall()
     estimate = feed.approx_cleaning_report(spark, folder).first()
     assert estimate[:3] == (raw, missing, outliers) and sum(estimate[1:]) == raw
     assert estimate.valid_estimate == pytest.approx(valid, rel=0.02)
