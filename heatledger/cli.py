@@ -32,12 +32,17 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 # Each streaming job with the function that watches its inbox.
 _STREAMS = {
     job.name: (job, watch)
-    for watch, jobs in (
-        (tables.watch_feed, (FeedLoad, HourlyCleaningReport, DailyClose, OverheatAlerts, DeviceSessions, LatestReadings)),
-        (tables.watch_readings, (DashboardViews, SiteSlidingMeans)),
-        (watch_export_folder, (ExportLoad,)),
+    for job, watch in (
+        (FeedLoad, tables.watch_feed),
+        (ExportLoad, watch_export_folder),
+        (HourlyCleaningReport, tables.watch_feed),
+        (DailyClose, tables.watch_feed),
+        (OverheatAlerts, tables.watch_feed),
+        (DeviceSessions, tables.watch_feed),
+        (LatestReadings, tables.watch_feed),
+        (DashboardViews, tables.watch_readings),
+        (SiteSlidingMeans, tables.watch_readings),
     )
-    for job in jobs
 }
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from heatledger.functions.columns import with_columns
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules, fold_defects, judge, keep_first, report_from_groups
-from heatledger.schemas import MAX_NAME_LENGTH, READING_COLUMNS, READING_KEY
+from heatledger.schemas import MAX_NAME_LENGTH, READING_COLUMNS
 from heatledger.sources.snapshots import Layout, Table
 
 # A condition on the rows of triage: clean, and with a name that the table takes.
@@ -41,7 +41,7 @@ def triage(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     absent = {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL_COLUMNS.items() if name not in records.columns}
     judged = judge(with_columns(records, **absent).select("seq_no", *READING_COLUMNS, *_OPTIONAL_COLUMNS), rules)
-    return keep_first(fold_defects(judged), keys=(*READING_KEY, "defect", "malformed_text"))
+    return keep_first(fold_defects(judged), keys=("noted_date", "device_id", "defect", "malformed_text"))
 
 
 def to_set_aside(groups: DataFrame) -> DataFrame:

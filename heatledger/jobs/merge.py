@@ -50,7 +50,7 @@ def upsert(records: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -> Me
 def reload_period(records: DataFrame, store: Store, first: date, last: date, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the days from ``first`` to ``last``, inclusive, by what the feed has for them."""
     in_period = _admitted(records, store, rules, only=f"date(noted_date) BETWEEN '{first}' AND '{last}'")
-    rows, count = number_rows(in_period, ["seq_no"], "id", after=store.highest_id)
+    rows, count, _ = number_rows(in_period, ["seq_no"], "id", after=store.highest_id)
     days = [day for day in store.readings.partitions if first.isoformat() <= day <= last.isoformat()]
     store.commit(rows, replacing=days, highest_id=store.highest_id + count)
 
@@ -68,11 +68,11 @@ def merge_readings(incoming: DataFrame, store: Store, override: Override) -> Mer
         .where(f"held IS NULL OR {corrects}")
         .selectExpr("seq_no", *READING_KEY, f"{_VALUES} AS new", "held IS NULL AS is_new")
     )
-    changes, added = number_rows(effective, ["seq_no"], "id", after=store.highest_id, only="is_new")
+    changes, added, to_correct = number_rows(effective, ["seq_no"], "id", after=store.highest_id, only="is_new")
     rows = changes.where("is_new").select("id", *READING_KEY, "new")
 
     corrections = changes.where("NOT is_new").select(*READING_KEY, "new")
-    days = set() if override is Override.NEVER else table.partitions_of(corrections)
+    days = table.partitions_of(corrections) if to_correct else set()
     if days:
         corrected = lookup(table.read(days), corrections, READING_KEY)
         rows = rows.unionByName(corrected.selectExpr("id", *READING_KEY, f"coalesce(new, {_VALUES}) AS new"))

@@ -77,7 +77,8 @@ class Store:
 
 
 def _constrained(rows: DataFrame) -> DataFrame:
-    """Make writing fail on a row that lacks a required value or has too long a name."""
-    valid = f"id IS NOT NULL AND length(device_id) <= {MAX_NAME_LENGTH} AND noted_date IS NOT NULL AND temp IS NOT NULL"
-    complaint = "raise_error('Reading breaks the constraints: ' || to_json(struct(id, device_id, noted_date, temp)))"
+    """Make writing fail on a row that lacks a required value, has too long a name or an unknown location."""
+    valid = f"""id IS NOT NULL AND noted_date IS NOT NULL AND temp IS NOT NULL
+        AND length(device_id) <= {MAX_NAME_LENGTH} AND (location IS NULL OR location IN ('In', 'Out'))"""
+    complaint = "raise_error('Reading breaks the constraints: ' || to_json(struct(*)))"
     return with_columns(rows, device_id=f"if({valid}, device_id, {complaint})")

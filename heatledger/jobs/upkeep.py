@@ -1,5 +1,6 @@
 """Keep a store small and tidy: compaction and archiving."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,6 @@ from heatledger.functions.columns import named, with_columns
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import keep_first
 from heatledger.operators.summaries import SUMMARY_SCHEMA, device_days, merge_summaries, merged_summary
-from heatledger.scale.scratch import materialize
 from heatledger.sources.snapshots import Layout, Table
 
 _ARCHIVE = Layout(f"device_id string, day date, {SUMMARY_SCHEMA}", "month", "trunc(day, 'month')", ("day", "device_id"))
@@ -17,20 +17,21 @@ _ARCHIVE = Layout(f"device_id string, day date, {SUMMARY_SCHEMA}", "month", "tru
 def compact(store: Store) -> DataFrame:
     """Rewrite the readings with one row per device and time, the lowest id, and one folder per day.
 
-    Returns the rows kept, each with the number of ``copies`` it had. The old
-    version stays current unless every old row is accounted for and every kept one written.
+    Returns the rewritten table with the number of ``copies`` that each row had. The
+    old version stays current unless the new files account for every one of its rows.
     """
     table = store.readings
+    # The new files carry the counts as a further column, which ordinary reads ignore.
+    counting = Table(store.spark, table.path, replace(table.layout, schema=f"{table.layout.schema}, copies bigint"))
     before = table.read()
-    kept = materialize(keep_first(before, "id"))
-    folders = table.stage(kept)
-    expected = tuple(kept.selectExpr("coalesce(sum(copies), 0)", "count(*)").first())
-    found = before.count(), table.read_folders(folders).count()
+    folders = counting.stage(keep_first(before, "id"))
+    after = counting.read_folders(folders)
+    expected, found = before.count(), after.selectExpr("coalesce(sum(copies), 0)").first()[0]
     if found != expected:
-        raise RuntimeError(f"Compaction expected {expected} rows before and after, but found {found}")
+        raise RuntimeError(f"The compacted files account for {found} of {expected} rows")
     table.publish(folders)
     store.refresh_views()
-    return kept.drop("source_no")
+    return after.drop("source_no")
 
 
 def archive_before(store: Store, cutoff: date) -> None:

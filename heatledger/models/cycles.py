@@ -19,8 +19,8 @@ _MEAN_SHAPE = f"array({', '.join(f'avg({block})' for block in _BLOCKS)})"
 # Shapes that differ by less than this many degrees are the same shape.
 _SAME = 1e-9
 
-# Cell widths in degrees. The first merges only equal shapes; the last leaves at most 4^6 cells.
-_CELL_WIDTHS = (_SAME, 0.01, 0.03, 0.1, 0.2, 0.4, 1.0, 3.0, 10.0, 50.0)
+# Cell widths in degrees. The first merges only equal shapes; the last leaves at most 3^6 cells.
+_CELL_WIDTHS = (_SAME, *[2 ** (step / 2) for step in range(-14, 13)])
 _STARTS = 40
 
 # Iteration ends once fewer than this share of the devices would change their group.
@@ -55,10 +55,13 @@ def _shapes(readings: DataFrame) -> DataFrame:
 
 def _grid_cells(shapes: DataFrame, max_cells: int) -> np.ndarray:
     """Rows of device count and mean shape, on the finest grid with few enough occupied cells."""
-    grids = [f"xxhash64({', '.join(f'rint({name} / {width}D)' for name in _BLOCKS)})" for width in _CELL_WIDTHS]
-    occupied = shapes.selectExpr(*[f"approx_count_distinct({grid}, 0.1)" for grid in grids]).first()
-    grid = next((grid for grid, cells in zip(grids, occupied) if cells <= max_cells), grids[-1])
-    cells = shapes.groupBy(*named(cell=grid)).agg(*named(devices="count(*)", mean=_MEAN_SHAPE))
+    cell = f"xxhash64({', '.join(f'rint({name} / width)' for name in _BLOCKS)})"
+    on_all_grids = with_columns(shapes, width=f"explode(array({', '.join(f'{width}D' for width in _CELL_WIDTHS)}))")
+    occupied = on_all_grids.groupBy("width").agg(*named(cells=f"approx_count_distinct({cell})")).collect()
+    width = min((grid.width for grid in occupied if grid.cells <= max_cells), default=_CELL_WIDTHS[-1])
+    cells = with_columns(shapes, width=f"{width}D").groupBy(*named(cell=cell)).agg(
+        *named(devices="count(*)", mean=_MEAN_SHAPE)
+    )
     return np.array([[cell.devices, *cell.mean] for cell in sorted(cells.collect())])
 
 

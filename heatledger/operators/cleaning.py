@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from heatledger.functions import parsing
 from heatledger.functions.columns import computed_once, named, with_columns
@@ -66,14 +67,20 @@ def acceptable(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def keep_first(rows: DataFrame, order: str = "seq_no", keys: Sequence[str] = READING_KEY) -> DataFrame:
-    """Per key the row with the lowest ``order``, and the number of ``copies``.
+    """Per key the typed reading with the lowest ``order``, and the number of ``copies``.
 
     This is an aggregate rather than a window, so a message that is resent a
     billion times shrinks to one row per task before it is shuffled.
     """
     carried = [order, *[name for name in rows.columns if name not in (*keys, order)]]
-    grouped = rows.groupBy(*keys).agg(*named(first=f"min(struct({', '.join(carried)}))", copies="count(*)"))
-    return grouped.selectExpr(*[f"first.{name}" if name in carried else name for name in rows.columns], "copies")
+    if isinstance(rows.schema[order].dataType, NumericType):
+        # With only fixed-width values to remember, Spark aggregates by hashing instead of sorting.
+        first = {name: f"min_by({name}, {order})" for name in carried}
+        first["location"] = f"decode(min_by(location = 'In', {order}), true, 'In', false, 'Out')"
+    else:
+        first = {name: f"min(struct({', '.join(carried)})).{name}" for name in carried}
+    grouped = rows.groupBy(*keys).agg(*named(copies="count(*)", **{name: first[name] for name in carried}))
+    return grouped.select(*rows.columns, "copies")
 
 
 def clean(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -115,20 +122,15 @@ def rejects(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     received = "struct(device_id AS room_id, noted_date, temp, location AS out_in) AS received"
     judged = judge(records.selectExpr("seq_no", *READING_COLUMNS, received), rules)
-    repeated = materialize(
-        judged.where("defect IS NULL")
-        .groupBy(*READING_KEY)
-        .agg(*named(kept_seq_no="min(seq_no)", copies="count(*)"))
-        .where("copies > 1")
-        .drop("copies")
-    )
+    per_key = fold_defects(judged).groupBy(*READING_KEY).agg(*named(kept_seq_no="min(seq_no)", copies="count(*)"))
+    repeated = materialize(per_key.where("copies > 1"))
     bad_field = """CASE
         WHEN device_id IS NULL THEN 'room_id'
         WHEN noted_date IS NULL THEN 'noted_date'
         WHEN defect IS NOT NULL THEN 'temp' END AS bad_field"""
     labelled = fold_defects(judged.selectExpr("seq_no", "received", "defect", *READING_KEY, bad_field))
     return (
-        lookup(labelled, repeated, READING_KEY)
+        lookup(labelled, repeated, READING_KEY, row_counts="copies")
         .where("defect IS NOT NULL OR seq_no != kept_seq_no")
         .selectExpr("seq_no", "received.*", "coalesce(defect, 'duplicate') AS reason", "bad_field", "kept_seq_no")
     )

@@ -18,4 +18,4 @@ def device_series(readings: DataFrame, *columns: str) -> Series:
     Where a time is stored more than once, ``columns`` come from the lowest id.
     """
     series = Series.of(readings.withColumn("at", to_micros("noted_date")), ["device_id"], "at")
-    return series.one_per_position(**{name: f"min_by({name}, id)" for name in columns})
+    return series.first_per_position("id", *columns)

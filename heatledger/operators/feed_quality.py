@@ -130,6 +130,6 @@ def audit_exports(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )))
     originals = audited.groupBy("digest").agg(*named(original="min(file_id)", copies="count(*)")).where("copies > 1")
     copy_of = "if(original < file_id, original, NULL) AS copy_of"
-    return lookup(audited, originals, ["digest"]).selectExpr(
+    return lookup(audited, originals, ["digest"], row_counts="copies").selectExpr(
         "file_id", "absent_columns", "records", "malformed_records", "acceptable_records", copy_of
     )

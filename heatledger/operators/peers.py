@@ -49,8 +49,9 @@ def correlations(readings: DataFrame, devices: DataFrame, min_days: int = 14, bl
         correlation=f"try_divide({scatter('x', 'y')}, sqrt({scatter('x', 'x')} * {scatter('y', 'y')}))",
         mean_distance="sum(abs(x - y)) / (count(*) * 100)",
     ))
-    return compared.where(f"shared_days >= {min_days}").selectExpr(
-        "site_id", "least(a, b) AS device_a", "greatest(a, b) AS device_b", "shared_days", "correlation", "mean_distance"
+    in_order = named(device_a="least(a, b)", device_b="greatest(a, b)")
+    return compared.where(f"shared_days >= {min_days}").select(
+        "site_id", *in_order, "shared_days", "correlation", "mean_distance"
     )
 
 

@@ -51,9 +51,10 @@ def trailing_day_stats(readings: DataFrame) -> DataFrame:
     For yesterday's part each reading is placed once more, at the last instant
     at which it still counts, and a backward total gathers those yet to expire.
     """
+    placements = f"stack(2, at, true, at + {DAY - 1}, false) AS (position, arrives)"
     events = (
         readings.withColumn("at", to_micros("noted_date"))
-        .selectExpr("id", "device_id", "temp", "at", f"stack(2, at, true, at + {DAY - 1}, false) AS (position, arrives)")
+        .selectExpr("id", "device_id", "temp", "at", placements)
         .withColumn("midnight", floor_to("position", DAY))
         .where("arrives OR midnight > at")
         .drop("at")

@@ -25,7 +25,7 @@ def device_charts(device_view: DataFrame, filters: DataFrame) -> DataFrame:
     All devices are ranked once. A selection of everything takes that ranking page
     by page; any other renumbers the devices of its own list.
     """
-    ranked, count = number_rows(device_view, hottest_first(), "position")
+    ranked, count, _ = number_rows(device_view, hottest_first(), "position")
     pages = filters.where(_SHOWS_ALL_DEVICES).selectExpr(
         "filter_id", f"explode(sequence(0, {count // _DEVICES_PER_PAGE})) AS page"
     )
@@ -46,9 +46,9 @@ def daily_charts(daily_view: DataFrame, filters: DataFrame) -> DataFrame:
         first=f"greatest(bounds.first, if({_HAS_PERIOD}, get(period_dates, 0), NULL))",
         last=f"least(bounds.last, if({_HAS_PERIOD}, get(period_dates, 1), NULL))",
     ))
-    months = "explode(if(first <= last, sequence(year(first) * 12 + month(first), year(last) * 12 + month(last)), NULL))"
+    months = "sequence(year(first) * 12 + month(first), year(last) * 12 + month(last))"
     return (
-        with_columns(periods, month=months)
+        with_columns(periods, month=f"explode(if(first <= last, {months}, NULL))")
         .join(with_columns(days, month="year(data) * 12 + month(data)"), "month")
         .where("data BETWEEN first AND last")
         .select("filter_id", *days.columns)

@@ -1,25 +1,12 @@
 """All reports by name."""
 
 import inspect
-from collections.abc import Callable
-from types import ModuleType
-
-from pyspark.sql import DataFrame
 
 from heatledger.plans import dashboard, feed, fleet, predictions, series
 
-
-def public_functions(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that a module defines, in their order."""
-    return {
-        name: member
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 REPORTS = {
-    name: report
+    name: member
     for module in (dashboard, feed, fleet, series, predictions)
-    for name, report in public_functions(module).items()
+    for name, member in vars(module).items()
+    if inspect.isfunction(member) and member.__module__ == module.__name__
 }

@@ -21,6 +21,11 @@ def daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return views.register_view(tables.readings(spark, folder), views.DAILY_VIEW)
 
 
+def device_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The devices that the dashboard offers for selection, hottest first."""
+    return dashboard.device_list(views.device_averages(tables.readings(spark, folder)))
+
+
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The unfiltered headline figures and insights, in one row."""
     return dashboard.snapshot(views.views_of(tables.readings(spark, folder)))

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(lag(temp) OVER w >= 35 AND noted_date <= lag(noted_date) OVER w + INTERVAL 6 HOUR, false) AS goes_on
+    SELECT *,
+        coalesce(lag(temp) OVER w >= 35 AND noted_date <= lag(noted_date) OVER w + INTERVAL 6 HOUR, false) AS goes_on
     FROM series WINDOW w AS (PARTITION BY device_id ORDER BY noted_date)
 ), numbered AS (
     SELECT *, sum((NOT goes_on)::INT) OVER (PARTITION BY device_id ORDER BY noted_date) AS episode

@@ -5,7 +5,8 @@ WITH spans AS (
         unnest([day, day + 1]) AS day
     FROM spans WHERE next_time IS NOT NULL
 ), held AS (
-    SELECT *, (epoch_us(least(until, (day + 1)::TIMESTAMP)) - epoch_us(greatest(noted_date, day::TIMESTAMP))) / 3.6e9 AS h
+    SELECT *,
+        (epoch_us(least(until, (day + 1)::TIMESTAMP)) - epoch_us(greatest(noted_date, day::TIMESTAMP))) / 3.6e9 AS h
     FROM sides
 )
 SELECT device_id, day, sum(h) AS covered_hours, sum(h * temp) / sum(h) AS weighted_mean,

@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.columns import with_columns
+from heatledger.functions.columns import named, with_columns
 from heatledger.scale.scratch import materialize
 
 # monotonically_increasing_id keeps the row's index in its lowest 33 bits and the partition above them.
@@ -16,10 +15,11 @@ _ROW_BITS = 33
 
 
 class Numbered(NamedTuple):
-    """Materialized rows with their number column, and how many numbers were given out."""
+    """Materialized rows with their number column, and how many of them did and did not get a number."""
 
     rows: DataFrame
     count: int
+    passed_over: int
 
 
 def number_rows(
@@ -34,10 +34,12 @@ def number_rows(
     counted = with_columns(rows, counted=f"coalesce({only}, false)")
     ranged = counted.repartitionByRange(*order).sortWithinPartitions(F.desc("counted"), *order)
     indexed = materialize(ranged.withColumn("place", F.monotonically_increasing_id()))
-    indexed = indexed.withColumn("part", F.shiftright("place", _ROW_BITS))
-
-    sizes = indexed.groupBy("part").agg(F.count_if("counted")).toArrow().sort_by("part")
-    *starts, end = accumulate(sizes[1].to_pylist(), initial=after)
-    offsets = rows.sparkSession.createDataFrame(pa.table({"part": sizes["part"], "start": pa.array(starts, pa.int64())}))
-    number = f"if(counted, start + place % {1 << _ROW_BITS} + 1, NULL) AS {name}"
-    return Numbered(indexed.join(F.broadcast(offsets), "part").selectExpr(number, *rows.columns), end - after)
+    part = f"int(shiftright(place, {_ROW_BITS}))"
+
+    counts = named(size="count_if(counted)", others="count_if(NOT counted)")
+    parts = indexed.groupBy(*named(part=part)).agg(*counts).collect()
+    sizes = {row.part: row.size for row in parts}
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after)
+    start = f"CAST(split('{','.join(map(str, starts))}', ',') AS array<bigint>)[{part}]"
+    number = f"if(counted, {start} + place % {1 << _ROW_BITS} + 1, NULL) AS {name}"
+    return Numbered(indexed.selectExpr(number, *rows.columns), sum(sizes.values()), sum(row.others for row in parts))

@@ -40,7 +40,9 @@ class Running:
 
     def combine(self, left: str, right: str) -> str:
         """Join two partial results, either of which may be null."""
-        return f"greatest({left}, {right})" if self.function == "max" else f"coalesce({left} + {right}, {left}, {right})"
+        if self.function == "max":
+            return f"greatest({left}, {right})"
+        return f"coalesce({left} + {right}, {left}, {right})"
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,8 @@ class Series:
             suspects,
             series.slice_keys,
             limit,
-            # The first pass sees every row and only counts; later ones tell repeats from new positions.
-            positions=f"approx_count_distinct({value}, 0.1)" if series.cuts else "count(*)",
+            # Telling repeats from new positions is slow, so it waits until two cuts have not helped.
+            positions=f"approx_count_distinct({value}, 0.1)" if len(series.cuts) >= 2 else "count(*)",
             lowest=f"min({value})",
             highest=f"max({value})",
         ):
@@ -103,15 +105,19 @@ class Series:
         """Make a series of its own of each value of ``column``, null included."""
         return replace(self, keys=(*self.keys, column))
 
-    def one_per_position(self, **aggregates: str) -> "Series":
-        """Aggregate the rows that share a position.
+    def first_per_position(self, order: str, *columns: str) -> "Series":
+        """Of the rows that share a position keep ``columns`` of the one with the lowest ``order``.
 
-        Unless the series is flooded, the rows are shuffled by slice, so that the
-        windows that follow need no second shuffle.
+        Unless the series is flooded this is a window, whose shuffle and sort serve the windows that follow.
         """
-        rows = self.rows if self.flooded else self.rows.repartition(*self.slice_keys)
-        folded = rows.groupBy(*self.slice_keys, self.position).agg(*named(copies="count(*)", **aggregates))
-        return replace(self, rows=folded, flooded=False)
+        place = [*self.slice_keys, self.position]
+        if self.flooded:
+            firsts = self._folded(copies="count(*)", **{name: f"min_by({name}, {order})" for name in columns})
+        else:
+            before = f"lag({self.position}) {_over(self.slice_keys, [self.position, order])}"
+            marked = with_columns(self.rows, is_first=f"{self.position} IS DISTINCT FROM {before}")
+            firsts = replace(self, rows=marked.where("is_first"))
+        return firsts.transform(lambda rows: rows.select(*place, *columns))
 
     def with_neighbours(self, *columns: str) -> DataFrame:
         """Add structs ``previous`` and ``next`` with the neighbours' position and ``columns``.
@@ -134,7 +140,7 @@ class Series:
     def with_running(self, **totals: Running) -> DataFrame:
         """Add one column per running total. Rows that share a position see each other."""
         if self.flooded:
-            folded = self.one_per_position(**{name: run.total() for name, run in totals.items()})
+            folded = self._folded(**{name: run.total() for name, run in totals.items()})
             place = [*self.keys, self.position]
             results = folded.with_running(**_of_subtotals(totals)).select(*place, *totals)
             return lookup(self.rows.drop(*self.cuts), materialize(results), place)
@@ -170,6 +176,11 @@ class Series:
         rows = joined.selectExpr(*self.rows.columns, f"coalesce({part}, 0) AS {cut}")
         return replace(self, rows=rows, cuts=(*self.cuts, cut))
 
+    def _folded(self, **aggregates: str) -> "Series":
+        """One row per position, aggregated before the shuffle."""
+        rows = self.rows.groupBy(*self.slice_keys, self.position).agg(*named(**aggregates))
+        return replace(self, rows=rows, flooded=False)
+
     def _carried_into_slices(self, totals: Mapping[str, Running]) -> DataFrame:
         """Per slice and total, ``carried_<name>``: the total over the slices passed before it."""
         subtotals = named(**{name: run.total() for name, run in totals.items()})

@@ -33,8 +33,10 @@ def max_group_rows(spark: SparkSession) -> int:
     return max(int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))), HEADROOM)
 
 
-def find_crowds(rows: DataFrame, keys: Sequence[str], limit: int | None = None, **measures: str) -> Crowds | None:
-    """Count the rows per key and return the oversized groups, or None if there are none.
+def find_crowds(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None, size: str = "count(*)", **measures: str
+) -> Crowds | None:
+    """Measure each key's ``size`` and return the oversized groups, or None if there are none.
 
     The limit grows with the square root of the crowded rows. That keeps both the
     rows of a part and the parts of a group within a few million for ten trillion rows.
@@ -42,12 +44,13 @@ def find_crowds(rows: DataFrame, keys: Sequence[str], limit: int | None = None,
     """
     spark = rows.sparkSession
     limit = limit or max_group_rows(spark)
-    crowded = rows.groupBy(*keys).agg(*named(crowd_rows="count(*)", **measures)).where(f"crowd_rows > {limit}")
+    crowded = rows.groupBy(*keys).agg(*named(crowd_rows=size, **measures)).where(f"crowd_rows > {limit}")
     listed = crowded.limit(_MAX_BROADCAST_CROWDS + 1).toArrow()
     if len(listed) == 0:
         return None
     if len(listed) <= _MAX_BROADCAST_CROWDS:
-        groups, total = F.broadcast(spark.createDataFrame(listed, crowded.schema)), sum(listed["crowd_rows"].to_pylist())
+        groups = F.broadcast(spark.createDataFrame(listed, crowded.schema))
+        total = sum(listed["crowd_rows"].to_pylist())
     else:
         groups = materialize(crowded)
         total = groups.agg(F.sum("crowd_rows")).first()[0]
@@ -57,18 +60,21 @@ def find_crowds(rows: DataFrame, keys: Sequence[str], limit: int | None = None,
     return Crowds(groups, limit)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", row_counts: str | None = None
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key; ``how`` is left or inner.
 
     The table is broadcast if its measured size is within the session's broadcast
     threshold. Otherwise both sides are shuffled, the rows of each crowded key
     are spread over salts by their content, and its table rows are copied to
-    each salt. Both inputs are read twice, so materialize costly ones first.
+    each salt. Both inputs are read twice, so materialize costly ones first;
+    ``rows`` only once if the table's column ``row_counts`` already counts them.
     """
     keys = list(keys)
     if _size_in_bytes(table) <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(table), keys, how)
-    crowds = find_crowds(rows, keys)
+    crowds = find_crowds(table, keys, size=f"max({row_counts})") if row_counts else find_crowds(rows, keys)
     if crowds is None:
         return rows.join(table, keys, how)
 

@@ -94,8 +94,10 @@ class Table:
         return self.spark.read.schema(self._schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall into."""
-        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
+        """The table's partitions that ``rows`` fall into."""
+        if self.is_empty or not self.layout.partition_sql:
+            return self.partitions
+        return self.partitions & {row[0] for row in rows.select(self._partition()).distinct().collect()}
 
     def create_if_absent(self) -> None:
         """Publish an empty first version unless there is one."""
@@ -115,10 +117,9 @@ class Table:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Replace each partition that ``rows`` touch by ``combine`` of its old and new rows."""
-        touched = self.partitions
-        if touched and self.layout.partition_sql:
+        if self.layout.partition_sql and not self.is_empty:
             rows = materialize(rows)
-            touched = self.partitions_of(rows)
+        touched = self.partitions_of(rows)
         self.commit(combine(self.read(touched).unionByName(rows.to(self._schema))), touched, **notes)
 
     def stage(self, rows: DataFrame) -> list[str]:

@@ -34,10 +34,10 @@ def accepted(name, time, temp, location):
     if not (temp or "").isascii():
         return None
     try:
-        reading = name, datetime.strptime(time, "%d-%m-%Y %H:%M"), float(temp), location if location in ("In", "Out") else None
+        reading = name, datetime.strptime(time, "%d-%m-%Y %H:%M"), float(temp)
     except (TypeError, ValueError):
         return None
-    return reading if 0 <= reading[2] <= 80 else None
+    return (*reading, location if location in ("In", "Out") else None) if 0 <= reading[2] <= 80 else None
 
 
 def header_and_records(content):
@@ -50,7 +50,9 @@ def conformed(files):
     """(file_id, record_no, four texts, malformed) for every record, in load order."""
     for file_id, _, _, content in sorted(files):
         header, records = header_and_records(content)
-        places = [next((header.index(name) for name in names if name in header), None) for names in COLUMN_SOURCES.values()]
+        places = [
+            next((header.index(name) for name in names if name in header), None) for names in COLUMN_SOURCES.values()
+        ]
         for number, fields in enumerate(records, 1):
             malformed = len(fields) > len(header)
             texts = [None if malformed else dict(enumerate(fields)).get(place) or None for place in places]

@@ -1,7 +1,6 @@
 """The Spark session and the data that tests share."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
@@ -9,22 +8,7 @@ from heatledger.jobs.store import Store
 from heatledger.scale.skew import GROUP_ROWS_SETTING
 from heatledger.session import build_session
 from tests import odd_data
-
-
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for a while."""
-    previous = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+from tests.sessions import settings
 
 
 @pytest.fixture(scope="session")

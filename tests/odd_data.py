@@ -25,8 +25,12 @@ SCHEMAS = {
 START = datetime(2024, 2, 20)
 DAYS = 22
 
-NAMES = ["Lab 1", "lab 1", "Lab 1 ", " ", 'Hall, "North"', "K\u00fcche", "Ku\u0308che", "\uffee", "🌡" * 50, "007", "#\\"]
-BAD_NAMES = [None, "", "NA", "#N/A N/A", "null", "x" * 51, "two\nlines", "Na"]
+NAMES = [
+    "Lab 1", "lab 1", "Lab 1 ", " ", 'Hall, "North"', "Küche", "Küche", "￮", "🌡" * 50, "007", "#\\",
+]
+BAD_NAMES = [
+    None, "", "NA", "#N/A N/A", "null", "x" * 51, "Na", "two\nlines", "two\rlines", "two\r\nlines", '"', '""', "\0",
+]
 BAD_DATES = [
     None, "", "N/A", "30-02-2024 10:00", "01-03-2024 24:00", "01-03-2024 10:60", "1-3-2024 10:00", "01-13-2024 10:00",
     " 01-03-2024 10:00", "01-03-2024 10:00\n", "01-03-2024 10:00:30", "01/03/2024 10:00", "2024-03-01 10:00:59",
@@ -76,7 +80,8 @@ def _readings(chance: random.Random) -> list[tuple]:
         while time < START + timedelta(days=DAYS):
             weather = 4 * math.sin(time.day * (1 + number % 2))
             if chance.random() > (0.9 if number == 0 else 0.3):
-                temp = round(30 + weather + chance.choice([0.1, 0.1, 0.6, -0.4, 5.1, 0.005, 1.115]), 3 if number % 2 else 1)
+                noise = chance.choice([0.1, 0.1, 0.6, -0.4, 5.1, 0.005, 1.115])
+                temp = round(30 + weather + noise, 3 if number % 2 else 1)
             if chance.random() < 0.03:
                 temp = chance.choice([0.0, 80.0, 35.0, 15.1, 20.1])
             rows.append((name, time, temp, chance.choice(["In", "In", "In", "Out", None])))
@@ -84,19 +89,22 @@ def _readings(chance: random.Random) -> list[tuple]:
                 rows.append((name, time, 21.5, chance.choice(["In", "Out", None])))
             time = (time + chance.choice(steps)).replace(microsecond=0) if number % 4 else time + chance.choice(steps)
     rows += [("steady", START + timedelta(hours=3 * step), 24.15, "In") for step in range(8 * DAYS)]
-    rows += [("once", datetime(2024, 3, 10, 2, 30), 36.0, "Out"), ("old clock", datetime(1969, 12, 31, 22, 30), 20.0, "In")]
-    rows += [("old clock", datetime(1970, 1, 1, 1, 15), 40.0, "In")]
+    rows += [
+        ("once", datetime(2024, 3, 10, 2, 30), 36.0, "Out"),
+        ("old clock", datetime(1969, 12, 31, 22, 30), 20.0, "In"),
+        ("old clock", datetime(1970, 1, 1, 1, 15), 40.0, "In"),
+    ]
 
     # A logger with a burst of readings, and one of them stored hundreds of times.
-    burst = datetime(2024, 2, 29, 23, 58)
-    rows += [("logger", START + timedelta(minutes=97 * step), chance.choice([34.0, 35.5, 36.0]), "In") for step in range(300)]
-    rows += [("logger", burst + timedelta(seconds=step / 2), chance.choice([29.0, 35.0, 35.0]), "Out") for step in range(500)]
+    burst, slow, fast = datetime(2024, 2, 29, 23, 58), timedelta(minutes=97), timedelta(seconds=0.5)
+    rows += [("logger", START + step * slow, chance.choice([34.0, 35.5, 36.0]), "In") for step in range(300)]
+    rows += [("logger", burst + step * fast, chance.choice([29.0, 35.0, 35.0]), "Out") for step in range(500)]
     rows += [("logger", burst, chance.choice([20.0, 50.0]), chance.choice(["In", "Out"])) for _ in range(400)]
     return [(row_id, *row) for row_id, row in zip(chance.sample(range(-500, 90_000), len(rows)), rows)]
 
 
 def _feed(chance: random.Random, readings: list[tuple]) -> list[tuple]:
-    delays = [timedelta(seconds=seconds) for seconds in (0, 5, 5.5, 40, 3600, 3601, -3600, -3601, 86400, 86401, 400_000)]
+    delays = [0, 5, 5.5, 40, 3600, 3601, -3600, -3601, 86400, 86401, 400_000]
     rows = []
     for _, name, time, temp, location in chance.sample([row for row in readings if row[2] >= START], 1500):
         time = time.replace(second=0, microsecond=0) + timedelta(minutes=chance.choice([0, 0, 1]))
@@ -105,7 +113,8 @@ def _feed(chance: random.Random, readings: list[tuple]) -> list[tuple]:
             for place, spoiled in enumerate([BAD_NAMES, BAD_DATES, BAD_TEMPS, ["in", "In ", "", "Out", "In", "NA"]]):
                 if chance.random() < 0.1:
                     fields[place] = chance.choice(spoiled)
-            rows.append((chance.choice([None, "", "m1", "m2"]), *fields, time + chance.choice(delays)))
+            received_at = time + timedelta(seconds=chance.choice(delays))
+            rows.append((chance.choice([None, "", "m1", "m2"]), *fields, received_at))
     # The numbers are too large for a double, and do not follow the order of arrival.
     return [(2**62 + number, *row) for number, row in zip(chance.sample(range(10**7), len(rows)), rows)]
 
@@ -119,10 +128,12 @@ def _exports(chance: random.Random, feed: list[tuple]) -> list[tuple]:
         ["room_id/id", "noted_date", "Temp", "remark", " out/in"],
     ]
 
+    def written(text: str) -> str:
+        plain = chance.random() < 0.8 and not set(text) & set(',"\r\n')
+        return text if plain else '"' + text.replace('"', '""') + '"'
+
     def line(fields: list[str | None]) -> str:
-        texts = [field or "" for field in fields]
-        plain = [chance.random() < 0.8 and not set(text) & set(',"\r\n') for text in texts]
-        return ",".join(text if is_plain else '"' + text.replace('"', '""') + '"' for text, is_plain in zip(texts, plain))
+        return ",".join(written(field or "") for field in fields)
 
     contents = [None, "", "\ufeff", "\n\r\n", "temp\n", 'temp\n""\n \n,\n']
     for _ in range(30):
@@ -145,8 +156,9 @@ def _devices() -> list[tuple]:
 
 
 def _inspections(chance: random.Random) -> list[tuple]:
+    names, verdicts = [*NAMES, None, "unknown"], [True, False, None]
     visits = [
-        (number, chance.choice([*NAMES, None, "unknown"]), START + timedelta(hours=5 * number), chance.choice([True, False, None]))
+        (number, chance.choice(names), START + timedelta(hours=5 * number), chance.choice(verdicts))
         for number in range(100)
     ]
     return visits + visits[::7]

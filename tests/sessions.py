@@ -1,0 +1,19 @@
+"""Temporary changes to the test session."""
+
+from contextlib import contextmanager
+
+
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for a while."""
+    previous = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

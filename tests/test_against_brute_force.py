@@ -15,9 +15,10 @@ from heatledger.schemas import TEMPERATURE_READINGS
 from heatledger.sources import tables
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
-from tests.fixtures import settings
+from tests.sessions import settings
 
 START = datetime(2024, 3, 1)
+ONE_DAY = timedelta(days=1)
 
 
 def series_rows(name, temps, step=timedelta(minutes=5), first_id=0):
@@ -37,10 +38,11 @@ def test_thinning(spark, folder):
 @pytest.mark.parametrize("max_openings", [2, 256])
 def test_thinning_of_sliced_series(spark, frame, odd_rows, as_if_huge, max_openings):
     chance = random.Random(3)
+    quiet = [round(20 + 0.55 * chance.random(), 2) for _ in range(400)]
     rows = [
         *odd_rows["temperature_readings"],
         *series_rows("constant", [20.0] * 400, first_id=10**6),
-        *series_rows("quiet", [round(20 + 0.55 * chance.random(), 2) for _ in range(400)], timedelta(minutes=7), 2 * 10**6),
+        *series_rows("quiet", quiet, timedelta(minutes=7), 2 * 10**6),
         *series_rows("creeping", [round(15.1 + number / 100, 2) for number in range(400)], first_id=3 * 10**6),
     ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
@@ -92,7 +94,7 @@ def test_daily_cycle_fit(spark, folder):
     readings, expected = tables.readings(spark, folder), []
     for device, rows in brute_force.grouped(rows_of(readings), lambda row: row[1]).items():
         if len({row[2].hour for row in rows}) >= 12:
-            angles = np.array([2 * math.pi * ((row[2] - START) % timedelta(days=1)) / timedelta(days=1) for row in rows])
+            angles = np.array([2 * math.pi * ((row[2] - START) % ONE_DAY / ONE_DAY) for row in rows])
             design, temps = np.column_stack([angles**0, np.cos(angles), np.sin(angles)]), [row[3] for row in rows]
             weights = np.linalg.lstsq(design, temps)[0].tolist()
             rmse = math.sqrt(np.mean((design @ weights - temps) ** 2))
@@ -114,7 +116,11 @@ def test_weather_adjustment_is_the_least_squares_fit(spark, folder):
 @pytest.mark.parametrize("length, max_local_days", [(60, 1500), (4, 0)])
 def test_weather_adjustment_along_a_chain_of_devices(frame, length, max_local_days):
     effects = [(day - length / 2) / 2 for day in range(length + 1)]
-    rows = [(0, f"d{n}", START + timedelta(days=day), 30.0 + n % 3 + effects[day], None) for n in range(length) for day in (n, n + 1)]
-    found = weather_adjusted_means(frame([*rows, (0, "alone", datetime(2000, 1, 1), 7.0, None)], TEMPERATURE_READINGS), max_local_days)
+    rows = [(0, "alone", datetime(2000, 1, 1), 7.0, None)] + [
+        (0, f"d{n}", START + day * ONE_DAY, 30.0 + n % 3 + effects[day], None)
+        for n in range(length)
+        for day in (n, n + 1)
+    ]
+    found = weather_adjusted_means(frame(rows, TEMPERATURE_READINGS), max_local_days)
     expected = [("alone", 7.0), *[(f"d{n}", 30.0 + n % 3) for n in range(length)]]
     assert_same_rows(found.select("device_id", "adjusted_mean"), expected)

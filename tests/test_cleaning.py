@@ -24,12 +24,16 @@ EXAMPLE = [
 
 
 def parsed(frame, function, texts):
-    return dict(rows_of(frame([(text,) for text in texts], "text string").select("text", function("text").alias("value"))))
+    return dict(rows_of(frame(zip(texts), "text string").select("text", function("text").alias("value"))))
 
 
 def test_numbers(frame):
-    numbers = {"21.5": 21.5, " +021.50\t": 21.5, ".5": 0.5, "79.": 79.0, "3.02E+1": 30.2, "-iNf": -math.inf, "1e400": math.inf}
-    others = dict.fromkeys(["", "NaN", "21,5", "75.4F", "1d", "0x1p3", "2 3", "２４", ".", "1e", "1_0", "\xa05", "infinit"])
+    numbers = {
+        "21.5": 21.5, " +021.50\t": 21.5, ".5": 0.5, "79.": 79.0, "3.02E+1": 30.2, "-iNf": -math.inf, "1e400": math.inf,
+    }
+    others = dict.fromkeys(
+        ["", "NaN", "21,5", "75.4F", "1d", "0x1p3", "2 3", "２４", ".", "1e", "1_0", "\xa05", "infinit"]
+    )
     assert parsed(frame, parsing.parse_number, numbers | others) == numbers | others
 
 
@@ -40,7 +44,9 @@ def test_times_are_day_first_real_and_zoneless(frame):
         "10-03-2024 02:30": datetime(2024, 3, 10, 2, 30),
         "10-10-1582 00:00": datetime(1582, 10, 10),
     }
-    others = dict.fromkeys(["29-02-2023 10:00", "01-13-2024 10:00", "01-02-2024 24:00", "1-2-2024 3:04", "01-02-2024 03:04\n"])
+    others = dict.fromkeys(
+        ["29-02-2023 10:00", "01-13-2024 10:00", "01-02-2024 24:00", "1-2-2024 3:04", "01-02-2024 03:04\n"]
+    )
     assert parsed(frame, parsing.parse_time, times | others) == times | others
 
 

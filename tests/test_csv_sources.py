@@ -12,7 +12,7 @@ from heatledger.sources.exports import conform_exports, read_export_folder
 from heatledger.sources.feed_csv import read_feed
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
-from tests.fixtures import settings
+from tests.sessions import settings
 
 HEADER = ["id", "room_id/id", "noted_date", "temp", "out/in"]
 
@@ -36,7 +36,8 @@ def test_feed_order_follows_paths_and_lines_across_splits(spark, tmp_path):
 @pytest.mark.parametrize("encoding, line_end", [("utf-8", "\n"), ("utf-8-sig", "\r\n")])
 def test_feed_fields_arrive_unchanged(spark, tmp_path, names, encoding, line_end):
     with open(tmp_path / "feed.csv", "w", encoding=encoding, newline="") as file:
-        csv.writer(file, lineterminator=line_end).writerows([["room_id/id", "out/in"], *[[name, "In"] for name in names]])
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerows([["room_id/id", "out/in"], *[[name, "In"] for name in names]])
     assert in_order(spark, tmp_path / "feed.csv", *READING_COLUMNS) == [(name, None, None, "In") for name in names]
 
 

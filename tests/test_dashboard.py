@@ -24,11 +24,18 @@ def example(frame):
 
 
 def test_snapshot_uses_the_mean_of_the_device_means(example):
-    assert rows_of(dashboard.snapshot(example)) == [(True, 3, 2, SATURDAY, SUNDAY, 27.25, 80.0, 0.0, 25.5, 14, 2, "A", 54.5)]
+    expected = (True, 3, 2, SATURDAY, SUNDAY, 27.25, 80.0, 0.0, 25.5, 14, 2, "A", 54.5)
+    assert rows_of(dashboard.snapshot(example)) == [expected]
 
 
 def test_means_round_their_decimal_value_away_from_zero(frame):
-    temps = {"tie": [1.0, 1.01], "fine": [1.005], "below": [1.004999999999999], "mixed": [2.67, 2.675, 2.68], "cold": [-1.0, -1.01]}
+    temps = {
+        "tie": [1.0, 1.01],
+        "fine": [1.005],
+        "below": [1.004999999999999],
+        "mixed": [2.67, 2.675, 2.68],
+        "cold": [-1.0, -1.01],
+    }
     rows = [(0, name, datetime(2024, 1, 1), temp, None) for name, values in temps.items() for temp in values]
     means = views.device_averages(frame(rows, TEMPERATURE_READINGS)).select("device_id", "avg_temp")
     assert dict(rows_of(means)) == {"tie": 1.01, "fine": 1.01, "below": 1.0, "mixed": 2.68, "cold": -1.01}

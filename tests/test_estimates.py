@@ -29,12 +29,11 @@ def test_cleaning_estimate(spark, folder):
 
 
 def test_active_devices(spark, folder):
+    query = "SELECT date_trunc('{}', day)::DATE, count(*), count(DISTINCT device_id) FROM stored GROUP BY 1"
     truth = {
         (grain, start): counts
         for grain in ("day", "week", "month")
-        for start, *counts in exact(
-            folder, f"SELECT date_trunc('{grain}', day)::DATE, count(*), count(DISTINCT device_id) FROM stored GROUP BY 1"
-        )
+        for start, *counts in exact(folder, query.format(grain))
     }
     found = {(grain, start): counts for grain, start, *counts in rows_of(fleet.approx_active_devices(spark, folder))}
     assert found == {period: [rows, pytest.approx(devices, rel=0.02)] for period, (rows, devices) in truth.items()}

@@ -106,7 +106,8 @@ def test_load_of_an_export_folder(odd_rows, tmp_path, store):
     load.load_exports(str(tmp_path / "drop"), store)
     assert_same_rows(store.readings.read(), brute_force.loaded_exports(odd_rows["export_files"]))
     set_aside = intake.set_aside_table(store).read().where("reason = 'malformed'").collect()
-    assert sum(row.copies for row in set_aside) == sum(row[-1] for row in brute_force.conformed(odd_rows["export_files"]))
+    malformed = sum(row[-1] for row in brute_force.conformed(odd_rows["export_files"]))
+    assert sum(row.copies for row in set_aside) == malformed
 
 
 @pytest.mark.parametrize("bad", [(4, LONG_NAME, datetime(2020, 1, 1), 1.0, None), (4, "A", None, 1.0, None)])

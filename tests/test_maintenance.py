@@ -65,7 +65,7 @@ def test_append_adds_new_readings_once_or_not_at_all(filled, feed):
 
 def test_append_to_an_absent_store_numbers_from_one(store, feed):
     merge.append_new(feed, store)
-    assert [(row[0], row[3]) for row in rows_of(store.read())] == [(1, 24.0), (2, 22.0), (3, 20.0), (4, 31.0), (5, 30.0)]
+    assert rows_of(store.read().select("id", "temp")) == [(1, 24.0), (2, 22.0), (3, 20.0), (4, 31.0), (5, 30.0)]
 
 
 def test_upsert_corrects_every_copy_and_rewrites_only_those_days(filled, feed):

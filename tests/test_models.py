@@ -48,7 +48,8 @@ def test_faults_see_no_later_verdicts_or_readings(spark, odd_folder):
 def test_forecast_beats_repeating_yesterday(spark, large):
     days = predictions.forecast_daily_means(spark, large).toPandas()
     assert len(days) >= 2000 and days.forecast_mean.between(0, 80).all()
-    assert ((days.forecast_mean - days.actual_mean) ** 2).mean() < 0.95 * ((days.previous_mean - days.actual_mean) ** 2).mean()
+    squared_error = (days[["forecast_mean", "previous_mean"]].sub(days.actual_mean, axis=0) ** 2).mean()
+    assert squared_error.forecast_mean < 0.95 * squared_error.previous_mean
 
 
 def test_forecast_covers_consecutive_days_and_sees_only_earlier_ones(spark, odd_folder):
@@ -68,7 +69,8 @@ def test_forecast_without_training_repeats_yesterday(spark, odd_folder):
 
 
 def balanced_accuracy(predicted, truth):
-    hits = predicted.join(truth.dropna(), "id").groupBy("location").agg(F.expr("avg(int(predicted_location = location))"))
+    by_location = predicted.join(truth.dropna(), "id").groupBy("location")
+    hits = by_location.agg(F.expr("avg(int(predicted_location = location))"))
     return sum(share for _, share in hits.collect()) / 2
 
 
@@ -86,7 +88,8 @@ def test_locations_of_devices_that_never_gave_one(spark, large):
 def test_locations_from_the_cutoff_on_are_not_used(spark, odd_folder):
     readings = tables.readings(spark, odd_folder)
     moved_out = altered_from(readings, "noted_date", CUTOFF, "location", F.lit("Out"))
-    found, expected = (rows_of(locations.infer_locations(rows, CUTOFF).drop("known_location")) for rows in (moved_out, readings))
+    found = rows_of(locations.infer_locations(moved_out, CUTOFF).drop("known_location"))
+    expected = locations.infer_locations(readings, CUTOFF).drop("known_location")
     assert len(found) == readings.where(f"location IS NULL OR date(noted_date) >= '{CUTOFF}'").count()
     assert all(0 <= chance <= 1 and (chance >= 0.5) == (side == "Out") for _, chance, side in found)
     assert_same_rows(found, expected, tolerance=1e-6)
@@ -112,7 +115,9 @@ def lowest_k_means_cost(shapes, starts=20):
 @pytest.mark.parametrize("data, max_cells", [("odd", 5000), ("large", 5000), ("large", 30)])
 def test_clusters_are_tight_and_settled(spark, odd_folder, large, data, max_cells):
     folder = odd_folder if data == "odd" else large
-    blocks = connect(folder).sql("SELECT device_id, hour(noted_date) // 4 AS block, avg(temp) AS mean FROM temperature_readings GROUP BY ALL")
+    blocks = connect(folder).sql(
+        "SELECT device_id, hour(noted_date) // 4 AS block, avg(temp) AS mean FROM temperature_readings GROUP BY ALL"
+    )
     means = blocks.df().pivot(index="device_id", columns="block", values="mean").dropna()
     shapes = means.sub(means.mean(axis=1), axis=0)
 
@@ -127,7 +132,11 @@ def test_clusters_are_tight_and_settled(spark, odd_folder, large, data, max_cell
 
 
 def test_fewer_shapes_give_fewer_clusters(frame):
-    rows = [(0, f"d{n}", datetime(2024, 1, 1, hour), 20.0 + n + hour * (n % 2), None) for n in range(6) for hour in range(24)]
+    rows = [
+        (0, f"d{device}", datetime(2024, 1, 1, hour), 20.0 + device + hour * (device % 2), None)
+        for device in range(6)
+        for hour in range(24)
+    ]
     found = cycles.cluster_cycles(frame(rows, TEMPERATURE_READINGS)).collect()
     assert len({row.cluster for row in found}) == 2 and max(row.distance for row in found) < 1e-9
 

@@ -12,7 +12,7 @@ from heatledger.scale.numbering import number_rows
 from heatledger.scale.series import Series
 from heatledger.scale.skew import lookup
 from tests.compare import assert_same_rows, rows_of
-from tests.fixtures import settings
+from tests.sessions import settings
 
 POINTS = "key string, position bigint, label int"
 

@@ -1,6 +1,7 @@
 """Streaming jobs on hand-made waves. Every wave is taken by a new job that resumes from disk."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -127,7 +128,8 @@ def test_sessions_bridge_exactly_six_hours_across_a_restart(spark, tmp_path):
     assert inbox.run().read().isEmpty()
     inbox.deliver(message(1, "A", 0, "bad", 2.5), message(2, "B", 0, 1, 8.5), message(3, "null", 0, 1, 8.5))
     job = inbox.deliver(
-        message(4, "A", 0, 1, 8.5), message(5, "A", 0, 1, 8.5), message(6, "B", 0, 1, 14.501), message(7, "B", 0, 1, 20),
+        message(4, "A", 0, 1, 8.5), message(5, "A", 0, 1, 8.5),
+        message(6, "B", 0, 1, 14.501), message(7, "B", 0, 1, 20),
         stop_at="device_sessions",
     )
     closed = [("A", at(2.5), at(8.5), 3), ("B", at(8.5), at(8.5), 1)]
@@ -146,7 +148,8 @@ def test_latest_reading_ignores_late_rows_and_wrong_clocks(spark, tmp_path):
 
 
 def test_live_views_equal_the_batch_views(spark, tmp_path, odd_rows, odd_folder):
-    inbox, rows = Inbox(spark, tmp_path, DashboardViews, TEMPERATURE_READINGS, tables.watch_readings), odd_rows["temperature_readings"]
+    inbox = Inbox(spark, tmp_path, DashboardViews, TEMPERATURE_READINGS, tables.watch_readings)
+    rows = odd_rows["temperature_readings"]
     inbox.deliver(*rows[::2])
     job = inbox.deliver(*rows[1::2], stop_at="live_views")
     assert_same_rows(job.read(), view_figures(view_summaries(tables.readings(spark, odd_folder))))
@@ -160,8 +163,8 @@ def test_a_batch_delivered_again_counts_once(frame, store):
 
 
 def test_sliding_means_count_late_rows_in_three_windows(spark, frame, tmp_path):
-    devices = frame([("A", 1), ("B", None)], DEVICES)
-    inbox = Inbox(spark, tmp_path, lambda store: SiteSlidingMeans(store, devices), TEMPERATURE_READINGS, tables.watch_readings)
+    new_job = partial(SiteSlidingMeans, devices=frame([("A", 1), ("B", None)], DEVICES))
+    inbox = Inbox(spark, tmp_path, new_job, TEMPERATURE_READINGS, tables.watch_readings)
     inbox.deliver((1, "A", at(2), 20.0, None), (2, "A", at(500), 5.0, None), (3, "B", at(2), 70.0, None))
     job = inbox.deliver((4, "A", at(1.999), 30.0, None), (5, "unknown", at(2), 70.0, None), stop_at="site_windows")
     assert_same_rows(job.read(), [
