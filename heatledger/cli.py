@@ -100,7 +100,7 @@ def _truncate(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Keep one row per device and time, and one folder per day."""
-    upkeep.compact(_existing_store(spark, args))
+    upkeep.compact(_existing_store(spark, args), *args.period)
 
 
 def _archive(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -137,7 +137,10 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the dashboard's figures; with a selection, the four headline figures under it."""
-    all_views = views.views_of(_existing_store(spark, args).read())
+    store = _existing_store(spark, args)
+    if store.readings.is_empty:
+        raise ValueError(f"The store at {args.store} has no readings; run a load first")
+    all_views = views.views_of(store.read())
     if args.device or args.period:
         return dashboard.headline(all_views, args.device, args.period)
     return dashboard.labels(dashboard.snapshot(all_views))
@@ -202,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     add("upsert", _upsert, "store", cleans=True)
     add("reload", _reload, "store", cleans=True).add_argument("--period", required=True, **period)
     add("truncate", _truncate, "store")
-    add("compact", _compact, "store")
+    add("compact", _compact, "store").add_argument("--period", default=(), **period)
     add("archive", _archive, "store").add_argument("--before", required=True, type=date.fromisoformat)
     add("refresh", _refresh, "store")
     add("unused", _unused, "store")

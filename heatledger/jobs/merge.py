@@ -51,8 +51,7 @@ def reload_period(records: DataFrame, store: Store, first: date, last: date, rul
     """Replace the days from ``first`` to ``last``, inclusive, by what the feed has for them."""
     in_period = _admitted(records, store, rules, only=f"date(noted_date) BETWEEN '{first}' AND '{last}'")
     rows, count, _ = number_rows(in_period, ["seq_no"], "id", after=store.highest_id)
-    days = [day for day in store.readings.partitions if first.isoformat() <= day <= last.isoformat()]
-    store.commit(rows, replacing=days, highest_id=store.highest_id + count)
+    store.commit(rows, replacing=store.days_between(first, last), highest_id=store.highest_id + count)
 
 
 def merge_readings(incoming: DataFrame, store: Store, override: Override) -> MergeResult:

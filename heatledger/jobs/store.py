@@ -1,6 +1,7 @@
 """A store: the readings table and the tables that accompany it, under one folder."""
 
 from collections.abc import Iterable
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,10 @@ class Store:
         """The id after which new rows are numbered. Like a database sequence, it needs no scan."""
         return self.readings.note("highest_id", 0)
 
+    def days_between(self, first: date, last: date) -> list[str]:
+        """The days with readings in an inclusive range."""
+        return sorted(day for day in self.readings.partitions if first.isoformat() <= day <= last.isoformat())
+
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The stored readings, or only those of some days given as ``yyyy-MM-dd``."""
         return self.readings.read(days).drop("source_no")

@@ -1,7 +1,7 @@
 """Keep a store small and tidy: compaction and archiving."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -14,22 +14,23 @@ from heatledger.sources.snapshots import Layout, Table
 _ARCHIVE = Layout(f"device_id string, day date, {SUMMARY_SCHEMA}", "month", "trunc(day, 'month')", ("day", "device_id"))
 
 
-def compact(store: Store) -> DataFrame:
-    """Rewrite the readings with one row per device and time, the lowest id, and one folder per day.
+def compact(store: Store, first: date = date.min, last: date = date.max) -> DataFrame:
+    """Rewrite a range of days with one row per device and time, the lowest id, and one folder per day.
 
-    Returns the rewritten table with the number of ``copies`` that each row had. The
+    Returns the rewritten rows with the number of ``copies`` that each had. The
     old version stays current unless the new files account for every one of its rows.
     """
     table = store.readings
     # The new files carry the counts as a further column, which ordinary reads ignore.
     counting = Table(store.spark, table.path, replace(table.layout, schema=f"{table.layout.schema}, copies bigint"))
-    before = table.read()
+    days = store.days_between(first, last)
+    before = table.read(days)
     folders = counting.stage(keep_first(before, "id"))
     after = counting.read_folders(folders)
     expected, found = before.count(), after.selectExpr("coalesce(sum(copies), 0)").first()[0]
     if found != expected:
         raise RuntimeError(f"The compacted files account for {found} of {expected} rows")
-    table.publish(folders)
+    table.publish(table.folders_outside(days) + folders)
     store.refresh_views()
     return after.drop("source_no")
 
@@ -41,7 +42,7 @@ def archive_before(store: Store, cutoff: date) -> None:
     readings, which names its version. A stopped run therefore loses and doubles
     nothing. Readings that arrive late for an archived day are added to its row.
     """
-    days = [day for day in store.readings.partitions if day < cutoff.isoformat()]
+    days = store.days_between(date.min, cutoff - timedelta(days=1))
     if not days:
         return
     archive, confirmed = _archive_of(store)

@@ -48,6 +48,7 @@ def _expected_days(readings: DataFrame, devices: DataFrame) -> DataFrame:
     days = with_columns(daily_means(readings), departure=f"hundredths - median(hundredths) {own}")
     days = materialize(days.join(sited(devices), "device_id", "left"))
 
+    # One row per calendar day, so small enough to broadcast; two-place means keep the medians' buffers small.
     per_calendar_day = days.groupBy("day").agg(*named(fleet_weather="median(departure)"))
     per_site = days.where("site_id IS NOT NULL").groupBy("site_id", "day").agg(
         *named(site_weather=f"if(count(*) >= {_MIN_SITE_DEVICES}, median(departure), NULL)")

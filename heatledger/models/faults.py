@@ -65,6 +65,7 @@ def _daily_symptoms(readings: DataFrame) -> DataFrame:
         ranges=f"sort_array({over_past_days('collect_list(day_range)', 28, 0)})",
     )
     compared = materialize(with_columns(compared, usual_range="ranges[int(size(ranges) / 2)]").drop("ranges"))
+    # One row per calendar day, so small enough to broadcast; whole hundredths keep the median's buffer small.
     per_calendar_day = compared.groupBy("day").agg(*named(fleet_rise="median(rise)"))
     return with_columns(
         compared.join(F.broadcast(per_calendar_day), "day"),

@@ -58,6 +58,7 @@ def busiest_senders(records: DataFrame, one_in: int = 500) -> DataFrame:
     """
     names = records.select(parse_name("device_id").alias("device_id")).dropna()
     summary = names.coalesce(_MAX_ITEM_SUMMARIES).freqItems(["device_id"], 0.5 / one_in)
+    # The summary never holds more than 2 * one_in names.
     candidates = F.broadcast(summary.selectExpr("explode(device_id_freqItems) AS candidate"))
     counts = names.join(candidates, F.expr("device_id = candidate"), "left").groupBy("candidate").count()
     senders = "collect_list(struct(candidate AS device_id, count AS estimated_rows))"

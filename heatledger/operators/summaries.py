@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 from heatledger.functions.columns import Expression, named, with_columns
 from heatledger.functions.decimals import EXACT_SUM, exact_sum, mean_hundredths, sum_of_sums
-from heatledger.operators.views import DAILY_VIEW, DEVICE_VIEW, HOURLY_VIEW
+from heatledger.schemas import DAILY_VIEW, DEVICE_VIEW, HOURLY_VIEW
 
 SUMMARY_SCHEMA = f"readings bigint, temp_sum {EXACT_SUM}, temp_min double, temp_max double"
 

@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
 from heatledger.functions.decimals import rounded_mean
-
-# The only names that may be read: the views per device, per hour of the day and per day.
-DEVICE_VIEW = "avg_temp_por_dispositivo"
-HOURLY_VIEW = "leituras_por_hora"
-DAILY_VIEW = "temp_max_min_por_dia"
+from heatledger.schemas import DAILY_VIEW, DEVICE_VIEW, HOURLY_VIEW
 
 
 class Views(NamedTuple):
@@ -45,6 +41,7 @@ def daily_extremes(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*named(data="date(noted_date)")).agg(*figures)
 
 
+# The only names that may be read.
 VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     DEVICE_VIEW: lambda readings: device_averages(readings).orderBy(*hottest_first()),
     HOURLY_VIEW: lambda readings: hourly_profile(readings).orderBy("hora"),

@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.operators import dashboard, saved_filters, views
+from heatledger.schemas import DAILY_VIEW, DEVICE_VIEW, HOURLY_VIEW
 from heatledger.sources import tables
 
 
 def device_averages(spark: SparkSession, folder: str) -> DataFrame:
     """The device view: mean temperature and readings per sensor, hottest first."""
-    return views.register_view(tables.readings(spark, folder), views.DEVICE_VIEW)
+    return views.register_view(tables.readings(spark, folder), DEVICE_VIEW)
 
 
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly view: readings and mean temperature per hour of the day."""
-    return views.register_view(tables.readings(spark, folder), views.HOURLY_VIEW)
+    return views.register_view(tables.readings(spark, folder), HOURLY_VIEW)
 
 
 def daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """The daily view: highest, lowest and mean temperature per day."""
-    return views.register_view(tables.readings(spark, folder), views.DAILY_VIEW)
+    return views.register_view(tables.readings(spark, folder), DAILY_VIEW)
 
 
 def device_list(spark: SparkSession, folder: str) -> DataFrame:

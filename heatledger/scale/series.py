@@ -66,24 +66,21 @@ class Series:
         """Measure the series and slice the long ones. Keys and position must not be null."""
         series = cls(rows, tuple(keys), position)
         value = f"double({position})"
+        measures = {
+            "distinct_share": f"approx_count_distinct({value}, 0.1) / count(*)",
+            "lowest": f"min({value})",
+            "highest": f"max({value})",
+        }
         suspects, limit = rows, None
-        while crowds := find_crowds(
-            suspects,
-            series.slice_keys,
-            limit,
-            # Telling repeats from new positions is slow, so it waits until two cuts have not helped.
-            positions=f"approx_count_distinct({value}, 0.1)" if len(series.cuts) >= 2 else "count(*)",
-            lowest=f"min({value})",
-            highest=f"max({value})",
-        ):
+        while crowds := find_crowds(suspects, series.slice_keys, limit, **measures):
             limit = crowds.limit
-            divisible = f"positions > {limit // 2} AND lowest < highest"
-            any_divisible, all_divisible = crowds.groups.selectExpr(f"any({divisible})", f"every({divisible})").first()
-            series = replace(series, flooded=series.flooded or not all_divisible)
-            if not any_divisible:
+            parts = f"ceil(crowd_rows * distinct_share * {HEADROOM} / {limit})"
+            divisible = f"{parts} > 2 AND lowest < highest"
+            to_cut, to_fold = crowds.groups.selectExpr(f"count_if({divisible})", f"count_if(NOT ({divisible}))").first()
+            series = replace(series, flooded=series.flooded or to_fold > 0)
+            if not to_cut:
                 break
-            part = f"width_bucket({value}, lowest, highest, ceil(positions * {HEADROOM} / {limit}))"
-            series = series._cut(crowds.groups.where(divisible), part)
+            series = series._cut(crowds.groups.where(divisible), f"width_bucket({value}, lowest, highest, {parts}) + 1")
             suspects = series.rows.where(f"{series.cuts[-1]} > 0")
         return series
 

@@ -18,6 +18,9 @@ DEFAULT_GROUP_ROWS = 100_000
 # uneven cut rarely leaves a part that is still too large.
 HEADROOM = 4
 
+# A group at the limit shows up in the size estimate with about this many rows, which gives 5% accuracy.
+_SEEN_AT_LIMIT = 400
+
 _MAX_BROADCAST_CROWDS = 20_000
 
 
@@ -33,31 +36,17 @@ def max_group_rows(spark: SparkSession) -> int:
     return max(int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))), HEADROOM)
 
 
-def find_crowds(
-    rows: DataFrame, keys: Sequence[str], limit: int | None = None, size: str = "count(*)", **measures: str
-) -> Crowds | None:
-    """Measure each key's ``size`` and return the oversized groups, or None if there are none.
+def find_crowds(rows: DataFrame, keys: Sequence[str], limit: int | None = None, **measures: str) -> Crowds | None:
+    """The oversized groups of ``rows``, or None if there are none.
 
-    The limit grows with the square root of the crowded rows. That keeps both the
-    rows of a part and the parts of a group within a few million for ten trillion rows.
-    A short list of groups comes ready to be broadcast; a long one is joined by shuffle.
+    Counting every key would cost as much as the shuffle that it is meant to balance.
+    So, as for Spark's own range partitions, sizes and ``measures`` are estimated from
+    a random part of the rows. They only decide where rows are processed, never a result.
     """
-    spark = rows.sparkSession
-    limit = limit or max_group_rows(spark)
-    crowded = rows.groupBy(*keys).agg(*named(crowd_rows=size, **measures)).where(f"crowd_rows > {limit}")
-    listed = crowded.limit(_MAX_BROADCAST_CROWDS + 1).toArrow()
-    if len(listed) == 0:
-        return None
-    if len(listed) <= _MAX_BROADCAST_CROWDS:
-        groups = F.broadcast(spark.createDataFrame(listed, crowded.schema))
-        total = sum(listed["crowd_rows"].to_pylist())
-    else:
-        groups = materialize(crowded)
-        total = groups.agg(F.sum("crowd_rows")).first()[0]
-    balanced = HEADROOM * math.isqrt(total)
-    if balanced > max(limit, DEFAULT_GROUP_ROWS):
-        return Crowds(groups.where(f"crowd_rows > {balanced}"), balanced)
-    return Crowds(groups, limit)
+    limit = limit or max_group_rows(rows.sparkSession)
+    share = min(_SEEN_AT_LIMIT / limit, 1.0)
+    sizes = rows.sample(share, seed=0).groupBy(*keys).agg(*named(crowd_rows=f"ceil(count(*) / {share}D)", **measures))
+    return _crowds_among(sizes, limit)
 
 
 def lookup(
@@ -74,7 +63,10 @@ def lookup(
     keys = list(keys)
     if _size_in_bytes(table) <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(table), keys, how)
-    crowds = find_crowds(table, keys, size=f"max({row_counts})") if row_counts else find_crowds(rows, keys)
+    if row_counts:
+        crowds = _crowds_among(table.select(*keys, *named(crowd_rows=row_counts)), max_group_rows(rows.sparkSession))
+    else:
+        crowds = find_crowds(rows, keys)
     if crowds is None:
         return rows.join(table, keys, how)
 
@@ -90,6 +82,28 @@ def lookup(
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def _crowds_among(sizes: DataFrame, limit: int) -> Crowds | None:
+    """Fix the list of groups whose ``crowd_rows`` exceed the limit; a short list is marked for broadcast.
+
+    The limit grows with the square root of the crowded rows. That keeps both the
+    rows of a part and the parts of a group near a few million for ten trillion rows.
+    """
+    spark, crowded = sizes.sparkSession, sizes.where(f"crowd_rows > {limit}")
+    listed = crowded.limit(_MAX_BROADCAST_CROWDS + 1).toArrow()
+    if len(listed) == 0:
+        return None
+    if len(listed) <= _MAX_BROADCAST_CROWDS:
+        groups = F.broadcast(spark.createDataFrame(listed, crowded.schema))
+        total = sum(listed["crowd_rows"].to_pylist())
+    else:
+        groups = materialize(crowded)
+        total = groups.agg(F.sum("crowd_rows")).first()[0]
+    balanced = HEADROOM * math.isqrt(total)
+    if balanced > max(limit, DEFAULT_GROUP_ROWS):
+        return Crowds(groups.where(f"crowd_rows > {balanced}"), balanced)
+    return Crowds(groups, limit)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The table's size in memory; columns of varying width are measured as text."""
     varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "struct", "array", "map"))]

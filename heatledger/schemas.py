@@ -14,6 +14,11 @@ HEADER_NAMES = {
     "location": ("out/in", "location"),
 }
 
+# The names of the dashboard's views: per device, per hour of the day and per day.
+DEVICE_VIEW = "avg_temp_por_dispositivo"
+HOURLY_VIEW = "leituras_por_hora"
+DAILY_VIEW = "temp_max_min_por_dia"
+
 RAW_READINGS = (
     "seq_no bigint, id string, room_id string, noted_date string, temp string, out_in string, "
     "received_at timestamp_ntz"

@@ -13,12 +13,24 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every column operation triples planning time.
+    # Recording the Python call site of every column operation slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, fixed costs that a cluster would not notice take most of a small job's time.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master`` the cluster is whatever spark-submit names."""
-    builder = SparkSession.builder.appName("heatledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = dict(SETTINGS)
+    if master:
+        chosen |= {"spark.master": master, **(LOCAL_SETTINGS if master.startswith("local") else {})}
+    return SparkSession.builder.appName("heatledger").config(map={**chosen, **(settings or {})}).getOrCreate()

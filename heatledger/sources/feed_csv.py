@@ -49,4 +49,4 @@ def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     so the slower mode is chosen only where the data needs it.
     """
     quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return spark.read.text(path).where(f"({quotes}) & 1 = 1").count() > 0
+    return spark.read.text(path).where(f"""contains(value, '"') AND ({quotes}) & 1 = 1""").count() > 0

@@ -93,6 +93,11 @@ class Table:
             return self.spark.range(0).select().to(self._schema).limit(0)
         return self.spark.read.schema(self._schema).parquet(*paths)
 
+    def folders_outside(self, partitions: Iterable[str]) -> list[str]:
+        """The current folders of all other partitions."""
+        partitions = set(partitions)
+        return [folder for folder in self.current.folders if _partition_of(folder) not in partitions]
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The table's partitions that ``rows`` fall into."""
         if self.is_empty or not self.layout.partition_sql:
@@ -106,10 +111,8 @@ class Table:
 
     def commit(self, rows: DataFrame | None = None, replacing: Iterable[str] = (), **notes: Any) -> None:
         """Drop the partitions ``replacing``, add ``rows`` and record ``notes``, as one change."""
-        replacing = set(replacing)
-        kept = [folder for folder in self.current.folders if _partition_of(folder) not in replacing]
         written = [] if rows is None else self.stage(rows)
-        self.publish(kept + written, **notes)
+        self.publish(self.folders_outside(replacing) + written, **notes)
 
     def overwrite(self, rows: DataFrame | None, **notes: Any) -> None:
         """Replace all rows as one change."""

@@ -20,11 +20,6 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{foreign} -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        # The rest only spares tiny jobs some overhead.
-        "spark.buffer.pageSize": "1m",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     })
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -26,7 +26,7 @@ START = datetime(2024, 2, 20)
 DAYS = 22
 
 NAMES = [
-    "Lab 1", "lab 1", "Lab 1 ", " ", 'Hall, "North"', "Küche", "Küche", "￮", "🌡" * 50, "007", "#\\",
+    "Lab 1", "lab 1", "Lab 1 ", " ", 'Hall, "North"', "Küche", "Ku\u0308che", "\uffee", "🌡" * 50, "007", "#\\",
 ]
 BAD_NAMES = [
     None, "", "NA", "#N/A N/A", "null", "x" * 51, "Na", "two\nlines", "two\rlines", "two\r\nlines", '"', '""', "\0",

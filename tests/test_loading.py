@@ -3,14 +3,16 @@
 import logging
 import uuid
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from heatledger.jobs import intake, load
 from heatledger.jobs.store import Store
-from heatledger.operators.views import DEVICE_VIEW, read_view
+from heatledger.operators.views import VIEWS, read_view
 from heatledger.plans import sql
-from heatledger.schemas import TEMPERATURE_READINGS
+from heatledger.schemas import DEVICE_VIEW, TEMPERATURE_READINGS
 from heatledger.sources import tables
 from heatledger.sources.database import DatabaseTable
 from tests import brute_force
@@ -131,6 +133,16 @@ def test_database_round_trip_and_second_run(spark, odd_folder, database):
     assert not load.load_database(lambda: tables.feed_records(spark, odd_folder), database).skipped
     assert load.load_database(lambda: pytest.fail("read the source"), database).skipped
     assert_matches_sql(database.read(), NUMBERED, odd_folder)
+    for name, view in VIEWS.items():
+        assert_same_rows(spark.read.jdbc(database.url, name), view(database.read()))
+
+
+def test_rows_staged_twice_by_a_repeated_task_are_stored_once(frame, database):
+    write = DataFrameWriter.jdbc
+    database.create_if_absent()
+    with patch.object(DataFrameWriter, "jdbc", lambda *arguments: [write(*arguments) for _ in range(2)]):
+        database.insert(frame(STORED, TEMPERATURE_READINGS))
+    assert rows_of(database.read()) == STORED
 
 
 def test_a_failed_database_load_leaves_no_rows(frame, database):

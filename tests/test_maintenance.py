@@ -96,6 +96,11 @@ def test_compaction_keeps_the_lowest_id(filled):
     assert {row.copies for row in upkeep.compact(filled).collect()} == {1}
 
 
+def test_compaction_of_a_period_leaves_other_days_alone(filled):
+    assert upkeep.compact(filled, date(2024, 3, 2), date(2024, 3, 2)).count() == 2
+    assert_same_rows(reopened(filled).read(), STORED)
+
+
 def test_compaction_keeps_the_old_version_if_rows_went_missing(filled):
     stage = Table.stage
     with patch.object(Table, "stage", lambda table, rows: stage(table, rows)[1:]), pytest.raises(RuntimeError):
