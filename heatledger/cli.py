@@ -12,6 +12,7 @@ from heatledger.jobs import intake, load, merge, rollups, upkeep
 from heatledger.jobs.store import Store
 from heatledger.operators import dashboard, views
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules
+from heatledger.operators.summaries import views_from_figures
 from heatledger.plans.catalog import REPORTS
 from heatledger.session import build_session
 from heatledger.sources import tables
@@ -140,7 +141,7 @@ def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     store = _existing_store(spark, args)
     if store.readings.is_empty:
         raise ValueError(f"The store at {args.store} has no readings; run a load first")
-    all_views = views.views_of(store.read())
+    all_views = views_from_figures(rollups.refresh_views(store)) if args.summaries else views.views_of(store.read())
     if args.device or args.period:
         return dashboard.headline(all_views, args.device, args.period)
     return dashboard.labels(dashboard.snapshot(all_views))
@@ -215,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     board = add("dashboard", _dashboard, "store")
     board.add_argument("--device", action="append", help="device to select; may be repeated")
     board.add_argument("--period", **period)
+    board.add_argument("--summaries", action="store_true", help="refresh and use the stored summaries of the views")
 
     report = add("report", _report, "folder")
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))

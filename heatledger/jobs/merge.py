@@ -15,7 +15,7 @@ from heatledger.jobs import intake
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules
 from heatledger.scale.numbering import number_rows
-from heatledger.scale.scratch import materialize
+from heatledger.scale.scratch import materialize, scratch_scope
 from heatledger.scale.skew import lookup
 from heatledger.schemas import READING_KEY
 
@@ -37,16 +37,19 @@ class MergeResult(NamedTuple):
     days_rewritten: set[str]
 
 
+@scratch_scope()
 def append_new(records: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -> MergeResult:
     """Add the clean readings whose device and time are not stored yet."""
     return merge_readings(_admitted(records, store, rules), store, Override.NEVER)
 
 
+@scratch_scope()
 def upsert(records: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -> MergeResult:
     """Add the new readings and give every stored copy of the others the feed's temperature and location."""
     return merge_readings(_admitted(records, store, rules), store, Override.IF_DIFFERENT)
 
 
+@scratch_scope()
 def reload_period(records: DataFrame, store: Store, first: date, last: date, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the days from ``first`` to ``last``, inclusive, by what the feed has for them."""
     in_period = _admitted(records, store, rules, only=f"date(noted_date) BETWEEN '{first}' AND '{last}'")

@@ -47,11 +47,12 @@ class Store:
 
     def commit(self, rows: DataFrame | None = None, replacing: Iterable[str] = (), **notes: Any) -> None:
         """Drop the days ``replacing`` and add ``rows``. One row that breaks a constraint fails the whole change."""
-        self.readings.commit(None if rows is None else _constrained(rows), replacing, **notes)
-        self.refresh_views()
+        written = [] if rows is None else self.readings.stage(_constrained(rows))
+        self.publish(written, replacing, **notes)
 
-    def refresh_views(self) -> None:
-        """Point the views, if this handle serves them, at the current version."""
+    def publish(self, staged: list[str], replacing: Iterable[str], **notes: Any) -> None:
+        """The second half of :meth:`commit`, for a job that stages and checks its own folders."""
+        self.readings.publish(self.readings.folders_outside(replacing) + staged, **notes)
         if self._serves_views:
             self.serve_views()
 

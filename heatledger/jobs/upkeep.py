@@ -30,8 +30,7 @@ def compact(store: Store, first: date = date.min, last: date = date.max) -> Data
     expected, found = before.count(), after.selectExpr("coalesce(sum(copies), 0)").first()[0]
     if found != expected:
         raise RuntimeError(f"The compacted files account for {found} of {expected} rows")
-    table.publish(table.folders_outside(days) + folders)
-    store.refresh_views()
+    store.publish(folders, replacing=days)
     return after.drop("source_no")
 
 

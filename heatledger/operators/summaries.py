@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 from heatledger.functions.columns import Expression, named, with_columns
 from heatledger.functions.decimals import EXACT_SUM, exact_sum, mean_hundredths, sum_of_sums
+from heatledger.operators.views import Views
 from heatledger.schemas import DAILY_VIEW, DEVICE_VIEW, HOURLY_VIEW
 
 SUMMARY_SCHEMA = f"readings bigint, temp_sum {EXACT_SUM}, temp_min double, temp_max double"
@@ -79,3 +80,16 @@ def view_figures(summaries: DataFrame) -> DataFrame:
     """The rounded figures of :func:`view_summaries`."""
     figures = summaries.select("view_name", "item", "readings", *rounded_figures())
     return figures.select("view_name", "item", "readings", "temp_media", "temp_max", "temp_min")
+
+
+def views_from_figures(figures: DataFrame) -> Views:
+    """The three views from :func:`view_figures`, so that a dashboard need not scan the readings."""
+
+    def view(name: str, *columns: str) -> DataFrame:
+        return figures.where(f"view_name = '{name}'").selectExpr(*columns)
+
+    return Views(
+        devices=view(DEVICE_VIEW, "item AS device_id", "temp_media AS avg_temp", "readings AS total_leituras"),
+        hours=view(HOURLY_VIEW, "try_cast(item AS int) AS hora", "readings AS contagem", "temp_media"),
+        days=view(DAILY_VIEW, "try_cast(item AS date) AS data", "temp_max", "temp_min", "temp_media"),
+    )

@@ -1,22 +1,39 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatledger.sources.files import Folder
+from heatledger.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the session's checkpoint folder; it is removed when Spark exits."""
-    folder = Folder(spark, f"{_checkpoint_root(spark)}/heatledger-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    """Make a new folder in the session's checkpoint folder. It lasts as long as its scope, or else as Spark."""
+    folder = TemporaryFolder(spark, _checkpoint_root(spark))
+    _made_in_scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within, for a job or batch that leaves its results in tables."""
+    folders: list[TemporaryFolder] = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them to scratch storage and read them back.
 

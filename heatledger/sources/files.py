@@ -19,8 +19,8 @@ class Folder:
         return self._system.exists(self._location)
 
     def require(self) -> str:
-        """Return the path, or raise FileNotFoundError if nothing lies there."""
-        if not self.exists():
+        """Return the path, which may be a glob, or raise FileNotFoundError if nothing lies there."""
+        if not self._system.globStatus(self._location):
             raise FileNotFoundError(f"No such source: {self.path}")
         return self.path
 
@@ -30,13 +30,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when Spark exits."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._hadoop_path(self._location, name))
@@ -56,3 +49,17 @@ class Folder:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made here under a new name, and removed when Spark exits at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/heatledger-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

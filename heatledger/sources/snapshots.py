@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heatledger.scale.scratch import materialize
+from heatledger.scale.scratch import materialize, scratch_scope
 from heatledger.sources.files import Folder
 
 
@@ -118,6 +118,7 @@ class Table:
         """Replace all rows as one change."""
         self.commit(rows, self.partitions, **notes)
 
+    @scratch_scope()
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Replace each partition that ``rows`` touch by ``combine`` of its old and new rows."""
         if self.layout.partition_sql and not self.is_empty:

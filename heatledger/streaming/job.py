@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heatledger.functions.clock import from_micros, to_micros
 from heatledger.jobs.store import Store
+from heatledger.scale.scratch import scratch_scope
 from heatledger.sources.files import Folder
 from heatledger.sources.snapshots import Table
 
@@ -60,11 +61,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def pending_state(self) -> DataFrame | None:
-        """The ``key`` and ``value`` rows that the query still holds back; None before its first batch."""
+        """The ``key`` and ``value`` rows held back after the last finished batch; None before the first."""
         if not any(name.isdigit() for name in Folder(self.store.spark, f"{self.checkpoint}/commits").names()):
             return None
         return self.store.spark.read.format("statestore").load(self.checkpoint)
 
+    @scratch_scope()
     def _apply_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         """Spark turns adaptive execution off in a query's session, but the writes are plain batch jobs."""
         conf, setting = batch.sparkSession.conf, "spark.sql.adaptive.enabled"

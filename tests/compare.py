@@ -41,9 +41,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, folder: str, at_least: int = 0) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, folder: str, at_least: int = 0) -> None:
     """Fail unless DuckDB gives the same columns, types and rows, and ``at_least`` that many."""
-    found, expected = actual.toArrow(), connect(folder).sql(statement).to_arrow_table()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = connect(folder).sql(statement).to_arrow_table()
     assert len(expected) >= at_least
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types, f"{found.schema.types} != {expected.schema.types}"

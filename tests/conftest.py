@@ -5,10 +5,9 @@ import os
 import pytest
 
 from heatledger.jobs.store import Store
-from heatledger.scale.skew import GROUP_ROWS_SETTING
 from heatledger.session import build_session
 from tests import odd_data
-from tests.sessions import settings
+from tests.sessions import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +26,8 @@ def spark():
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths meant for huge ones: groups are crowded and nothing is broadcast."""
-    with settings(spark, {GROUP_ROWS_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Make small tables take the paths meant for huge ones."""
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

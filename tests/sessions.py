@@ -2,6 +2,11 @@
 
 from contextlib import contextmanager
 
+from heatledger.scale.skew import GROUP_ROWS_SETTING
+
+# Under these settings small tables take the paths meant for huge ones: groups are crowded and nothing is broadcast.
+AS_IF_HUGE = {GROUP_ROWS_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def settings(spark, changes):

@@ -21,6 +21,7 @@ def test_life_of_a_store(spark, tmp_path, capsys):
     run(capsys, "upsert", second, store, "--date-format", "yyyy/MM/dd HH:mm")
     assert "|A|31.0|1|" in run(capsys, "view", store, "avg_temp_por_dispositivo")
     assert "|peak_hour|09h|" in run(capsys, "dashboard", store)
+    assert run(capsys, "dashboard", store, "--summaries") == run(capsys, "dashboard", store)
     selection = ["--device", "A", "--period", "2018-12-09", "2018-12-31"]
     assert "|2|31.0|90.0|90.0|" in run(capsys, "dashboard", store, *selection)
     assert "|A|2018-12-08|archive|" in run(capsys, "archive", store, "--before", "2018-12-09")

@@ -11,6 +11,7 @@ from heatledger.scale.components import component_roots
 from heatledger.scale.numbering import number_rows
 from heatledger.scale.series import Series
 from heatledger.scale.skew import lookup
+from heatledger.sources.files import Folder
 from tests.compare import assert_same_rows, rows_of
 from tests.sessions import settings
 
@@ -77,6 +78,16 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert folder.startswith(spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_scope_removes_its_own_scratch_only(spark):
+    before = scratch.scratch_folder(spark)
+    with scratch.scratch_scope():
+        outer = scratch.scratch_folder(spark)
+        with scratch.scratch_scope():
+            inner = scratch.scratch_folder(spark)
+        assert [Folder(spark, path).exists() for path in (before, outer, inner)] == [True, True, False]
+    assert [Folder(spark, path).exists() for path in (before, outer)] == [True, False]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
