@@ -4,7 +4,8 @@ The library itself accepts any session: no result depends on the session's time
 zone, locale or ANSI mode.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,9 +29,25 @@ LOCAL_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master`` the cluster is whatever spark-submit names."""
     chosen = dict(SETTINGS)
     if master:
         chosen |= {"spark.master": master, **(LOCAL_SETTINGS if master.startswith("local") else {})}
-    return SparkSession.builder.appName("heatledger").config(map={**chosen, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("heatledger").config(map={**chosen, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    previous = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -81,7 +81,7 @@ class DeviceSessions(StreamJob):
 
     name = "device_sessions"
     # Each task merges its own messages into sessions first, so a flooding sender shuffles next to nothing.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    query_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def __init__(self, store: Store, gap: int = 6 * HOUR, disorder: int = 10 * MINUTE):
         super().__init__(store)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from heatledger.functions.clock import from_micros, to_micros
 from heatledger.jobs.store import Store
 from heatledger.scale.scratch import scratch_scope
+from heatledger.session import settings
 from heatledger.sources.files import Folder
 from heatledger.sources.snapshots import Table
 
@@ -23,7 +24,7 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
-    settings: ClassVar[Mapping[str, str]] = {}
+    query_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, store: Store):
         self.store = store
@@ -43,18 +44,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: with a batch ``every`` interval such as ``1 minute``, or until caught up."""
-        spark = stream.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self._apply_adaptively).trigger(**trigger)
         # A query copies the session's settings as it starts, so the job's own need not outlast that moment.
-        previous = {key: spark.conf.get(key) for key in self.settings}
-        try:
-            for key, value in self.settings.items():
-                spark.conf.set(key, value)
+        with settings(stream.sparkSession, self.query_settings):
             return writer.start(checkpointLocation=self.checkpoint)
-        finally:
-            for key, value in previous.items():
-                spark.conf.set(key, value)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
@@ -69,13 +63,9 @@ class StreamJob(ABC):
     @scratch_scope()
     def _apply_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         """Spark turns adaptive execution off in a query's session, but the writes are plain batch jobs."""
-        conf, setting = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
-        previous = conf.get(setting)
-        conf.set(setting, self.store.spark.conf.get(setting))
-        try:
+        adaptive = "spark.sql.adaptive.enabled"
+        with settings(batch.sparkSession, {adaptive: self.store.spark.conf.get(adaptive)}):
             self.apply(batch, batch_id)
-        finally:
-            conf.set(setting, previous)
 
 
 def lacks(table: Table, batch_id: int) -> bool:

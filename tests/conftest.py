@@ -5,9 +5,8 @@ import os
 import pytest
 
 from heatledger.jobs.store import Store
-from heatledger.session import build_session
+from heatledger.session import build_session, settings
 from tests import odd_data
-from tests.sessions import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +26,7 @@ def spark():
 @pytest.fixture
 def as_if_huge(spark):
     """Make small tables take the paths meant for huge ones."""
-    with settings(spark, AS_IF_HUGE):
+    with settings(spark, odd_data.AS_IF_HUGE):
         yield
 
 

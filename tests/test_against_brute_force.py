@@ -12,10 +12,10 @@ from heatledger.operators import clipping, peers, thinning, trends
 from heatledger.operators.name_matching import match_unregistered
 from heatledger.plans import fleet, sql
 from heatledger.schemas import TEMPERATURE_READINGS
+from heatledger.session import settings
 from heatledger.sources import tables
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
-from tests.sessions import settings
 
 START = datetime(2024, 3, 1)
 ONE_DAY = timedelta(days=1)

@@ -7,12 +7,12 @@ import pytest
 
 from heatledger.plans import feed
 from heatledger.schemas import READING_COLUMNS
+from heatledger.session import settings
 from heatledger.sources import tables
 from heatledger.sources.exports import conform_exports, read_export_folder
 from heatledger.sources.feed_csv import read_feed
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
-from tests.sessions import settings
 
 HEADER = ["id", "room_id/id", "noted_date", "temp", "out/in"]
 

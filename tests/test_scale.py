@@ -11,9 +11,9 @@ from heatledger.scale.components import component_roots
 from heatledger.scale.numbering import number_rows
 from heatledger.scale.series import Series
 from heatledger.scale.skew import lookup
+from heatledger.session import settings
 from heatledger.sources.files import Folder
 from tests.compare import assert_same_rows, rows_of
-from tests.sessions import settings
 
 POINTS = "key string, position bigint, label int"
 
