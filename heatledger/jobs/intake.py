@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from heatledger.functions.columns import with_columns
 from heatledger.jobs.store import Store
-from heatledger.operators.cleaning import DEFAULT_RULES, Rules, fold_defects, judge, keep_first, report_from_groups
+from heatledger.operators.cleaning import DEFAULT_RULES, Rules, classify, fold_defects, keep_first, report_from_groups
 from heatledger.schemas import MAX_NAME_LENGTH, READING_COLUMNS
 from heatledger.sources.snapshots import Layout, Table
 
@@ -40,8 +40,8 @@ def triage(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     all missing records together, and all outliers.
     """
     absent = {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL_COLUMNS.items() if name not in records.columns}
-    judged = judge(with_columns(records, **absent).select("seq_no", *READING_COLUMNS, *_OPTIONAL_COLUMNS), rules)
-    return keep_first(fold_defects(judged), keys=("noted_date", "device_id", "defect", "malformed_text"))
+    typed = classify(with_columns(records, **absent).select("seq_no", *READING_COLUMNS, *_OPTIONAL_COLUMNS), rules)
+    return keep_first(fold_defects(typed), keys=("noted_date", "device_id", "defect", "malformed_text"))
 
 
 def to_set_aside(groups: DataFrame) -> DataFrame:

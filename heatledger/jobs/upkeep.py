@@ -39,7 +39,8 @@ def archive_before(store: Store, cutoff: date) -> None:
 
     The archive is written first, but counts only from the commit that drops the
     readings, which names its version. A stopped run therefore loses and doubles
-    nothing. Readings that arrive late for an archived day are added to its row.
+    nothing. Readings that arrive late for an archived day are added to its row;
+    they can no longer be told from resent ones, so archive only days that have settled.
     """
     days = store.days_between(date.min, cutoff - timedelta(days=1))
     if not days:

@@ -47,7 +47,7 @@ class Rules:
 DEFAULT_RULES = Rules()
 
 
-def judge(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def classify(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Type the four fields and add ``defect``: missing, outlier, or null for an acceptable record."""
     typed = computed_once(
         records,
@@ -63,7 +63,7 @@ def judge(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def acceptable(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The typed records that are neither missing nor outliers, duplicates included."""
-    return judge(records, rules).where("defect IS NULL").drop("defect")
+    return classify(records, rules).where("defect IS NULL").drop("defect")
 
 
 def keep_first(rows: DataFrame, order: str = "seq_no", keys: Sequence[str] = READING_KEY) -> DataFrame:
@@ -88,9 +88,9 @@ def clean(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return keep_first(acceptable(records, rules).select("seq_no", *READING_COLUMNS)).drop("copies")
 
 
-def fold_defects(judged: DataFrame) -> DataFrame:
+def fold_defects(typed: DataFrame) -> DataFrame:
     """Clear the key of defective rows, so that grouping by key and defect folds them into two groups."""
-    return with_columns(judged, **{key: f"if(defect IS NULL, {key}, NULL)" for key in READING_KEY})
+    return with_columns(typed, **{key: f"if(defect IS NULL, {key}, NULL)" for key in READING_KEY})
 
 
 def report_from_groups(groups: DataFrame) -> DataFrame:
@@ -101,13 +101,13 @@ def report_from_groups(groups: DataFrame) -> DataFrame:
 
 def report(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: the records per outcome, and the percentage that survives (null without records)."""
-    groups = fold_defects(judge(records, rules)).groupBy("defect", *READING_KEY).agg(*named(copies="count(*)"))
+    groups = fold_defects(classify(records, rules)).groupBy("defect", *READING_KEY).agg(*named(copies="count(*)"))
     return report_from_groups(groups)
 
 
 def report_by_device(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cleaning report per sender; records without a name count under a null ``device_id``."""
-    groups = judge(records, rules).groupBy("defect", *READING_KEY).agg(
+    groups = classify(records, rules).groupBy("defect", *READING_KEY).agg(
         *named(copies="count(*)", unlocated="min_by(location IS NULL, seq_no)")
     )
     counts = named(**_OUTCOME_COUNTS, unlocated_rows="count_if(defect IS NULL AND unlocated)")
@@ -121,14 +121,14 @@ def rejects(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     feed's column name. For a duplicate, ``kept_seq_no`` names the record kept instead.
     """
     received = "struct(device_id AS room_id, noted_date, temp, location AS out_in) AS received"
-    judged = judge(records.selectExpr("seq_no", *READING_COLUMNS, received), rules)
-    per_key = fold_defects(judged).groupBy(*READING_KEY).agg(*named(kept_seq_no="min(seq_no)", copies="count(*)"))
+    typed = classify(records.selectExpr("seq_no", *READING_COLUMNS, received), rules)
+    per_key = fold_defects(typed).groupBy(*READING_KEY).agg(*named(kept_seq_no="min(seq_no)", copies="count(*)"))
     repeated = materialize(per_key.where("copies > 1"))
     bad_field = """CASE
         WHEN device_id IS NULL THEN 'room_id'
         WHEN noted_date IS NULL THEN 'noted_date'
         WHEN defect IS NOT NULL THEN 'temp' END AS bad_field"""
-    labelled = fold_defects(judged.selectExpr("seq_no", "received", "defect", *READING_KEY, bad_field))
+    labelled = fold_defects(typed.selectExpr("seq_no", "received", "defect", *READING_KEY, bad_field))
     return (
         lookup(labelled, repeated, READING_KEY, row_counts="copies")
         .where("defect IS NOT NULL OR seq_no != kept_seq_no")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named, with_columns
 from heatledger.functions.parsing import parse_name
-from heatledger.operators.cleaning import DEFAULT_RULES, Rules, judge
+from heatledger.operators.cleaning import DEFAULT_RULES, Rules, classify
 from heatledger.operators.summaries import summarise
 
 # A HyperLogLog sketch of 2^16 registers takes 64 KB and has a standard error of 0.4%.
@@ -19,7 +19,7 @@ def cleaning_estimate(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """One row: exact counts of missing and outlier records, and estimates of duplicates and valid ones."""
     keys = f"hll_sketch_agg(if(defect IS NULL, xxhash64(device_id, noted_date), NULL), {_SKETCH_BITS})"
     valid = f"least(hll_sketch_estimate({keys}), count_if(defect IS NULL))"
-    return judge(records, rules).agg(*named(
+    return classify(records, rules).agg(*named(
         raw_rows="count(*)",
         missing_rows="count_if(defect = 'missing')",
         outlier_rows="count_if(defect = 'outlier')",

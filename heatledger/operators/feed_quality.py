@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from heatledger.functions import parsing
 from heatledger.functions.clock import DAY, HOUR, SECOND, micros_between
 from heatledger.functions.columns import computed_once, named
-from heatledger.operators.cleaning import DEFAULT_RULES, Rules, acceptable, judge
+from heatledger.operators.cleaning import DEFAULT_RULES, Rules, acceptable, classify
 from heatledger.scale.quantiles import quantile, rank_values
 from heatledger.scale.scratch import materialize
 from heatledger.scale.series import Series
@@ -68,7 +68,8 @@ def limit_sensitivity(
             coalesce(sum({passing}), 0) - count({kept}) AS duplicate_rows,
             count({kept}) AS valid_rows,
             avg({kept}) AS temp_mean)""")
-    keys = judge(records, rules).where("defect IS DISTINCT FROM 'missing'").groupBy(*READING_KEY).agg(*named(**per_key))
+    complete = classify(records, rules).where("defect IS DISTINCT FROM 'missing'")
+    keys = complete.groupBy(*READING_KEY).agg(*named(**per_key))
     return keys.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").selectExpr("inline(outcomes)")
 
 
@@ -122,7 +123,7 @@ def audit_exports(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Files are compared by their SHA-256 digest.
     """
     digested = computed_once(files.select("file_id", "content"), digest="unhex(sha2(nullif(content, ''), 256))")
-    records = judge(explode_exports(digested), rules)
+    records = classify(explode_exports(digested), rules)
     audited = materialize(records.groupBy("file_id", "digest", "absent_columns").agg(*named(
         records="count_if(record_no > 0)",
         malformed_records="count_if(malformed)",

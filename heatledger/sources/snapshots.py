@@ -146,7 +146,7 @@ class Table:
         self.current = snapshot
 
     def unused_folders(self) -> list[str]:
-        """Paths that only older versions or stopped writes use, for a retention policy to remove."""
+        """Paths outside the current version. They may be removed once no reader or writer is still at work."""
         data = f"{self.path}/data"
         written = [
             f"{write_id}/{entry}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from heatledger.functions.clock import HOUR, micros_between
 from heatledger.functions.columns import named, with_columns
 from heatledger.jobs.store import Store
-from heatledger.operators.cleaning import DEFAULT_RULES, Rules, judge, keep_first
+from heatledger.operators.cleaning import DEFAULT_RULES, Rules, classify, keep_first
 from heatledger.operators.summaries import rounded_figures, summarise
 from heatledger.scale.scratch import materialize
 from heatledger.sources.snapshots import Layout
@@ -69,8 +69,8 @@ class DailyClose(StreamJob):
 
     def _timed(self, batch: DataFrame, closed_before: str) -> DataFrame:
         """The typed records with their ``timing``, which is null unless they are acceptable."""
-        judged = judge(batch, self.rules).withColumn("lead", micros_between("received_at", "noted_date"))
-        return with_columns(judged, timing=f"""CASE
+        typed = classify(batch, self.rules).withColumn("lead", micros_between("received_at", "noted_date"))
+        return with_columns(typed, timing=f"""CASE
             WHEN defect IS NOT NULL THEN NULL
             WHEN date(noted_date) < greatest(date(received_at) - {self.grace_days}, DATE '{closed_before}') THEN 'late'
             WHEN lead > {self.max_lead} THEN 'early'

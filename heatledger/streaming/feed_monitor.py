@@ -7,7 +7,7 @@ from heatledger.functions.clock import HOUR, MINUTE, from_micros, hour_start
 from heatledger.functions.columns import named
 from heatledger.functions.parsing import parse_name
 from heatledger.jobs.store import Store
-from heatledger.operators.cleaning import DEFAULT_RULES, Rules, fold_defects, judge
+from heatledger.operators.cleaning import DEFAULT_RULES, Rules, classify, fold_defects
 from heatledger.scale.scratch import materialize
 from heatledger.schemas import READING_KEY
 from heatledger.sources.snapshots import Layout
@@ -38,8 +38,8 @@ class HourlyCleaningReport(StreamJob):
         self.claims = store.table(f"{self.name}_claims", _CLAIMS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        judged = fold_defects(judge(batch, self.rules)).withColumn("hour_start", hour_start("received_at"))
-        per_hour = judged.groupBy(*READING_KEY, "defect", "hour_start")
+        typed = fold_defects(classify(batch, self.rules)).withColumn("hour_start", hour_start("received_at"))
+        per_hour = typed.groupBy(*READING_KEY, "defect", "hour_start")
         groups = materialize(per_hour.agg(*named(seq_no="min(seq_no)", copies="count(*)")))
         claims = groups.where("defect IS NULL").select(*READING_KEY, "seq_no", "hour_start")
         # The counts compare with the claims before this batch, so they are committed first.

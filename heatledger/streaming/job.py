@@ -70,7 +70,10 @@ class StreamJob(ABC):
 
 def lacks(table: Table, batch_id: int) -> bool:
     """Whether a table has yet to commit a batch, which it does with the note ``batch``."""
-    return table.note("batch", -1) < batch_id
+    committed = table.note("batch", -1)
+    if committed > batch_id:
+        raise RuntimeError(f"{table.path} is ahead of the stream, whose checkpoint must have been lost or replaced")
+    return committed < batch_id
 
 
 def to_event_time(time: str) -> Column:

@@ -86,8 +86,8 @@ class LatestReadings(StreamJob):
         return acceptable(stream, self.rules).where(micros_between("received_at", "noted_date") <= self.max_lead)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.latest, batch_id):
-            self.latest.merge(batch, _latest_per_device, batch=batch_id)
+        # A maximum does not care how often or in which order it sees a row.
+        self.latest.merge(batch, _latest_per_device)
 
     def read(self) -> DataFrame:
         """Per device the reading with the latest time, the lowest ``seq_no`` on ties."""

@@ -162,6 +162,13 @@ def test_a_batch_delivered_again_counts_once(frame, store):
     assert {row.readings for row in job.read().collect()} == {2}
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(frame, store):
+    batch, job = frame([(1, "A", at(0), 20.0, None)], TEMPERATURE_READINGS), DashboardViews(store)
+    job.apply(batch, 5)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        job.apply(batch, 0)
+
+
 def test_sliding_means_count_late_rows_in_three_windows(spark, frame, tmp_path):
     new_job = partial(SiteSlidingMeans, devices=frame([("A", 1), ("B", None)], DEVICES))
     inbox = Inbox(spark, tmp_path, new_job, TEMPERATURE_READINGS, tables.watch_readings)
