@@ -16,7 +16,7 @@ from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules
 from heatledger.scale.numbering import number_rows
 from heatledger.scale.scratch import materialize, scratch_scope
-from heatledger.scale.skew import lookup
+from heatledger.scale.skew import lookup, narrowed_to
 from heatledger.schemas import READING_KEY
 
 _VALUES = "struct(temp, location, source_no)"
@@ -60,8 +60,9 @@ def reload_period(records: DataFrame, store: Store, first: date, last: date, rul
 def merge_readings(incoming: DataFrame, store: Store, override: Override) -> MergeResult:
     """Merge materialized, storable rows of :func:`intake.triage`; new ids continue in ``seq_no`` order."""
     table = store.readings
+    stored = narrowed_to(table.read(table.partitions_of(incoming)), incoming, READING_KEY)
     # A key may be stored any number of times. Its lowest and highest copy show whether any must change.
-    held = table.read(table.partitions_of(incoming)).groupBy(*READING_KEY).agg(
+    held = stored.groupBy(*READING_KEY).agg(
         *named(held="count(*)", lowest=f"min({_VALUES})", highest=f"max({_VALUES})")
     )
     corrects = " OR ".join(override.value.format(stored=copy) for copy in ("lowest", "highest"))

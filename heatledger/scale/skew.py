@@ -61,7 +61,7 @@ def lookup(
     ``rows`` only once if the table's column ``row_counts`` already counts them.
     """
     keys = list(keys)
-    if _size_in_bytes(table) <= _broadcast_threshold(rows.sparkSession):
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if row_counts:
         crowds = _crowds_among(table.select(*keys, *named(crowd_rows=row_counts)), max_group_rows(rows.sparkSession))
@@ -82,6 +82,15 @@ def lookup(
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose key occurs in ``wanted``: only those if the keys fit a broadcast, else all.
+
+    This lets a small batch meet a large table without shuffling the table.
+    """
+    wanted = wanted.select(*keys)
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if _fits_broadcast(wanted) else rows
+
+
 def _crowds_among(sizes: DataFrame, limit: int) -> Crowds | None:
     """Fix the list of groups whose ``crowd_rows`` exceed the limit; a short list is marked for broadcast.
 
@@ -104,12 +113,12 @@ def _crowds_among(sizes: DataFrame, limit: int) -> Crowds | None:
     return Crowds(groups, limit)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The table's size in memory; columns of varying width are measured as text."""
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size in memory is within the session's threshold; varying widths are measured as text."""
     varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "struct", "array", "map"))]
     lengths = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
     row_size = " + ".join([str(16 * len(table.columns)), *lengths])
-    return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= _broadcast_threshold(table.sparkSession)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from heatledger.jobs import merge, rollups, upkeep
+from heatledger.jobs import intake, merge, rollups, upkeep
 from heatledger.jobs.store import Store
 from heatledger.operators.summaries import view_figures, view_summaries
 from heatledger.schemas import TEMPERATURE_READINGS
@@ -61,6 +61,7 @@ def test_append_adds_new_readings_once_or_not_at_all(filled, feed):
     assert merge.append_new(feed, reopened(filled)) == (2, set())
     assert merge.append_new(feed, reopened(filled)) == (0, set())
     assert_same_rows(reopened(filled).read(), STORED + NEW)
+    assert [row.device_id for row in intake.set_aside_table(filled).read().collect()] == ["x" * 51]
 
 
 def test_append_to_an_absent_store_numbers_from_one(store, feed):
@@ -82,6 +83,12 @@ def test_upsert_corrects_every_copy_and_rewrites_only_those_days(filled, feed):
     assert merge.upsert(feed, filled) == (0, set())
 
 
+def test_upsert_corrects_a_flood_of_copies_without_broadcasting(store, frame, feed, as_if_huge):
+    store.adopt(frame([(number, "A", noon(1), number / 10, None) for number in range(300)], TEMPERATURE_READINGS))
+    assert merge.upsert(feed, store) == (4, {"2024-03-01"})
+    assert_same_rows(store.read(["2024-03-01"]), [(number, "A", noon(1), 20.0, "In") for number in range(300)])
+
+
 def test_reload_empties_days_for_which_the_feed_has_nothing(filled, frame):
     for _ in range(2):
         merge.reload_period(frame(FEED[:-1], RECORDS), filled, date(2024, 3, 2), date(2024, 3, 3))

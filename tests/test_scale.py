@@ -10,7 +10,7 @@ from heatledger.scale import scratch
 from heatledger.scale.components import component_roots
 from heatledger.scale.numbering import number_rows
 from heatledger.scale.series import Series
-from heatledger.scale.skew import lookup
+from heatledger.scale.skew import DEFAULT_GROUP_ROWS, find_crowds, lookup
 from heatledger.session import settings
 from heatledger.sources.files import Folder
 from tests.compare import assert_same_rows, rows_of
@@ -35,6 +35,19 @@ def test_a_burst_is_cut_until_every_slice_fits(frame, as_if_huge):
     assert slices.where("key = 'calm'").count() == 1
 
 
+def test_estimated_sizes_balance_a_device_with_a_third_of_the_rows(spark):
+    rows = spark.range(0, 1_500_000, 1, 4).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id * id AS position")
+    series = Series.of(rows, ["key"], "position")
+    sizes = series.rows.groupBy(*series.slice_keys).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 1.2 * DEFAULT_GROUP_ROWS and total == 1_500_000
+
+
+def test_a_list_of_crowds_too_long_to_broadcast_is_kept_whole(spark, as_if_huge):
+    crowds = find_crowds(spark.range(0, 41 * 25_000, 1, 4).selectExpr("id div 41 AS key"), ["key"])
+    assert crowds.groups.count() == 25_000
+
+
 def test_copies_of_one_position_are_folded_instead_of_cut(frame, as_if_huge):
     rows = [("hot", 7, 0)] * 300 + [("hot", position, 0) for position in range(10)]
     assert Series.of(frame(rows, POINTS), ["key"], "position").flooded
