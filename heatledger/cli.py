@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.jobs import intake, load, merge, rollups, upkeep
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.command(build_session(args.master), args)
-    except (FileNotFoundError, ConnectionError, ValueError) as error:
+    except (FileNotFoundError, ConnectionError, ValueError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Options for watching a folder. By default Spark would ignore a file stamped a week before the newest one.
+WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Folder:
     """A path on the Hadoop file system that the session uses for it."""

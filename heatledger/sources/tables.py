@@ -6,6 +6,7 @@ Schemas are declared, so no job is spent on inferring them.
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger import schemas
+from heatledger.sources.files import WATCH_OPTIONS, Folder
 
 
 def raw_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +60,7 @@ def watch_readings(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def _watch(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+    return spark.readStream.schema(schema).options(**WATCH_OPTIONS).parquet(Folder(spark, inbox).require())
 
 
 def _read(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs on hand-made waves. Every wave is taken by a new job that resumes from disk."""
 
+import os
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -72,12 +73,13 @@ def test_feed_load_lets_a_lower_number_win_in_a_later_batch(spark, tmp_path):
 
 def test_export_load_takes_each_file_once(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, ExportLoad, watch=watch_export_folder)
-    # Made-up exports: one is sent twice, and one with a lower number comes late.
+    # Made-up exports: one is sent twice, and one with a lower number and an old time stamp comes late.
     first = "device_id,noted_date,temp\nA,10-03-2024 02:00,20\nB,10-03-2024 03:00,21\nB,10-03-2024 04:00,1,5\n"
     (inbox.path / "10.csv").write_text(first)
     assert rows_of(inbox.run().read()) == [(10, 2, 2, at(2), at(3), 41.0)]
     (inbox.path / "11.csv").write_text(first)
     (inbox.path / "9.csv").write_text("temp,room_id/id,noted_date\n30,A,10-03-2024 02:00\n31,A,10-03-2024 02:00\n")
+    os.utime(inbox.path / "9.csv", (86_400, 86_400))
     job = inbox.run(stop_at="readings")
     assert_same_rows(job.read(), [(9, 1, 1, at(2), at(2), 30.0), (10, 1, 1, at(3), at(3), 21.0)])
     assert job.set_aside.read().count() == 2
