@@ -30,6 +30,28 @@ def test_life_of_a_store(spark, tmp_path, capsys):
     assert "|0|" in run(capsys, "sql", store, "SELECT count(*) FROM temperature_readings")
 
 
+def test_exports_then_append_reload_and_compact(spark, tmp_path, capsys):
+    drop, feed, store = tmp_path / "drop", tmp_path / "feed.csv", tmp_path / "store"
+    drop.mkdir()
+    (drop / "1.csv").write_text("temp,noted_date,device_id\n10,08-12-2018 09:30,A\n")
+    feed.write_text(HEADER + "1,A,08-12-2018 09:30,30,In\n2,A,09-12-2018 09:30,20,In\n")
+
+    run(capsys, "load", drop, store, "--exports")
+    run(capsys, "append", tmp_path / "fe*.csv", store)
+    assert "|A|2|15.0|20.0|10.0|" in run(capsys, "refresh", store)
+    run(capsys, "reload", feed, store, "--period", "2018-12-08", "2018-12-08")
+    run(capsys, "compact", store)
+    assert "|A|2|25.0|30.0|20.0|" in run(capsys, "refresh", store)
+
+
+def test_site_windows_need_the_register(spark, odd_folder, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{odd_folder}/temperature_readings.parquet", tmp_path / "inbox")
+    words = ["stream", str(tmp_path / "inbox"), str(tmp_path / "store"), "site_windows"]
+    assert main(words) == 1
+    assert "|2024-" in run(capsys, *words, "--devices", f"{odd_folder}/devices.parquet")
+
+
 def test_a_report_can_be_written(spark, odd_folder, tmp_path, capsys):
     run(capsys, "report", odd_folder, "device_status", "--option", "as_of=1960-01-01", "--output", tmp_path / "out")
     assert {row.status for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {"never"}
