@@ -1,52 +1,84 @@
-"""Read the sensor feed from headed CSV: one file, or a folder of files with the same header."""
+"""Read the sensor feed from headed CSV: one file, or a folder of files with the same header.
+
+Spark's CSV reader either splits files or lets records span lines, and in the second mode an unclosed
+quote swallows the rest of a file. So the feed is read as lines, which any number of tasks can share.
+"""
+
+import csv
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.functions.columns import named
-from heatledger.functions.csv_text import BYTE_ORDER_MARK, split_fields
+from heatledger.functions.columns import Expression, computed_once, named, with_columns
+from heatledger.functions.csv_text import field_text, field_texts, leaves_quote_open, split_fields, without_return
+from heatledger.scale.scratch import materialize
 from heatledger.schemas import HEADER_NAMES
+from heatledger.sources.feed_lines import join_lines
 from heatledger.sources.files import Folder
 
-_MISFIT = "_misfit"
+_MAX_HEADER_LINES = 100
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Return text records: ``seq_no``, the four reading columns and ``malformed_text``.
 
-    ``seq_no`` sorts in input order: by file path, then by place in the file.
-    Columns that the header lacks are null and all others are dropped. A record
-    with more fields than the header has four nulls and its ``malformed_text``.
+    ``seq_no`` sorts in input order: by file path, then by place in the file. Lines end in LF or CRLF,
+    and blank ones are skipped. Columns that the header lacks are null and all others are dropped.
+    A record with more fields than the header, or with a quote that never closes, has four nulls and
+    its ``malformed_text``. An unreadable header, or files with different headers, raise ValueError.
     """
-    Folder(spark, path).require()
-    reader = spark.read.options(
-        header=True,
-        escape='"',
-        multiLine=_has_quoted_line_breaks(spark, path),
-        enforceSchema=False,
-        columnPruning=False,
-        columnNameOfCorruptRecord=_MISFIT,
-    )
-    schema = reader.csv(path).schema
-    header = [name.lstrip(BYTE_ORDER_MARK) for name in schema.names]
-    rows = reader.schema(schema.add(_MISFIT, "string")).csv(path)
-    seq_no = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row)"
-    placed = rows.selectExpr(seq_no, "*").toDF("seq_no", *[f"field_{place}" for place in range(len(header))], _MISFIT)
-    checked = placed.withColumn("malformed_text", F.when(F.size(split_fields(_MISFIT)) > len(header), F.col(_MISFIT)))
-
-    def supplied(names: tuple[str, ...]) -> str:
-        places = [header.index(name) for name in names if name in header]
-        return f"if(malformed_text IS NULL, field_{places[0]}, NULL)" if places else "string(NULL)"
+    lines = spark.read.text(Folder(spark, path).require(), lineSep="\n").select(*named(
+        file_path="_metadata.file_path",
+        split_start="_metadata.file_block_start",
+        row="monotonically_increasing_id()",
+        line="value",
+    ))
+    header_text, header = _header(lines)
+    if _each_line_is_a_record(lines, header_text):
+        records = _as_records(lines).where(F.col("record") != header_text)
+        return _conformed(with_columns(records, seq_no="struct(file_path, split_start, row)"), header)
+    records = _without_headers(_as_records(join_lines(lines, len(header))))
+    return _conformed(with_columns(records, seq_no="struct(file_path, line_no)"), header)
 
-    columns = {column: supplied(names) for column, names in HEADER_NAMES.items()}
-    return checked.select("seq_no", *named(**columns), "malformed_text")
 
+def _as_records(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("record", without_return("line")).where("trim(record) != ''")
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open.
 
-    Spark can split a large file over many tasks only if no record spans lines,
-    so the slower mode is chosen only where the data needs it.
-    """
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return spark.read.text(path).where(f"""contains(value, '"') AND ({quotes}) & 1 = 1""").count() > 0
+def _header(lines: DataFrame) -> tuple[str, list[str]]:
+    """The first line of one of the files, and the names in the header that starts there."""
+    first_lines = [row.record for row in _as_records(lines).select("record").take(_MAX_HEADER_LINES)] or [""]
+    try:
+        return first_lines[0], next(csv.reader((f"{line}\n" for line in first_lines), strict=True))
+    except csv.Error as error:
+        raise ValueError(f"Cannot read the feed's header: {error}") from error
+
+
+def _each_line_is_a_record(lines: DataFrame, header_text: str) -> bool:
+    """Whether no line ends within quotes, and every file has the header in its first line and in no other."""
+    records = _as_records(lines)
+    marked = with_columns(records, is_header=F.col("record") == header_text, opens=leaves_quote_open("record"))
+    splits = marked.groupBy("file_path", "split_start").agg(*named(regular="""NOT any(opens)
+        AND if(split_start = 0, count_if(is_header) = 1 AND min_by(is_header, row), NOT any(is_header))"""))
+    return splits.selectExpr("coalesce(every(regular), true)").first()[0]
+
+
+def _without_headers(records: DataFrame) -> DataFrame:
+    place = ["file_path", "line_no"]
+    headers = materialize(records.groupBy("file_path").agg(*named(line_no="min(line_no)")))
+    names = records.join(headers, place).withColumn("fields", split_fields("record")).select(field_texts("fields"))
+    if len(different := names.distinct().take(2)) > 1:
+        raise ValueError(f"The feed's files differ in their header: {different[0][0]} and {different[1][0]}")
+    return records.join(headers, place, "left_anti")
+
+
+def _conformed(records: DataFrame, header: list[str]) -> DataFrame:
+    split = computed_once(records, fields=split_fields("record"), unclosed=leaves_quote_open("record"))
+    checked = with_columns(split, malformed=f"unclosed OR size(fields) > {len(header)}")
+
+    def supplied(names: tuple[str, ...]) -> Expression:
+        places = [header.index(name) for name in names if name in header]
+        return F.when(~F.col("malformed"), field_text(f"get(fields, {places[0]})")) if places else "string(NULL)"
+
+    columns = {column: supplied(names) for column, names in HEADER_NAMES.items()}
+    return checked.select("seq_no", *named(**columns, malformed_text="if(malformed, record, NULL)"))

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 
 import pytest
 
@@ -15,6 +16,8 @@ from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
 HEADER = ["id", "room_id/id", "noted_date", "temp", "out/in"]
+LINE_BREAKS = ["two\nlines", "plain", "two\rlines", "two\r\nlines", "\n", "a\n\n \nb,\n", '"\n"']
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}
 
 
 def in_order(spark, path, *columns):
@@ -26,13 +29,13 @@ def test_feed_order_follows_paths_and_lines_across_splits(spark, tmp_path):
     for name, size in sizes.items():
         with (gzip.open if name.endswith(".gz") else open)(tmp_path / name, "wt", newline="") as file:
             csv.writer(file).writerows([HEADER, *[["m", name, "", line, ""] for line in range(size)]])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}):
+    with settings(spark, SMALL_SPLITS):
         assert read_feed(spark, str(tmp_path)).rdd.getNumPartitions() > len(sizes)
         found = in_order(spark, tmp_path, "device_id", "temp")
     assert found == [(name, str(line)) for name, size in sizes.items() for line in range(size)]
 
 
-@pytest.mark.parametrize("names", [[" padded ", 'a "b", c', "back\\slash", "#hash", "🌡"], ["two\nlines", "plain"]])
+@pytest.mark.parametrize("names", [[" padded ", 'a "b", c', "back\\slash", "#hash", "🌡"], LINE_BREAKS])
 @pytest.mark.parametrize("encoding, line_end", [("utf-8", "\n"), ("utf-8-sig", "\r\n")])
 def test_feed_fields_arrive_unchanged(spark, tmp_path, names, encoding, line_end):
     with open(tmp_path / "feed.csv", "w", encoding=encoding, newline="") as file:
@@ -50,6 +53,41 @@ def test_feed_records_with_too_many_fields_are_malformed(spark, tmp_path):
     ]
 
 
+def test_stray_quotes_and_line_breaks_leave_a_file_splittable(spark, tmp_path):
+    names = [f'5" pipe {number}' for number in range(4_000)]
+    (tmp_path / "stray.csv").write_text("\n".join(["device_id", *names]))
+    spanning = "across\nsplit borders " * 1_000
+    (tmp_path / "breaks.csv").write_text("\n".join(["device_id", *names, f'"{spanning}"', *names]))
+    with settings(spark, SMALL_SPLITS):
+        for name, expected in {"stray.csv": names, "breaks.csv": [*names, spanning, *names]}.items():
+            records = read_feed(spark, str(tmp_path / name))
+            assert records.selectExpr("spark_partition_id()").distinct().count() > 5
+            assert [row.device_id for row in records.orderBy("seq_no").collect()] == expected
+
+
+def test_unclosed_quotes_swallow_no_sound_record(spark, tmp_path, as_if_huge):
+    chance, unclosed, expected = random.Random(0), 'x,"Lab,01-03-2024 10:00,20,In', []
+    names = ["plain"] * 5 + [*LINE_BREAKS, ",starts with a comma", "\nstarts with a break", 'a "b", c', '"']
+    with open(tmp_path / "feed.csv", "w", newline="") as file:
+        writer = csv.writer(file)
+        writer.writerow(HEADER)
+        for number in range(1_500):
+            if chance.random() < 0.15 or number == 1_499:
+                file.write(f"{unclosed}\r\n")
+                expected.append((None, None, unclosed))
+            else:
+                expected.append((chance.choice(names), chance.choice([str(number), "2\n0"]), None))
+                writer.writerow([chance.choice(["m", "a\nb"]), expected[-1][0], "", expected[-1][1], "In"])
+    with settings(spark, SMALL_SPLITS):
+        assert in_order(spark, tmp_path / "feed.csv", "device_id", "temp", "malformed_text") == expected
+
+
+def test_only_the_first_record_of_a_file_is_its_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\ndevice_id,temp\nA,1\ndevice_id,temp\n")
+    (tmp_path / "b.csv").write_text('"device_id",temp\r\nB,2\r\n')
+    assert in_order(spark, tmp_path, "device_id", "temp") == [("A", "1"), ("device_id", "temp"), ("B", "2")]
+
+
 @pytest.mark.parametrize("content", ["", ",".join(HEADER)])
 def test_feed_without_records(spark, tmp_path, content):
     (tmp_path / "feed.csv").write_text(content)
@@ -75,6 +113,16 @@ def test_an_export_needs_a_number(spark, tmp_path):
         read_export_folder(spark, str(tmp_path)).collect()
 
 
+def test_exports_may_be_dated_but_may_not_share_a_number(spark, tmp_path):
+    for name in ("2024-05-02.csv", "2024-05-01.csv"):
+        (tmp_path / name).write_text(name)
+    found = rows_of(read_export_folder(spark, str(tmp_path)).select("file_id", "content"))
+    assert found == [(20240501, "2024-05-01.csv"), (20240502, "2024-05-02.csv")]
+    (tmp_path / "2024-05-01 again.csv").write_text("temp\n1\n")
+    with pytest.raises(ValueError, match="share the number 20240501"):
+        read_export_folder(spark, str(tmp_path))
+
+
 @pytest.fixture(params=["odd", "sample"])
 def exports(request, spark, odd_folder, data_root):
     folder = odd_folder if request.param == "odd" else f"{data_root}/sf0.01"
