@@ -8,7 +8,7 @@ so a heat wave is normal whereas one room heating up alone is not.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.clock import day_angle
+from heatledger.functions.clock import day_angle, hour_start
 from heatledger.functions.columns import named, with_columns
 from heatledger.operators.sites import sited
 from heatledger.operators.summaries import daily_means
@@ -19,33 +19,74 @@ from heatledger.scale.skew import lookup
 # The median of fewer devices than this would follow a faulty one.
 _MIN_SITE_DEVICES = 3
 
-# No sensor is taken to be more precise than this many degrees.
-_MIN_SPREAD = 0.1
+# No reading, and no day's mean, is taken to be more predictable than this many degrees.
+_MIN_SPREAD, _MIN_DAY_SPREAD = 0.1, 0.25
+
+# No sensor is taken to repeat its last hour more often than this, or one that was always stuck would look normal.
+_MAX_REPEAT_CHANCE = 0.9
+
+_OWN = "OVER (PARTITION BY device_id)"
 
 
 def score_readings(readings: DataFrame, devices: DataFrame, limit: float = 4.0) -> DataFrame:
-    """Per reading: ``expected_temp``, and the ``anomaly_score`` in units of its device's usual deviation."""
+    """Per reading: ``expected_temp``, and the ``anomaly_score`` in standard deviations of its device's behaviour.
+
+    Above ``limit``, ``anomaly_kind`` names the highest of three scores: the reading's own ``deviation``,
+    the ``offset`` of its whole day, which shows drifts and jumps that drown in the noise of single
+    readings, and how unlikely it is that the device stays ``stuck`` on one value for so long.
+    """
     cycles = daily_cycle_fits(readings).select("device_id", "cos_weight", "sin_weight")
     normal = materialize(_expected_days(readings, devices).join(cycles, "device_id", "left"))
 
-    placed = with_columns(readings, day="date(noted_date)", x=day_angle("noted_date"))
-    expected = lookup(placed, normal, ["device_id", "day"]).select("id", "device_id", "noted_date", "temp", *named(
-        expected_temp="expected_mean + coalesce(cos_weight * cos(x) + sin_weight * sin(x), 0)"
+    placed = with_columns(readings, day="date(noted_date)", hour=hour_start("noted_date"), x=day_angle("noted_date"))
+    expected_temp = "expected_mean + coalesce(cos_weight * cos(x) + sin_weight * sin(x), 0)"
+    days = lookup(placed, normal, ["device_id", "day"]).groupBy(*normal.columns).agg(*named(
+        readings="count(*)", error=f"avg(abs(temp - ({expected_temp})))", bias=f"abs(avg(temp - ({expected_temp})))"
+    ))
+    # Medians over days, scaled to a normal distribution's deviation, are not inflated by the faulty days themselves.
+    days = materialize(with_columns(
+        days,
+        spread=f"greatest(median(error) {_OWN} * sqrt(pi() / 2), {_MIN_SPREAD})",
+        day_spread=f"greatest(median(bias) {_OWN} * 1.4826, {_MIN_DAY_SPREAD})",
+    ))
+    flat_hours = materialize(_flat_hours(placed).where(f"stuck > {limit / 2}"))
+
+    judged = lookup(placed, days, ["device_id", "day"], row_counts="readings")
+    judged = with_columns(
+        lookup(judged, flat_hours, ["device_id", "hour"]),
+        expected_temp=expected_temp,
+        worst=f"""greatest(
+            struct(abs(temp - ({expected_temp})) / spread AS score, 'deviation' AS kind),
+            struct(bias / sqrt(day_spread * day_spread + spread * spread / readings) AS score, 'offset' AS kind),
+            struct(coalesce(stuck, 0) AS score, 'stuck' AS kind))""",
+    )
+    return judged.select("id", "device_id", "noted_date", "temp", "expected_temp", *named(
+        anomaly_score="worst.score",
+        is_anomaly=f"worst.score > {limit}",
+        anomaly_kind=f"if(worst.score > {limit}, worst.kind, NULL)",
     ))
 
-    # The mean absolute deviation, scaled to a normal distribution's, is inflated less by the anomalies themselves.
-    spread = f"greatest(avg(abs(temp - expected_temp)) * sqrt(pi() / 2), {_MIN_SPREAD})"
-    spreads = materialize(expected.groupBy("device_id").agg(*named(spread=spread)))
-    score = "abs(temp - expected_temp) / spread"
-    return lookup(expected, spreads, ["device_id"]).select(
-        *expected.columns, *named(anomaly_score=score, is_anomaly=f"{score} > {limit}")
+
+def _flat_hours(readings: DataFrame) -> DataFrame:
+    """Per device and hour, ``stuck``: the normal deviate that is as unlikely as the run of unchanged hours around it.
+
+    The windows see one row per hour, however much a device sends.
+    """
+    in_order = "OVER (PARTITION BY device_id ORDER BY hour)"
+    hours = readings.groupBy("device_id", "hour").agg(*named(only_temp="if(min(temp) = max(temp), min(temp), NULL)"))
+    steps = with_columns(hours, repeats=f"coalesce(only_temp = lag(only_temp) {in_order}, false)")
+    runs = with_columns(
+        steps,
+        run=f"count_if(NOT repeats) {in_order}",
+        chance=f"least((count_if(repeats) {_OWN} + 1) / (count(*) {_OWN} + 2), {_MAX_REPEAT_CHANCE})",
     )
+    repeats = "count_if(repeats) OVER (PARTITION BY device_id, run)"
+    return runs.select("device_id", "hour", *named(stuck=f"sqrt(-2 * ln(chance) * greatest({repeats} - 1, 0))"))
 
 
 def _expected_days(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Per device and day with readings, the ``expected_mean``."""
-    own = "OVER (PARTITION BY device_id)"
-    days = with_columns(daily_means(readings), departure=f"hundredths - median(hundredths) {own}")
+    days = with_columns(daily_means(readings), departure=f"hundredths - median(hundredths) {_OWN}")
     days = materialize(days.join(sited(devices), "device_id", "left"))
 
     # One row per calendar day, so small enough to broadcast; two-place means keep the medians' buffers small.
@@ -57,7 +98,13 @@ def _expected_days(readings: DataFrame, devices: DataFrame) -> DataFrame:
         lookup(days, per_site, ["site_id", "day"]).join(F.broadcast(per_calendar_day), "day"),
         weather="coalesce(site_weather, fleet_weather)",
     )
+    # Changes from day to day show how a device follows the weather, and a drift or a jump hardly disturbs them.
+    in_order = "OVER (PARTITION BY device_id ORDER BY day)"
+    changes = with_columns(
+        exposed, rise=f"departure - lag(departure) {in_order}", push=f"weather - lag(weather) {in_order}"
+    )
     # One imagined day on which device and weather both rose by a degree keeps short histories near 1.
-    sensitivity = f"(sum(departure * weather) {own} + 100 * 100) / (sum(weather * weather) {own} + 100 * 100)"
-    expected_mean = f"(hundredths - departure + {sensitivity} * weather) / 100"
-    return exposed.select("device_id", "day", *named(expected_mean=expected_mean))
+    followed, pushed = (f"(coalesce(sum({name} * push) {_OWN}, 0) + 100 * 100)" for name in ("rise", "push"))
+    explained = with_columns(changes, effect=f"{followed} / {pushed} * weather")
+    expected_mean = f"(median(hundredths - effect) {_OWN} + effect) / 100"
+    return explained.select("device_id", "day", *named(expected_mean=expected_mean))

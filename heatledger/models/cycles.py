@@ -1,46 +1,64 @@
 """Group devices by the shape of their daily temperature cycle.
 
-k-means needs many starts to find a good grouping, and each start would cost many
-passes over all devices. So Spark first condenses the shapes to a grid of at most
-a few thousand weighted cells, on which starts are cheap. Only the best start is
-then iterated to convergence over all devices.
+k-means needs many starts to find a good grouping. They all advance together: each pass is one
+aggregate over all devices, which returns one row per start and cluster.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+import json
+from collections import defaultdict
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, Row
 
 from heatledger.functions.columns import named, with_columns
 from heatledger.scale.scratch import materialize
 
 _BLOCKS = [f"block_{number}" for number in range(6)]
 _SHAPE = f"array({', '.join(_BLOCKS)})"
-_MEAN_SHAPE = f"array({', '.join(f'avg({block})' for block in _BLOCKS)})"
+_CENTRES = "array<array<double>>"
 
 # Shapes that differ by less than this many degrees are the same shape.
-_SAME = 1e-9
+_SAME = 1e-8
+
+# A start has settled once fewer than this share of the devices would change their group.
+_SETTLED_SHARE = 0.005
+
+
+@dataclass
+class _Start:
+    """One run of k-means. Once it is under way, ``centres`` are the means of the groups that ``previous`` defines."""
 
-# Cell widths in degrees. The first merges only equal shapes; the last leaves at most 3^6 cells.
-_CELL_WIDTHS = (_SAME, *[2 ** (step / 2) for step in range(-14, 13)])
-_STARTS = 40
+    number: int
+    centres: list = field(default_factory=list)
+    previous: list = field(default_factory=list)
+    final_cost: float | None = None
 
-# Iteration ends once fewer than this share of the devices would change their group.
-_SETTLED_SHARE = 0.002
+    def advance(self, groups: list[Row], clusters: int) -> None:
+        """Add a centre as k-means++ does while there are too few groups; after that, take one of Lloyd's steps."""
+        founders = [group.founder for group in groups if group.founder]
+        if len(groups if self.centres else []) < clusters and founders:
+            in_use = [self.centres[group.cluster] for group in groups if self.centres]
+            self.previous, self.centres = [], [*in_use, min(founders).shape]
+        elif sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.devices for group in groups):
+            self.final_cost = sum(group.cost for group in groups)
+        else:
+            self.previous, self.centres = self.centres, [group.mean for group in groups]
 
 
-def cluster_cycles(readings: DataFrame, clusters: int = 4, seed: int = 0, max_cells: int = 5_000) -> DataFrame:
+def cluster_cycles(readings: DataFrame, clusters: int = 4, seed: int = 0, starts: int = 20) -> DataFrame:
     """Per device seen in all four-hour blocks: its ``swing``, ``cluster`` and ``distance`` to that cluster's mean."""
     shapes = materialize(_shapes(readings))
-    cells = _grid_cells(shapes, max_cells)
-    if len(cells) == 0:
-        seeds = means = np.zeros((1, len(_BLOCKS)))
-    else:
-        generator = np.random.default_rng(seed)
-        attempts = [_k_means(cells[:, 1:], cells[:, 0], clusters, generator) for _ in range(_STARTS)]
-        seeds, means = _settle(shapes, min(attempts, key=lambda attempt: attempt[0])[1], clusters)
-    return with_columns(shapes, cluster=_nearest(seeds)).select("device_id", *named(
+    runs = unsettled = [_Start(number) for number in range(starts)]
+    while unsettled and (groups := _groups(shapes, unsettled, clusters, seed)):
+        for run in unsettled:
+            run.advance(groups[run.number], clusters)
+        unsettled = [run for run in runs if run.final_cost is None]
+
+    best = min(runs, key=lambda run: run.final_cost or 0)
+    return with_columns(_beside(shapes, [best]), cluster=_nearest("previous", clusters)).select("device_id", *named(
         swing=f"array_max({_SHAPE}) - array_min({_SHAPE})",
         cluster="cluster",
-        distance=f"sqrt({_squared_distances(means)}[cluster])",
+        distance=f"sqrt({_squared_distances('centres', clusters)}[cluster])",
     ))
 
 
@@ -53,69 +71,45 @@ def _shapes(readings: DataFrame) -> DataFrame:
     return with_columns(means.dropna(), **{name: f"{name} - {average}" for name in _BLOCKS})
 
 
-def _grid_cells(shapes: DataFrame, max_cells: int) -> np.ndarray:
-    """Rows of device count and mean shape, on the finest grid with few enough occupied cells."""
-    cell = f"xxhash64({', '.join(f'rint({name} / width)' for name in _BLOCKS)})"
-    on_all_grids = with_columns(shapes, width=f"explode(array({', '.join(f'{width}D' for width in _CELL_WIDTHS)}))")
-    occupied = on_all_grids.groupBy("width").agg(*named(cells=f"approx_count_distinct({cell})")).collect()
-    width = min((grid.width for grid in occupied if grid.cells <= max_cells), default=_CELL_WIDTHS[-1])
-    cells = with_columns(shapes, width=f"{width}D").groupBy(*named(cell=cell)).agg(
-        *named(devices="count(*)", mean=_MEAN_SHAPE)
-    )
-    return np.array([[cell.devices, *cell.mean] for cell in sorted(cells.collect())])
-
-
-def _k_means(points: np.ndarray, weights: np.ndarray, clusters: int, generator) -> tuple[float, np.ndarray]:
-    """One weighted run from a k-means++ start: its cost and centres."""
-    chosen, chances = [], weights
-    while len(chosen) < clusters and chances.sum() > 0:
-        chosen.append(points[generator.choice(len(points), p=chances / chances.sum())])
-        chances = weights * ((points[:, None] - np.array(chosen)) ** 2).sum(axis=2).min(axis=1)
-    centres, cost = np.array(chosen), np.inf
-    while True:
-        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-        previous_cost, cost = cost, weights @ distances.min(axis=1)
-        if cost >= previous_cost:
-            return cost, centres
-        membership = (distances.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        sizes = membership.sum(axis=1, keepdims=True)
-        centres = np.divide(membership @ points, sizes, out=centres.copy(), where=sizes > 0)
-
-
-def _settle(shapes: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iteration over all devices: the centres that define the groups, and the groups' true means.
-
-    While there are too few groups, the device furthest from its centre founds a new one.
+def _groups(shapes: DataFrame, runs: list[_Start], clusters: int, seed: int) -> dict[int, list[Row]]:
+    """One pass: for each start, its groups in the order of their clusters.
+
+    A group's ``founder`` has won a race in which a device's chance is its squared distance from the centres.
     """
-    previous = None
-    while True:
-        groups = with_columns(shapes, cluster=_nearest(centres)).groupBy("cluster").agg(*named(
-            devices="count(*)",
-            moved="count(*)" if previous is None else f"count_if({_nearest(previous)} != cluster)",
-            mean=_MEAN_SHAPE,
-            furthest=f"max(struct(sqrt(array_min({_squared_distances(centres)})) AS distance, {_SHAPE} AS shape))",
-        )).collect()
-        means = np.array([group.mean for group in sorted(groups)])
-        furthest = max(group.furthest for group in groups)
-        if len(groups) < clusters and furthest.distance > 10 * _SAME:
-            previous, centres = None, np.vstack([means, furthest.shape])
-        elif len(groups) < len(centres):
-            previous, centres = None, means
-        elif sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.devices for group in groups):
-            return previous, centres
-        elif np.allclose(means, centres, rtol=0, atol=_SAME):
-            return centres, means
-        else:
-            previous, centres = centres, means
+    placed = with_columns(
+        _beside(shapes, runs),
+        cluster=_nearest("centres", clusters),
+        cost=f"coalesce(array_min({_squared_distances('centres', clusters)}), 1)",
+        luck=f"-ln((shiftrightunsigned(xxhash64(device_id, number, size(centres), {seed}), 12) + 1) / {2**52}D)",
+    )
+    found = placed.groupBy("number", "cluster").agg(*named(
+        devices="count(*)",
+        moved=f"count_if({_nearest('previous', clusters)} IS DISTINCT FROM cluster)",
+        cost="sum(cost)",
+        mean=f"array({', '.join(f'avg({block})' for block in _BLOCKS)})",
+        founder=f"min(if(cost > {_SAME**2}D, struct(luck / cost AS time, {_SHAPE} AS shape), NULL))",
+    ))
+    groups = defaultdict(list)
+    for group in sorted(found.collect()):
+        groups[group.number].append(group)
+    return groups
+
+
+def _beside(shapes: DataFrame, runs: list[_Start]) -> DataFrame:
+    """Each shape once per start. As one constant, the centres change without a change to the generated code."""
+    kind = f"array<struct<number: int, centres: {_CENTRES}, previous: {_CENTRES}>>"
+    return shapes.selectExpr("*", f"inline(from_json('{json.dumps([vars(run) for run in runs])}', '{kind}'))")
+
 
+def _squared_distances(centres: str, clusters: int) -> str:
+    """The squared distance to each centre; null where a start does not have that many yet."""
 
-def _squared_distances(centres: np.ndarray) -> str:
-    def to(centre: list[float]) -> str:
-        return " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(_BLOCKS, centre))
+    def to(cluster: int) -> str:
+        return " + ".join(f"pow({name} - get({centres}, {cluster})[{place}], 2)" for place, name in enumerate(_BLOCKS))
 
-    return f"array({', '.join(map(to, centres.tolist()))})"
+    return f"array({', '.join(map(to, range(clusters)))})"
 
 
-def _nearest(centres: np.ndarray) -> str:
-    distances = _squared_distances(centres)
+def _nearest(centres: str, clusters: int) -> str:
+    distances = _squared_distances(centres, clusters)
     return f"int(array_position({distances}, array_min({distances})) - 1)"

@@ -13,6 +13,7 @@ from heatledger.plans import predictions, sql
 from heatledger.schemas import DEVICES, TEMPERATURE_READINGS
 from heatledger.sources import tables
 from tests.compare import assert_same_rows, connect, rows_of
+from tests.odd_data import write_folder
 
 CUTOFF = "2024-03-05"
 
@@ -112,16 +113,28 @@ def lowest_k_means_cost(shapes, starts=20):
     return min(costs)
 
 
-@pytest.mark.parametrize("data, max_cells", [("odd", 5000), ("large", 5000), ("large", 30)])
-def test_clusters_are_tight_and_settled(spark, odd_folder, large, data, max_cells):
-    folder = odd_folder if data == "odd" else large
+@pytest.fixture
+def many_shapes(tmp_path):
+    """Six thousand devices whose days form no clear groups."""
+    temps = np.random.default_rng(0).normal(30, [1, 1, 2, 3, 2, 1], (6_000, 6)).tolist()
+    rows = [
+        (0, f"d{device}", datetime(2024, 1, 1, 4 * block), temp, None)
+        for device, day in enumerate(temps)
+        for block, temp in enumerate(day)
+    ]
+    return write_folder(tmp_path, temperature_readings=rows)
+
+
+@pytest.mark.parametrize("data", ["odd_folder", "large", "many_shapes"])
+def test_clusters_are_tight_and_settled(request, spark, data):
+    folder = request.getfixturevalue(data)
     blocks = connect(folder).sql(
         "SELECT device_id, hour(noted_date) // 4 AS block, avg(temp) AS mean FROM temperature_readings GROUP BY ALL"
     )
     means = blocks.df().pivot(index="device_id", columns="block", values="mean").dropna()
     shapes = means.sub(means.mean(axis=1), axis=0)
 
-    found = cycles.cluster_cycles(tables.readings(spark, folder), max_cells=max_cells).toPandas().set_index("device_id")
+    found = cycles.cluster_cycles(tables.readings(spark, folder)).toPandas().set_index("device_id")
     assert sorted(found.index) == sorted(shapes.index) and set(found.cluster) == {0, 1, 2, 3}
     found = found.loc[shapes.index]
     distances = np.linalg.norm(shapes.to_numpy()[:, None] - shapes.groupby(found.cluster).mean().to_numpy(), axis=2)
@@ -156,6 +169,29 @@ def test_a_spike_and_a_lone_hot_room_are_anomalies_but_a_heat_wave_is_not(frame)
     assert {row.id for row in scored.where("is_anomaly").collect()} == planted
 
 
+def test_each_kind_of_fault_is_found_with_few_false_alarms(frame):
+    chance, rows, kinds = random.Random(7), [], []
+    weather = [chance.gauss(0, 2) for _ in range(60)]
+    for device in range(12):
+        for hour in range(24 * 60):
+            day = hour // 24
+            temp = 20 + device + weather[day] + 2 * math.sin(hour * math.pi / 12) + chance.gauss(0, 0.4)
+            faults = {
+                "spike": (device == 0 and hour % 97 == 5, temp + chance.choice([-5, 5])),
+                "stuck": (device == 1 and hour % 300 >= 286, rows and rows[-1][3]),
+                "drift": (device == 2 and day >= 40, temp + (hour / 24 - 40) * 0.4),
+                "jump": (device == 3 and day >= 45, temp - 2),
+            }
+            kind, temp = next(((kind, value) for kind, (occurs, value) in faults.items() if occurs), ("none", temp))
+            kinds.append(kind)
+            rows.append((len(rows), f"d{device}", datetime(2024, 1, 1) + timedelta(hours=hour), round(temp, 1), "In"))
+    devices = frame([(f"d{device}", 1) for device in range(12)], DEVICES)
+    scored = anomalies.score_readings(frame(rows, TEMPERATURE_READINGS), devices).orderBy("id").toPandas()
+    flagged = scored.is_anomaly.groupby(kinds).mean()
+    assert flagged["none"] < 0.005 and flagged["drift"] > 0.75
+    assert min(flagged["spike"], flagged["stuck"], flagged["jump"]) > 0.95
+
+
 def test_every_odd_reading_gets_a_score(spark, odd_folder, odd_rows, as_if_huge):
     scores = rows_of(predictions.learned_anomaly_scores(spark, odd_folder).select("id", "anomaly_score"))
     assert sorted(row[0] for row in scores) == sorted(row[0] for row in odd_rows["temperature_readings"])
