@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from heatledger.functions.columns import named, with_columns
 from heatledger.scale.scratch import materialize
-from heatledger.scale.skew import HEADROOM, find_crowds, lookup
+from heatledger.scale.skew import HEADROOM, crowds_in_sample, lookup, sizing_sample
 
 
 @dataclass(frozen=True)
@@ -64,25 +64,11 @@ class Series:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], position: str) -> "Series":
         """Measure the series and slice the long ones. Keys and position must not be null."""
-        series = cls(rows, tuple(keys), position)
-        value = f"double({position})"
-        measures = {
-            "distinct_share": f"approx_count_distinct({value}, 0.1) / count(*)",
-            "lowest": f"min({value})",
-            "highest": f"max({value})",
-        }
-        suspects, limit = rows, None
-        while crowds := find_crowds(suspects, series.slice_keys, limit, **measures):
-            limit = crowds.limit
-            parts = f"ceil(crowd_rows * distinct_share * {HEADROOM} / {limit})"
-            divisible = f"{parts} > 2 AND lowest < highest"
-            to_cut, to_fold = crowds.groups.selectExpr(f"count_if({divisible})", f"count_if(NOT ({divisible}))").first()
-            series = replace(series, flooded=series.flooded or to_fold > 0)
-            if not to_cut:
-                break
-            series = series._cut(crowds.groups.where(divisible), f"width_bucket({value}, lowest, highest, {parts}) + 1")
-            suspects = series.rows.where(f"{series.cuts[-1]} > 0")
-        return series
+        sample = sizing_sample(rows.select(*keys, position)).persist()
+        try:
+            return cls(rows, tuple(keys), position)._sliced_like(sample)
+        finally:
+            sample.unpersist()
 
     @property
     def slice_keys(self) -> list[str]:
@@ -162,11 +148,33 @@ class Series:
         )
         pieces = _merge_stretches(single_rows, self.slice_keys, max_step, list(highest), may_continue="true")
         if self.cuts:
-            at_border = f"{self.is_cut} AND (opens OR closes)"
+            pieces, at_border = materialize(pieces), f"{self.is_cut} AND (opens OR closes)"
             mended = _merge_stretches(pieces.where(at_border), self.keys, max_step, list(highest), may_continue="opens")
             pieces = pieces.where(f"NOT ({at_border})").drop(*self.cuts).unionByName(mended)
         return pieces.where("label IS NOT NULL").select(*self.keys, "label", "first", "last", "size", *highest)
 
+    def _sliced_like(self, sample: DataFrame) -> "Series":
+        """Cut the sample until its slices fit, and the rows in the same way, so that sizing reads them only once."""
+        value = f"double({self.position})"
+        measures = {
+            "distinct_share": f"approx_count_distinct({value}, 0.1) / count(*)",
+            "lowest": f"min({value})",
+            "highest": f"max({value})",
+        }
+        series, suspects, limit = self, replace(self, rows=sample), None
+        while crowds := crowds_in_sample(suspects.rows, series.slice_keys, limit, **measures):
+            limit = crowds.limit
+            parts = f"ceil(crowd_rows * distinct_share * {HEADROOM} / {limit})"
+            divisible = f"{parts} > 2 AND lowest < highest"
+            to_cut, to_fold = crowds.groups.selectExpr(f"count_if({divisible})", f"count_if(NOT ({divisible}))").first()
+            series = replace(series, flooded=series.flooded or to_fold > 0)
+            if not to_cut:
+                break
+            cut = crowds.groups.where(divisible), f"width_bucket({value}, lowest, highest, {parts}) + 1"
+            series, suspects = series._cut(*cut), suspects._cut(*cut)
+            suspects = replace(suspects, rows=suspects.rows.where(f"{suspects.cuts[-1]} > 0"))
+        return series
+
     def _cut(self, crowds: DataFrame, part: str) -> "Series":
         cut = f"cut_{len(self.cuts)}"
         joined = self.rows.join(crowds, self.slice_keys, "left")

@@ -36,17 +36,27 @@ def max_group_rows(spark: SparkSession) -> int:
     return max(int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))), HEADROOM)
 
 
-def find_crowds(rows: DataFrame, keys: Sequence[str], limit: int | None = None, **measures: str) -> Crowds | None:
-    """The oversized groups of ``rows``, or None if there are none.
+def find_crowds(rows: DataFrame, keys: Sequence[str]) -> Crowds | None:
+    """The oversized groups of ``rows``, or None if there are none."""
+    return crowds_in_sample(sizing_sample(rows), keys)
 
-    Counting every key would cost as much as the shuffle that it is meant to balance.
-    So, as for Spark's own range partitions, sizes and ``measures`` are estimated from
-    a random part of the rows. They only decide where rows are processed, never a result.
+
+def sizing_sample(rows: DataFrame) -> DataFrame:
+    """A random part of the rows, just large enough to tell which groups are oversized.
+
+    Counting every key would cost as much as the shuffle that it is meant to balance. So, as for
+    Spark's own range partitions, sizes are estimated. They only decide where rows are processed, never a result.
     """
-    limit = limit or max_group_rows(rows.sparkSession)
-    share = min(_SEEN_AT_LIMIT / limit, 1.0)
-    sizes = rows.sample(share, seed=0).groupBy(*keys).agg(*named(crowd_rows=f"ceil(count(*) / {share}D)", **measures))
-    return _crowds_among(sizes, limit)
+    return rows.sample(_sampled_share(rows.sparkSession), seed=0)
+
+
+def crowds_in_sample(
+    sample: DataFrame, keys: Sequence[str], limit: int | None = None, **measures: str
+) -> Crowds | None:
+    """The oversized groups that a :func:`sizing_sample` shows, with further ``measures`` of each."""
+    spark = sample.sparkSession
+    sizes = sample.groupBy(*keys).agg(*named(crowd_rows=f"ceil(count(*) / {_sampled_share(spark)}D)", **measures))
+    return _crowds_among(sizes, limit or max_group_rows(spark))
 
 
 def lookup(
@@ -91,6 +101,10 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(F.broadcast(wanted), list(keys), "left_semi") if _fits_broadcast(wanted) else rows
 
 
+def _sampled_share(spark: SparkSession) -> float:
+    return min(_SEEN_AT_LIMIT / max_group_rows(spark), 1.0)
+
+
 def _crowds_among(sizes: DataFrame, limit: int) -> Crowds | None:
     """Fix the list of groups whose ``crowd_rows`` exceed the limit; a short list is marked for broadcast.
 
