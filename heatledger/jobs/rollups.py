@@ -1,18 +1,28 @@
 """Stored summaries that spare dashboards a scan of all readings."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame
 
 from heatledger.jobs.store import Store
 from heatledger.operators.estimates import daily_device_sketches
-from heatledger.operators.summaries import SUMMARY_SCHEMA, merge_summaries, view_figures, view_summaries
+from heatledger.operators.summaries import (
+    SUMMARY_SCHEMA,
+    merge_view_summaries,
+    view_figures,
+    view_summaries,
+    views_from_figures,
+)
+from heatledger.operators.views import Views
 from heatledger.sources.snapshots import Layout, Table
 
 VIEW_SUMMARIES = Layout(f"view_name string, item string, {SUMMARY_SCHEMA}", sorted_by=("view_name", "item"))
 _DEVICE_SKETCHES = Layout("day date, readings bigint, devices binary")
 
 
+def summaries_table(store: Store) -> Table:
+    """The stored summaries of the three views; the note ``readings_version`` tells which readings they stand for."""
+    return store.table("view_summaries", VIEW_SUMMARIES)
+
+
 def refresh_views(store: Store) -> DataFrame:
     """Bring the stored summaries of the three views up to the current readings, and return their figures.
 
@@ -20,19 +30,23 @@ def refresh_views(store: Store) -> DataFrame:
     were only added since, just those are read, and exactly once. A maximum cannot
     be taken back, so after a correction or removal the summaries are built anew.
     """
-    summaries, readings = store.table("view_summaries", VIEW_SUMMARIES), store.readings
+    summaries, readings = summaries_table(store), store.readings
     covered = set(readings.snapshot(summaries.note("readings_version", 0)).folders)
     current, version = set(readings.current.folders), readings.current.version
     if not covered <= current:
         summaries.overwrite(view_summaries(readings.read()), readings_version=version)
     elif covered != current:
-        add_to_view_summaries(summaries, readings.read_folders(current - covered), readings_version=version)
-    return view_figures(summaries.read())
+        added = view_summaries(readings.read_folders(current - covered))
+        summaries.accumulate(added, merge_view_summaries, readings_version=version)
+    return view_figures(merge_view_summaries(summaries.read()))
 
 
-def add_to_view_summaries(summaries: Table, readings: DataFrame, **notes: Any) -> None:
-    """Fold further readings into a table of view summaries."""
-    summaries.merge(view_summaries(readings), lambda rows: merge_summaries(rows, "view_name", "item"), **notes)
+def refreshed_views(store: Store) -> Views:
+    """The three views as the last refresh left them. This only reads."""
+    summaries = summaries_table(store)
+    if not summaries.exists:
+        raise FileNotFoundError(f"The store at {store.path} has no summaries; refresh them first")
+    return views_from_figures(view_figures(merge_view_summaries(summaries.read())))
 
 
 def store_device_sketches(readings: DataFrame, store: Store) -> DataFrame:

@@ -23,9 +23,9 @@ class Store:
         self.readings = self.table("readings", READINGS)
         self._serves_views = False
 
-    def table(self, name: str, layout: Layout) -> Table:
+    def table(self, name: str, layout: Layout, keep_versions: int | None = None) -> Table:
         """Open one of the store's tables."""
-        return Table(self.spark, f"{self.path}/{name}", layout)
+        return Table(self.spark, f"{self.path}/{name}", layout, keep_versions)
 
     @property
     def highest_id(self) -> int:
@@ -40,10 +40,14 @@ class Store:
         """The stored readings, or only those of some days given as ``yyyy-MM-dd``."""
         return self.readings.read(days).drop("source_no")
 
+    def read_with_date(self) -> DataFrame:
+        """The stored readings with their day as ``date``; a filter on it reads only those days' files."""
+        return self.readings.read_partitioned("date").drop("source_no")
+
     def serve_views(self) -> None:
         """Create or replace the three views in the session, and keep them up with this handle's commits."""
         self._serves_views = True
-        register_views(self.read())
+        register_views(self.read_with_date())
 
     def commit(self, rows: DataFrame | None = None, replacing: Iterable[str] = (), **notes: Any) -> None:
         """Drop the days ``replacing`` and add ``rows``. One row that breaks a constraint fails the whole change."""

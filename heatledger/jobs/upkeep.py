@@ -6,13 +6,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from heatledger.functions.columns import named, with_columns
+from heatledger.jobs.rollups import summaries_table
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import keep_first
 from heatledger.operators.summaries import SUMMARY_SCHEMA, device_days, merge_summaries, merged_summary
+from heatledger.sources.files import Folder
 from heatledger.sources.snapshots import Layout, Table
 
 _ARCHIVE = Layout(f"device_id string, day date, {SUMMARY_SCHEMA}", "month", "trunc(day, 'month')", ("day", "device_id"))
 
+# Listing a table's files does not depend on its columns.
+_ANY_TABLE = Layout("id bigint")
+
 
 def compact(store: Store, first: date = date.min, last: date = date.max) -> DataFrame:
     """Rewrite a range of days with one row per device and time, the lowest id, and one folder per day.
@@ -62,6 +67,19 @@ def daily_history(store: Store) -> DataFrame:
     return with_columns(history, temp_sum="double(temp_sum)")
 
 
+def unused_paths(store: Store) -> list[str]:
+    """The data folders and version files that none of the store's tables needs any more.
+
+    They may be removed once no job or reader is at work. Versions that another table's notes point to are needed.
+    """
+    archived, summarised = store.readings.note("archive_version", 0), summaries_table(store).note("readings_version", 0)
+    paths = []
+    for name in Folder(store.spark, store.path).names():
+        table, pinned = store.table(name, _ANY_TABLE), archived if name == "archive" else 0
+        paths += table.unused_folders(pinned) + table.unused_versions(summarised if name == "readings" else pinned)
+    return paths
+
+
 def _archive_of(store: Store) -> tuple[Table, list[str]]:
     """The archive table, and the folders of the version that the readings table vouches for."""
     archive = store.table("archive", _ARCHIVE)

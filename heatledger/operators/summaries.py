@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from heatledger.functions.columns import Expression, named, with_columns
 from heatledger.functions.decimals import EXACT_SUM, exact_sum, mean_hundredths, sum_of_sums
 from heatledger.operators.views import Views
+from heatledger.scale.scratch import materialize
 from heatledger.schemas import DAILY_VIEW, DEVICE_VIEW, HOURLY_VIEW
 
 SUMMARY_SCHEMA = f"readings bigint, temp_sum {EXACT_SUM}, temp_min double, temp_max double"
@@ -76,6 +77,11 @@ def view_summaries(readings: DataFrame) -> DataFrame:
     return grouped.selectExpr(view_name, item, "readings", "temp_sum", "temp_min", "temp_max")
 
 
+def merge_view_summaries(summaries: DataFrame) -> DataFrame:
+    """Merge several results of :func:`view_summaries` into one."""
+    return merge_summaries(summaries, "view_name", "item")
+
+
 def view_figures(summaries: DataFrame) -> DataFrame:
     """The rounded figures of :func:`view_summaries`."""
     figures = summaries.select("view_name", "item", "readings", *rounded_figures())
@@ -93,3 +99,8 @@ def views_from_figures(figures: DataFrame) -> Views:
         hours=view(HOURLY_VIEW, "try_cast(item AS int) AS hora", "readings AS contagem", "temp_media"),
         days=view(DAILY_VIEW, "try_cast(item AS date) AS data", "temp_max", "temp_min", "temp_media"),
     )
+
+
+def views_in_one_scan(readings: DataFrame) -> Views:
+    """The three views, computed together and written, so that any number of figures can be taken from them."""
+    return views_from_figures(materialize(view_figures(view_summaries(readings))))

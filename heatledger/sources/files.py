@@ -54,7 +54,15 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
+class OwnPath(Folder):
+    """A file or folder that this run has made under a name that was free. Only these are ever removed."""
+
+    def remove(self) -> None:
+        """Remove it with its content."""
+        self._system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnPath):
     """A folder that is made here under a new name, and removed when Spark exits at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str):
@@ -64,5 +72,5 @@ class TemporaryFolder(Folder):
 
     def remove(self) -> None:
         """Remove the folder and its content now."""
-        self._system.delete(self._location, True)
+        super().remove()
         self._system.cancelDeleteOnExit(self._location)

@@ -7,7 +7,7 @@ published by one small file that lists the folders of the new version::
     <table>/data/<write id>/date=2024-03-01/part-...parquet
     <table>/versions/0000000007.json
 
-Nothing is changed in place or deleted. A table has one writer at a time.
+Nothing is changed in place, and a handle deletes only what it wrote itself. A table has one writer at a time.
 """
 
 import json
@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heatledger.scale.scratch import materialize, scratch_scope
-from heatledger.sources.files import Folder
+from heatledger.sources.files import Folder, OwnPath
+
+# So many additions of one generation are folded into one of the next.
+FOLD_AT = 8
 
 
 @dataclass(frozen=True)
@@ -49,14 +52,20 @@ class Snapshot:
 
 
 class Table:
-    """A handle on a table. It sees the version that it found when opened, and its own commits."""
+    """A handle on a table. It sees the version that it found when opened, and its own commits.
+
+    With ``keep_versions`` it removes its own older versions as it goes, and its own folders that only
+    these used. Whatever was there before it was opened stays; :meth:`unused_folders` lists that.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark, self.path, self.layout = spark, str(path), layout
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, keep_versions: int | None = None):
+        self.spark, self.path, self.layout, self._keep_versions = spark, str(path), layout, keep_versions
         self._schema = StructType.fromDDL(layout.schema)
         self._versions = Folder(spark, f"{path}/versions")
         published = [int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")]
         self.current = self.snapshot(max(published, default=0))
+        self._own_writes: dict[str, OwnPath] = {}
+        self._own_versions: list[tuple[OwnPath, set[str]]] = []
 
     @property
     def exists(self) -> bool:
@@ -88,10 +97,14 @@ class Table:
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows in folders that a snapshot lists."""
-        paths = [f"{self.path}/data/{folder}" for folder in sorted(folders)]
-        if not paths:
-            return self.spark.range(0).select().to(self._schema).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*paths)
+        return self._scan(folders, self._schema)
+
+    def read_partitioned(self, partition_type: str) -> DataFrame:
+        """All rows with their partition as a further column; a filter on it skips the other partitions' files."""
+        schema = StructType.fromDDL(f"{self.layout.schema}, {self.layout.partition_name} {partition_type}")
+        # The folder of each write stands between the base and its partitions.
+        options = {"basePath": f"{self.path}/data", "ignoreInvalidPartitionPaths": "true"}
+        return self._scan(self.current.folders, schema, **options)
 
     def folders_outside(self, partitions: Iterable[str]) -> list[str]:
         """The current folders of all other partitions."""
@@ -126,6 +139,20 @@ class Table:
         touched = self.partitions_of(rows)
         self.commit(combine(self.read(touched).unionByName(rows.to(self._schema))), touched, **notes)
 
+    def accumulate(self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None, **notes: Any) -> None:
+        """Add rows to an unpartitioned table that takes many small additions; readers apply ``fold`` themselves.
+
+        Whenever ``FOLD_AT`` folders of one generation have gathered, their rows are folded into one
+        of the next. So the number of folders, and of times that a row is rewritten, grows only logarithmically.
+        """
+        folders = self.current.folders + self.stage(rows)
+        generations = (self.note("generations", []) + [0] * len(folders))[: len(folders)]
+        while generations[-FOLD_AT:] == generations[-1:] * FOLD_AT != []:
+            gathered = self.read_folders(folders[-FOLD_AT:])
+            folders[-FOLD_AT:] = folded = self.stage(fold(gathered) if fold else gathered)
+            generations[-FOLD_AT:] = [generations[-1] + 1] * len(folded)
+        self.publish(folders, generations=generations, **notes)
+
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader sees them yet, and return their folders.
 
@@ -135,8 +162,11 @@ class Table:
         name, write_id = self.layout.partition_name, uuid.uuid4().hex
         placed = rows.to(self._schema).withColumn(name, self._partition())
         balanced = placed.hint("rebalance", name) if self.layout.partition_sql else placed.hint("rebalance")
-        target = Folder(self.spark, f"{self.path}/data/{write_id}")
-        balanced.sortWithinPartitions(name, *self.layout.sorted_by).write.partitionBy(name).parquet(target.path)
+        path = f"{self.path}/data/{write_id}"
+        balanced.sortWithinPartitions(name, *self.layout.sorted_by).write.partitionBy(name).parquet(path)
+        target = OwnPath(self.spark, path)
+        if self._keep_versions:
+            self._own_writes[write_id] = target
         return [f"{write_id}/{entry}" for entry in target.names() if entry.startswith(f"{name}=")]
 
     def publish(self, folders: list[str], **notes: Any) -> None:
@@ -144,9 +174,16 @@ class Table:
         snapshot = Snapshot(self.current.version + 1, folders, {**self.current.notes, **notes})
         self._versions.publish_text(_file_of(snapshot.version), json.dumps(vars(snapshot)))
         self.current = snapshot
+        if self._keep_versions:
+            self._expire_own_history()
+
+    def unused_versions(self, pinned: int = 0) -> list[str]:
+        """The files of all versions but the current and the ``pinned`` one."""
+        needed = {_file_of(self.current.version), _file_of(pinned)}
+        return [f"{self._versions.path}/{name}" for name in self._versions.names() if name not in needed]
 
-    def unused_folders(self) -> list[str]:
-        """Paths outside the current version. They may be removed once no reader or writer is still at work."""
+    def unused_folders(self, pinned: int = 0) -> list[str]:
+        """The data folders outside the current and the ``pinned`` version."""
         data = f"{self.path}/data"
         written = [
             f"{write_id}/{entry}"
@@ -154,7 +191,23 @@ class Table:
             for entry in Folder(self.spark, f"{data}/{write_id}").names()
             if entry != "_SUCCESS"
         ]
-        return [f"{data}/{folder}" for folder in sorted(set(written) - set(self.current.folders))]
+        unused = set(written).difference(self.current.folders, self.snapshot(pinned).folders)
+        return [f"{data}/{folder}" for folder in sorted(unused)]
+
+    def _expire_own_history(self) -> None:
+        published = OwnPath(self.spark, f"{self._versions.path}/{_file_of(self.current.version)}")
+        self._own_versions.append((published, {folder.partition("/")[0] for folder in self.current.folders}))
+        if len(self._own_versions) > self._keep_versions:
+            oldest, _ = self._own_versions.pop(0)
+            oldest.remove()
+        for write_id in set(self._own_writes).difference(*(writes for _, writes in self._own_versions)):
+            self._own_writes.pop(write_id).remove()
+
+    def _scan(self, folders: Iterable[str], schema: StructType, **options: str) -> DataFrame:
+        paths = [f"{self.path}/data/{folder}" for folder in sorted(folders)]
+        if not paths:
+            return self.spark.range(0).select().to(schema).limit(0)
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
     def _partition(self) -> Column:
         return F.expr(f"string({self.layout.partition_sql})") if self.layout.partition_sql else F.lit("all")

@@ -3,25 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.clock import HOUR, MINUTE, micros_between
+from heatledger.functions.clock import HOUR, MINUTE, micros_between, to_micros
 from heatledger.functions.columns import named, with_columns
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules, acceptable
 from heatledger.operators.device_series import HOT
 from heatledger.scale.scratch import materialize
+from heatledger.schemas import READING_KEY
 from heatledger.sources.snapshots import Layout
-from heatledger.streaming.job import StreamJob, from_event_time, lacks, to_event_time
+from heatledger.streaming.job import StreamJob, lacks
 
+_READING = "device_id string, noted_date timestamp_ntz, seq_no bigint, temp double"
 _EVENTS = Layout("device_id string, noted_date timestamp_ntz, event string, temp double")
+_LATE = Layout(f"{_READING}, location string, received_at timestamp_ntz")
+_BEFORE_ALL_TIME = -(2**62)
 
 
 class OverheatAlerts(StreamJob):
     """Raises an alert at ``raise_at`` degrees and clears it at ``clear_at``, from feed records in order of arrival.
 
-    Only records that arrive within ``max_delay`` of their own time count. A
-    watermarked aggregation removes their duplicates and holds them back until no
-    earlier one can follow. Each batch is thus a final, later stretch of every
-    series, with at most one row per device and minute however much a device sends.
+    Only records that arrive within ``max_delay`` of their own time count. They are held back,
+    without their duplicates, until no earlier one can follow; arrival times may run backwards by
+    ``disorder``. A record delivered later still could contradict alerts that were already sent,
+    so it is written to the table ``late`` instead.
     """
 
     name = "overheat_alerts"
@@ -38,51 +42,60 @@ class OverheatAlerts(StreamJob):
         super().__init__(store)
         self.raise_at, self.clear_at, self.rules = raise_at, clear_at, rules
         self.max_delay, self.disorder = max_delay, disorder
-        self.events = store.table(self.name, _EVENTS)
-        self.open_alerts = store.table(f"{self.name}_open", _EVENTS)
+        self.events = self.table(_EVENTS)
+        self.late = self.table(_LATE, "late")
+        # The readings held back and, from before the final time, the one that raised each open alert.
+        self._state = self.table(Layout(_READING), "open")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timely = F.abs(micros_between("noted_date", "received_at")) <= self.max_delay
-        # The latest time seen may lead the arrivals by max_delay, and a record to come may trail them by as much.
-        return (
-            acceptable(stream, self.rules)
-            .where(timely)
-            .withColumn("noted", to_event_time("noted_date"))
-            .withWatermark("noted", f"{2 * self.max_delay + self.disorder} microseconds")
-            .groupBy("device_id", "noted")
-            .agg(*named(min="min(struct(seq_no, temp))"))
-        )
+        return acceptable(stream, self.rules).where(timely)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = materialize(self._events_in(batch))
-        if events.isEmpty():
+        # The state is committed last, so that a repeated batch starts from the same one as the first attempt.
+        if not lacks(self._state, batch_id):
+            return
+        rows, is_late = materialize(batch), to_micros("noted_date") < self._final_before
+        arrived, late = rows.agg(F.max(to_micros("received_at")), F.count_if(is_late)).first()
+        if arrived is None:
             return
-        # The events follow from the open alerts before this batch, so those are replaced last.
+        final_before = max(self._final_before, arrived - self.max_delay - self.disorder)
+        is_final = to_micros("noted_date") < final_before
+
+        state = self._state.read()
+        readings = state.unionByName(rows.where(~is_late).select(*state.columns)).groupBy(*READING_KEY)
+        readings = materialize(readings.agg(*named(seq_no="min(seq_no)", temp="min_by(temp, seq_no)")))
+        changes = materialize(self._changes_of_state(readings.where(is_final)))
+        if late and lacks(self.late, batch_id):
+            self.late.accumulate(rows.where(is_late), batch=batch_id)
         if lacks(self.events, batch_id):
-            self.events.commit(events, batch=batch_id)
-        if lacks(self.open_alerts, batch_id):
-            self.open_alerts.merge(events, _still_open, batch=batch_id)
+            self.events.accumulate(changes.where(~is_late), batch=batch_id)
+        kept = _still_open(changes).unionByName(readings.where(~is_final))
+        self._state.overwrite(kept, batch=batch_id, final_before=final_before)
 
     def read(self) -> DataFrame:
         """The written events, and those that the readings still held back give if nothing more arrives."""
-        written, state = self.events.read(), self.pending_state()
-        return written if state is None else written.unionByName(self._events_in(state.select("key.*", "value.*")))
-
-    def _events_in(self, readings: DataFrame) -> DataFrame:
-        """A reading beyond either limit calls for a state; it is an event if the call before it differs."""
-        calls = readings.select("device_id", *named(
-            noted_date=from_event_time("noted"),
-            event=f"if(min.temp >= {self.raise_at}, 'raised', if(min.temp <= {self.clear_at}, 'cleared', NULL))",
-            temp="min.temp",
-            fresh="true",
-        ))
+        is_final = to_micros("noted_date") < self._final_before
+        to_come = self._changes_of_state(self._state.read()).where(~is_final).drop("seq_no")
+        return self.events.read().where(is_final).unionByName(to_come)
+
+    @property
+    def _final_before(self) -> int:
+        return self._state.note("final_before", _BEFORE_ALL_TIME)
+
+    def _changes_of_state(self, readings: DataFrame) -> DataFrame:
+        """A reading beyond either limit calls for a state; it is an event if the call before it differs.
+
+        The window has at most one row per minute, however much a device sends.
+        """
+        call = f"if(temp >= {self.raise_at}, 'raised', if(temp <= {self.clear_at}, 'cleared', NULL))"
         in_order = with_columns(
-            calls.where("event IS NOT NULL").unionByName(with_columns(self.open_alerts.read(), fresh="false")),
+            with_columns(readings, event=call).where("event IS NOT NULL"),
             before="lag(event, 1, 'cleared') OVER (PARTITION BY device_id ORDER BY noted_date)",
         )
-        return in_order.where("fresh AND event != before").drop("fresh", "before")
+        return in_order.where("event != before").drop("before")
 
 
 def _still_open(events: DataFrame) -> DataFrame:
-    latest = events.groupBy("device_id").agg(*named(latest="max(struct(noted_date, event, temp))"))
-    return latest.select("device_id", "latest.*").where("event = 'raised'")
+    latest = events.groupBy("device_id").agg(*named(latest="max(struct(noted_date, seq_no, temp, event))"))
+    return latest.select("device_id", "latest.*").where("event = 'raised'").drop("event")

@@ -33,9 +33,9 @@ class DailyClose(StreamJob):
     def __init__(self, store: Store, grace_days: int = 1, max_lead: int = HOUR, rules: Rules = DEFAULT_RULES):
         super().__init__(store)
         self.grace_days, self.max_lead, self.rules = grace_days, max_lead, rules
-        self.closed_days = store.table(self.name, _CLOSED_DAYS)
-        self.open_days = store.table(f"{self.name}_open", _OPEN_DAYS)
-        self.untimely = store.table(f"{self.name}_untimely", _UNTIMELY)
+        self.closed_days = self.table(_CLOSED_DAYS)
+        self.open_days = self.table(_OPEN_DAYS, "open")
+        self.untimely = self.table(_UNTIMELY, "untimely")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The open days and their notes are the job's state. They are committed last,
@@ -52,11 +52,11 @@ class DailyClose(StreamJob):
         timely, stays_open = rows.where("timing = 'timely'"), f"date(noted_date) >= '{open_from}'"
 
         if lacks(self.untimely, batch_id):
-            self.untimely.commit(rows.where("timing != 'timely'"), batch=batch_id)
+            self.untimely.accumulate(rows.where("timing != 'timely'"), batch=batch_id)
         if lacks(self.closed_days, batch_id) and open_from > closed_before:
             held = self.open_days.read(closing)
             complete = held.unionByName(timely.where(f"NOT {stays_open}").select(*held.columns))
-            self.closed_days.commit(_day_figures(complete), batch=batch_id)
+            self.closed_days.accumulate(_day_figures(complete), batch=batch_id)
         self.open_days.commit(timely.where(stays_open), closing, batch=batch_id, open_from=open_from)
 
     def read(self) -> DataFrame:

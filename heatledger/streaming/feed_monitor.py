@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.clock import HOUR, MINUTE, from_micros, hour_start
-from heatledger.functions.columns import named
+from heatledger.functions.clock import HOUR, floor_to, hour_start, micros_between, to_micros
+from heatledger.functions.columns import named, with_columns
 from heatledger.functions.parsing import parse_name
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules, classify, fold_defects
@@ -12,7 +12,7 @@ from heatledger.scale.scratch import materialize
 from heatledger.scale.skew import narrowed_to
 from heatledger.schemas import READING_KEY
 from heatledger.sources.snapshots import Layout
-from heatledger.streaming.job import StreamJob, from_event_time, lacks, to_event_time
+from heatledger.streaming.job import StreamJob, lacks
 
 _COUNTS = ("raw_rows", "missing_rows", "outlier_rows", "valid_rows")
 _HOURLY_COUNTS = Layout(", ".join(["hour_start timestamp_ntz", *[f"{name} bigint" for name in _COUNTS]]))
@@ -35,8 +35,8 @@ class HourlyCleaningReport(StreamJob):
     def __init__(self, store: Store, rules: Rules = DEFAULT_RULES):
         super().__init__(store)
         self.rules = rules
-        self.counts = store.table(self.name, _HOURLY_COUNTS)
-        self.claims = store.table(f"{self.name}_claims", _CLAIMS)
+        self.counts = self.table(_HOURLY_COUNTS)
+        self.claims = self.table(_CLAIMS, "claims")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         typed = fold_defects(classify(batch, self.rules)).withColumn("hour_start", hour_start("received_at"))
@@ -75,47 +75,48 @@ class HourlyCleaningReport(StreamJob):
 
 
 class DeviceSessions(StreamJob):
-    """Tracks the periods in which each device kept sending, from a stream of feed records in order of arrival.
+    """Tracks the periods in which each device kept sending, from a stream of feed records in any order.
 
-    A pause of more than ``gap`` ends a session. Arrival times may run backwards by
-    less than ``disorder``. Sessions are published once the watermark has passed them.
+    A pause of more than ``gap`` ends a session. Each batch stores the sessions that it shows by itself,
+    and those that touch are merged. A message delivered late thus extends or joins the sessions around it.
     """
 
     name = "device_sessions"
-    # Each task merges its own messages into sessions first, so a flooding sender shuffles next to nothing.
-    query_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    def __init__(self, store: Store, gap: int = 6 * HOUR, disorder: int = 10 * MINUTE):
+    def __init__(self, store: Store, gap: int = 6 * HOUR):
         super().__init__(store)
-        self.gap, self.disorder = gap, disorder
-        self.closed = store.table(self.name, _SESSIONS)
+        self.gap = gap
+        self.pieces = self.table(_SESSIONS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = stream.select(*named(device_id=parse_name("device_id"), arrived=to_event_time("received_at")))
-        return (
-            messages.where("device_id IS NOT NULL")
-            .withWatermark("arrived", f"{self.disorder} microseconds")
-            .groupBy("device_id", F.session_window("arrived", f"{self.gap} microseconds"))
-            .count()
-        )
+        return stream.select(*named(device_id=parse_name("device_id")), "received_at").dropna()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is computed even when it is skipped, since that is what advances Spark's state.
-        folders = self.closed.stage(self._sessions(batch))
-        if lacks(self.closed, batch_id):
-            self.closed.publish(self.closed.current.folders + folders, batch=batch_id)
+        if not lacks(self.pieces, batch_id):
+            return
+        # No pause within one gap's length can end a session, so a flooding sender shrinks before the shuffle.
+        slots = batch.withColumn("at", to_micros("received_at")).groupBy("device_id", floor_to("at", self.gap))
+        spans = named(first_received="min(received_at)", last_received="max(received_at)", messages="count(*)")
+        self.pieces.accumulate(self._merged(slots.agg(*spans)), self._merged, batch=batch_id)
 
     def read(self) -> DataFrame:
-        """All sessions: the published ones and those still open."""
-        closed, state = self.closed.read(), self.pending_state()
-        return closed if state is None else closed.unionByName(self._sessions(state.select("value.*")))
-
-    def _sessions(self, windows: DataFrame) -> DataFrame:
-        return windows.select("device_id", *named(
-            first_received=from_event_time("session_window.start"),
-            last_received=from_micros(f"unix_micros(session_window.end) - {self.gap}"),
-            messages="count",
-        ))
+        """All sessions, those still open included."""
+        return self._merged(self.pieces.read())
+
+    def read_closed(self) -> DataFrame:
+        """The sessions that no message can extend any more, unless it is delivered out of order."""
+        now = self.pieces.read().agg(F.max(to_micros("last_received"))).scalar()
+        return self.read().where(to_micros("last_received") + self.gap < now)
+
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        in_order = "PARTITION BY device_id ORDER BY first_received"
+        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        reached = with_columns(pieces, reached=f"max(last_received) OVER ({in_order} {earlier})")
+        marked = reached.withColumn("resumes", micros_between("reached", "first_received") > self.gap)
+        numbered = with_columns(marked, session=f"count_if(resumes) OVER ({in_order})")
+        return numbered.groupBy("device_id", "session").agg(*named(
+            first_received="min(first_received)", last_received="max(last_received)", messages="sum(messages)"
+        )).drop("session")
 
 
 def _sum_per_hour(counts: DataFrame) -> DataFrame:

@@ -1,19 +1,18 @@
 """What all streaming jobs share: a checkpoint in the store, and tables that take each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from heatledger.functions.clock import from_micros, to_micros
 from heatledger.jobs.store import Store
 from heatledger.scale.scratch import scratch_scope
 from heatledger.session import settings
-from heatledger.sources.files import Folder
-from heatledger.sources.snapshots import Table
+from heatledger.sources.snapshots import Layout, Table
+
+KEEP_VERSIONS_SETTING = "spark.heatledger.streamVersionsKept"
+DEFAULT_KEEP_VERSIONS = 60
 
 
 class StreamJob(ABC):
@@ -24,14 +23,18 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
-    query_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, store: Store):
         self.store = store
         self.checkpoint = f"{store.path}/checkpoints/{self.name}"
 
+    def table(self, layout: Layout, part: str | None = None) -> Table:
+        """Open the job's main table or a further one. While the job runs it keeps only its latest versions."""
+        keep = int(self.store.spark.conf.get(KEEP_VERSIONS_SETTING, str(DEFAULT_KEEP_VERSIONS)))
+        return self.store.table(f"{self.name}_{part}" if part else self.name, layout, keep)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, which may keep state."""
+        """What the job does to each row before the stream is cut into batches."""
         return stream
 
     @abstractmethod
@@ -46,20 +49,12 @@ class StreamJob(ABC):
         """Start or resume: with a batch ``every`` interval such as ``1 minute``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self._apply_adaptively).trigger(**trigger)
-        # A query copies the session's settings as it starts, so the job's own need not outlast that moment.
-        with settings(stream.sparkSession, self.query_settings):
-            return writer.start(checkpointLocation=self.checkpoint)
+        return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()
 
-    def pending_state(self) -> DataFrame | None:
-        """The ``key`` and ``value`` rows held back after the last finished batch; None before the first."""
-        if not any(name.isdigit() for name in Folder(self.store.spark, f"{self.checkpoint}/commits").names()):
-            return None
-        return self.store.spark.read.format("statestore").load(self.checkpoint)
-
     @scratch_scope()
     def _apply_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         """Spark turns adaptive execution off in a query's session, but the writes are plain batch jobs."""
@@ -74,13 +69,3 @@ def lacks(table: Table, batch_id: int) -> bool:
     if committed > batch_id:
         raise RuntimeError(f"{table.path} is ahead of the stream, whose checkpoint must have been lost or replaced")
     return committed < batch_id
-
-
-def to_event_time(time: str) -> Column:
-    """A zoneless time as the instant with the same reading in UTC, since watermarks need instants."""
-    return F.timestamp_micros(to_micros(time))
-
-
-def from_event_time(instant: str) -> Column:
-    """The inverse of :func:`to_event_time`."""
-    return from_micros(f"unix_micros({instant})")

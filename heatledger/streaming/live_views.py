@@ -1,19 +1,26 @@
 """Live figures in which every row counts, however late it comes.
 
 With no watermark a streaming aggregation would hold all history in executor
-state. These jobs fold each batch into stored summaries instead, which take no
-memory and can be read while the stream runs.
+state. These jobs store a mergeable summary of each batch instead, which takes no
+memory, costs in proportion to the batch, and can be read while the stream runs.
 """
 
 from pyspark.sql import DataFrame
 
 from heatledger.functions.clock import HOUR, micros_between
 from heatledger.functions.columns import named
-from heatledger.jobs.rollups import VIEW_SUMMARIES, add_to_view_summaries
+from heatledger.jobs.rollups import VIEW_SUMMARIES
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules, acceptable
 from heatledger.operators.sites import sited
-from heatledger.operators.summaries import SUMMARY_SCHEMA, merge_summaries, summarise, view_figures
+from heatledger.operators.summaries import (
+    SUMMARY_SCHEMA,
+    merge_summaries,
+    merge_view_summaries,
+    summarise,
+    view_figures,
+    view_summaries,
+)
 from heatledger.sources.snapshots import Layout
 from heatledger.streaming.job import StreamJob, lacks
 
@@ -30,15 +37,15 @@ class DashboardViews(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.summaries = store.table(self.name, VIEW_SUMMARIES)
+        self.summaries = self.table(VIEW_SUMMARIES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if lacks(self.summaries, batch_id):
-            add_to_view_summaries(self.summaries, batch, batch=batch_id)
+            self.summaries.accumulate(view_summaries(batch), merge_view_summaries, batch=batch_id)
 
     def read(self) -> DataFrame:
         """One row per ``view_name`` and ``item``."""
-        return view_figures(self.summaries.read())
+        return view_figures(merge_view_summaries(self.summaries.read()))
 
 
 class SiteSlidingMeans(StreamJob):
@@ -51,7 +58,7 @@ class SiteSlidingMeans(StreamJob):
             raise ValueError("A window must last a whole number of steps")
         super().__init__(store)
         self.devices, self.length, self.step = devices, f"{hours} hours", f"{every_hours} hours"
-        self.windows = store.table(self.name, _SITE_WINDOWS)
+        self.windows = self.table(_SITE_WINDOWS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not lacks(self.windows, batch_id):
@@ -80,20 +87,21 @@ class LatestReadings(StreamJob):
     def __init__(self, store: Store, rules: Rules = DEFAULT_RULES, max_lead: int = HOUR):
         super().__init__(store)
         self.rules, self.max_lead = rules, max_lead
-        self.latest = store.table(self.name, _LATEST)
+        self.latest = self.table(_LATEST)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return acceptable(stream, self.rules).where(micros_between("received_at", "noted_date") <= self.max_lead)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A maximum does not care how often or in which order it sees a row.
-        self.latest.merge(batch, _latest_per_device)
+        self.latest.accumulate(_latest_per_device(batch), _latest_per_device)
 
     def read(self) -> DataFrame:
         """Per device the reading with the latest time, the lowest ``seq_no`` on ties."""
-        return self.latest.read()
+        return _latest_per_device(self.latest.read())
 
 
 def _latest_per_device(rows: DataFrame) -> DataFrame:
     latest = named(latest="max(struct(noted_date, ~seq_no, seq_no, temp, location))")
-    return rows.groupBy("device_id").agg(*latest).select("device_id", "latest.*")
+    fields = [f"latest.{name}" for name in ("seq_no", "noted_date", "temp", "location")]
+    return rows.groupBy("device_id").agg(*latest).select("device_id", *fields)

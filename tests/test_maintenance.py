@@ -135,6 +135,18 @@ def test_archiving_survives_a_stop_and_takes_late_readings(filled, frame):
     ])
 
 
+def test_versions_that_notes_point_to_are_not_unused(filled, feed):
+    upkeep.archive_before(filled, date(2024, 3, 2))
+    rollups.refresh_views(filled)
+    merge.append_new(feed, filled)
+    with stopped_before_publishing("readings"):
+        upkeep.archive_before(filled, date(2024, 3, 3))
+    unused = [path.removeprefix(f"{filled.path}/") for path in upkeep.unused_paths(reopened(filled))]
+    assert [(path.split("/")[0], path.split("/")[-1]) for path in unused] == [
+        ("readings", "date=2024-03-01"), ("readings", "0000000001.json"),
+    ]
+
+
 def test_refreshed_views_equal_fresh_ones_and_read_only_new_rows(filled, feed):
     def assert_current():
         assert_same_rows(rollups.refresh_views(filled), view_figures(view_summaries(filled.read())))

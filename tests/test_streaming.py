@@ -8,13 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from heatledger.jobs.store import Store
+from heatledger.jobs.upkeep import unused_paths
 from heatledger.operators.summaries import view_figures, view_summaries
 from heatledger.schemas import DEVICES, RAW_READINGS, TEMPERATURE_READINGS
-from heatledger.sources import tables
+from heatledger.session import settings
+from heatledger.sources import snapshots, tables
 from heatledger.sources.exports import watch_export_folder
 from heatledger.streaming.alerts import OverheatAlerts
 from heatledger.streaming.daily_close import DailyClose
 from heatledger.streaming.feed_monitor import DeviceSessions, HourlyCleaningReport
+from heatledger.streaming.job import KEEP_VERSIONS_SETTING
 from heatledger.streaming.live_views import DashboardViews, LatestReadings, SiteSlidingMeans
 from heatledger.streaming.loads import ExportLoad, FeedLoad
 from tests.compare import assert_same_rows, rows_of
@@ -85,6 +88,16 @@ def test_export_load_takes_each_file_once(spark, tmp_path):
     assert job.set_aside.read().count() == 2
 
 
+def test_export_load_orders_dated_files_and_refuses_a_taken_number(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, ExportLoad, watch=watch_export_folder)
+    for wave in ({"2024-05-02.csv": 22}, {"2024-05-01.csv": 21, "2024-05-01b.csv": 23, "2024-05-02 again.csv": 24}):
+        for name, temp in wave.items():
+            (inbox.path / name).write_text(f"device_id,noted_date,temp\nA,10-03-2024 02:00,{temp}\n")
+        job = inbox.run()
+    assert rows_of(job.read()) == [(20240501, 1, 1, at(2), at(2), 21.0)]
+    assert rows_of(job.files.read().where("NOT loaded").select("file_id")) == [(20240501,), (20240502,)]
+
+
 def test_hourly_report_moves_the_valid_row_to_the_lowest_number(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, HourlyCleaningReport)
     job = inbox.deliver(message(5, "A", 0, 20, 2.5), message(6, "A", 0, 99, 2.5), message(7, "B", 0, 20, 2.9))
@@ -135,10 +148,37 @@ def test_sessions_bridge_exactly_six_hours_across_a_restart(spark, tmp_path):
         stop_at="device_sessions",
     )
     closed = [("A", at(2.5), at(8.5), 3), ("B", at(8.5), at(8.5), 1)]
-    assert_same_rows(job.closed.read(), closed)
+    assert_same_rows(job.read_closed(), closed)
     assert_same_rows(job.read(), [*closed, ("B", at(14.501), at(20), 2)])
 
 
+def in_december_1969(day):
+    hours = (datetime(1969, 12, day, 12) - at(0)) / timedelta(hours=1)
+    return message(day, "A", hours, 40 if day % 2 else 20, hours)
+
+
+@pytest.mark.parametrize("new_job", [DeviceSessions, OverheatAlerts])
+def test_times_before_1970_count(spark, tmp_path, new_job):
+    inbox = Inbox(spark, tmp_path, new_job)
+    inbox.deliver(*map(in_december_1969, range(1, 5)))
+    assert inbox.deliver(*map(in_december_1969, range(5, 10))).read().count() == 9
+
+
+def test_a_message_delivered_late_joins_the_sessions_around_it(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, DeviceSessions)
+    inbox.deliver(message(1, "A", 0, 1, 0), message(2, "A", 0, 1, 10), message(3, "A", 0, 1, 20))
+    job = inbox.deliver(message(4, "A", 0, 1, 5), stop_at="device_sessions")
+    assert_same_rows(job.read(), [("A", at(0), at(10), 3), ("A", at(20), at(20), 1)])
+
+
+def test_a_reading_delivered_too_late_for_the_alerts_is_kept_aside(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, OverheatAlerts)
+    inbox.deliver(message(1, "A", 0, 40, 0), message(2, "A", 20, 40, 20))
+    job = inbox.deliver(message(3, "A", 5, 20, 5), message(4, "A", 30, 20, 30), stop_at="overheat_alerts_open")
+    assert rows_of(job.late.read()) == [("A", at(5), 3, 20.0, "In", at(5))]
+    assert_same_rows(job.read(), [("A", at(0), "raised", 40.0), ("A", at(30), "cleared", 20.0)])
+
+
 def test_latest_reading_ignores_late_rows_and_wrong_clocks(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, LatestReadings)
     inbox.deliver(message(5, "A", 2.5, 20, 1.5), message(6, "B", 9, 21, 9), message(7, "C", 9, 21, 7.9))
@@ -164,6 +204,23 @@ def test_a_batch_delivered_again_counts_once(frame, store):
     assert {row.readings for row in job.read().collect()} == {2}
 
 
+def test_state_stays_small_over_many_batches(spark, frame, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLD_AT", 3)
+    rows = [(number, f"device {number % 7}", at(number), 20.0 + number, None) for number in range(26)]
+    DashboardViews(store).apply(frame(rows[:1], TEMPERATURE_READINGS), 0)
+    of_earlier_run = list((tmp_path / "store" / "live_views").glob("*/[!.]*"))
+    with settings(spark, {KEEP_VERSIONS_SETTING: "2"}):
+        job = DashboardViews(store)
+    for batch_id, row in enumerate(rows[1:], 1):
+        job.apply(frame([row], TEMPERATURE_READINGS), batch_id)
+        assert len(list((tmp_path / "store" / "live_views").glob("*/[!.]*"))) <= 11
+
+    assert job.summaries.read_folders(job.summaries.current.folders[-1:]).count() == 3
+    assert_same_rows(DashboardViews(store).read(), view_figures(view_summaries(frame(rows, TEMPERATURE_READINGS))))
+    unused = unused_paths(store)
+    assert all(path.exists() and any(str(path) in listed for listed in unused) for path in of_earlier_run)
+
+
 def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(frame, store):
     batch, job = frame([(1, "A", at(0), 20.0, None)], TEMPERATURE_READINGS), DashboardViews(store)
     job.apply(batch, 5)
