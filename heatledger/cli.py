@@ -1,6 +1,7 @@
 """Load, maintain and report on temperature readings."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -9,17 +10,19 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from heatledger.jobs import intake, load, merge, rollups, upkeep
+from heatledger.jobs import intake, load, merge, repairs, rollups, upkeep
 from heatledger.jobs.store import Store
 from heatledger.operators import dashboard, views
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules
-from heatledger.operators.summaries import views_from_figures
+from heatledger.operators.page import page
+from heatledger.operators.summaries import views_in_one_scan
 from heatledger.plans.catalog import REPORTS
 from heatledger.session import build_session
 from heatledger.sources import tables
 from heatledger.sources.database import DatabaseTable
 from heatledger.sources.exports import watch_export_folder
 from heatledger.sources.feed_csv import read_feed
+from heatledger.sources.files import Folder
 from heatledger.streaming.alerts import OverheatAlerts
 from heatledger.streaming.daily_close import DailyClose
 from heatledger.streaming.feed_monitor import DeviceSessions, HourlyCleaningReport
@@ -68,16 +71,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a CSV feed or a folder of exports into an empty store, and show the cleaning report."""
     store = Store(spark, args.store)
-    (load.load_exports if args.exports else load.load_feed)(args.source, store, _rules(args))
+    (load.load_exports if args.exports else load.load_feed)(args.source, store, _rules(args), args.ledger)
     return intake.report_table(store).read()
 
 
-def _load_database(spark: SparkSession, args: Arguments) -> None:
-    """Load a CSV feed into an empty database table; DB_USER and DB_PASSWORD hold the login."""
-    variables = {"user": "DB_USER", "password": "DB_PASSWORD"}
-    login = {key: os.environ[variable] for key, variable in variables.items() if variable in os.environ}
-    table = DatabaseTable(spark, args.url, args.table, login)
-    load.load_database(lambda: read_feed(spark, args.source), table, _rules(args))
+def _load_database(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load a CSV feed into an empty database table, and show the cleaning report."""
+    table, reports = _database(spark, args.url, name=args.table), Store(spark, args.reports)
+    load.load_database(lambda: read_feed(spark, args.source), table, reports, _rules(args))
+    return intake.report_table(reports).read()
 
 
 def _append(spark: SparkSession, args: Arguments) -> None:
@@ -117,40 +119,61 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return rollups.refresh_views(_existing_store(spark, args))
 
 
+def _merge_devices(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Move readings from other spellings of a sensor's name to the registered one, and show the rows changed."""
+    store = _existing_store(spark, args)
+    repairs.merge_mistyped_devices(store, spark.read.parquet(args.devices))
+    return repairs.merged_rows_table(store).read()
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take exports back out of the store; the duplicates that they had displaced take over."""
+    files = spark.createDataFrame([(file_id,) for file_id in args.file], "file_id bigint")
+    repairs.withdraw_exports(_existing_store(spark, args), args.source, files, _rules(args))
+
+
 def _unused(spark: SparkSession, args: Arguments) -> None:
-    """List the data folders that the current readings table no longer uses."""
-    for path in _existing_store(spark, args).readings.unused_folders():
+    """List the data folders and version files that the store's tables no longer need."""
+    for path in upkeep.unused_paths(Store(spark, Folder(spark, args.store).require())):
         print(path)
 
 
 def _view(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show one of the three dashboard views."""
-    _existing_store(spark, args).serve_views()
-    return views.read_view(spark, args.name)
+    """Show one of the three views of a store or a JDBC URL; a selection narrows the device or the daily view."""
+    if args.store.startswith("jdbc:"):
+        view = _database(spark, args.store).read_view(args.name)
+    else:
+        _existing_store(spark, args).serve_views()
+        view = views.read_view(spark, args.name)
+    return dashboard.filter_view(args.name, view, args.device, args.period)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run SQL over the table temperature_readings and the three views."""
+    """Run SQL over the three views and the table temperature_readings, whose column date skips other days."""
     store = _existing_store(spark, args)
     store.serve_views()
-    store.read().createOrReplaceTempView("temperature_readings")
+    store.read_with_date().createOrReplaceTempView("temperature_readings")
     return spark.sql(args.query)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show the dashboard's figures; with a selection, the four headline figures under it."""
-    store = _existing_store(spark, args)
-    if store.readings.is_empty:
-        raise ValueError(f"The store at {args.store} has no readings; run a load first")
-    all_views = views_from_figures(rollups.refresh_views(store)) if args.summaries else views.views_of(store.read())
-    if args.device or args.period:
-        return dashboard.headline(all_views, args.device, args.period)
-    return dashboard.labels(dashboard.snapshot(all_views))
+    """Show the dashboard of a store or a JDBC URL under a selection: headline figures, insights and warnings."""
+    if args.store.startswith("jdbc:"):
+        all_views = load.database_views(_database(spark, args.store))
+    elif args.summaries:
+        all_views = rollups.refreshed_views(_existing_store(spark, args))
+    else:
+        all_views = views_in_one_scan(_existing_store(spark, args).read())
+    shown = page(all_views, args.device, args.period).orderBy("section", "position", "item")
+    return shown if args.charts else shown.where("position IS NULL").select("section", "item", "label")
 
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named report over a data folder."""
-    return REPORTS[args.name](spark, args.folder, **dict(option.split("=", 1) for option in args.option))
+    report, options = REPORTS[args.name], dict(option.split("=", 1) for option in args.option)
+    if "target" in inspect.signature(report).parameters and "target" not in options:
+        raise ValueError(f"{args.name} also writes a table; name its store with --option target=FOLDER")
+    return report(spark, args.folder, **options)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -171,6 +194,12 @@ def _existing_store(spark: SparkSession, args: Arguments) -> Store:
     return store
 
 
+def _database(spark: SparkSession, url: str, **table: str) -> DatabaseTable:
+    variables = {"user": "DB_USER", "password": "DB_PASSWORD"}
+    login = {key: os.environ[variable] for key, variable in variables.items() if variable in os.environ}
+    return DatabaseTable(spark, url, properties=login, **table)
+
+
 def _rules(args: Arguments) -> Rules:
     return Rules(args.low, args.high, tuple(args.date_format or DEFAULT_RULES.date_formats))
 
@@ -199,10 +228,14 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     period = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
-    add("load", _load, "store", cleans=True).add_argument(
-        "--exports", action="store_true", help="the source is a folder of numbered files with differing headers"
-    )
-    add("load-database", _load_database, "url", cleans=True).add_argument("--table", default="temperature_readings")
+    first = add("load", _load, "store", cleans=True)
+    first.add_argument("--exports", action="store_true", help="the source holds numbered files with differing headers")
+    first.add_argument("--ledger", action="store_true", help="also save what became of each record")
+
+    database = add("load-database", _load_database, "url", cleans=True)
+    database.add_argument("reports", help="folder for the cleaning report and the rows set aside")
+    database.add_argument("--table", default="temperature_readings")
+
     add("append", _append, "store", cleans=True)
     add("upsert", _upsert, "store", cleans=True)
     add("reload", _reload, "store", cleans=True).add_argument("--period", required=True, **period)
@@ -210,14 +243,17 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "store").add_argument("--period", default=(), **period)
     add("archive", _archive, "store").add_argument("--before", required=True, type=date.fromisoformat)
     add("refresh", _refresh, "store")
+    add("merge-devices", _merge_devices, "store").add_argument("devices", help="Parquet path of the sensor register")
+    add("withdraw", _withdraw, "store", cleans=True).add_argument("--file", required=True, type=int, action="append")
     add("unused", _unused, "store")
-    add("view", _view, "store", "name")
     add("sql", _sql, "store", "query")
 
     board = add("dashboard", _dashboard, "store")
-    board.add_argument("--device", action="append", help="device to select; may be repeated")
-    board.add_argument("--period", **period)
-    board.add_argument("--summaries", action="store_true", help="refresh and use the stored summaries of the views")
+    board.add_argument("--charts", action="store_true", help="also show the points of the three charts")
+    board.add_argument("--summaries", action="store_true", help="read the summaries that the last refresh stored")
+    for selectable in (board, add("view", _view, "store", "name")):
+        selectable.add_argument("--device", action="append", help="device to select; may be repeated")
+        selectable.add_argument("--period", **period)
 
     report = add("report", _report, "folder")
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from heatledger.functions.columns import with_columns
+from heatledger.functions.columns import named, with_columns
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules, classify, fold_defects, keep_first, report_from_groups
-from heatledger.schemas import MAX_NAME_LENGTH, READING_COLUMNS
+from heatledger.scale.numbering import number_rows
+from heatledger.scale.skew import lookup
+from heatledger.schemas import MAX_NAME_LENGTH, READING_COLUMNS, READING_KEY, TEMPERATURE_READINGS
 from heatledger.sources.snapshots import Layout, Table
 
 # A condition on the rows of triage: clean, and with a name that the table takes.
@@ -17,8 +19,9 @@ _SET_ASIDE = Layout(
 )
 _REPORT = Layout(
     "raw_rows bigint, missing_rows bigint, outlier_rows bigint, duplicate_rows bigint, valid_rows bigint, "
-    "yield_pct double"
+    "yield_pct double, malformed_rows bigint"
 )
+_LEDGER = Layout(f"record_no bigint, outcome string, {TEMPERATURE_READINGS}", sorted_by=("record_no",))
 _OPTIONAL_COLUMNS = {"source_no": "bigint", "malformed_text": "string"}
 
 
@@ -32,16 +35,20 @@ def report_table(store: Store) -> Table:
     return store.table("cleaning_report", _REPORT)
 
 
+def ledger_table(store: Store) -> Table:
+    """What became of each record of the load that filled the store, if that load was asked to keep a ledger."""
+    return store.table("ledger", _LEDGER)
+
+
 def triage(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clean records in one scan and one shuffle without losing count of any.
 
     Each row is the first record of a group, with its ``defect`` and the group's
-    ``copies``. Every clean reading and every malformed text is a group; so are
+    ``copies``. Every clean reading and every malformed record is a group; so are
     all missing records together, and all outliers.
     """
-    absent = {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL_COLUMNS.items() if name not in records.columns}
-    typed = classify(with_columns(records, **absent).select("seq_no", *READING_COLUMNS, *_OPTIONAL_COLUMNS), rules)
-    return keep_first(fold_defects(typed), keys=("noted_date", "device_id", "defect", "malformed_text"))
+    typed = with_columns(_typed(records, rules), malformed_at="if(malformed_text IS NULL, NULL, string(seq_no))")
+    return keep_first(typed, keys=("noted_date", "device_id", "defect", "malformed_text", "malformed_at"))
 
 
 def to_set_aside(groups: DataFrame) -> DataFrame:
@@ -54,5 +61,24 @@ def to_set_aside(groups: DataFrame) -> DataFrame:
 
 
 def to_report(groups: DataFrame) -> DataFrame:
-    """The cleaning report over the well-formed records of :func:`triage`."""
-    return report_from_groups(groups.where("malformed_text IS NULL"))
+    """The cleaning report of :func:`triage`, in which malformed records are an outcome of their own."""
+    return report_from_groups(groups, malformed_rows="count_if(defect = 'malformed')")
+
+
+def to_ledger(records: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each record's number and ``outcome``, with the row that it became; ``groups`` are its triage with their ids."""
+    firsts = groups.where("defect IS NULL").selectExpr(*READING_KEY, "seq_no AS first_seq_no", "id", "copies")
+    numbered = number_rows(_typed(records, rules), ["seq_no"], "record_no").rows
+    judged = with_columns(lookup(numbered, firsts, READING_KEY, row_counts="copies"), outcome=f"""CASE
+        WHEN defect IS NOT NULL THEN defect
+        WHEN seq_no != first_seq_no THEN 'duplicate'
+        WHEN {STORABLE} THEN 'stored'
+        ELSE 'long_name' END""")
+    stored = {name: f"if(outcome = 'stored', {name}, NULL)" for name in ("id", *READING_COLUMNS)}
+    return judged.select("record_no", "outcome", *named(**stored))
+
+
+def _typed(records: DataFrame, rules: Rules) -> DataFrame:
+    absent = {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL_COLUMNS.items() if name not in records.columns}
+    typed = classify(with_columns(records, **absent).select("seq_no", *READING_COLUMNS, *_OPTIONAL_COLUMNS), rules)
+    return fold_defects(with_columns(typed, defect="if(malformed_text IS NULL, defect, 'malformed')"))

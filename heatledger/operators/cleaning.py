@@ -93,10 +93,11 @@ def fold_defects(typed: DataFrame) -> DataFrame:
     return with_columns(typed, **{key: f"if(defect IS NULL, {key}, NULL)" for key in READING_KEY})
 
 
-def report_from_groups(groups: DataFrame) -> DataFrame:
+def report_from_groups(groups: DataFrame, **further_counts: str) -> DataFrame:
     """The one-row cleaning report from one row per key and ``defect`` with its ``copies``."""
     percentage = "try_divide(CAST(valid_rows AS decimal(16,0)) * 100, CAST(raw_rows AS decimal(16,0)))"
-    return with_columns(groups.agg(*named(**_OUTCOME_COUNTS)), yield_pct=f"double(bround({percentage}, 1))")
+    counts = groups.agg(*named(**_OUTCOME_COUNTS, **further_counts))
+    return with_columns(counts, yield_pct=f"double(bround({percentage}, 1))")
 
 
 def report(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.columns import named
 from heatledger.functions.decimals import rounded_mean
-from heatledger.schemas import DAILY_VIEW, DEVICE_VIEW, HOURLY_VIEW
+from heatledger.schemas import DAILY_VIEW, DEVICE_VIEW, HOURLY_VIEW, require_view
 
 
 class Views(NamedTuple):
@@ -36,9 +36,13 @@ def hourly_profile(readings: DataFrame) -> DataFrame:
 
 
 def daily_extremes(readings: DataFrame) -> DataFrame:
-    """Highest, lowest and mean temperature per day."""
+    """Highest, lowest and mean temperature per day.
+
+    Readings that bring their partition column ``date`` are grouped by it, so a filter on the day skips other files.
+    """
+    day = "date" if "date" in readings.columns else "date(noted_date)"
     figures = named(temp_max="round(max(temp), 2)", temp_min="round(min(temp), 2)", temp_media=rounded_mean("temp"))
-    return readings.groupBy(*named(data="date(noted_date)")).agg(*figures)
+    return readings.groupBy(*named(data=day)).agg(*figures)
 
 
 # The only names that may be read.
@@ -56,7 +60,7 @@ def views_of(readings: DataFrame) -> Views:
 
 def register_view(readings: DataFrame, name: str) -> DataFrame:
     """Create or replace one view in the session, sorted as its chart shows it, and return it."""
-    _require_view(name)
+    require_view(name)
     view = VIEWS[name](readings)
     view.createOrReplaceTempView(name)
     return view
@@ -70,15 +74,10 @@ def register_views(readings: DataFrame) -> None:
 
 def read_view(spark: SparkSession, name: str) -> DataFrame:
     """A registered view. Any other name raises ValueError before it gets near a query."""
-    _require_view(name)
+    require_view(name)
     return spark.table(name)
 
 
 def read_views(spark: SparkSession) -> Views:
     """All three registered views."""
     return Views(*[read_view(spark, name) for name in VIEWS])
-
-
-def _require_view(name: str) -> None:
-    if name not in VIEWS:
-        raise ValueError(f"Unknown view {name!r}; choose from {', '.join(VIEWS)}")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatledger.operators import dashboard, saved_filters, views
+from heatledger.operators import dashboard, page, saved_filters, views
+from heatledger.operators.summaries import views_in_one_scan
 from heatledger.schemas import DAILY_VIEW, DEVICE_VIEW, HOURLY_VIEW
 from heatledger.sources import tables
 
@@ -29,7 +30,7 @@ def device_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The unfiltered headline figures and insights, in one row."""
-    return dashboard.snapshot(views.views_of(tables.readings(spark, folder)))
+    return dashboard.snapshot(views_in_one_scan(tables.readings(spark, folder)))
 
 
 def dashboard_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,10 +52,15 @@ def filtered_daily_chart(spark: SparkSession, folder: str) -> DataFrame:
 
 def filtered_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The four headline figures of every saved selection."""
-    all_views = views.views_of(tables.readings(spark, folder))
+    all_views = views_in_one_scan(tables.readings(spark, folder))
     return saved_filters.headlines(all_views, tables.dashboard_filters(spark, folder))
 
 
+def dashboard_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole page of every saved selection: headline figures, charts, insights and warnings."""
+    return page.pages(views_in_one_scan(tables.readings(spark, folder)), tables.dashboard_filters(spark, folder))
+
+
 def read_allowed_views(spark: SparkSession, folder: str) -> DataFrame:
     """Which saved selections name a view that may be read, and its size."""
     views.register_views(tables.readings(spark, folder))

@@ -19,6 +19,12 @@ DEVICE_VIEW = "avg_temp_por_dispositivo"
 HOURLY_VIEW = "leituras_por_hora"
 DAILY_VIEW = "temp_max_min_por_dia"
 
+VIEW_SCHEMAS = {
+    DEVICE_VIEW: "device_id string, avg_temp double, total_leituras bigint",
+    HOURLY_VIEW: "hora int, contagem bigint, temp_media double",
+    DAILY_VIEW: "data date, temp_max double, temp_min double, temp_media double",
+}
+
 RAW_READINGS = (
     "seq_no bigint, id string, room_id string, noted_date string, temp string, out_in string, "
     "received_at timestamp_ntz"
@@ -28,3 +34,9 @@ EXPORT_FILES = "file_id bigint, file_name string, received_at timestamp_ntz, con
 DEVICES = "device_id string, site_id bigint, model string, interval_minutes int, installed_on date"
 INSPECTIONS = "inspection_id bigint, device_id string, inspected_at timestamp_ntz, fault_found boolean"
 DASHBOARD_FILTERS = "filter_id bigint, view_name string, device_ids array<string>, period_dates array<date>"
+
+
+def require_view(name: str) -> None:
+    """Raise ValueError unless ``name`` is exactly that of one of the three views."""
+    if name not in VIEW_SCHEMAS:
+        raise ValueError(f"Unknown view {name!r}; choose from {', '.join(VIEW_SCHEMAS)}")

@@ -3,6 +3,7 @@
 import shutil
 
 from heatledger.cli import main
+from heatledger.schemas import DAILY_VIEW, DEVICE_VIEW
 
 HEADER = "id,room_id/id,noted_date,temp,out/in\n"
 
@@ -20,10 +21,17 @@ def test_life_of_a_store(spark, tmp_path, capsys):
     assert "|3|0|1|0|2|66.7|" in run(capsys, "load", first, store, "--high", 100)
     run(capsys, "upsert", second, store, "--date-format", "yyyy/MM/dd HH:mm")
     assert "|A|31.0|1|" in run(capsys, "view", store, "avg_temp_por_dispositivo")
-    assert "|peak_hour|09h|" in run(capsys, "dashboard", store)
-    assert run(capsys, "dashboard", store, "--summaries") == run(capsys, "dashboard", store)
+    unfiltered = run(capsys, "dashboard", store)
+    assert "|peak_hour|09h|" in unfiltered
+    assert main(["dashboard", str(store), "--summaries"]) == 1 and not (store / "view_summaries").exists()
+    run(capsys, "refresh", store)
+    assert run(capsys, "dashboard", store, "--summaries") == unfiltered
     selection = ["--device", "A", "--period", "2018-12-09", "2018-12-31"]
-    assert "|2|31.0|90.0|90.0|" in run(capsys, "dashboard", store, *selection)
+    shown = run(capsys, "dashboard", store, *selection)
+    expected = ("|total_readings|2|", "|overall_mean|31.0°C|", "|min_temp|90.0°C|", "|hottest_device|B|")
+    assert all(element in shown for element in expected)
+    devices, days = (run(capsys, "view", store, name, *selection) for name in (DEVICE_VIEW, DAILY_VIEW))
+    assert "|A|" in devices and "|B|" not in devices and "12-09" in days and "12-08" not in days
     assert "|A|2018-12-08|archive|" in run(capsys, "archive", store, "--before", "2018-12-09")
     assert run(capsys, "unused", store).count("date=2018-12-08") == 2
     run(capsys, "truncate", store)
@@ -44,6 +52,28 @@ def test_exports_then_append_reload_and_compact(spark, tmp_path, capsys):
     assert "|A|2|25.0|30.0|20.0|" in run(capsys, "refresh", store)
 
 
+def test_repairs(spark, odd_folder, tmp_path, capsys):
+    drop, store = tmp_path / "drop", tmp_path / "store"
+    drop.mkdir()
+    for day in (1, 2):
+        (drop / f"2024-05-0{day}.csv").write_text(f"temp,noted_date,device_id\n{day},08-12-2018 09:30,LOGGER\n")
+    run(capsys, "load", drop, store, "--exports")
+    assert "|LOGGER|1.0|1|" in run(capsys, "view", store, DEVICE_VIEW)
+    run(capsys, "withdraw", drop, store, "--file", 20240501)
+    assert "|logger|renamed|" in run(capsys, "merge-devices", store, f"{odd_folder}/devices.parquet")
+    assert "|logger|2.0|1|" in run(capsys, "view", store, DEVICE_VIEW)
+
+
+def test_dashboard_of_a_database(spark, tmp_path, capsys):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    feed, url = tmp_path / "feed.csv", f"jdbc:derby:memory:{tmp_path.name};create=true"
+    feed.write_text(HEADER + "1,A,08-12-2018 09:30,29,In\n2,A ,09-12-2018 09:30,31,In\n3,B,too,many,fields,here\n")
+    assert "|3|0|0|0|2|66.7|1|" in run(capsys, "load-database", feed, url, tmp_path / "reports")
+    assert "31.0" not in run(capsys, "view", url, DEVICE_VIEW, "--device", "A")
+    shown = run(capsys, "dashboard", url, "--device", "unknown", "--charts")
+    assert all(element in shown for element in ("|no_devices|", "|nan°C|", "|temp_max|2018-12-09|2|31.0|"))
+
+
 def test_site_windows_need_the_register(spark, odd_folder, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{odd_folder}/temperature_readings.parquet", tmp_path / "inbox")
@@ -67,4 +97,5 @@ def test_mistakes_end_with_a_message(spark, tmp_path, caplog):
     assert main(["load", str(tmp_path / "absent.csv"), str(tmp_path / "store")]) == 1
     assert main(["view", str(tmp_path / "store"), "temperature_readings"]) == 1
     assert main(["dashboard", str(tmp_path / "no store")]) == 1
-    assert all(text in caplog.text for text in ("No such source", "Unknown view", "No store at"))
+    assert main(["report", str(tmp_path), "rejected_readings"]) == 1
+    assert all(text in caplog.text for text in ("No such source", "Unknown view", "No store at", "target=FOLDER"))

@@ -8,13 +8,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from heatledger.jobs import intake, load
+from heatledger.jobs import intake, load, merge
 from heatledger.jobs.store import Store
 from heatledger.operators.views import VIEWS, read_view
 from heatledger.plans import sql
 from heatledger.schemas import DEVICE_VIEW, TEMPERATURE_READINGS
 from heatledger.sources import tables
 from heatledger.sources.database import DatabaseTable
+from heatledger.sources.feed_csv import read_feed
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.stops import stopped_before_publishing
@@ -58,7 +59,7 @@ def test_load_stores_reports_and_sets_aside(spark, source, store):
     assert load.load_feed(source, store) == (False, 3)
     assert rows_of(Store(spark, store.path).read()) == STORED
     assert rows_of(store.read(["2018-12-09"])) == STORED[:1]
-    assert rows_of(intake.report_table(store).read()) == [(7, 1, 1, 1, 4, 57.1)]
+    assert rows_of(intake.report_table(store).read()) == [(8, 1, 1, 1, 4, 50.0, 1)]
     assert rows_of(intake.set_aside_table(store).read().select("reason", "device_id", "malformed_text")) == [
         ("long name", LONG_NAME, None),
         ("malformed", None, "2,C,08-12-2018 09:30,21,5,In"),
@@ -66,6 +67,32 @@ def test_load_stores_reports_and_sets_aside(spark, source, store):
     assert rows_of(read_view(spark, DEVICE_VIEW)) == [("A", 54.5, 2), ("B", 0.0, 1)]
 
 
+def test_the_ledger_accounts_for_every_record(source, store):
+    load.load_feed(source, store, ledger=True)
+    assert rows_of(intake.ledger_table(store).read().select("record_no", "outcome", "id")) == [
+        (1, "stored", 1), (2, "outlier", None), (3, "long_name", None), (4, "stored", 2), (5, "stored", 3),
+        (6, "duplicate", None), (7, "missing", None), (8, "malformed", None),
+    ]
+
+
+def test_an_unclosed_quote_costs_one_record_in_a_load_and_in_a_reload(spark, tmp_path, store):
+    lines = [FEED.splitlines()[0], *[f"m,room {number},01-03-2024 10:00,20,In" for number in range(20_000)]]
+    for place in (11, 500):
+        lines.insert(place, 'x,"Lab,01-03-2024 10:00,20,In')
+    source, day = tmp_path / "feed.csv", datetime(2024, 3, 1).date()
+    source.write_text("\n".join(lines))
+
+    assert load.load_feed(str(source), store) == (False, 20_000)
+    report = intake.report_table(store).read().first()
+    assert (report.raw_rows, report.valid_rows, report.malformed_rows) == (20_002, 20_000, 2)
+    set_aside = rows_of(intake.set_aside_table(store).read().select("position", "malformed_text"))
+    assert [(position.partition("feed.csv")[2], text) for position, text in set_aside] == [
+        (", 12}", lines[11]), (", 501}", lines[11]),
+    ]
+    merge.reload_period(read_feed(spark, str(source)), store, day, day)
+    assert store.read().count() == 20_000
+
+
 def test_a_filled_store_is_skipped_unread_until_it_is_truncated(spark, frame, source, store, caplog):
     earlier = [(70, "Z", datetime(2017, 1, 1), 5.0, None)]
     store.adopt(frame(earlier, TEMPERATURE_READINGS))
@@ -93,7 +120,7 @@ def test_a_feed_without_rows_gives_an_empty_dashboard(tmp_path, store):
     (tmp_path / "feed.csv").write_text(FEED.splitlines()[0])
     figures = load.feed_to_dashboard(str(tmp_path / "feed.csv"), store).first()
     assert figures[:3] == (False, 0, 0) and set(figures[3:]) == {None}
-    assert store.readings.exists and rows_of(intake.report_table(store).read()) == [(0, 0, 0, 0, 0, None)]
+    assert store.readings.exists and rows_of(intake.report_table(store).read()) == [(0, 0, 0, 0, 0, None, 0)]
 
 
 def test_load_of_odd_records(spark, odd_folder, store):
@@ -129,12 +156,28 @@ def test_readers_keep_their_version_and_a_stale_writer_is_refused(spark, frame,
         stale.truncate()
 
 
-def test_database_round_trip_and_second_run(spark, odd_folder, database):
-    assert not load.load_database(lambda: tables.feed_records(spark, odd_folder), database).skipped
-    assert load.load_database(lambda: pytest.fail("read the source"), database).skipped
+def test_database_round_trip_and_second_run(spark, odd_folder, database, store):
+    assert not load.load_database(lambda: tables.feed_records(spark, odd_folder), database, store).skipped
+    assert load.load_database(lambda: pytest.fail("read the source"), database, store).skipped
     assert_matches_sql(database.read(), NUMBERED, odd_folder)
     for name, view in VIEWS.items():
-        assert_same_rows(spark.read.jdbc(database.url, name), view(database.read()))
+        assert_same_rows(database.read_view(name), view(database.read()))
+        assert database.read_view(name).dtypes == view(database.read()).dtypes
+
+
+def test_every_database_load_points_the_views_at_its_table(spark, frame, source, database, store):
+    database.create_if_absent()
+    database.insert(frame(STORED[:1], TEMPERATURE_READINGS))
+    for table, readings in ((DatabaseTable(spark, database.url, "other"), 3), (database, 1)):
+        load.load_database(lambda: read_feed(spark, source), table, store)
+        assert load.database_to_dashboard(database).first().total_readings == readings
+    assert intake.report_table(store).read().first().raw_rows == 8
+    assert rows_of(intake.set_aside_table(store).read().select("reason")) == [("long name",), ("malformed",)]
+
+
+def test_other_view_names_never_reach_the_database(spark):
+    with pytest.raises(ValueError, match="Unknown view"):
+        DatabaseTable(spark, "jdbc:derby:memory:absent").read_view("temperature_readings")
 
 
 def test_rows_staged_twice_by_a_repeated_task_are_stored_once(frame, database):
@@ -152,9 +195,10 @@ def test_a_failed_database_load_leaves_no_rows(frame, database):
     assert database.is_empty and database.read().isEmpty()
 
 
-def test_an_unreachable_database_fails_before_the_source_is_read(spark, database):
+def test_an_unreachable_database_fails_before_the_source_is_read(spark, database, store):
+    absent = DatabaseTable(spark, "jdbc:derby:memory:absent")
     with pytest.raises(ConnectionError):
-        load.load_database(lambda: pytest.fail("read the source"), DatabaseTable(spark, "jdbc:derby:memory:absent"))
+        load.load_database(lambda: pytest.fail("read the source"), absent, store)
 
 
 def test_table_names_cannot_carry_sql(spark):

@@ -1,10 +1,14 @@
 """The shape of the physical plans, so that a change cannot quietly cost a scan or a shuffle."""
 
 import re
+from datetime import date
 
 import pytest
 
+from heatledger.operators import dashboard, views
 from heatledger.plans.catalog import REPORTS
+from heatledger.schemas import DAILY_VIEW
+from heatledger.sources import tables
 
 
 @pytest.fixture
@@ -35,6 +39,38 @@ def test_one_scan_few_shuffles_and_no_python(plan_of, name, shuffles_by_key):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize("name, scans", [
+    ("dashboard_snapshot", 1),
+    ("dashboard_labels", 1),
+    ("dashboard_page", 1),
+    ("filtered_kpis", 1),
+    ("overheat_episodes", 2),
+])
+def test_scans_of_the_readings_over_all_jobs(spark, odd_folder, odd_rows, as_if_huge, monkeypatch, name, scans):
+    readings, rows_read = tables.readings(spark, odd_folder), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(tables, "readings", lambda *_: readings.mapInArrow(counted, readings.schema))
+    REPORTS[name](spark, odd_folder).collect()
+    assert rows_read.value == scans * len(odd_rows["temperature_readings"])
+
+
+def test_a_period_reads_only_its_days_of_a_store(spark, odd_folder, store, tmp_path):
+    store.adopt(tables.readings(spark, odd_folder))
+    store.serve_views()
+    # The files of all other days are corrupted on purpose, so opening one would fail.
+    for file in (tmp_path / "store").glob("readings/data/*/*/*.parquet"):
+        if file.parent.name not in ("date=2024-03-01", "date=2024-03-02"):
+            file.write_text("unreadable")
+    daily, period = views.read_view(spark, DAILY_VIEW), [date(2024, 3, 1), date(2024, 3, 2)]
+    assert len(spark.sql(f"SELECT * FROM {DAILY_VIEW} WHERE data = '2024-03-01'").collect()) == 1
+    assert [row.data for row in dashboard.filter_view(DAILY_VIEW, daily, None, period).collect()] == period
+
+
 def test_each_field_is_parsed_once(plan_of):
     assert plan_of("clean_readings").count("RLIKE") == 2
 
