@@ -101,8 +101,7 @@ def train(examples: Sequence[np.ndarray], labels: Sequence[int], ftrl: Ftrl, see
     Features of a single example cannot generalise and are left out. The others are scaled by their
     log-count ratio (Wang and Manning, 2012), so that the penalty falls on those that tell little.
     """
-    features, counts = np.unique(np.concatenate(examples), return_counts=True)
-    features, counts = features[counts > 1], counts[counts > 1]
+    features, counts = _recurring(examples)
     rows = [_places(features, example).astype(np.int32) for example in examples]
     scales = _log_count_ratios([row for row, label in zip(rows, labels) if label], counts, len(rows))
 
@@ -124,6 +123,14 @@ def train(examples: Sequence[np.ndarray], labels: Sequence[int], ftrl: Ftrl, see
     return ToxicityModel(features[weights != 0], weights[weights != 0], intercept)
 
 
+def _recurring(examples: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of two examples or more, with their counts. Most are not, so they go before anything is counted."""
+    occurrences = np.concatenate(examples)
+    occurrences.sort()
+    features, repeats = np.unique(occurrences[1:][occurrences[1:] == occurrences[:-1]], return_counts=True)
+    return features, repeats + 1
+
+
 def _log_count_ratios(toxic_rows: Sequence[np.ndarray], counts: np.ndarray, examples: int) -> np.ndarray:
     """How far each feature moves the log odds of toxic, with its counts smoothed towards no effect."""
     share = (len(toxic_rows) + 1) / (examples + 2)
