@@ -46,7 +46,10 @@ class ChatTemplate(NamedTuple):
 
 
 def format_chats(
-    turns: DataFrame, costs: RepairCosts = RepairCosts(), template: ChatTemplate = ChatTemplate(), max_turns: int = 1_000
+    turns: DataFrame,
+    costs: RepairCosts = RepairCosts(),
+    template: ChatTemplate = ChatTemplate(),
+    max_turns: int = 1_000,
 ) -> DataFrame:
     """Render the conversations of ``conv_id, turn, role, text``; other columns are ignored.
 
@@ -73,8 +76,8 @@ def format_chats(
     ))
 
     long_chats = saved(turns.groupBy("chat").count().where(F.col("count") > max_turns))
-    parts = turns.join(long_chats, "chat", "left_anti").groupBy("chat").agg(*named(said="sort_array(collect_set(said))"))
-    parts = with_columns(parts, part="0L", **_FROM_START_TO_END)
+    whole = turns.join(long_chats, "chat", "left_anti").groupBy("chat")
+    parts = with_columns(whole.agg(*named(said="sort_array(collect_set(said))")), part="0L", **_FROM_START_TO_END)
     if longest := long_chats.agg(F.max("count")).first()[0]:
         cut = _cut_into_parts(turns.join(long_chats, "chat", "left_semi"), max_turns)
         matrices = cut.withColumn("step", per_row(lambda roles: combined(automaton.steps(roles)), _MATRIX, "said.role"))

@@ -19,7 +19,7 @@ _PLACE_BITS = 30
 
 # The Bloom filter of the benchmark's fingerprints has at most 2**20 cells of 64 bits, whatever the benchmark's size.
 _CELL = f"fingerprint & {2**20 - 1}"
-_CELL_BITS = "shiftleft(1L, int(shiftright(fingerprint, 20) & 63)) | shiftleft(1L, int(shiftright(fingerprint, 26) & 63))"
+_CELL_BITS = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {low}) & 63))" for low in (20, 26))
 
 
 def find_contamination(
@@ -74,15 +74,20 @@ def _winnow(texts: DataFrame, guarantees: Mapping[int, int]) -> DataFrame:
         marks.append(f"if({applies}, {let('grams', grams, minima) if span > gram else grams}, array())")
 
     kept = [name for name in texts.columns if name != "text"]
-    with_marks = f"transform(array({PLAIN_WORDS}), words -> struct(words AS words, concat({', '.join(marks)}) AS marks))"
-    marked = texts.selectExpr(*kept, f"inline({with_marks})").selectExpr(*kept, "words", "explode(marks) AS mark")
-    return with_columns(marked, fingerprint=f"shiftright(mark, {_PLACE_BITS})", place=f"int(mark & {2**_PLACE_BITS - 1})")
+    with_marks = f"words -> struct(words AS words, concat({', '.join(marks)}) AS marks)"
+    marked = texts.selectExpr(*kept, f"inline(transform(array({PLAIN_WORDS}), {with_marks}))")
+    return with_columns(
+        marked.selectExpr(*kept, "words", "explode(marks) AS mark"),
+        fingerprint=f"shiftright(mark, {_PLACE_BITS})",
+        place=f"int(mark & {2**_PLACE_BITS - 1})",
+    )
 
 
 def _with_context(prints: DataFrame, window: int, *kept: str) -> DataFrame:
     """Replace the text by as many words ``before`` (nearest first) and ``onward`` as a window can reach."""
     before = f"reverse(slice(words, greatest(place - {window - 1}, 0) + 1, least(place, {window - 1})))"
-    return prints.selectExpr("fingerprint", *kept, f"{before} AS before", f"slice(words, place + 1, {window}) AS onward")
+    onward = f"slice(words, place + 1, {window})"
+    return prints.selectExpr("fingerprint", *kept, f"{before} AS before", f"{onward} AS onward")
 
 
 def _extend(seeds: DataFrame, probes: DataFrame) -> DataFrame:

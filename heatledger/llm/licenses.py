@@ -39,7 +39,7 @@ class Span(NamedTuple):
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_match: int = 4, max_gap: int = 20
 ) -> DataFrame:
-    """Add ``n_words``, ``license_spans``, their sorted distinct ``licenses``, and their best coverage as ``license_score``.
+    """Add ``n_words``, ``license_spans``, their distinct ``licenses`` and their best coverage, ``license_score``.
 
     Plain words are compared. A span has ``start`` and ``end`` (words from 0, the end excluded), the number of
     its ``template``, its ``label`` and its ``coverage``. Every place of a name is reported, overlapping ones too.

@@ -141,7 +141,7 @@ def fit_label_model(
 
 
 def score_quality(measured: DataFrame, model: LabelModel) -> DataFrame:
-    """Add the rules' ``votes`` and the posterior ``quality``; where all abstain, that is the share of good documents."""
+    """Add the rules' ``votes`` and the posterior ``quality``; if all abstain, it is the share of good documents."""
     prior, by_vote = model.evidence()
     terms = [f"array({bad}D, 0D, {good}D)[votes[{rule}] + 1]" for rule, (bad, _, good) in enumerate(by_vote.tolist())]
     voted = with_columns(measured, votes=_votes(model.rules))

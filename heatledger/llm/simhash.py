@@ -77,7 +77,7 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def link_fingerprints(prints: DataFrame, radius: int, tile_size: int = 2_048, shard_size: int = 16_384) -> DataFrame:
-    """Links ``node``, ``root`` that connect the distinct values of ``fingerprint`` just as all links within ``radius`` do.
+    """Links ``node``, ``root`` that connect the values of ``fingerprint`` as all links within ``radius`` would.
 
     A task gets pairs of tiles, so a crowd of similar fingerprints is spread however it falls into shards.
     It returns a spanning forest of the links that it finds, not the links themselves.

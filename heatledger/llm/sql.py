@@ -36,7 +36,8 @@ WITH docs AS MATERIALIZED (
     SELECT item_id, array_to_string(words[place + 1 : place + width], ' ') AS passage
     FROM (SELECT *, unnest(range(len(words) - width + 1)) AS place FROM items WHERE width > 0)
 ), onward AS (
-    SELECT doc, place, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    SELECT doc, place,
+           list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
     FROM (SELECT doc, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
 ), doc_windows AS (
     SELECT doc, place, width, array_to_string(words[1 : width], ' ') AS passage

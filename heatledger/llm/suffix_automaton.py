@@ -31,7 +31,7 @@ class SuffixAutomaton:
             state = self.links[state]
 
     def matching_statistics(self, tokens: Iterable[Hashable], least: int = 1) -> Iterator[tuple[int, int, int]]:
-        """``(end, length, state)`` of the longest template run that ends at each token, where it has ``least`` tokens."""
+        """``(end, length, state)`` of the longest template run that ends at each token, if ``least`` or longer."""
         moves, links, lengths, known = self.moves, self.links, self.lengths, self.moves[0]
         state = length = 0
         for end, token in enumerate(tokens, 1):

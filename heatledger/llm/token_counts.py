@@ -69,7 +69,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
 
 
 def piece_endings(scores: Mapping[str, float]) -> dict[str, float]:
-    """The scores, and minus infinity for every other ending of a piece, so that a backward search knows when to stop."""
+    """The scores, and minus infinity for every other ending of a piece, so a backward search knows when to stop."""
     return {piece[start:]: -math.inf for piece in scores for start in range(1, len(piece))} | dict(scores)
 
 

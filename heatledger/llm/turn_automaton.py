@@ -41,7 +41,7 @@ class Edit(NamedTuple):
 
 
 class TurnAutomaton:
-    """``edits[state][role]`` continues from a state in a role, ``closings[state]`` are the empty turns that end legally."""
+    """``edits[state][role]`` goes on from a state in a role; ``closings[state]`` are the empty turns that end it."""
 
     def __init__(self, costs: RepairCosts):
         self.edits = [[_cheapest_edit(state, role, costs) for role in STATES] for state in STATES]

@@ -27,10 +27,8 @@ def windows(words: list[str], width: int) -> list[tuple[str, ...]]:
 def repeated_places(texts: list[list[str]], width: int) -> list[set[int]]:
     """For each text, the places of the words in a window that occurs twice among all texts."""
     counts = Counter(window for words in texts for window in windows(words, width))
-    return [
-        {start + step for start, window in enumerate(windows(words, width)) if counts[window] > 1 for step in range(width)}
-        for words in texts
-    ]
+    starts = [[start for start, window in enumerate(windows(words, width)) if counts[window] > 1] for words in texts]
+    return [{start + step for start in own for step in range(width)} for own in starts]
 
 
 def benchmark_hits(words: list[str], items: list[tuple[int, list[str]]], width: int) -> tuple[set[int], set[int]]:

@@ -50,14 +50,14 @@ def test_repairs_are_legal_cheapest_and_keep_every_text(frame, max_turns, costs)
     chance, roles = random.Random(0), ["user", "assistant"] * 3 + ["system", "tool", None]
     chats = {number: chance.choices(roles, k=chance.randint(1, 14)) for number in range(120)}
     chats[None] = chance.choices(roles, k=70)
-    turns = [(conv_id, 2 * place, role, f"#{place}") for conv_id, own in chats.items() for place, role in enumerate(own)]
+    turns = [(chat, 2 * place, role, f"#{place}") for chat, own in chats.items() for place, role in enumerate(own)]
     parts = defaultdict(list)
-    for row in sorted(records(format_chats(frame(turns, TURNS), costs, max_turns=max_turns)), key=lambda row: row["part"]):
+    for row in records(format_chats(frame(turns, TURNS), costs, max_turns=max_turns)):
         parts[row["conv_id"]].append(row)
 
     assert parts.keys() == chats.keys()
     for conv_id, own in chats.items():
-        rows = parts[conv_id]
+        rows = sorted(parts[conv_id], key=lambda row: row["part"])
         text = "".join(row["text"] for row in rows)
         assert [role for role, _ in parsed(text)] == [role for row in rows for role in row["roles"]]
         assert re.findall(r"#(\d+)", text) == [str(place) for place in range(len(own))]

@@ -41,7 +41,7 @@ def test_a_twentieth_of_the_words_contaminates(frame):
     item = prose(0, 40)
     docs = frame([(length, text_of(item[5:18], prose(1, length - 13))) for length in (260, 261)], DOCS)
     found = by_id(find_contamination(docs, frame([(1, text_of(item))], ITEMS)))
-    assert [(found[length]["n_hit"], found[length]["contaminated"]) for length in (260, 261)] == [(13, True), (13, False)]
+    assert [(found[n]["n_hit"], found[n]["contaminated"]) for n in (260, 261)] == [(13, True), (13, False)]
 
 
 def test_an_empty_benchmark_hits_nothing(frame):

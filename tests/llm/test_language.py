@@ -20,7 +20,8 @@ def test_only_texts_without_letters_are_undetermined(spark, folder):
         held_out = doc["doc_id"] is not None and zlib.crc32(str(doc["doc_id"]).encode()) % 3 == 1
         return doc["doc_id"], held_out, not any(character.isalpha() for character in doc["text"] or "")
 
-    assert_same_rows([(row["doc_id"], row["held_out"], row["lang_pred"] == "und") for row in found], map(expected, docs))
+    outcomes = [(row["doc_id"], row["held_out"], row["lang_pred"] == "und") for row in found]
+    assert_same_rows(outcomes, map(expected, docs))
     assert all(0 <= row["score"] <= 1 for row in found)
     assert {row["lang_pred"] for row in found} <= {doc["lang"] or "und" for doc in docs} | {"und"}
 
@@ -34,7 +35,9 @@ def test_held_out_accuracy(spark, data_root):
 def test_close_relatives_are_told_apart(frame):
     # Invented languages: relatives share all syllables but one.
     north, south = ["og", "det", "en", "til", "som", "er"], ["la", "que", "de", "os", "es", "un"]
-    syllables = {"da": [*north, "øj"], "nb": [*north, "øy"], "es": [*south, "ión"], "pt": [*south, "ão"], "xx": ["ж", "щи"]}
+    syllables = {
+        "da": [*north, "øj"], "nb": [*north, "øy"], "es": [*south, "ión"], "pt": [*south, "ão"], "xx": ["ж", "щи"],
+    }
     families = {"da": "germanic", "nb": "germanic", "es": "romance", "pt": "romance", "xx": "xx"}
     chance = random.Random(0)
     docs = frame([

@@ -22,8 +22,8 @@ def named_licenses(doc: dict) -> tuple:
         (start, label) for phrase, label in PHRASES.items()
         for start, window in enumerate(brute_force.windows(words, phrase.count(" ") + 1)) if " ".join(window) == phrase
     ]
-    starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-    return doc["doc_id"], len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
+    starts, labels = [start for start, _ in places], ",".join(sorted({label for _, label in places}))
+    return doc["doc_id"], len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
 def test_names_match_brute_force(spark, folder):
@@ -38,11 +38,11 @@ def test_names_match_brute_force(spark, folder):
 @given(st.lists(st.text("abc", max_size=10), max_size=4), st.text("abcd", max_size=25))
 def test_matching_statistics_match_brute_force(templates, text):
     automaton, expected = SuffixAutomaton(templates), []
+    prefixes = {(number, stop): one[:stop] for number, one in enumerate(templates) for stop in range(len(one) + 1)}
     for end in range(1, len(text) + 1):
         runs = [text[start:end] for start in range(end) if any(text[start:end] in one for one in templates)]
         for run in runs[:1]:
-            places = {(n, stop) for n, one in enumerate(templates) for stop in range(len(one) + 1) if one[:stop].endswith(run)}
-            expected.append((end, len(run), places))
+            expected.append((end, len(run), {place for place, prefix in prefixes.items() if prefix.endswith(run)}))
     found = [(end, length, set(automaton.places[state])) for end, length, state in automaton.matching_statistics(text)]
     assert found == expected
 
@@ -61,7 +61,8 @@ def test_distant_or_reversed_fragments_are_not_chained():
     first, second, third = words[:30], words[30:60], words[60:]
     assert scanner.scan(text_of(first, prose(0, 21), second, prose(1, 21), third).encode())[1] == []
     assert scanner.scan(text_of(third, second, first).encode())[1] == []
-    assert [span[:2] for span in scanner.scan(text_of(words, words).encode())[1]] == [(0, len(words)), (len(words), 2 * len(words))]
+    _, twice = scanner.scan(text_of(words, words).encode())
+    assert [span[:2] for span in twice] == [(0, len(words)), (len(words), 2 * len(words))]
 
 
 def test_own_templates_and_overlapping_names(frame):

@@ -1,5 +1,6 @@
 """Targets, the flow of tokens and the selection of documents."""
 
+import math
 from collections import Counter
 from itertools import cycle, product
 
@@ -31,7 +32,10 @@ def reshared_targets(sizes: dict) -> dict:
 
 
 def test_report_meets_its_targets(spark, folder):
-    docs = [(row["doc_id"], row["source"], len(brute_force.spaced_words(row["text"]))) for row in read_table(folder, "documents")]
+    docs = [
+        (row["doc_id"], row["source"], len(brute_force.spaced_words(row["text"])))
+        for row in read_table(folder, "documents")
+    ]
     sizes = Counter()
     for _, source, size in docs:
         sizes[source] += size
@@ -55,7 +59,7 @@ def test_report_meets_its_targets(spark, folder):
 )
 def test_no_flow_is_larger_or_cheaper(sizes, quotas):
     def merit(supplied):
-        costs = [-(-token * COST_STEPS_PER_PASS // sizes[one]) for one in sizes for token in range(1, supplied[one] + 1)]
+        costs = [math.ceil(n * COST_STEPS_PER_PASS / sizes[one]) for one in sizes for n in range(1, supplied[one] + 1)]
         return len(costs), -sum(costs)
 
     def splits(pattern):
@@ -68,7 +72,8 @@ def test_no_flow_is_larger_or_cheaper(sizes, quotas):
         if all(sum(split.get(source, 0) for split in choice) <= quota for source, quota in quotas.items())
     ]
     flow = route_tokens(sizes, quotas, max_repeats=2)
-    assert all(flow[source].total() <= quotas[source] and all(source in one for one in flow[source]) for source in quotas)
+    for source, quota in quotas.items():
+        assert flow[source].total() <= quota and all(source in pattern for pattern in flow[source])
     assert merit(sum(flow.values(), Counter())) == max(map(merit, feasible))
 
 

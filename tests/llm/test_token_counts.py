@@ -56,14 +56,16 @@ def test_report_matches_unshared_search(spark, folder, model_path):
     unknown, longest = min(scores.values()) - UNKNOWN_PENALTY, max(map(len, scores))
     for doc in read_table(folder, "documents"):
         words = re.findall("▁+[^▁]*", f" {doc['text']}".replace(" ", "▁")) if doc["text"] else []
-        expected.append((doc["doc_id"], len(words), sum(unshared_count(word, scores, unknown, longest) for word in words)))
+        tokens = sum(unshared_count(word, scores, unknown, longest) for word in words)
+        expected.append((doc["doc_id"], len(words), tokens))
     assert_same_rows(queries.token_counts(spark, folder), expected)
 
 
 def test_counts_come_close_to_the_tokenizer_of_the_vocabulary(spark, corpora, model_path):
     texts = [doc["text"] for doc in read_table(corpora["sample"], "documents")]
     own = sum(map(len, sentencepiece.SentencePieceProcessor(model_file=model_path).encode(texts)))
-    assert sum(row["n_tokens"] for row in records(queries.token_counts(spark, corpora["sample"]))) == pytest.approx(own, rel=0.1)
+    found = records(queries.token_counts(spark, corpora["sample"]))
+    assert sum(row["n_tokens"] for row in found) == pytest.approx(own, rel=0.1)
 
 
 def test_spaces_and_unknown_characters(frame):

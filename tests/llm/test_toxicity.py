@@ -29,15 +29,18 @@ def test_every_row_is_scored(spark, folder):
 def test_held_out_accuracy(spark, data_root):
     found = by_id(queries.toxicity_scores(spark, f"{data_root}/sf0.1"))
     labels = [row for row in read_table(f"{data_root}/sf0.1", "labels") if held_out(row["doc_id"])]
-    flagged = [np.mean([found[row["doc_id"]]["predicted"] for row in labels if row["toxic"] == kind]) for kind in (0, 1)]
+    flagged = [
+        np.mean([found[row["doc_id"]]["predicted"] for row in labels if row["toxic"] == kind]) for kind in (0, 1)
+    ]
     assert flagged[0] < 0.01 and flagged[1] > 0.85
 
 
 def test_held_out_labels_are_not_learned(spark, corpora, tmp_path):
-    documents = [tuple(row.values()) for row in read_table(corpora["sample"], "documents")]
-    labels = [(row["doc_id"], 1, row["toxic"] ^ held_out(row["doc_id"])) for row in read_table(corpora["sample"], "labels")]
+    sample = corpora["sample"]
+    documents = [tuple(row.values()) for row in read_table(sample, "documents")]
+    labels = [(row["doc_id"], 1, row["toxic"] ^ held_out(row["doc_id"])) for row in read_table(sample, "labels")]
     altered = write_corpus(tmp_path, documents=documents[::-1], labels=labels)
-    assert rows_of(queries.toxicity_scores(spark, altered)) == rows_of(queries.toxicity_scores(spark, corpora["sample"]))
+    assert rows_of(queries.toxicity_scores(spark, altered)) == rows_of(queries.toxicity_scores(spark, sample))
 
 
 def test_a_skip_gram_is_learned_with_few_weights(frame):
