@@ -13,7 +13,8 @@ SELECT filter_id, 'avg_temp' AS section, device_id AS item,
     avg_temp AS value, NULL::VARCHAR AS label
 FROM shown_devices
 UNION ALL
-SELECT filter_id, 'contagem', printf('%02dh', hora), row_number() OVER (PARTITION BY filter_id ORDER BY hora), contagem, NULL
+SELECT filter_id, 'contagem', printf('%02dh', hora),
+    row_number() OVER (PARTITION BY filter_id ORDER BY hora), contagem, NULL
 FROM dashboard_filters JOIN hourly_view ON true
 UNION ALL
 SELECT filter_id, unnest(['temp_max', 'temp_min', 'temp_media']), data::VARCHAR,
@@ -26,12 +27,16 @@ SELECT filter_id, 'headline', unnest(['total_readings', 'overall_mean', 'max_tem
 )
 FROM headline WHERE has_data
 UNION ALL
-SELECT filter_id, 'insight', unnest(['peak_hour', 'peak_hour_readings', 'mean_amplitude', 'hottest_device', 'hottest_mean']),
+SELECT filter_id, 'insight',
+    unnest(['peak_hour', 'peak_hour_readings', 'mean_amplitude', 'hottest_device', 'hottest_mean']),
     NULL, NULL, unnest([
         printf('%02dh', peak_hour), format('{:,}', peak_hour_readings), printf('%.1f °C', mean_amplitude),
         hottest_device, printf('%.1f °C', hottest_mean)
     ])
 FROM headline WHERE has_data
-UNION ALL SELECT filter_id, 'warning', 'no_data', NULL, NULL, NULL FROM headline WHERE NOT has_data
-UNION ALL SELECT filter_id, 'warning', 'no_devices', NULL, NULL, NULL FROM headline WHERE has_data AND shown_mean IS NULL
-UNION ALL SELECT filter_id, 'warning', 'no_days', NULL, NULL, NULL FROM headline WHERE has_data AND shown_max IS NULL
+UNION ALL
+SELECT filter_id, 'warning', 'no_data', NULL, NULL, NULL FROM headline WHERE NOT has_data
+UNION ALL
+SELECT filter_id, 'warning', 'no_devices', NULL, NULL, NULL FROM headline WHERE has_data AND shown_mean IS NULL
+UNION ALL
+SELECT filter_id, 'warning', 'no_days', NULL, NULL, NULL FROM headline WHERE has_data AND shown_max IS NULL
