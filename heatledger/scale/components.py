@@ -21,7 +21,8 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _shorten(edges: DataFrame) -> DataFrame:
-    one_step = edges.groupBy("node").agg(*named(parent="min(root)"))
+    # Written first, so that adaptive execution can split the join at a parent with very many children.
+    one_step = materialize(edges.groupBy("node").agg(*named(parent="min(root)")))
     onward = one_step.select(*named(parent="node", grandparent="parent"))
     two_steps = one_step.join(onward, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS best")
     moved = edges.join(two_steps, "node").selectExpr("explode(array(node, root)) AS node", "best AS root")
