@@ -111,7 +111,10 @@ def _shared_stretches(docs: DataFrame, window: int, anchor: int, block_windows:
         per_task = (anchors.agg(F.sum("windows")).first()[0] or 0) // shuffle_partitions(docs.sparkSession)
         block_windows = min(max(per_task // 4, _MIN_BLOCK_WINDOWS), _MAX_BLOCK_WINDOWS)
 
-    shared = stretches.join(with_columns(anchors, blocks=f"ceil(windows / {block_windows})"), "anchor")
+    # Dealing breaks stretches into single windows, so a frequent anchor needs as many times more blocks.
+    windows_per_stretch = (window - anchor + 2) / 2
+    blocks = f"if(windows <= {block_windows}, 1, ceil(windows * {windows_per_stretch}D / {block_windows}))"
+    shared = stretches.join(with_columns(anchors, blocks=blocks), "anchor")
     return saved(shared.groupBy("text_key").agg(*named(stretches="collect_set(struct(anchor, first, last, blocks))")))
 
 
