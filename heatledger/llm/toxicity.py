@@ -7,7 +7,7 @@ so scoring is one pass over the corpus without a shuffle.
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,8 @@ _SMOOTHING = 4
 class Ftrl(NamedTuple):
     """Training settings. A feature's rate is ``alpha / (beta + root of its summed squared gradients)``.
 
-    ``l1`` and ``l2`` penalise the weights once per pass over the examples.
+    ``l1`` and ``l2`` penalise the weights once per pass over the examples. Each step hides the share
+    ``dropout`` of its features, so that a cue which mostly comes with others still earns a weight of its own.
     """
 
     alpha: float = 1.0
@@ -35,6 +36,7 @@ class Ftrl(NamedTuple):
     l1: float = 1.0
     l2: float = 0.0
     passes: int = 8
+    dropout: float = 0.3
 
     def weights(self, pull: np.ndarray, squares: np.ndarray, passes: int) -> np.ndarray:
         """The weights that minimise the linearised loss so far plus its penalties."""
@@ -55,7 +57,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks, sampled within ``bound``.
 
-    Both classes are drawn about equally often, and the intercept is corrected for that. Null and other
+    Both classes are drawn about equally often, and then weighted back to their shares. Null and other
     labels are ignored; a document marked both ways is an example of both. Without any toxic example
     every score is 0. The model has at most as many weights as the sample has features.
     """
@@ -63,8 +65,8 @@ def fit_toxicity(
     examples = sample_examples(docs, marked, bound, seed)
     if 1 not in examples.labels:
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), -math.inf)
-    model = train([_distinct(text_features(text)) for text in examples.texts], examples.labels, ftrl, seed)
-    return model._replace(intercept=model.intercept + math.log(examples.rates.get(0, 1.0) / examples.rates[1]))
+    importance = {label: max(examples.rates.values()) / rate for label, rate in examples.rates.items()}
+    return train([_distinct(text_features(text)) for text in examples.texts], examples.labels, importance, ftrl, seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -95,8 +97,10 @@ def text_features(text: bytes) -> np.ndarray:
     return np.concatenate([words, pairs, chained(pairs[:-1], words[2:]), *skip_grams]).astype(np.uint32)
 
 
-def train(examples: Sequence[np.ndarray], labels: Sequence[int], ftrl: Ftrl, seed: int) -> ToxicityModel:
-    """Run FTRL-proximal over examples, each given as its distinct features.
+def train(
+    examples: Sequence[np.ndarray], labels: Sequence[int], importance: Mapping[int, float], ftrl: Ftrl, seed: int
+) -> ToxicityModel:
+    """Run FTRL-proximal over examples, each given as its distinct features and weighted by its label's importance.
 
     Features of a single example cannot generalise and are left out. The others are scaled by their
     log-count ratio (Wang and Manning, 2012), so that the penalty falls on those that tell little.
@@ -110,10 +114,11 @@ def train(examples: Sequence[np.ndarray], labels: Sequence[int], ftrl: Ftrl, see
     shuffler = np.random.default_rng(seed)
     for passes in range(1, ftrl.passes + 1):
         for number in shuffler.permutation(len(rows)):
-            row = rows[number].astype(np.intp)
-            values, row_pull, before = scales[row], pull[row], squares[row]
+            row, label = rows[number], labels[number]
+            row = row[shuffler.random(len(row)) >= ftrl.dropout].astype(np.intp)
+            values, row_pull, before = scales[row] / (1 - ftrl.dropout), pull[row], squares[row]
             weights = ftrl.weights(row_pull, before, passes)
-            error = _logistic(intercept + (weights * values).sum()) - labels[number]
+            error = importance[label] * (_logistic(intercept + (weights * values).sum()) - label)
             squares[row] = after = before + (error * values) ** 2
             pull[row] = row_pull + error * values - weights * (np.sqrt(after) - np.sqrt(before)) / ftrl.alpha
             intercept_squares += error**2
