@@ -63,6 +63,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, anchor: int = 8, block_win
     texts = docs.groupBy(*named(text_key=TEXT_KEY)).agg(*named(text=f"first({TEXT_BYTES})", copied="count(*) > 1"))
     texts = texts.join(stretches, "text_key", "left").where("copied OR stretches IS NOT NULL")
 
+    # What a task sends depends on what it saw before, so a repeated task must see its texts in the same order.
+    texts = texts.sortWithinPartitions("text_key")
     place = "text_key binary, start int, end int"
     pieces = per_partition(texts, partial(_cut_pieces, window), f"anchor long, block long, {place}, piece binary")
     blocks = pieces.repartition("anchor", "block").sortWithinPartitions("anchor", "block")
@@ -75,7 +77,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, anchor: int = 8, block_win
 
 
 def long_factors(pieces: Sequence[bytes], window: int) -> Iterator[tuple[int, int, int]]:
-    """Parse each piece greedily against the rest of its block: ``(piece, start, end)`` of each factor of a window or more.
+    """Parse each piece greedily against the rest of its block, and give ``(piece, start, end)`` of the long factors.
 
     A plain greedy parse would miss a repeated window that straddles two factors. So the boundary is
     checked: parsing resumes at the first window that reaches beyond the factor, not at the factor's end.
@@ -172,7 +174,7 @@ def _cut_pieces(window: int, texts: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _deal(window_hashes: Sequence[int], starts: range, window: int, blocks: int) -> dict[int, Span]:
-    """Deal windows to blocks by their hash, so that equal ones meet: for each block, the span that holds its windows."""
+    """Deal windows to blocks by their hash, so that equal ones meet: for each block, the span of its windows."""
     spans = {}
     for start in starts:
         block = window_hashes[start] % blocks
