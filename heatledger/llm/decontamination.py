@@ -48,9 +48,9 @@ def find_contamination(
     seeds = prints.join(F.broadcast(bloom_filter), may_occur, "left_semi")
     seeds = _with_context(seeds, window, "text_key", "place", "size(words) AS n_words")
 
-    joined, found = join_by_text(docs, _summarise(_extend(seeds, probes), min_share))
+    counted = with_columns(docs, n_words=f"bigint({PLAIN_WORD_COUNT})")
+    joined, found = join_by_text(counted, _summarise(_extend(seeds, probes), min_share))
     return with_fields(joined, F.struct(*named(
-        n_words=f"bigint(coalesce({found}.n_words, {PLAIN_WORD_COUNT}))",
         hit_spans=f"coalesce({found}.hit_spans, array())",
         n_hit=f"coalesce({found}.n_hit, 0)",
         item_ids=f"coalesce({found}.item_ids, array())",
@@ -110,7 +110,7 @@ def _summarise(spans: DataFrame, min_share: float) -> DataFrame:
     places = "sort_array(array_distinct(flatten(transform(spans, span -> sequence(span.start, span.end - 1)))))"
     starts = "filter(places, (place, i) -> NOT get(places, i - 1) <=> place - 1)"
     lasts = "filter(places, (place, i) -> NOT get(places, i + 1) <=> place + 1)"
-    return computed_once(texts, places=places).select("text_key", "n_words", "item_ids", *named(
+    return computed_once(texts, places=places).select("text_key", "item_ids", *named(
         hit_spans=f"zip_with({starts}, {lasts}, (start, final) -> struct(start AS start, final + 1 AS end))",
         n_hit="bigint(size(places))",
         contaminated=f"size(places) >= {min_share}BD * n_words",
