@@ -11,11 +11,13 @@ TEXT_BYTES = f"CAST({TEXT} AS binary)"
 
 SPACED_WORDS = rf"regexp_extract_all({TEXT}, r'[^\x20\x09-\x0D]+', 0)"
 
-_PLAIN_WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+# Java tests a list of single characters with one table lookup, but a list of ranges one range after the other.
+_SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
+_PLAIN_WORD = "r'[^" + "".join(rf"\x{byte:02X}" for byte in _SEPARATORS) + "]+'"
 PLAIN_WORDS = f"regexp_extract_all(translate({TEXT}, '{ascii_uppercase}', '{ascii_lowercase}'), {_PLAIN_WORD}, 0)"
 PLAIN_WORD_COUNT = f"regexp_count({TEXT}, {_PLAIN_WORD})"
 
-_PLAIN_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
+_PLAIN_BYTES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
 
 
 def plain_words(text: bytes) -> list[bytes]:
