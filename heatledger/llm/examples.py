@@ -57,6 +57,6 @@ def sample_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed
         if size <= room:
             room -= size
             fitting.append((draw,))
-    sample = drawn.join(F.broadcast(spark.createDataFrame(fitting, "draw long")), "draw").toArrow().sort_by("draw")
+    sample = sorted(drawn.join(F.broadcast(spark.createDataFrame(fitting, "draw long")), "draw").collect())
     rates = {label: min(quota / count, 1.0) for label, count in counts}
-    return Examples(sample["text"].to_pylist(), sample["label"].to_pylist(), rates)
+    return Examples([bytes(row.text) for row in sample], [row.label for row in sample], rates)

@@ -128,12 +128,16 @@ def train(
     return ToxicityModel(features[weights != 0], weights[weights != 0], intercept)
 
 
-def _recurring(examples: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The features of two examples or more, with their counts. Most are not, so they go before anything is counted."""
-    occurrences = np.concatenate(examples)
-    occurrences.sort()
-    features, repeats = np.unique(occurrences[1:][occurrences[1:] == occurrences[:-1]], return_counts=True)
-    return features, repeats + 1
+def _recurring(examples: Sequence[np.ndarray], parts: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features of two examples or more, with their counts. Counting in parts needs little memory."""
+    features, counts, part_size = [], [], 2**32 // parts
+    for part in range(parts):
+        occurrences = np.concatenate([example[example // part_size == part] for example in examples])
+        occurrences.sort()
+        found, repeats = np.unique(occurrences[1:][occurrences[1:] == occurrences[:-1]], return_counts=True)
+        features.append(found)
+        counts.append(repeats + 1)
+    return np.concatenate(features), np.concatenate(counts)
 
 
 def _log_count_ratios(toxic_rows: Sequence[np.ndarray], counts: np.ndarray, examples: int) -> np.ndarray:
