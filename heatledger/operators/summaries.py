@@ -66,15 +66,24 @@ def over_past_days(aggregate: str, furthest: int, nearest: int = 1) -> str:
 
 
 def view_summaries(readings: DataFrame) -> DataFrame:
-    """The summaries behind all three views from one scan, per ``view_name`` and ``item``."""
-    placed = with_columns(readings, hour="hour(noted_date)", day="date(noted_date)")
-    grouped = placed.groupingSets([["device_id"], ["hour"], ["day"]], "device_id", "hour", "day").agg(*summary())
-    view_name = f"""CASE
-        WHEN hour IS NOT NULL THEN '{HOURLY_VIEW}'
-        WHEN day IS NOT NULL THEN '{DAILY_VIEW}'
-        ELSE '{DEVICE_VIEW}' END AS view_name"""
-    item = "coalesce(device_id, lpad(string(hour), 2, '0'), string(day)) AS item"
-    return grouped.selectExpr(view_name, item, "readings", "temp_sum", "temp_min", "temp_max")
+    """The summaries behind all three views from one scan, per ``view_name`` and ``item``.
+
+    Each reading is aggregated twice, by device and by calendar hour. Hours of the day and days follow from the latter.
+    """
+    # Grouping sets would do the same with null keys, which Spark's fast hash map does not take.
+    grouped = summarise(
+        with_columns(readings, by_device="explode(array(true, false))"),
+        "by_device",
+        name="if(by_device, device_id, '')",
+        day="if(by_device, DATE '1970-01-01', date(noted_date))",
+        hour="if(by_device, 0, hour(noted_date))",
+    )
+    items = f"""stack(3,
+        by_device, '{DEVICE_VIEW}', name,
+        NOT by_device, '{HOURLY_VIEW}', lpad(string(hour), 2, '0'),
+        NOT by_device, '{DAILY_VIEW}', string(day)
+    ) AS (applies, view_name, item)"""
+    return merge_view_summaries(grouped.selectExpr("*", items).where("applies"))
 
 
 def merge_view_summaries(summaries: DataFrame) -> DataFrame:
