@@ -1,13 +1,13 @@
 """Toxicity scores from logistic regression, trained by FTRL-proximal (McMahan et al., 2013).
 
-The features of a text are the hashes of its word n-grams and skip-grams. Each has its own learning
-rate, and the L1 penalty leaves nearly all of them at exactly zero. Only the others are broadcast,
-so scoring is one pass over the corpus without a shuffle.
+The features of a text are the hashes of its word n-grams and skip-grams; single words also count by
+their stem. Each feature has its own learning rate, and the L1 penalty leaves nearly all of them at
+exactly zero. Only the others are broadcast, so scoring is one pass over the corpus without a shuffle.
 """
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +20,11 @@ from heatledger.llm.words import TEXT_BYTES
 
 _WORD = re.compile(r"\w+")
 _SKIPS = (1, 2)
+_STEM_LETTERS = 6
 _SCREEN_BITS = 18
-_SMOOTHING = 4
+
+# Before any example is seen, a feature counts as having occurred in so many examples of the usual mix.
+_SMOOTHING = 24
 
 
 class Ftrl(NamedTuple):
@@ -33,7 +36,7 @@ class Ftrl(NamedTuple):
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.3
     l2: float = 0.0
     passes: int = 8
     dropout: float = 0.3
@@ -90,11 +93,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def text_features(text: bytes) -> np.ndarray:
-    """32-bit hashes of the lower-cased words, their pairs and triples, and the pairs that skip one or two words."""
-    words = word_hashes(" ".join(_WORD.findall(text.decode(errors="replace").lower())).encode().split())
+    """32-bit hashes of the lower-cased words, their pairs and triples, and the pairs that skip one or two words.
+
+    A long word's first letters are a further feature, its stem, so that rare inflections of a word share evidence.
+    """
+    found = _WORD.findall(text.decode(errors="replace").lower())
+    words = _hashes(found)
+    stems = ~_hashes([word[:_STEM_LETTERS] for word in found if len(word) >= _STEM_LETTERS])
     pairs = chained(words[:-1], words[1:])
     skip_grams = [chained(words[: -skip - 1] + skip, words[skip + 1 :]) for skip in _SKIPS]
-    return np.concatenate([words, pairs, chained(pairs[:-1], words[2:]), *skip_grams]).astype(np.uint32)
+    return np.concatenate([words, stems, pairs, chained(pairs[:-1], words[2:]), *skip_grams]).astype(np.uint32)
 
 
 def train(
@@ -147,6 +155,10 @@ def _log_count_ratios(toxic_rows: Sequence[np.ndarray], counts: np.ndarray, exam
     return np.log((toxic / share + _SMOOTHING) / ((counts - toxic) / (1 - share) + _SMOOTHING))
 
 
+def _hashes(words: Iterable[str]) -> np.ndarray:
+    return word_hashes(" ".join(words).encode().split())
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])

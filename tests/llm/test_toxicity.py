@@ -57,6 +57,18 @@ def test_a_skip_gram_is_learned_with_few_weights(frame):
     assert scores[0]["toxicity"] < 0.1 and scores[1]["toxicity"] > 0.9
 
 
+def test_an_unseen_inflection_of_a_toxic_word_is_toxic(frame):
+    # Made up: words that begin with "zögblit" are toxic, and no two examples have the same ending.
+    def text(seed, toxic):
+        return text_of(prose(seed, 40), [f"{'zögblit' if toxic else 'zögmarn'}{seed}"])
+
+    model = fit_toxicity(
+        frame([(n, text(n, n % 2)) for n in range(400)], DOCS), frame([(n, n % 2) for n in range(400)], LABELS)
+    )
+    scores = by_id(score_toxicity(frame([(kind, text(999, kind)) for kind in (0, 1)], DOCS), model))
+    assert scores[0]["toxicity"] < 0.1 and scores[1]["toxicity"] > 0.9
+
+
 def test_without_toxic_examples_nothing_is_toxic(frame):
     docs = frame([(1, "fine"), (2, None)], DOCS)
     assert [row["toxicity"] for row in records(score_toxicity(docs, fit_toxicity(docs, frame([], LABELS))))] == [0, 0]
