@@ -16,7 +16,7 @@ from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules
 from heatledger.scale.numbering import number_rows
 from heatledger.scale.scratch import materialize, scratch_scope
-from heatledger.scale.skew import lookup, narrowed_to
+from heatledger.scale.skew import lookup
 from heatledger.schemas import READING_KEY
 
 _VALUES = "struct(temp, location, source_no)"
@@ -60,7 +60,7 @@ def reload_period(records: DataFrame, store: Store, first: date, last: date, rul
 def merge_readings(incoming: DataFrame, store: Store, override: Override) -> MergeResult:
     """Merge materialized, storable rows of :func:`intake.triage`; new ids continue in ``seq_no`` order."""
     table = store.readings
-    stored = narrowed_to(table.read(table.partitions_of(incoming)), incoming, READING_KEY)
+    stored = table.read_matching(incoming, READING_KEY)
     # A key may be stored any number of times. Its lowest and highest copy show whether any must change.
     held = stored.groupBy(*READING_KEY).agg(
         *named(held="count(*)", lowest=f"min({_VALUES})", highest=f"max({_VALUES})")
@@ -71,15 +71,19 @@ def merge_readings(incoming: DataFrame, store: Store, override: Override) -> Mer
         .where(f"held IS NULL OR {corrects}")
         .selectExpr("seq_no", *READING_KEY, f"{_VALUES} AS new", "held IS NULL AS is_new")
     )
-    changes, added, to_correct = number_rows(effective, ["seq_no"], "id", after=store.highest_id, only="is_new")
-    rows = changes.where("is_new").select("id", *READING_KEY, "new")
+    changes, added, sums = number_rows(
+        effective, ["seq_no"], "id", after=store.highest_id, only="is_new", corrections="count_if(NOT is_new)"
+    )
+    rows = changes.where("is_new").select("id", *READING_KEY, "new", *named(action="'inserted'"))
 
     corrections = changes.where("NOT is_new").select(*READING_KEY, "new")
-    days = table.partitions_of(corrections) if to_correct else set()
+    days, size = table.reach_of(corrections) if sums["corrections"] else (set(), 0)
     if days:
-        corrected = lookup(table.read(days), corrections, READING_KEY)
-        rows = rows.unionByName(corrected.selectExpr("id", *READING_KEY, f"coalesce(new, {_VALUES}) AS new"))
-    store.commit(rows.select("id", *READING_KEY, "new.*"), replacing=days, highest_id=store.highest_id + added)
+        corrected = lookup(table.read(days), corrections, READING_KEY, table_bytes=size)
+        differs = f"new IS NOT NULL AND ({Override.IF_DIFFERENT.value.format(stored='new')})"
+        outcome = named(new=f"coalesce(new, {_VALUES})", action=f"if({differs}, 'updated', 'unchanged')")
+        rows = rows.unionByName(corrected.select("id", *READING_KEY, *outcome))
+    store.commit_labelled(rows.select("id", *READING_KEY, "new.*", "action"), days, highest_id=store.highest_id + added)
     return MergeResult(added, days)
 
 

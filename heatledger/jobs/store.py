@@ -14,6 +14,8 @@ from heatledger.sources.snapshots import Layout, Table
 # ``source_no`` tells where a row came from, if its source is numbered: the export file or the feed message.
 READINGS = Layout.daily(f"{TEMPERATURE_READINGS}, source_no bigint", "noted_date", sorted_by=READING_KEY)
 
+_ACTION = "action string"
+
 
 class Store:
     """The target of every load. Its readings are partitioned by day and change only by whole commits."""
@@ -54,6 +56,11 @@ class Store:
         written = [] if rows is None else self.readings.stage(_constrained(rows))
         self.publish(written, replacing, **notes)
 
+    def commit_labelled(self, rows: DataFrame, replacing: Iterable[str], **notes: Any) -> None:
+        """Like :meth:`commit`, for rows that know their ``action``; it is kept for :meth:`changes_since`."""
+        written = self.readings.widened(_ACTION).stage(_constrained(rows))
+        self.publish(written, replacing, labelled_since=self.readings.current.version, **notes)
+
     def publish(self, staged: list[str], replacing: Iterable[str], **notes: Any) -> None:
         """The second half of :meth:`commit`, for a job that stages and checks its own folders."""
         self.readings.publish(self.readings.folders_outside(replacing) + staged, **notes)
@@ -73,17 +80,26 @@ class Store:
     def changes_since(self, version: int) -> DataFrame:
         """All readings with the ``action`` since an earlier version: inserted, updated or unchanged.
 
-        Only the folders written or dropped since then are compared.
+        After a single merge this is a plain scan, as the merge labelled the rows that it wrote.
+        Otherwise the folders written since then are compared with those that were dropped.
         """
         table = self.readings
         before, now = set(table.snapshot(version).folders), set(table.current.folders)
-        dropped = table.read_folders(before - now).selectExpr("id", "struct(temp, location) AS was")
-        written = with_columns(table.read_folders(now - before).join(dropped, "id", "left"), action="""CASE
-            WHEN was IS NULL THEN 'inserted'
-            WHEN was != struct(temp, location) THEN 'updated'
-            ELSE 'unchanged' END""")
+        if table.note("labelled_since") == version == table.current.version - 1:
+            written = table.widened(_ACTION).read_folders(now - before)
+        else:
+            written = _compared(table.read_folders(now - before), table.read_folders(before - now))
         untouched = with_columns(table.read_folders(now & before), action="'unchanged'")
-        return untouched.unionByName(written.drop("was")).drop("source_no")
+        return untouched.unionByName(written).drop("source_no")
+
+
+def _compared(written: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Label each written row by the dropped row with its id."""
+    paired = written.join(dropped.selectExpr("id", "struct(temp, location) AS was"), "id", "left")
+    return with_columns(paired, action="""CASE
+        WHEN was IS NULL THEN 'inserted'
+        WHEN was != struct(temp, location) THEN 'updated'
+        ELSE 'unchanged' END""").drop("was")
 
 
 def _constrained(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Keep a store small and tidy: compaction and archiving."""
 
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -26,8 +25,7 @@ def compact(store: Store, first: date = date.min, last: date = date.max) -> Data
     old version stays current unless the new files account for every one of its rows.
     """
     table = store.readings
-    # The new files carry the counts as a further column, which ordinary reads ignore.
-    counting = Table(store.spark, table.path, replace(table.layout, schema=f"{table.layout.schema}, copies bigint"))
+    counting = table.widened("copies bigint")
     days = store.days_between(first, last)
     before = table.read(days)
     folders = counting.stage(keep_first(before, "id"))

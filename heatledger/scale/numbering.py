@@ -15,31 +15,32 @@ _ROW_BITS = 33
 
 
 class Numbered(NamedTuple):
-    """Materialized rows with their number column, and how many of them did and did not get a number."""
+    """Materialized rows with their number column, how many of them got a number, and the sums asked for."""
 
     rows: DataFrame
     count: int
-    passed_over: int
+    sums: dict[str, int]
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, only: str = "true"
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, only: str = "true", **sums: str
 ) -> Numbered:
     """Add the column ``name`` with ``after + 1, after + 2, ...`` in ``order``, which must have no ties.
 
     Rows are range-partitioned, indexed within each partition and written, which
     fixes the indexes for good. One count per partition then gives its offset.
     Rows that fail the condition ``only`` pass through with a null number.
+    ``sums`` are further counts or sums over all rows, as SQL; they are taken in the pass that counts.
     """
     counted = with_columns(rows, counted=f"coalesce({only}, false)")
     ranged = counted.repartitionByRange(*order).sortWithinPartitions(F.desc("counted"), *order)
     indexed = materialize(ranged.withColumn("place", F.monotonically_increasing_id()))
     part = f"int(shiftright(place, {_ROW_BITS}))"
 
-    counts = named(size="count_if(counted)", others="count_if(NOT counted)")
-    parts = indexed.groupBy(*named(part=part)).agg(*counts).collect()
+    parts = indexed.groupBy(*named(part=part)).agg(*named(size="count_if(counted)", **sums)).collect()
+    totals = {total: sum(row[total] or 0 for row in parts) for total in sums}
     sizes = {row.part: row.size for row in parts}
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after)
     start = f"CAST(split('{','.join(map(str, starts))}', ',') AS array<bigint>)[{part}]"
     number = f"if(counted, {start} + place % {1 << _ROW_BITS} + 1, NULL) AS {name}"
-    return Numbered(indexed.selectExpr(number, *rows.columns), sum(sizes.values()), sum(row.others for row in parts))
+    return Numbered(indexed.selectExpr(number, *rows.columns), sum(sizes.values()), totals)

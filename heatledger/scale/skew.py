@@ -60,7 +60,8 @@ def crowds_in_sample(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", row_counts: str | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left",
+    row_counts: str | None = None, table_bytes: int | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key; ``how`` is left or inner.
 
@@ -68,10 +69,11 @@ def lookup(
     threshold. Otherwise both sides are shuffled, the rows of each crowded key
     are spread over salts by their content, and its table rows are copied to
     each salt. Both inputs are read twice, so materialize costly ones first;
-    ``rows`` only once if the table's column ``row_counts`` already counts them.
+    ``rows`` only once if the table's column ``row_counts`` already counts them,
+    and the table only once if ``table_bytes`` gives its :func:`bytes_in_memory`.
     """
     keys = list(keys)
-    if _fits_broadcast(table):
+    if _fits_broadcast(table, table_bytes):
         return rows.join(F.broadcast(table), keys, how)
     if row_counts:
         crowds = _crowds_among(table.select(*keys, *named(crowd_rows=row_counts)), max_group_rows(rows.sparkSession))
@@ -92,13 +94,22 @@ def lookup(
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], key_bytes: int | None = None) -> DataFrame:
     """At least the rows whose key occurs in ``wanted``: only those if the keys fit a broadcast, else all.
 
     This lets a small batch meet a large table without shuffling the table.
+    The keys are measured unless ``key_bytes`` gives their :func:`bytes_in_memory`.
     """
     wanted = wanted.select(*keys)
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if _fits_broadcast(wanted) else rows
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if _fits_broadcast(wanted, key_bytes) else rows
+
+
+def bytes_in_memory(rows: DataFrame) -> str:
+    """SQL for an aggregate: the size that the rows take in memory. Varying widths are measured as text."""
+    varying = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "struct", "array", "map"))]
+    lengths = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
+    row_size = " + ".join([str(16 * len(rows.columns)), *lengths])
+    return f"coalesce(sum({row_size}), 0)"
 
 
 def _sampled_share(spark: SparkSession) -> float:
@@ -127,12 +138,10 @@ def _crowds_among(sizes: DataFrame, limit: int) -> Crowds | None:
     return Crowds(groups, limit)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size in memory is within the session's threshold; varying widths are measured as text."""
-    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "struct", "array", "map"))]
-    lengths = [f"coalesce(octet_length(string({name})), 0)" for name in varying]
-    row_size = " + ".join([str(16 * len(table.columns)), *lengths])
-    return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= _broadcast_threshold(table.sparkSession)
+def _fits_broadcast(table: DataFrame, size: int | None) -> bool:
+    if size is None:
+        size = table.selectExpr(bytes_in_memory(table)).first()[0]
+    return size <= _broadcast_threshold(table.sparkSession)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

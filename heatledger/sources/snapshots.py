@@ -12,15 +12,17 @@ Nothing is changed in place, and a handle deletes only what it wrote itself. A t
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from copy import copy
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heatledger.scale.scratch import materialize, scratch_scope
+from heatledger.scale.skew import bytes_in_memory, narrowed_to
 from heatledger.sources.files import Folder, OwnPath
 
 # So many additions of one generation are folded into one of the next.
@@ -51,6 +53,13 @@ class Snapshot:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+class Reach(NamedTuple):
+    """The partitions of a table that some rows fall into, and the bytes that these rows take in memory."""
+
+    partitions: set[str]
+    size: int
+
+
 class Table:
     """A handle on a table. It sees the version that it found when opened, and its own commits.
 
@@ -106,6 +115,19 @@ class Table:
         options = {"basePath": f"{self.path}/data", "ignoreInvalidPartitionPaths": "true"}
         return self._scan(self.current.folders, schema, **options)
 
+    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the rows whose key occurs in ``wanted``. The keys must determine the partition."""
+        if self.is_empty:
+            return self.read()
+        partitions, size = self.reach_of(wanted.select(*keys))
+        return narrowed_to(self.read(partitions), wanted, keys, size)
+
+    def widened(self, column: str) -> "Table":
+        """A handle to stage and read folders whose files carry a further ``column``, which other handles ignore."""
+        wider = copy(self)
+        wider._schema = StructType.fromDDL(f"{self.layout.schema}, {column}")
+        return wider
+
     def folders_outside(self, partitions: Iterable[str]) -> list[str]:
         """The current folders of all other partitions."""
         partitions = set(partitions)
@@ -117,6 +139,11 @@ class Table:
             return self.partitions
         return self.partitions & {row[0] for row in rows.select(self._partition()).distinct().collect()}
 
+    def reach_of(self, rows: DataFrame) -> Reach:
+        """Like :meth:`partitions_of`, and measure ``rows`` in the same pass."""
+        sizes = dict(rows.groupBy(self._partition()).agg(F.expr(bytes_in_memory(rows))).collect())
+        return Reach(self.partitions.intersection(sizes), sum(sizes.values()))
+
     def create_if_absent(self) -> None:
         """Publish an empty first version unless there is one."""
         if not self.exists:

@@ -9,7 +9,6 @@ from heatledger.functions.parsing import parse_name
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules, classify, fold_defects
 from heatledger.scale.scratch import materialize
-from heatledger.scale.skew import narrowed_to
 from heatledger.schemas import READING_KEY
 from heatledger.sources.snapshots import Layout
 from heatledger.streaming.job import StreamJob, lacks
@@ -63,8 +62,7 @@ class HourlyCleaningReport(StreamJob):
         )
 
     def _moves_of_valid_rows(self, claims: DataFrame) -> DataFrame:
-        earlier = narrowed_to(self.claims.read(self.claims.partitions_of(claims)), claims, READING_KEY)
-        held = earlier.withColumnRenamed("seq_no", "held_seq_no")
+        held = self.claims.read_matching(claims, READING_KEY).withColumnRenamed("seq_no", "held_seq_no")
         contests = claims.unionByName(held, allowMissingColumns=True).groupBy(*READING_KEY).agg(*named(
             won="coalesce(min(seq_no) < min(held_seq_no), min(held_seq_no) IS NULL)",
             new_hour="min_by(hour_start, seq_no)",

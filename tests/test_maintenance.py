@@ -83,6 +83,19 @@ def test_upsert_corrects_every_copy_and_rewrites_only_those_days(filled, feed):
     assert merge.upsert(feed, filled) == (0, set())
 
 
+def test_a_merges_own_labels_need_no_join_and_equal_a_comparison(filled, feed, capsys):
+    version = filled.readings.current.version
+    merge.upsert(feed, filled)
+    labelled = reopened(filled).changes_since(version)
+    labelled.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    filled.commit()
+    compared = filled.changes_since(version)
+    compared.explain()
+    assert "Join" in capsys.readouterr().out
+    assert_same_rows(labelled, rows_of(compared))
+
+
 def test_upsert_corrects_a_flood_of_copies_without_broadcasting(store, frame, feed, as_if_huge):
     store.adopt(frame([(number, "A", noon(1), number / 10, None) for number in range(300)], TEMPERATURE_READINGS))
     assert merge.upsert(feed, store) == (4, {"2024-03-01"})

@@ -72,9 +72,11 @@ def test_lookup_spreads_hot_and_null_keys(spark, frame, as_if_huge):
 def test_numbers_have_no_gaps_across_partitions(spark, frame):
     values = random.Random(0).sample(range(-(2**61), 2**61), 2000)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(frame(zip(values), "value bigint"), ["value"], "n", after=10, only="value % 3 != 0")
+        rows = frame(zip(values), "value bigint")
+        numbered = number_rows(rows, ["value"], "n", after=10, only="value % 3 != 0", negative="count_if(value < 0)")
     expected = {value: number for number, value in enumerate(sorted(value for value in values if value % 3), 11)}
     assert numbered.count == len(expected)
+    assert numbered.sums == {"negative": sum(value < 0 for value in values)}
     assert_same_rows(numbered.rows, [(expected.get(value), value) for value in values])
 
 
