@@ -1,10 +1,20 @@
 """What every load does first: sort incoming records into rows to store, rows to set aside and counts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.functions.columns import named, with_columns
 from heatledger.jobs.store import Store
-from heatledger.operators.cleaning import DEFAULT_RULES, Rules, classify, fold_defects, keep_first, report_from_groups
+from heatledger.operators.cleaning import (
+    DEFAULT_RULES,
+    OUTCOME_COUNTS,
+    Rules,
+    classify,
+    fold_defects,
+    keep_first,
+    with_yield,
+)
 from heatledger.scale.numbering import number_rows
 from heatledger.scale.skew import lookup
 from heatledger.schemas import MAX_NAME_LENGTH, READING_COLUMNS, READING_KEY, TEMPERATURE_READINGS
@@ -12,6 +22,10 @@ from heatledger.sources.snapshots import Layout, Table
 
 # A condition on the rows of triage: clean, and with a name that the table takes.
 STORABLE = f"defect IS NULL AND length(device_id) <= {MAX_NAME_LENGTH}"
+_UNFIT = f"malformed_text IS NOT NULL OR length(device_id) > {MAX_NAME_LENGTH}"
+
+# Sums over the rows of triage. Malformed records are an outcome of their own.
+TALLIES = {**OUTCOME_COUNTS, "malformed_rows": "count_if(defect = 'malformed')", "unfit_rows": f"count_if({_UNFIT})"}
 
 _SET_ASIDE = Layout(
     "reason string, position string, copies bigint, device_id string, noted_date timestamp_ntz, temp double, "
@@ -54,15 +68,15 @@ def triage(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def to_set_aside(groups: DataFrame) -> DataFrame:
     """The rows of :func:`triage` that belong in the set-aside table."""
     return with_columns(
-        groups.where(f"malformed_text IS NOT NULL OR length(device_id) > {MAX_NAME_LENGTH}"),
+        groups.where(_UNFIT),
         reason="if(malformed_text IS NULL, 'long name', 'malformed')",
         position="string(seq_no)",
     )
 
 
-def to_report(groups: DataFrame) -> DataFrame:
-    """The cleaning report of :func:`triage`, in which malformed records are an outcome of their own."""
-    return report_from_groups(groups, malformed_rows="count_if(defect = 'malformed')")
+def to_report(spark: SparkSession, tallies: Mapping[str, int]) -> DataFrame:
+    """The one-row cleaning report from the values of ``TALLIES``."""
+    return with_yield(spark.sql("SELECT 1").select(*named(**{name: f"{count}L" for name, count in tallies.items()})))
 
 
 def to_ledger(records: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

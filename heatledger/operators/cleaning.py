@@ -26,7 +26,7 @@ from heatledger.scale.skew import lookup
 from heatledger.schemas import READING_COLUMNS, READING_KEY
 
 # Aggregates over one row per key and ``defect`` with its number of ``copies``.
-_OUTCOME_COUNTS = {
+OUTCOME_COUNTS = {
     "raw_rows": "coalesce(sum(copies), 0)",
     "missing_rows": "coalesce(sum(copies) FILTER (WHERE defect = 'missing'), 0)",
     "outlier_rows": "coalesce(sum(copies) FILTER (WHERE defect = 'outlier'), 0)",
@@ -93,17 +93,16 @@ def fold_defects(typed: DataFrame) -> DataFrame:
     return with_columns(typed, **{key: f"if(defect IS NULL, {key}, NULL)" for key in READING_KEY})
 
 
-def report_from_groups(groups: DataFrame, **further_counts: str) -> DataFrame:
-    """The one-row cleaning report from one row per key and ``defect`` with its ``copies``."""
+def with_yield(counts: DataFrame) -> DataFrame:
+    """Complete a row of ``OUTCOME_COUNTS`` to a cleaning report, by the percentage of records that survive."""
     percentage = "try_divide(CAST(valid_rows AS decimal(16,0)) * 100, CAST(raw_rows AS decimal(16,0)))"
-    counts = groups.agg(*named(**_OUTCOME_COUNTS, **further_counts))
     return with_columns(counts, yield_pct=f"double(bround({percentage}, 1))")
 
 
 def report(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: the records per outcome, and the percentage that survives (null without records)."""
     groups = fold_defects(classify(records, rules)).groupBy("defect", *READING_KEY).agg(*named(copies="count(*)"))
-    return report_from_groups(groups)
+    return with_yield(groups.agg(*named(**OUTCOME_COUNTS)))
 
 
 def report_by_device(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -111,7 +110,7 @@ def report_by_device(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     groups = classify(records, rules).groupBy("defect", *READING_KEY).agg(
         *named(copies="count(*)", unlocated="min_by(location IS NULL, seq_no)")
     )
-    counts = named(**_OUTCOME_COUNTS, unlocated_rows="count_if(defect IS NULL AND unlocated)")
+    counts = named(**OUTCOME_COUNTS, unlocated_rows="count_if(defect IS NULL AND unlocated)")
     return with_columns(groups.groupBy("device_id").agg(*counts), yield_pct="valid_rows * 100 / raw_rows")
 
 
