@@ -69,7 +69,7 @@ def fit_toxicity(
     if 1 not in examples.labels:
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), -math.inf)
     importance = {label: max(examples.rates.values()) / rate for label, rate in examples.rates.items()}
-    return train([_distinct(text_features(text)) for text in examples.texts], examples.labels, importance, ftrl, seed)
+    return train((_distinct(text_features(text)) for text in examples.texts), examples.labels, importance, ftrl, seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -106,15 +106,18 @@ def text_features(text: bytes) -> np.ndarray:
 
 
 def train(
-    examples: Sequence[np.ndarray], labels: Sequence[int], importance: Mapping[int, float], ftrl: Ftrl, seed: int
+    examples: Iterable[np.ndarray], labels: Sequence[int], importance: Mapping[int, float], ftrl: Ftrl, seed: int
 ) -> ToxicityModel:
     """Run FTRL-proximal over examples, each given as its distinct features and weighted by its label's importance.
 
     Features of a single example cannot generalise and are left out. The others are scaled by their
     log-count ratio (Wang and Manning, 2012), so that the penalty falls on those that tell little.
     """
-    features, counts = _recurring(examples)
-    rows = [_places(features, example).astype(np.int32) for example in examples]
+    rows = list(examples)
+    features, counts = _recurring(rows)
+    # Hashes give way to indexes one example at a time, so the sample is never held in both forms.
+    for number, hashes in enumerate(rows):
+        rows[number] = _places(features, hashes).astype(np.int32)
     scales = _log_count_ratios([row for row, label in zip(rows, labels) if label], counts, len(rows))
 
     pull, squares = np.zeros(len(features)), np.zeros(len(features))
@@ -151,7 +154,9 @@ def _recurring(examples: Sequence[np.ndarray], parts: int = 8) -> tuple[np.ndarr
 def _log_count_ratios(toxic_rows: Sequence[np.ndarray], counts: np.ndarray, examples: int) -> np.ndarray:
     """How far each feature moves the log odds of toxic, with its counts smoothed towards no effect."""
     share = (len(toxic_rows) + 1) / (examples + 2)
-    toxic = np.bincount(np.concatenate(toxic_rows), minlength=len(counts))
+    toxic = np.zeros(len(counts), np.int32)
+    for row in toxic_rows:
+        toxic[row] += 1
     return np.log((toxic / share + _SMOOTHING) / ((counts - toxic) / (1 - share) + _SMOOTHING))
 
 
