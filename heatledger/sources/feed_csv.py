@@ -5,6 +5,7 @@ quote swallows the rest of a file. So the feed is read as lines, which any numbe
 """
 
 import csv
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,27 +18,55 @@ from heatledger.sources.feed_lines import join_lines
 from heatledger.sources.files import Folder
 
 _MAX_HEADER_LINES = 100
+_MAX_HEADER_LENGTH = 2**20
+
+# A carriage return outside quotes, with more text after it.
+_LONE_RETURN = re.compile(r'\A(?:"[^"]*"|[^"\r])*+\r+[^\r]')
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Return text records: ``seq_no``, the four reading columns and ``malformed_text``.
 
-    ``seq_no`` sorts in input order: by file path, then by place in the file. Lines end in LF or CRLF,
-    and blank ones are skipped. Columns that the header lacks are null and all others are dropped.
+    ``seq_no`` sorts in input order: by file path, then by place in the file. Blank lines are skipped.
+    Columns that the header lacks are null and all others are dropped.
     A record with more fields than the header, or with a quote that never closes, has four nulls and
     its ``malformed_text``. An unreadable header, or files with different headers, raise ValueError.
+
+    Lines end in LF or CRLF, or in all files in a lone CR. To recognise the last kind, one task holds one whole file.
     """
-    lines = spark.read.text(Folder(spark, path).require(), lineSep="\n").select(*named(
+    path = Folder(spark, path).require()
+    lines = _lines(spark, path, "\n")
+    first_lines = _first_lines(lines)
+    if not _LONE_RETURN.match(first_lines[0]):
+        return _read_records(lines, first_lines, "\n")
+    _require_lone_returns(lines)
+    lines = _lines(spark, path, "\r")
+    return _read_records(lines, _first_lines(lines), "\r")
+
+
+def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    return spark.read.text(path, lineSep=line_end).select(*named(
         file_path="_metadata.file_path",
         split_start="_metadata.file_block_start",
         row="monotonically_increasing_id()",
         line="value",
     ))
-    header_text, header = _header(lines)
+
+
+def _require_lone_returns(lines: DataFrame) -> None:
+    """Cut at its carriage returns, a CRLF file would seem sound but have a line feed in each first field."""
+    starts = _as_records(lines).where("split_start = 0").withColumn("lone", F.col("record").rlike(_LONE_RETURN.pattern))
+    files = starts.groupBy("file_path").agg(*named(fits="min_by(lone, row) OR count(*) = 1"))
+    if other := files.where("NOT fits").first():
+        raise ValueError(f"The header of {other.file_path} ends in another way than those of the feed's other files")
+
+
+def _read_records(lines: DataFrame, first_lines: list[str], line_end: str) -> DataFrame:
+    header_text, header = first_lines[0], _header(first_lines)
     if _each_line_is_a_record(lines, header_text):
         records = _as_records(lines).where(F.col("record") != header_text)
         return _conformed(with_columns(records, seq_no="struct(file_path, split_start, row)"), header)
-    records = _without_headers(_as_records(join_lines(lines, len(header))))
+    records = _without_headers(_as_records(join_lines(lines, len(header), line_end)))
     return _conformed(with_columns(records, seq_no="struct(file_path, line_no)"), header)
 
 
@@ -45,11 +74,15 @@ def _as_records(lines: DataFrame) -> DataFrame:
     return lines.withColumn("record", without_return("line")).where("trim(record) != ''")
 
 
-def _header(lines: DataFrame) -> tuple[str, list[str]]:
-    """The first line of one of the files, and the names in the header that starts there."""
-    first_lines = [row.record for row in _as_records(lines).select("record").take(_MAX_HEADER_LINES)] or [""]
+def _first_lines(lines: DataFrame) -> list[str]:
+    """The start of one of the files, as far as a header may reach."""
+    starts = _as_records(lines).selectExpr(f"left(record, {_MAX_HEADER_LENGTH})")
+    return [start for (start,) in starts.take(_MAX_HEADER_LINES)] or [""]
+
+
+def _header(first_lines: list[str]) -> list[str]:
     try:
-        return first_lines[0], next(csv.reader((f"{line}\n" for line in first_lines), strict=True))
+        return next(csv.reader((f"{line}\n" for line in first_lines), strict=True))
     except csv.Error as error:
         raise ValueError(f"Cannot read the feed's header: {error}") from error
 

@@ -21,10 +21,11 @@ from heatledger.scale.series import Running, Series
 from heatledger.scale.skew import lookup
 
 
-def join_lines(lines: DataFrame, width: int) -> DataFrame:
+def join_lines(lines: DataFrame, width: int, line_end: str) -> DataFrame:
     """From ``file_path, split_start, row, line`` to each record's ``file_path``, ``line_no`` (from 1) and ``line``.
 
-    ``row`` must count the lines of a split without gaps. ``width`` is the number of fields in the header.
+    ``row`` must count the lines of a split without gaps. ``width`` is the number of fields in the header,
+    and ``line_end`` is the character at which the lines were cut.
     """
     numbered = _numbered(materialize(lines))
     members = _spanning_records(numbered, width).selectExpr(
@@ -32,7 +33,7 @@ def join_lines(lines: DataFrame, width: int) -> DataFrame:
     )
     placed = numbered.join(materialize(members), ["file_path", "line_no"], "left")
     joined = placed.where("first_line IS NOT NULL").groupBy("file_path", "first_line").agg(
-        *named(line=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')")
+        *named(line=F.array_join(F.expr("sort_array(collect_list(struct(line_no, line))).line"), line_end))
     )
     return placed.where("first_line IS NULL").drop("first_line").union(materialize(joined))
 

@@ -36,7 +36,7 @@ def test_feed_order_follows_paths_and_lines_across_splits(spark, tmp_path):
 
 
 @pytest.mark.parametrize("names", [[" padded ", 'a "b", c', "back\\slash", "#hash", "🌡"], LINE_BREAKS])
-@pytest.mark.parametrize("encoding, line_end", [("utf-8", "\n"), ("utf-8-sig", "\r\n")])
+@pytest.mark.parametrize("encoding, line_end", [("utf-8", "\n"), ("utf-8-sig", "\r\n"), ("utf-8", "\r")])
 def test_feed_fields_arrive_unchanged(spark, tmp_path, names, encoding, line_end):
     with open(tmp_path / "feed.csv", "w", encoding=encoding, newline="") as file:
         writer = csv.writer(file, lineterminator=line_end)
@@ -94,6 +94,14 @@ def test_feed_without_records(spark, tmp_path, content):
     assert in_order(spark, tmp_path, *READING_COLUMNS) == []
 
 
+@pytest.mark.parametrize("line_ends", [("\r", "\r\n"), ("\r\n", "\r"), ("\r", "\n")])
+def test_lone_returns_cannot_be_mixed_with_other_line_ends(spark, tmp_path, line_ends):
+    for size, line_end in zip((20, 2), line_ends):
+        (tmp_path / f"{size}.csv").write_text(line_end.join(["device_id,temp", *["A,1"] * size]), newline="")
+    with pytest.raises(ValueError, match="header"):
+        in_order(spark, tmp_path, "device_id")
+
+
 def test_feed_files_must_share_their_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("device_id,temp\nA,1\n")
     (tmp_path / "b.csv").write_text("temp,device_id\n2,B\n")
