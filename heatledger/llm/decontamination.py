@@ -3,6 +3,9 @@
 Of the k-gram hashes in each sliding window, documents and benchmark items keep only the lowest.
 A window of words that both contain therefore gives both the same fingerprint. Fingerprints are
 joined, and each hit is extended over the real words around it, so hashes never decide a result.
+
+A document meets an item only after that extension. A stock phrase that many items and many
+documents contain therefore costs a few rows per occurrence, not one per document and item.
 """
 
 from collections.abc import Mapping
@@ -40,16 +43,20 @@ def find_contamination(
     own_gram = f"if(needed >= {gram}, {gram}, shiftleft(1, length(bin(needed)) - 1))"
     items = with_columns(items.where("needed > 0"), gram=own_gram)
     guarantees = dict(sorted(items.groupBy("gram").min("needed").collect()))
-    probes = saved(_with_context(_winnow(items, guarantees), window, "item_id", "needed").distinct())
+    item_prints = _with_context(_winnow(items, guarantees), window, "item_id", "needed", "gram")
+    probes = saved(item_prints.select("fingerprint", "needed", "gram").distinct())
+    passages = saved(_extend(item_prints).select("passage", "item_id").distinct())
 
     bloom_filter = probes.groupBy(*named(cell=_CELL)).agg(*named(bits=f"bit_or({_CELL_BITS})"))
     may_occur = F.expr(f"cell = ({_CELL}) AND (({_CELL_BITS}) & ~bits) = 0")
     prints = _winnow(docs.select("text", *named(text_key=TEXT_KEY)), guarantees)
     seeds = prints.join(F.broadcast(bloom_filter), may_occur, "left_semi")
     seeds = _with_context(seeds, window, "text_key", "place", "size(words) AS n_words")
+    hits = _extend(seeds.join(probes, "fingerprint")).join(passages, "passage")
+    spans = with_columns(hits, start="place - back", end="place - back + needed")
 
     counted = with_columns(docs, n_words=f"bigint({PLAIN_WORD_COUNT})")
-    joined, found = join_by_text(counted, _summarise(_extend(seeds, probes), min_share))
+    joined, found = join_by_text(counted, _summarise(spans, min_share))
     return with_fields(joined, F.struct(*named(
         hit_spans=f"coalesce({found}.hit_spans, array())",
         n_hit=f"coalesce({found}.n_hit, 0)",
@@ -90,16 +97,12 @@ def _with_context(prints: DataFrame, window: int, *kept: str) -> DataFrame:
     return prints.selectExpr("fingerprint", *kept, f"{before} AS before", f"{onward} AS onward")
 
 
-def _extend(seeds: DataFrame, probes: DataFrame) -> DataFrame:
-    """Grow each pair of equal fingerprints both ways, and keep the spans that are long enough for their item."""
-
-    def agreeing(side: str) -> str:
-        same = f"zip_with({side}, item_{side}, (own, other) -> own <=> other)"
-        return f"int(array_position(concat({same}, array(false)), false)) - 1"
-
-    hits = seeds.join(probes.withColumnsRenamed({"before": "item_before", "onward": "item_onward"}), "fingerprint")
-    spans = computed_once(hits, start=f"place - ({agreeing('before')})", end=f"place + {agreeing('onward')}")
-    return spans.where("end - start >= needed")
+def _extend(prints: DataFrame) -> DataFrame:
+    """Grow each k-gram both ways: one row per ``passage`` of ``needed`` words that starts ``back`` words before it."""
+    within_text = "back -> back <= size(before) AND needed - back <= size(onward)"
+    grown = prints.selectExpr("*", f"explode(filter(sequence(0, needed - gram), {within_text})) AS back")
+    words = "reverse(slice(before, 1, back)), slice(onward, 1, needed - back)"
+    return with_columns(grown, passage=f"concat_ws(' ', {words})")
 
 
 def _summarise(spans: DataFrame, min_share: float) -> DataFrame:

@@ -47,3 +47,13 @@ def test_a_twentieth_of_the_words_contaminates(frame):
 def test_an_empty_benchmark_hits_nothing(frame):
     (row,) = by_id(find_contamination(frame([(1, "some words")], DOCS), frame([], ITEMS))).values()
     assert (row["n_words"], row["hit_spans"], row["item_ids"], row["contaminated"]) == (2, [], [], False)
+
+
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
+    # Made up: all texts share twelve words, one short of a window, and only document 7 goes on as an item does.
+    phrase = "choose the one answer that best completes each of the following short"
+    numbers = spark.range(20_000)
+    items = numbers.selectExpr("id AS item_id", f"concat('q', id, ' {phrase} a', id) AS text")
+    docs = numbers.selectExpr("id AS doc_id", f"concat('d', id, ' {phrase} ', if(id = 7, 'a', 'b'), id) AS text")
+    found = find_contamination(docs, items).where("n_hit > 0").select("doc_id", "n_hit", "item_ids")
+    assert [tuple(row) for row in found.collect()] == [(7, 13, [7])]
