@@ -18,6 +18,7 @@ from tests.llm.corpus import by_id, prose, text_of
 CLASHING = """
     row words lines i start end size pattern draw slice rank others row_key text_key fingerprint root label count gram
     place span votes quality toxicity language licenses N_WORDS n_tokens n_hit n_removed copies component_id a.b c`d
+    passage back needed
 """.split()
 
 OPERATORS = {
