@@ -7,6 +7,8 @@ quote swallows the rest of a file. So the feed is read as lines, which any numbe
 import csv
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,10 @@ _LONE_RETURN = re.compile(r'\A(?:"[^"]*"|[^"\r])*+\r+[^\r]')
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Return text records: ``seq_no``, the four reading columns and ``malformed_text``.
+    """Return text records: ``seq_no``, the four reading columns, ``malformed_text`` and ``origin``.
 
     ``seq_no`` sorts in input order: by file path, then by place in the file. Blank lines are skipped.
+    It holds only the file's number, which keeps shuffled rows short; ``origin`` is the same place with the file's path.
     Columns that the header lacks are null and all others are dropped.
     A record with more fields than the header, or with a quote that never closes, has four nulls and
     its ``malformed_text``. An unreadable header, or files with different headers, raise ValueError.
@@ -63,11 +66,15 @@ def _require_lone_returns(lines: DataFrame) -> None:
 
 def _read_records(lines: DataFrame, first_lines: list[str], line_end: str) -> DataFrame:
     header_text, header = first_lines[0], _header(first_lines)
-    if _each_line_is_a_record(lines, header_text):
-        records = _as_records(lines).where(F.col("record") != header_text)
-        return _conformed(with_columns(records, seq_no="struct(file_path, split_start, row)"), header)
-    records = _without_headers(_as_records(join_lines(lines, len(header), line_end)))
-    return _conformed(with_columns(records, seq_no="struct(file_path, line_no)"), header)
+    regular = _each_line_is_a_record(lines, header_text)
+    if all(regular.values()):
+        records, place = _as_records(lines).where(F.col("record") != header_text), "split_start, row"
+    else:
+        records, place = _without_headers(_as_records(join_lines(lines, len(header), line_end))), "line_no"
+    listed = pa.table({"file_path": pa.array(sorted(regular), pa.string()), "file_no": np.arange(len(regular))})
+    numbered = records.join(F.broadcast(lines.sparkSession.createDataFrame(listed)), "file_path", "left")
+    placed = with_columns(numbered, seq_no=f"struct(file_no, {place})", origin=f"struct(file_path, {place})")
+    return _conformed(placed, header)
 
 
 def _as_records(lines: DataFrame) -> DataFrame:
@@ -87,13 +94,13 @@ def _header(first_lines: list[str]) -> list[str]:
         raise ValueError(f"Cannot read the feed's header: {error}") from error
 
 
-def _each_line_is_a_record(lines: DataFrame, header_text: str) -> bool:
-    """Whether no line ends within quotes, and every file has the header in its first line and in no other."""
+def _each_line_is_a_record(lines: DataFrame, header_text: str) -> dict[str, bool]:
+    """Per file: whether no line ends within quotes, and the header is in its first line and in no other."""
     records = _as_records(lines)
     marked = with_columns(records, is_header=F.col("record") == header_text, opens=leaves_quote_open("record"))
     splits = marked.groupBy("file_path", "split_start").agg(*named(regular="""NOT any(opens)
         AND if(split_start = 0, count_if(is_header) = 1 AND min_by(is_header, row), NOT any(is_header))"""))
-    return splits.selectExpr("coalesce(every(regular), true)").first()[0]
+    return dict(splits.groupBy("file_path").agg(F.every("regular")).collect())
 
 
 def _without_headers(records: DataFrame) -> DataFrame:
@@ -114,4 +121,4 @@ def _conformed(records: DataFrame, header: list[str]) -> DataFrame:
         return F.when(~F.col("malformed"), field_text(f"get(fields, {places[0]})")) if places else "string(NULL)"
 
     columns = {column: supplied(names) for column, names in HEADER_NAMES.items()}
-    return checked.select("seq_no", *named(**columns, malformed_text="if(malformed, record, NULL)"))
+    return checked.select("seq_no", *named(**columns, malformed_text="if(malformed, record, NULL)"), "origin")

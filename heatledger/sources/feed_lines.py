@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions import csv_text
 from heatledger.functions.columns import named, with_columns
-from heatledger.scale.scratch import materialize
+from heatledger.scale.scratch import COMPACT, materialize
 from heatledger.scale.series import Running, Series
 from heatledger.scale.skew import lookup
 
@@ -27,7 +27,7 @@ def join_lines(lines: DataFrame, width: int, line_end: str) -> DataFrame:
     ``row`` must count the lines of a split without gaps. ``width`` is the number of fields in the header,
     and ``line_end`` is the character at which the lines were cut.
     """
-    numbered = _numbered(materialize(lines))
+    numbered = _numbered(materialize(lines, **COMPACT))
     members = _spanning_records(numbered, width).selectExpr(
         "file_path", "first_line", "explode(sequence(first_line, last_line)) AS line_no"
     )
