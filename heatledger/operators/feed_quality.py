@@ -13,7 +13,8 @@ from heatledger.operators.cleaning import DEFAULT_RULES, Rules, acceptable, clas
 from heatledger.scale.quantiles import quantile, rank_values
 from heatledger.scale.scratch import materialize
 from heatledger.scale.series import Series
-from heatledger.scale.skew import lookup
+from heatledger.scale.skew import lookup, sizing_sample
+from heatledger.scale.tasks import aggregate_many
 from heatledger.schemas import MAX_NAME_LENGTH, READING_COLUMNS, READING_KEY
 from heatledger.sources.exports import explode_exports
 
@@ -68,8 +69,10 @@ def limit_sensitivity(
             coalesce(sum({passing}), 0) - count({kept}) AS duplicate_rows,
             count({kept}) AS valid_rows,
             avg({kept}) AS temp_mean)""")
-    complete = classify(records, rules).where("defect IS DISTINCT FROM 'missing'")
-    keys = complete.groupBy(*READING_KEY).agg(*named(**per_key))
+    complete, sample = (
+        classify(rows, rules).where("defect IS DISTINCT FROM 'missing'") for rows in (records, sizing_sample(records))
+    )
+    keys = aggregate_many(complete, READING_KEY, per_key, sample)
     return keys.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").selectExpr("inline(outcomes)")
 
 

@@ -50,6 +50,11 @@ def sizing_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(_sampled_share(rows.sparkSession), seed=0)
 
 
+def rows_behind(sample: DataFrame) -> int:
+    """About how many rows a :func:`sizing_sample` was drawn from."""
+    return round(sample.count() / _sampled_share(sample.sparkSession))
+
+
 def crowds_in_sample(
     sample: DataFrame, keys: Sequence[str], limit: int | None = None, **measures: str
 ) -> Crowds | None:

@@ -1,11 +1,14 @@
 """Keep the rows that one task holds from growing with the input."""
 
 import math
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heatledger.scale.skew import byte_setting, max_group_rows
+from heatledger.functions.columns import named
+from heatledger.scale.skew import byte_setting, crowds_in_sample, max_group_rows, rows_behind, sizing_sample
 from heatledger.session import settings
 
 SPLIT_BYTES_SETTING = "spark.heatledger.maxSplitBytes"
@@ -25,6 +28,38 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition about ``row_count`` rows by key into as many tasks as they need, unless one could take them all."""
+    spark = rows.sparkSession
+    return rows.repartition(tasks_for(spark, row_count), *keys) if row_count > rows_per_task(spark) else rows
+
+
+def aggregate_many(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], sample: DataFrame | None = None
+) -> DataFrame:
+    """Group and aggregate where there are nearly as many groups as rows.
+
+    Aggregating these before the shuffle saves nothing and holds all that a task reads, so they are spread first.
+    Only the few crowded groups shrink where they are read. The rows are read up to three times;
+    ``sample`` may stand in for their :func:`sizing_sample` if it is cheaper to get.
+    """
+    sample = (sizing_sample(rows) if sample is None else sample).select(*keys).persist()
+    try:
+        row_count, crowds = rows_behind(sample), crowds_in_sample(sample, keys)
+    finally:
+        sample.unpersist()
+
+    def aggregated(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*named(**aggregates))
+
+    if crowds is None:
+        return aggregated(spread(rows, keys, row_count))
+    listed = crowds.groups.select(*named(**{f"crowd_{key}": key for key in keys}))
+    same_key = F.expr(" AND ".join(f"{key} <=> crowd_{key}" for key in keys))
+    crowded, others = (rows.join(listed, same_key, how) for how in ("left_semi", "left_anti"))
+    return aggregated(spread(others, keys, row_count)).union(aggregated(crowded))
+
+
 def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Read files in small pieces for a while, for jobs that sort or aggregate rows where they read them.
 

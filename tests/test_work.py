@@ -5,12 +5,17 @@ from collections import Counter
 import pytest
 
 from heatledger.jobs import load
+from heatledger.operators import feed_quality
 from heatledger.scale.scratch import materialize
+from heatledger.scale.tasks import aggregate_many
 from tests.compare import assert_same_rows, rows_of
-from tests.work import recorded_stages
+from tests.work import recorded_stages, rows_per_task
 
 ROWS = 12_000
 
+# What a task takes when tables are treated as huge, with room for a few summary rows.
+TASK_ROWS = 450
+
 
 @pytest.fixture
 def readings(spark):
@@ -47,3 +52,19 @@ def test_rows_in_no_order_are_still_gathered_into_one_file_a_day(spark, readings
     store.commit(scattered, along="id")
     assert_same_rows(store.read(), rows_of(readings))
     assert set(Counter(file.split("/")[-2] for file in store.read().inputFiles()).values()) == {1}
+
+
+def test_limits_are_tried_in_as_many_tasks_as_the_feed_needs(spark, readings, as_if_huge):
+    outcomes = feed_quality.limit_sensitivity(as_feed(readings), [0], [29, 80])
+    with recorded_stages(spark) as stages:
+        found = rows_of(outcomes)
+    assert_same_rows(found, [(0, 29, ROWS // 2, 0, ROWS // 2, 14.5), (0, 80, 0, 0, ROWS, 29.5)])
+    assert rows_per_task(stages) <= TASK_ROWS
+
+
+def test_crowded_and_null_keys_shrink_before_they_are_shuffled(spark, as_if_huge):
+    rows = spark.range(0, ROWS, 1, 4).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS key")
+    with recorded_stages(spark) as stages:
+        found = dict(aggregate_many(rows, ["key"], {"copies": "count(*)"}).collect())
+    assert found == {None: ROWS // 3, -1: ROWS // 3, **dict.fromkeys(range(0, ROWS, 3), 1)}
+    assert max(stage.rows_sent for stage in stages) < ROWS / 2
