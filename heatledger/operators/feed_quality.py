@@ -1,6 +1,7 @@
 """Examine a feed before loading it: what it holds, what the rules throw away, and how it arrives."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -14,28 +15,39 @@ from heatledger.scale.quantiles import quantile, rank_values
 from heatledger.scale.scratch import materialize
 from heatledger.scale.series import Series
 from heatledger.scale.skew import lookup, sizing_sample
-from heatledger.scale.tasks import aggregate_many
+from heatledger.scale.tasks import aggregate_many, rows_per_task
 from heatledger.schemas import MAX_NAME_LENGTH, READING_COLUMNS, READING_KEY
 from heatledger.sources.exports import explode_exports
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: nulls, empty texts, missing marks, distinct values, greatest length and top value."""
-    cells = rows.unpivot([], list(columns), "column_name", "value")
-    counts = cells.groupBy("column_name", "value").agg(*named(n="count(*)"))
-    even_if_empty = rows.sparkSession.range(0, 1, 1, 1).select(
-        *named(column_name=F.explode(F.lit(list(columns))), value="NULL", n="0")
-    )
-    marked = counts.unionByName(even_if_empty).withColumn("is_mark", parsing.is_missing_mark("value"))
-    return marked.groupBy("column_name").agg(*named(
-        nulls="sum(if(value IS NULL, n, 0))",
-        empties="sum(if(value = '', n, 0))",
-        marks="sum(if(is_mark, n, 0))",
-        distinct_values="count(value)",
-        max_length="max(length(value))",
-        top_value="min(if(value IS NULL, NULL, struct(-n, value))).value",
-        top_count="max(if(value IS NULL, NULL, n))",
-    ))
+    profiles = []
+    for column in columns:
+        own = f"FILTER (WHERE column_name = {column!r})"
+        profiles.append(f"""struct(
+            {column!r} AS column_name,
+            coalesce(sum(if(value IS NULL, n, 0)) {own}, 0) AS nulls,
+            coalesce(sum(if(value = '', n, 0)) {own}, 0) AS empties,
+            coalesce(sum(if(is_mark, n, 0)) {own}, 0) AS marks,
+            count(value) {own} AS distinct_values,
+            max(length(value)) {own} AS max_length,
+            (min(if(value IS NULL, NULL, struct(-n, value))) {own}).value AS top_value,
+            max(if(value IS NULL, NULL, n)) {own} AS top_count)""")
+    marked = _value_counts(rows, columns).withColumn("is_mark", parsing.is_missing_mark("value"))
+    # To find a top text per group Spark would sort all values by their column. Without groups they stream past.
+    return marked.selectExpr(f"array({', '.join(profiles)}) AS profiles").selectExpr("inline(profiles)")
+
+
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The exact frequency ``n`` per ``column_name`` and ``value``; an estimate only decides where it is counted."""
+    keys, count = ["column_name", "value"], {"n": "count(*)"}
+    estimates = rows.select(*[F.approx_count_distinct(column, 0.1) for column in columns]).first()
+    varied = [column for column, values in zip(columns, estimates) if values > rows_per_task(rows.sparkSession)]
+    counts = [aggregate_many(rows.unpivot([], varied, *keys), keys, count)] if varied else []
+    if repetitive := [column for column in columns if column not in varied]:
+        counts.append(rows.unpivot([], repetitive, *keys).groupBy(*keys).agg(*named(**count)))
+    return reduce(lambda left, right: left.union(right), counts)
 
 
 def duplicate_conflicts(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

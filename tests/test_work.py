@@ -68,3 +68,12 @@ def test_crowded_and_null_keys_shrink_before_they_are_shuffled(spark, as_if_huge
         found = dict(aggregate_many(rows, ["key"], {"copies": "count(*)"}).collect())
     assert found == {None: ROWS // 3, -1: ROWS // 3, **dict.fromkeys(range(0, ROWS, 3), 1)}
     assert max(stage.rows_sent for stage in stages) < ROWS / 2
+
+
+def test_a_column_of_unique_values_is_profiled_in_as_many_tasks_as_it_needs(spark, readings, as_if_huge):
+    texts = readings.selectExpr("string(id) AS id", "location")
+    profile = feed_quality.column_profile(texts, texts.columns)
+    with recorded_stages(spark) as stages:
+        found = rows_of(profile)
+    assert_same_rows(found, [("id", 0, 0, 0, ROWS, 5, "1", 1), ("location", 0, 0, 0, 1, 2, "In", ROWS)])
+    assert rows_per_task(stages) <= TASK_ROWS
