@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from heatledger.functions.columns import named, with_columns
 from heatledger.scale.scratch import materialize
-from heatledger.scale.skew import HEADROOM, crowds_in_sample, lookup, sizing_sample
+from heatledger.scale.skew import HEADROOM, crowds_in_sample, lookup, rows_behind, sizing_sample
+from heatledger.scale.tasks import spread
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class Series:
     ``cuts`` names the added columns that identify a slice; they sort like the
     position and are 0 where nothing was cut. ``flooded`` tells that some slice
     is large only because its positions repeat, so that rows must be aggregated
-    before they are brought together.
+    before they are brought together. ``unplaced`` is about the number of rows,
+    until they have been spread over as many tasks as they need.
     """
 
     rows: DataFrame
@@ -60,13 +62,14 @@ class Series:
     position: str
     cuts: tuple[str, ...] = ()
     flooded: bool = False
+    unplaced: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], position: str) -> "Series":
         """Measure the series and slice the long ones. Keys and position must not be null."""
         sample = sizing_sample(rows.select(*keys, position)).persist()
         try:
-            return cls(rows, tuple(keys), position)._sliced_like(sample)
+            return cls(rows, tuple(keys), position, unplaced=rows_behind(sample))._sliced_like(sample)
         finally:
             sample.unpersist()
 
@@ -95,11 +98,12 @@ class Series:
         """
         place = [*self.slice_keys, self.position]
         if self.flooded:
-            firsts = self._folded(copies="count(*)", **{name: f"min_by({name}, {order})" for name in columns})
+            lowest = {name: f"min_by({name}, {order})" for name in columns}
+            firsts = self._folded(copies="count(*)", **lowest)._spread()
         else:
             before = f"lag({self.position}) {_over(self.slice_keys, [self.position, order])}"
-            marked = with_columns(self.rows, is_first=f"{self.position} IS DISTINCT FROM {before}")
-            firsts = replace(self, rows=marked.where("is_first"))
+            is_first = f"{self.position} IS DISTINCT FROM {before}"
+            firsts = self._spread().transform(lambda rows: with_columns(rows, is_first=is_first).where("is_first"))
         return firsts.transform(lambda rows: rows.select(*place, *columns))
 
     def with_neighbours(self, *columns: str) -> DataFrame:
@@ -181,6 +185,10 @@ class Series:
         rows = joined.selectExpr(*self.rows.columns, f"coalesce({part}, 0) AS {cut}")
         return replace(self, rows=rows, cuts=(*self.cuts, cut))
 
+    def _spread(self) -> "Series":
+        """Whole slices in tasks of bounded size. Spark's own sizing allows for one sort, not a chain of windows."""
+        return replace(self, rows=spread(self.rows, self.slice_keys, self.unplaced), unplaced=0)
+
     def _folded(self, **aggregates: str) -> "Series":
         """One row per position, aggregated before the shuffle."""
         rows = self.rows.groupBy(*self.slice_keys, self.position).agg(*named(**aggregates))

@@ -4,8 +4,9 @@ from collections import Counter
 
 import pytest
 
+from heatledger.functions.clock import DAY
 from heatledger.jobs import load
-from heatledger.operators import feed_quality
+from heatledger.operators import feed_quality, incidents
 from heatledger.scale.scratch import materialize
 from heatledger.scale.tasks import aggregate_many
 from tests.compare import assert_same_rows, rows_of
@@ -77,3 +78,11 @@ def test_a_column_of_unique_values_is_profiled_in_as_many_tasks_as_it_needs(spar
         found = rows_of(profile)
     assert_same_rows(found, [("id", 0, 0, 0, ROWS, 5, "1", 1), ("location", 0, 0, 0, 1, 2, "In", ROWS)])
     assert rows_per_task(stages) <= TASK_ROWS
+
+
+def test_stuck_runs_are_found_in_as_many_tasks_as_the_readings_need(spark, readings, as_if_huge):
+    constant = readings.selectExpr("id", "string(id % 400) AS device_id", "noted_date", "20D AS temp")
+    runs = incidents.stuck_runs(constant, max_step=6 * DAY)
+    with recorded_stages(spark) as stages:
+        assert [run.readings for run in runs.collect()] == [ROWS // 400] * 400
+    assert rows_per_task(stages) <= TASK_ROWS
