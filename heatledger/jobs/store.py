@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.functions.columns import with_columns
 from heatledger.operators.views import register_views
+from heatledger.scale.scratch import COMPACT, materialize, scratch_scope
 from heatledger.schemas import MAX_NAME_LENGTH, READING_KEY, TEMPERATURE_READINGS
 from heatledger.sources.snapshots import Layout, Table
 
@@ -72,11 +73,16 @@ class Store:
         if self._serves_views:
             self.serve_views()
 
-    def adopt(self, readings: DataFrame) -> None:
-        """Fill an empty store with readings that already have unique ids, such as a database's dump."""
+    @scratch_scope()
+    def adopt(self, readings: DataFrame, stored: bool = False) -> None:
+        """Fill an empty store with readings that already have unique ids, such as a database's dump.
+
+        They are copied first, unless they are ``stored`` in files that give the same rows whenever they are read.
+        """
         if not self.readings.is_empty:
             raise ValueError(f"The store at {self.path} already has readings")
-        self.commit(readings, highest_id=readings.selectExpr("max(id)").first()[0] or 0)
+        rows = readings if stored else materialize(readings, **COMPACT)
+        self.commit(rows, along="id", highest_id=rows.selectExpr("max(id)").first()[0] or 0)
 
     def truncate(self) -> None:
         """Empty the readings table so that it can be loaded again; ids start over."""

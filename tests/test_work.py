@@ -86,3 +86,10 @@ def test_stuck_runs_are_found_in_as_many_tasks_as_the_readings_need(spark, readi
     with recorded_stages(spark) as stages:
         assert [run.readings for run in runs.collect()] == [ROWS // 400] * 400
     assert rows_per_task(stages) <= TASK_ROWS
+
+
+def test_adopting_a_dump_moves_only_its_late_readings(spark, readings, store):
+    with recorded_stages(spark) as stages:
+        store.adopt(readings)
+    assert_same_rows(store.read(), rows_of(readings))
+    assert store.highest_id == ROWS and times_shuffled(stages) < 0.3
