@@ -38,27 +38,31 @@ def score_readings(readings: DataFrame, devices: DataFrame, limit: float = 4.0)
     cycles = daily_cycle_fits(readings).select("device_id", "cos_weight", "sin_weight")
     normal = materialize(_expected_days(readings, devices).join(cycles, "device_id", "left"))
 
-    placed = with_columns(readings, day="date(noted_date)", hour=hour_start("noted_date"), x=day_angle("noted_date"))
+    placed, angle = with_columns(readings, day="date(noted_date)"), day_angle("noted_date")
     expected_temp = "expected_mean + coalesce(cos_weight * cos(x) + sin_weight * sin(x), 0)"
-    days = lookup(placed, normal, ["device_id", "day"]).groupBy(*normal.columns).agg(*named(
+    days = lookup(placed, normal, ["device_id", "day"]).withColumn("x", angle).groupBy(*normal.columns).agg(*named(
         readings="count(*)", error=f"avg(abs(temp - ({expected_temp})))", bias=f"abs(avg(temp - ({expected_temp})))"
     ))
     # Medians over days, scaled to a normal distribution's deviation, are not inflated by the faulty days themselves.
-    days = materialize(with_columns(
+    days = with_columns(
         days,
         spread=f"greatest(median(error) {_OWN} * sqrt(pi() / 2), {_MIN_SPREAD})",
         day_spread=f"greatest(median(bias) {_OWN} * 1.4826, {_MIN_DAY_SPREAD})",
-    ))
-    flat_hours = materialize(_flat_hours(placed).where(f"stuck > {limit / 2}"))
+    )
+    # A day carries its at most 24 flat hours, so that one join tells a reading all that it is judged by.
+    flat_hours = _flat_hours(readings).where(f"stuck > {limit / 2} AND hour IS NOT NULL")
+    flat_days = flat_hours.groupBy("device_id", *named(day="date(hour)")).agg(
+        *named(stuck="map_from_entries(collect_list(struct(hour(hour), stuck)))")
+    )
+    days = materialize(days.join(flat_days, ["device_id", "day"], "left"))
 
-    judged = lookup(placed, days, ["device_id", "day"], row_counts="readings")
     judged = with_columns(
-        lookup(judged, flat_hours, ["device_id", "hour"]),
+        lookup(placed, days, ["device_id", "day"], row_counts="readings").withColumn("x", angle),
         expected_temp=expected_temp,
         worst=f"""greatest(
             struct(abs(temp - ({expected_temp})) / spread AS score, 'deviation' AS kind),
             struct(bias / sqrt(day_spread * day_spread + spread * spread / readings) AS score, 'offset' AS kind),
-            struct(coalesce(stuck, 0) AS score, 'stuck' AS kind))""",
+            struct(coalesce(try_element_at(stuck, hour(noted_date)), 0) AS score, 'stuck' AS kind))""",
     )
     return judged.select("id", "device_id", "noted_date", "temp", "expected_temp", *named(
         anomaly_score="worst.score",
@@ -73,7 +77,9 @@ def _flat_hours(readings: DataFrame) -> DataFrame:
     The windows see one row per hour, however much a device sends.
     """
     in_order = "OVER (PARTITION BY device_id ORDER BY hour)"
-    hours = readings.groupBy("device_id", "hour").agg(*named(only_temp="if(min(temp) = max(temp), min(temp), NULL)"))
+    hours = readings.groupBy("device_id", *named(hour=hour_start("noted_date"))).agg(
+        *named(only_temp="if(min(temp) = max(temp), min(temp), NULL)")
+    )
     steps = with_columns(hours, repeats=f"coalesce(only_temp = lag(only_temp) {in_order}, false)")
     runs = with_columns(
         steps,

@@ -6,9 +6,11 @@ import pytest
 
 from heatledger.functions.clock import DAY
 from heatledger.jobs import load
+from heatledger.models import anomalies
 from heatledger.operators import feed_quality, incidents
 from heatledger.scale.scratch import materialize
 from heatledger.scale.tasks import aggregate_many
+from heatledger.session import settings
 from tests.compare import assert_same_rows, rows_of
 from tests.work import recorded_stages, rows_per_task
 
@@ -17,6 +19,8 @@ ROWS = 12_000
 # What a task takes when tables are treated as huge, with room for a few summary rows.
 TASK_ROWS = 450
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def readings(spark):
@@ -93,3 +97,14 @@ def test_adopting_a_dump_moves_only_its_late_readings(spark, readings, store):
         store.adopt(readings)
     assert_same_rows(store.read(), rows_of(readings))
     assert store.highest_id == ROWS and times_shuffled(stages) < 0.3
+
+
+def test_readings_meet_what_was_learned_in_one_shuffle(spark, frame, readings):
+    devices = frame([("room 1", "north")], "device_id string, site_id string")
+    stuck = "if(device_id = 'room 1' AND day(noted_date) = 8, 30, temp) AS temp"
+    with settings(spark, NO_BROADCAST):
+        scored = anomalies.score_readings(readings.selectExpr("id", "device_id", "noted_date", stuck), devices)
+        with recorded_stages(spark) as stages:
+            kinds = scored.toArrow()["anomaly_kind"].to_pylist()
+    assert len(kinds) == ROWS and "stuck" in kinds
+    assert times_shuffled(stages) < 1.1
