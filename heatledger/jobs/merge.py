@@ -18,9 +18,13 @@ from heatledger.scale.numbering import number_rows
 from heatledger.scale.scratch import materialize, scratch_scope
 from heatledger.scale.skew import lookup
 from heatledger.schemas import READING_KEY
+from heatledger.session import settings
 
 _VALUES = "struct(temp, location, source_no)"
 
+# Sorting by device name is most of a comparison's cost. Spark hashes instead once it has seen that every part is small.
+_JOIN_WITHOUT_SORTING = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 
 class Override(Enum):
     """When an incoming row takes the place of a ``stored`` one with the same device and time."""
@@ -60,20 +64,25 @@ def reload_period(records: DataFrame, store: Store, first: date, last: date, rul
 def merge_readings(incoming: DataFrame, store: Store, override: Override) -> MergeResult:
     """Merge materialized, storable rows of :func:`intake.triage`; new ids continue in ``seq_no`` order."""
     table = store.readings
-    stored = table.read_matching(incoming, READING_KEY)
+    # Rows of a day that has no readings yet are new for certain, and are spared the comparison.
+    covered = table.covers(incoming)
+    doubtful, certain = incoming.where(covered), incoming.where(~covered)
+    stored = table.read_matching(doubtful, READING_KEY)
     # A key may be stored any number of times. Its lowest and highest copy show whether any must change.
     held = stored.groupBy(*READING_KEY).agg(
         *named(held="count(*)", lowest=f"min({_VALUES})", highest=f"max({_VALUES})")
     )
     corrects = " OR ".join(override.value.format(stored=copy) for copy in ("lowest", "highest"))
     effective = (
-        incoming.join(held, list(READING_KEY), "left")
+        doubtful.join(held, list(READING_KEY), "left")
+        .unionByName(certain, allowMissingColumns=True)
         .where(f"held IS NULL OR {corrects}")
         .selectExpr("seq_no", *READING_KEY, f"{_VALUES} AS new", "held IS NULL AS is_new")
     )
-    changes, added, sums = number_rows(
-        effective, ["seq_no"], "id", after=store.highest_id, only="is_new", corrections="count_if(NOT is_new)"
-    )
+    with settings(incoming.sparkSession, _JOIN_WITHOUT_SORTING):
+        changes, added, sums = number_rows(
+            effective, ["seq_no"], "id", after=store.highest_id, only="is_new", corrections="count_if(NOT is_new)"
+        )
     rows = changes.where("is_new").select("id", *READING_KEY, "new", *named(action="'inserted'"))
 
     corrections = changes.where("NOT is_new").select(*READING_KEY, "new")

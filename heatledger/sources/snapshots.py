@@ -139,11 +139,19 @@ class Table:
         """The table's partitions that ``rows`` fall into."""
         if self.is_empty or not self.layout.partition_sql:
             return self.partitions
-        return self.partitions & {row[0] for row in rows.select(self._partition()).distinct().collect()}
+        found = rows.select(self._partition()).distinct().selectExpr("string(`partition`)")
+        return self.partitions & {row[0] for row in found.collect()}
+
+    def covers(self, rows: DataFrame) -> Column:
+        """A condition, never null, for those of ``rows`` that fall into one of the table's partitions."""
+        ((_, kind),) = rows.select(self._partition()).dtypes
+        held = [F.lit(partition).try_cast(kind) for partition in sorted(self.partitions)]
+        return F.coalesce(self._partition().isin(held), F.lit(False))
 
     def reach_of(self, rows: DataFrame) -> Reach:
         """Like :meth:`partitions_of`, and measure ``rows`` in the same pass."""
-        sizes = dict(rows.groupBy(self._partition()).agg(F.expr(bytes_in_memory(rows))).collect())
+        measured = rows.groupBy(self._partition()).agg(F.expr(f"{bytes_in_memory(rows)} AS size"))
+        sizes = dict(measured.selectExpr("string(`partition`)", "size").collect())
         return Reach(self.partitions.intersection(sizes), sum(sizes.values()))
 
     def create_if_absent(self) -> None:
@@ -247,7 +255,8 @@ class Table:
         return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
     def _partition(self) -> Column:
-        return F.expr(f"string({self.layout.partition_sql})") if self.layout.partition_sql else F.lit("all")
+        """A row's partition in its own type; turning a date into text costs too much to do it for every row."""
+        return F.expr(self.layout.partition_sql or "'all'").alias("partition")
 
 
 def _partition_of(folder: str) -> str:

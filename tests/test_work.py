@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from heatledger.functions.clock import DAY
-from heatledger.jobs import load
+from heatledger.jobs import load, merge
 from heatledger.models import anomalies
 from heatledger.operators import feed_quality, incidents
 from heatledger.scale.scratch import materialize
@@ -108,3 +108,15 @@ def test_readings_meet_what_was_learned_in_one_shuffle(spark, frame, readings):
             kinds = scored.toArrow()["anomaly_kind"].to_pylist()
     assert len(kinds) == ROWS and "stuck" in kinds
     assert times_shuffled(stages) < 1.1
+
+
+def merged_into_one_early_reading(spark, readings, store, job):
+    store.adopt(readings.where("id = 1"))
+    with settings(spark, NO_BROADCAST), recorded_stages(spark) as stages:
+        job(as_feed(readings), store)
+    assert_same_rows(store.read(), rows_of(readings))
+    return stages
+
+
+def test_rows_of_new_days_are_not_compared_with_the_store(spark, readings, store):
+    assert times_shuffled(merged_into_one_early_reading(spark, readings, store, merge.append_new)) < 3.3
