@@ -83,7 +83,7 @@ def merge_readings(incoming: DataFrame, store: Store, override: Override) -> Mer
         changes, added, sums = number_rows(
             effective, ["seq_no"], "id", after=store.highest_id, only="is_new", corrections="count_if(NOT is_new)"
         )
-    rows = changes.where("is_new").select("id", *READING_KEY, "new", *named(action="'inserted'"))
+    inserted, rewritten = changes.where("is_new").select("id", *READING_KEY, "new.*"), None
 
     corrections = changes.where("NOT is_new").select(*READING_KEY, "new")
     days, size = table.reach_of(corrections) if sums["corrections"] else (set(), 0)
@@ -91,8 +91,8 @@ def merge_readings(incoming: DataFrame, store: Store, override: Override) -> Mer
         corrected = lookup(table.read(days), corrections, READING_KEY, table_bytes=size)
         differs = f"new IS NOT NULL AND ({Override.IF_DIFFERENT.value.format(stored='new')})"
         outcome = named(new=f"coalesce(new, {_VALUES})", action=f"if({differs}, 'updated', 'unchanged')")
-        rows = rows.unionByName(corrected.select("id", *READING_KEY, *outcome))
-    store.commit_labelled(rows.select("id", *READING_KEY, "new.*", "action"), days, highest_id=store.highest_id + added)
+        rewritten = corrected.select("id", *READING_KEY, *outcome).select("id", *READING_KEY, "new.*", "action")
+    store.commit_labelled(inserted, rewritten, days, highest_id=store.highest_id + added)
     return MergeResult(added, days)
 
 

@@ -62,9 +62,17 @@ class Store:
         written = [] if rows is None else self.readings.stage(_constrained(rows), along)
         self.publish(written, replacing, **notes)
 
-    def commit_labelled(self, rows: DataFrame, replacing: Iterable[str], **notes: Any) -> None:
-        """Like :meth:`commit`, for rows that know their ``action``; it is kept for :meth:`changes_since`."""
-        written = self.readings.widened(_ACTION).stage(_constrained(rows))
+    def commit_labelled(
+        self, inserted: DataFrame, rewritten: DataFrame | None, replacing: Iterable[str], **notes: Any
+    ) -> None:
+        """Like :meth:`commit`, keeping each row's ``action`` for :meth:`changes_since`.
+
+        ``inserted`` are materialized in the order of their ids, and ``rewritten`` know their action.
+        """
+        table = self.readings.widened(_ACTION)
+        written = table.stage(_constrained(with_columns(inserted, action="'inserted'")), along="id")
+        if rewritten is not None:
+            written += table.stage(_constrained(rewritten))
         self.publish(written, replacing, labelled_since=self.readings.current.version, **notes)
 
     def publish(self, staged: list[str], replacing: Iterable[str], **notes: Any) -> None:

@@ -120,3 +120,7 @@ def merged_into_one_early_reading(spark, readings, store, job):
 
 def test_rows_of_new_days_are_not_compared_with_the_store(spark, readings, store):
     assert times_shuffled(merged_into_one_early_reading(spark, readings, store, merge.append_new)) < 3.3
+
+
+def test_an_upsert_writes_new_rows_where_they_were_numbered(spark, readings, store):
+    assert times_shuffled(merged_into_one_early_reading(spark, readings, store, merge.upsert)) < 2.3
