@@ -1,16 +1,19 @@
 """How many rows jobs move, and how many one task gets. All readings are made up."""
 
 from collections import Counter
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from heatledger.functions.clock import DAY
-from heatledger.jobs import load, merge
+from heatledger.jobs import intake, load, merge
 from heatledger.models import anomalies
 from heatledger.operators import feed_quality, incidents
 from heatledger.scale.scratch import materialize
 from heatledger.scale.tasks import aggregate_many
 from heatledger.session import settings
+from heatledger.streaming import loads
 from tests.compare import assert_same_rows, rows_of
 from tests.work import recorded_stages, rows_per_task
 
@@ -124,3 +127,19 @@ def test_rows_of_new_days_are_not_compared_with_the_store(spark, readings, store
 
 def test_an_upsert_writes_new_rows_where_they_were_numbered(spark, readings, store):
     assert times_shuffled(merged_into_one_early_reading(spark, readings, store, merge.upsert)) < 2.3
+
+
+def share_of_plain_size(module, job, records):
+    """The size of the files from which ``job`` merges, against that of the same rows in plain Parquet."""
+    def size(rows):
+        return sum(Path(file.removeprefix("file:")).stat().st_size for file in rows.inputFiles())
+
+    sizes = []
+    with patch.object(module, "merge_readings", lambda incoming, *_: sizes.append(size(incoming))):
+        job(records)
+    return sizes[0] / size(materialize(intake.triage(records)))
+
+
+def test_a_stream_keeps_its_batch_compactly(readings, store):
+    job = loads.FeedLoad(store)
+    assert share_of_plain_size(loads, lambda batch: job.apply(batch, 0), job.prepare(as_feed(readings))) < 0.7
