@@ -28,7 +28,7 @@ def compact(store: Store, first: date = date.min, last: date = date.max) -> Data
     counting = table.widened("copies bigint")
     days = store.days_between(first, last)
     before = table.read(days)
-    folders = counting.stage(keep_first(before, "id"))
+    folders = counting.stage(keep_first(before, "id", stored=True))
     after = counting.read_folders(folders)
     expected, found = before.count(), after.selectExpr("coalesce(sum(copies), 0)").first()[0]
     if found != expected:

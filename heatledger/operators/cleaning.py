@@ -23,6 +23,7 @@ from heatledger.functions import parsing
 from heatledger.functions.columns import computed_once, named, with_columns
 from heatledger.scale.scratch import materialize
 from heatledger.scale.skew import lookup
+from heatledger.scale.tasks import aggregate_many
 from heatledger.schemas import READING_COLUMNS, READING_KEY
 
 # Aggregates over one row per key and ``defect`` with its number of ``copies``.
@@ -66,11 +67,14 @@ def acceptable(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return classify(records, rules).where("defect IS NULL").drop("defect")
 
 
-def keep_first(rows: DataFrame, order: str = "seq_no", keys: Sequence[str] = READING_KEY) -> DataFrame:
+def keep_first(
+    rows: DataFrame, order: str = "seq_no", keys: Sequence[str] = READING_KEY, stored: bool = False
+) -> DataFrame:
     """Per key the typed reading with the lowest ``order``, and the number of ``copies``.
 
     This is an aggregate rather than a window, so a message that is resent a
-    billion times shrinks to one row per task before it is shuffled.
+    billion times shrinks to one row per task before it is shuffled. Rows that are
+    ``stored``, and so cheap to read again, are measured and given as many tasks as they need.
     """
     carried = [order, *[name for name in rows.columns if name not in (*keys, order)]]
     if isinstance(rows.schema[order].dataType, NumericType):
@@ -79,7 +83,8 @@ def keep_first(rows: DataFrame, order: str = "seq_no", keys: Sequence[str] = REA
         first["location"] = f"decode(min_by(location = 'In', {order}), true, 'In', false, 'Out')"
     else:
         first = {name: f"min(struct({', '.join(carried)})).{name}" for name in carried}
-    grouped = rows.groupBy(*keys).agg(*named(copies="count(*)", **{name: first[name] for name in carried}))
+    aggregates = {"copies": "count(*)", **{name: first[name] for name in carried}}
+    grouped = aggregate_many(rows, keys, aggregates) if stored else rows.groupBy(*keys).agg(*named(**aggregates))
     return grouped.select(*rows.columns, "copies")
 
 

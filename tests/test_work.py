@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from heatledger.functions.clock import DAY
-from heatledger.jobs import intake, load, merge
+from heatledger.jobs import intake, load, merge, upkeep
 from heatledger.models import anomalies
 from heatledger.operators import feed_quality, incidents
 from heatledger.scale.scratch import materialize
@@ -143,3 +143,11 @@ def share_of_plain_size(module, job, records):
 def test_a_stream_keeps_its_batch_compactly(readings, store):
     job = loads.FeedLoad(store)
     assert share_of_plain_size(loads, lambda batch: job.apply(batch, 0), job.prepare(as_feed(readings))) < 0.7
+
+
+def test_compaction_removes_copies_in_as_many_tasks_as_the_table_needs(spark, readings, store, as_if_huge):
+    store.adopt(readings)
+    with recorded_stages(spark) as stages:
+        upkeep.compact(store)
+    assert_same_rows(store.read(), rows_of(readings))
+    assert rows_per_task([stage for stage in stages if stage.rows_sent == ROWS]) <= TASK_ROWS
