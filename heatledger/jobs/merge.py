@@ -15,7 +15,7 @@ from heatledger.jobs import intake
 from heatledger.jobs.store import Store
 from heatledger.operators.cleaning import DEFAULT_RULES, Rules
 from heatledger.scale.numbering import number_rows
-from heatledger.scale.scratch import materialize, scratch_scope
+from heatledger.scale.scratch import scratch_scope
 from heatledger.scale.skew import lookup
 from heatledger.schemas import READING_KEY
 from heatledger.session import settings
@@ -98,6 +98,6 @@ def merge_readings(incoming: DataFrame, store: Store, override: Override) -> Mer
 
 def _admitted(records: DataFrame, store: Store, rules: Rules, only: str = "true") -> DataFrame:
     """The storable rows that meet the condition ``only``; rows that the table cannot take are set aside."""
-    groups = materialize(intake.triage(records, rules).where(f"malformed_text IS NOT NULL OR {only}"))
+    groups = intake.written_triage(records, rules, f"malformed_text IS NOT NULL OR {only}")
     intake.set_aside_table(store).merge(intake.to_set_aside(groups), lambda rows: rows.distinct())
     return groups.where(intake.STORABLE)

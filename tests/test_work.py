@@ -151,3 +151,7 @@ def test_compaction_removes_copies_in_as_many_tasks_as_the_table_needs(spark, re
         upkeep.compact(store)
     assert_same_rows(store.read(), rows_of(readings))
     assert rows_per_task([stage for stage in stages if stage.rows_sent == ROWS]) <= TASK_ROWS
+
+
+def test_an_append_keeps_its_feed_compactly(readings, store):
+    assert share_of_plain_size(merge, lambda records: merge.append_new(records, store), as_feed(readings)) < 0.7
